@@ -1,0 +1,109 @@
+"""Attribution parameters that are learned from the clicks instead of assumed."""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickledger.functions.credit import converts
+from clickledger.functions.kernels import likeliest_half_life
+from clickledger.functions.keys import id_text
+from clickledger.functions.numbers import HOUR, or_zero, sum_if
+from clickledger.operators.facts import JOURNEY_KEY, in_journey
+from clickledger.operators.journeys import closing_campaign
+from clickledger.sources.tables import inline_table
+from clickledger.sources.workspace import checkpoint
+
+_ANY_NUMBER_OF_CAMPAIGNS = 2**31 - 1
+# Delays within 0.1% of each other share a bin. That moves the fit by less than one part in a billion.
+_BINS_PER_E_FOLD = 1_024
+
+
+def attribution_regression(touchpoints: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """How much having clicked each campaign changes a user's odds of converting.
+
+    Fits a logistic model with one 0/1 feature per campaign. It minimises the summed log loss plus
+    ``penalty`` times half the squared coefficients, with a free intercept. ``expected_without`` is what
+    the campaign's users would be expected to convert had they not clicked it. The fitted columns are null
+    if all users or none convert.
+    """
+    # Users with the same campaigns and outcome are one weighted example, and most users share theirs.
+    examples = checkpoint(
+        touchpoints.where(F.col("campaign_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_set("campaign_id")).alias("campaigns"), F.bool_or(converts()).alias("label"))
+        .groupBy("campaigns", "label")
+        .agg(F.count("*").alias("users"))
+        .withColumns({"campaigns": F.col("campaigns").cast("array<string>"), "label": F.col("label").cast("int")})
+    )
+    users, log_odds = F.col("users"), F.col("log_odds")
+    all_users, converters = examples.agg(or_zero(F.sum(users)), or_zero(F.sum(users * F.col("label")))).first()
+    if 0 < converters < all_users:
+        examples, coefficients = _fit_logistic(examples, penalty / all_users)
+    else:
+        examples, coefficients = examples.withColumn("log_odds", F.lit(None).cast("double")), {}
+
+    model = inline_table(examples.sparkSession, coefficients.items(), "campaign_id string, coefficient double")
+    return (
+        examples.select("label", users, log_odds, F.explode("campaigns").alias("campaign_id"))
+        .join(model, "campaign_id", "left")
+        .groupBy("campaign_id")
+        .agg(
+            F.sum(users).alias("user_count"),
+            F.sum(users * F.col("label")).alias("converting_users"),
+            F.exp(F.max("coefficient")).alias("odds_ratio"),
+            F.sum(users * _chance(log_odds)).alias("expected_conversions"),
+            F.sum(users * _chance(log_odds - F.col("coefficient"))).alias("expected_without"),
+        )
+    )
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit_logistic(examples: DataFrame, penalty_per_user: float) -> tuple[DataFrame, dict[str, float]]:
+    """The examples with their fitted ``log_odds``, and each campaign's coefficient."""
+    encoder = CountVectorizer(inputCol="campaigns", outputCol="features", vocabSize=_ANY_NUMBER_OF_CAMPAIGNS)
+    encoding = encoder.fit(examples)
+    encoded = encoding.transform(examples)
+    model = LogisticRegression(
+        weightCol="users", regParam=penalty_per_user, standardization=False, tol=1e-14, maxIter=1_000
+    ).fit(encoded)
+    scored = model.transform(encoded).withColumn("log_odds", vector_to_array("rawPrediction")[1])
+    return scored, dict(zip(encoding.vocabulary, model.coefficients.toArray().tolist()))
+
+
+def fit_attribution_half_life(touchpoints: DataFrame) -> DataFrame:
+    """By closing campaign, the hours after which the platform's claim on a conversion is half as likely.
+
+    A maximum-likelihood fit would normally pass over the journeys once per iteration. Here they are
+    reduced once to a histogram of delays with a few thousand bins per campaign, and the fit runs on that.
+    """
+    claimed, hours = F.col("is_claimed"), F.col("hours")
+    unclaimed_hours = F.when(~claimed, hours)
+    return (
+        touchpoints.where(in_journey())
+        .groupBy(*JOURNEY_KEY)
+        .agg(
+            closing_campaign().alias("campaign_id"),
+            ((F.max("conversion_timestamp_rel") - F.max("click_timestamp_rel")) / HOUR).alias("hours"),
+            F.bool_or(F.col("platform_attribution") == 1).alias("is_claimed"),
+        )
+        .where(hours > 0)
+        .groupBy(id_text("campaign_id"), F.floor(F.log(hours) * _BINS_PER_E_FOLD).alias("bin"))
+        .agg(
+            F.count_if(claimed).alias("claimed"),
+            sum_if(claimed, hours).alias("claimed_hours"),
+            F.count(unclaimed_hours).alias("unclaimed"),
+            F.avg(unclaimed_hours).alias("mean_hours"),
+            F.stddev_pop(unclaimed_hours).alias("std_hours"),
+        )
+        .groupBy("campaign_id")
+        .applyInPandas(
+            likeliest_half_life, "campaign_id string, journeys long, claimed_journeys long, half_life_hours double"
+        )
+    )

@@ -44,31 +44,91 @@ def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"node": nodes[linked], "parent": nodes[root[linked]]})
 
 
+def _upper_triangle_rows(lengths: np.ndarray, column: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Walk X'X one row at a time (Gustavson, 1978), which keeps memory linear in the cells of X.
+
+    X is sparse: ``lengths`` counts the cells of each row, and ``column`` lists them in ascending order. For
+    each column this yields the positions of the two cells in every term of its row, from the diagonal on.
+    """
+    row_end = np.repeat(np.cumsum(lengths), lengths)
+    labels, uses = np.unique(column, return_counts=True)
+    for label, cells in zip(labels, np.split(np.argsort(column, kind="stable"), np.cumsum(uses)[:-1])):
+        spans = row_end[cells] - cells
+        rest_of_rows = np.arange(spans.sum()) + np.repeat(row_end[cells] - np.cumsum(spans), spans)
+        yield label, np.repeat(cells, spans), rest_of_rows
+
+
 def gram_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero upper triangle of X'X for the sparse 0/1 matrix X, and for its flagged cells alone.
+    """The non-zero upper triangle of X'X for a 0/1 matrix X, and for its flagged cells alone.
 
-    A row of X is a list of (column, flagged) cells in column order. The product is formed one result row
-    at a time (Gustavson, 1978), so memory stays linear in the input however long a row is.
+    Each input row holds one row of X as ``cells``: (column, flagged) in column order.
     """
     for chunk in _chunks(batches):
-        lengths = chunk["cells"].value_lengths().to_numpy()
         column, flagged = (field.to_numpy(zero_copy_only=False) for field in chunk["cells"].flatten().flatten())
-        labels, column, uses = np.unique(column, return_inverse=True, return_counts=True)
-        row_end = np.repeat(np.cumsum(lengths), lengths)
-        cells_by_column = np.split(np.argsort(column, kind="stable"), np.cumsum(uses)[:-1])
-        for label, cells in zip(labels, cells_by_column):
-            spans = row_end[cells] - cells
-            rest_of_rows = np.arange(spans.sum()) + np.repeat(row_end[cells] - np.cumsum(spans), spans)
-            both_flagged = flagged[rest_of_rows] & np.repeat(flagged[cells], spans)
-            total = np.bincount(column[rest_of_rows])
-            total_flagged = np.bincount(column[rest_of_rows[both_flagged]], minlength=len(total))
+        labels, column = np.unique(column, return_inverse=True)
+        for row, left, right in _upper_triangle_rows(chunk["cells"].value_lengths().to_numpy(), column):
+            total = np.bincount(column[right])
+            total_flagged = np.bincount(column[right[flagged[left] & flagged[right]]], minlength=len(total))
             filled = np.flatnonzero(total)
             yield pa.record_batch(
-                [np.full(len(filled), label), labels[filled], total[filled], total_flagged[filled]],
+                [np.full(len(filled), labels[row]), labels[filled], total[filled], total_flagged[filled]],
                 names=["row", "column", "total", "total_flagged"],
             )
 
 
+class _LogisticChunk:
+    """Examples under a logistic model: each has sorted 0/1 ``features``, and ``positives`` among its ``rows``."""
+
+    def __init__(self, chunk: pa.RecordBatch, features: np.ndarray, model: np.ndarray) -> None:
+        self.rows, self.positives = chunk["rows"].to_numpy(), chunk["positives"].to_numpy()
+        lengths = chunk["features"].value_lengths().to_numpy()
+        known = np.searchsorted(features, chunk["features"].flatten().to_numpy())
+        # The intercept is the model's last coefficient, for a feature that every example has.
+        self.column = np.insert(known, np.cumsum(lengths), len(features))
+        self.lengths = lengths + 1
+        self.example = np.repeat(np.arange(len(lengths)), self.lengths)
+        self.log_odds = np.bincount(self.example, model[self.column], len(lengths))
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def logistic_derivatives(
+    batches: Iterator[pa.RecordBatch], features: np.ndarray, model: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A partition's log loss, gradient and upper Hessian, as the non-zero cells of one flat vector."""
+    size = len(model)
+    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
+    for chunk in _chunks(batches):
+        data = _LogisticChunk(chunk, features, model)
+        expected = data.rows * _chance(data.log_odds)
+        curvature = (expected * _chance(-data.log_odds))[data.example]
+        loss += np.sum(data.rows * np.logaddexp(0, data.log_odds) - data.positives * data.log_odds)
+        gradient += np.bincount(data.column, (expected - data.positives)[data.example], size)
+        for row, left, right in _upper_triangle_rows(data.lengths, data.column):
+            hessian[row] += np.bincount(data.column[right], curvature[left], size)
+    flat = np.concatenate([[loss], gradient, hessian.ravel()])
+    yield pa.record_batch({"cell": np.flatnonzero(flat), "value": flat[flat != 0]})
+
+
+def logistic_expectations(
+    batches: Iterator[pa.RecordBatch], features: np.ndarray, model: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each feature: its rows, their positives, and how many the model expects with and without it."""
+    for chunk in _chunks(batches):
+        data = _LogisticChunk(chunk, features, model)
+        rows, log_odds = data.rows[data.example], data.log_odds[data.example]
+        per_cell = {
+            "rows": rows,
+            "positives": data.positives[data.example],
+            "expected": rows * _chance(log_odds),
+            "expected_without": rows * _chance(log_odds - model[data.column]),
+        }
+        totals = {name: np.bincount(data.column, values, len(model))[:-1] for name, values in per_cell.items()}
+        yield pa.record_batch({"feature": features, "coefficient": model[:-1], **totals})
+
+
 def likeliest_half_life(delays: pd.DataFrame) -> pd.DataFrame:
     """Fit P(claimed) = 0.5 ** (delay / h) to one campaign's histogram of delays.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.operators import attribution, fitted_attribution, journeys, markov
+from clickledger.operators import attribution, half_life, journeys, markov, regression
 from clickledger.plans.inputs import Inputs
 from clickledger.sources.tables import store
 
@@ -91,7 +91,7 @@ def attribution_markov_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much clicking each campaign changes the odds of converting, by logistic regression over users."""
-    return fitted_attribution.attribution_regression(Inputs(spark, data_dir).clicks())
+    return regression.attribution_regression(Inputs(spark, data_dir).clicks())
 
 
 def platform_attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def platform_attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_attribution_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the platform's claim on a conversion fades after each campaign's last click."""
-    return fitted_attribution.fit_attribution_half_life(Inputs(spark, data_dir).clicks())
+    return half_life.fit_attribution_half_life(Inputs(spark, data_dir).clicks())

@@ -1,7 +1,7 @@
 """What each job returns, stated once more as plain DuckDB SQL over the raw tables.
 
 The statements favour being obviously right over being fast, and the tests compare every job with its own.
-A file may begin with ``-- uses: a, b`` to read the results of other files as if they were tables.
+A file may begin with lines such as ``-- uses: a, b`` to read other files' results as tables.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ def definition(name: str) -> str:
 
 def _gather(name: str, statements: dict[str, str]) -> None:
     statement = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    if statement.startswith(_USES):
-        for used in statement.partition("\n")[0].removeprefix(_USES).split(","):
-            _gather(used.strip(), statements)
+    for line in statement.splitlines():
+        if line.startswith(_USES):
+            for used in line.removeprefix(_USES).split(","):
+                _gather(used.strip(), statements)
     statements.setdefault(name, statement)

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickledger.functions.text import text_array
+
 # The spellings of "no value" found in spreadsheet and data-frame exports.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
@@ -13,8 +15,10 @@ MISSING_TOKENS = (
 )
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ABSURD_EXPONENT = r"[eE][+-]?0*+[0-9]{5}"
+_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
+# Rescaling a decimal with an exponent in the millions would keep a task busy for hours.
+_DECIMAL = rf"\A{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
 _DATE_OR_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
@@ -40,7 +44,7 @@ def _unquote(field: Column) -> Column:
 
 def null_if_missing(field: Column) -> Column:
     """The field, or null if it is one of the spellings of "no value"."""
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+    return F.when(~F.array_contains(text_array(MISSING_TOKENS), field), field)
 
 
 def is_number(text: Column) -> Column:
@@ -48,18 +52,25 @@ def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER)
 
 
+def narrowest_type(text: Column) -> Column:
+    """``bigint``, ``double`` or ``string``: the first of them that holds the text; null for null."""
+    fits_64_bits = (F.length(text) < 19) | text.try_cast("long").isNotNull()
+    return (
+        F.when(text.rlike(_INTEGER) & fits_64_bits, "bigint")
+        .when(is_number(text), "double")
+        .when(text.isNotNull(), "string")
+    )
+
+
 def parse_as(text: Column, data_type: T.DataType) -> Column:
     """The text as a value of ``data_type``; null if it is a word, an impossible date or out of range.
 
-    The shape is tested before the cast, because Spark's casts also take ``1d``, ``inf`` or a bare year,
-    and because a failing cast is far slower than a failing pattern.
+    Fractions and dates have their shape tested first: Spark's casts also take ``1d``, ``inf`` or a bare year.
     """
-    if isinstance(data_type, T.StringType):
-        return text
-    if isinstance(data_type, T.IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    if isinstance(data_type, (T.StringType, T.IntegralType)):
+        return text.try_cast(data_type)
     if isinstance(data_type, T.DecimalType):
-        return F.when(is_number(text) & ~text.rlike(_ABSURD_EXPONENT), text.try_cast(data_type))
+        return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
     if isinstance(data_type, T.FractionalType):
         number = F.when(is_number(text), text.try_cast(data_type))
         return F.when(F.abs(number) < float("inf"), number)

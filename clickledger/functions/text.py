@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +33,11 @@ def literal_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. Unlike ``lit`` on a list, it crosses to the JVM in one call."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def title_case(text: Column) -> Column:
     """Upper-case the start of every run of letters and digits: ``e-mail blast`` gives ``E-Mail Blast``.
 

@@ -21,6 +21,7 @@ from clickledger.functions import credit
 from clickledger.functions.keys import id_text
 from clickledger.functions.numbers import or_zero, ratio, round_float_sum, rounded_ratio, sum_if
 from clickledger.operators.facts import JOURNEY_KEY, in_journey
+from clickledger.operators.frames import sum_by
 from clickledger.operators.skew import join_lookup
 
 SINGLE_TOUCH_MODELS = ("last_click", "first_click")
@@ -111,11 +112,12 @@ def attribution_time_decay(
 
 def attribution_comparison(touchpoints: DataFrame) -> DataFrame:
     """All five models in one long table, from a single pass over the clicks."""
-    return compare_models(merge_credit_parts(credit_parts(touchpoints)))
+    per_user = sum_by(credit_parts(touchpoints), "user_id", "campaign_id")
+    return model_rows(sum_by(share_out_users(per_user), "campaign_id"))
 
 
 def credit_parts(touchpoints: DataFrame) -> DataFrame:
-    """What each converting click adds to its user and campaign, for :func:`merge_credit_parts`."""
+    """What each converting click adds to its user and campaign. The five models need only the sums of these."""
     cost = F.col("click_cost")
     return touchpoints.where(credit.converts()).select(
         "user_id",
@@ -129,27 +131,28 @@ def credit_parts(touchpoints: DataFrame) -> DataFrame:
     )
 
 
-def merge_credit_parts(parts: DataFrame) -> DataFrame:
-    """Sum the parts by user and campaign. These sums are all that the five models need to know."""
-    keys = ("user_id", "campaign_id")
-    return parts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in parts.columns if name not in keys])
+def share_out_users(per_user: DataFrame, *scope: str) -> DataFrame:
+    """Turn :func:`credit_parts`, summed by user and campaign, into what each user adds to each campaign.
+
+    Users are kept apart by any further columns in ``scope``.
+    """
+    user_weight = F.sum("decay_weight").over(Window.partitionBy("user_id", *scope))
+    # A spend is null until a model keeps one of the user's clicks, so it also tells whether the user counts.
+    users = {f"{kind}_users": F.isnotnull(f"{kind}_spend").cast("int") for kind in (*SINGLE_TOUCH_MODELS, "shared")}
+    return per_user.withColumns({"time_decay": ratio("decay_weight", user_weight), **users}).drop("user_id", "decay_weight")
 
 
-def compare_models(user_credits: DataFrame) -> DataFrame:
-    """The rows of all five models from the sums of :func:`merge_credit_parts`."""
-    user_weight = F.sum("decay_weight").over(Window.partitionBy("user_id"))
-    # A spend is null until a model keeps one of the clicks, so counting spends counts that model's users.
+def model_rows(per_campaign: DataFrame) -> DataFrame:
+    """The rows of all five models from :func:`share_out_users`, summed by campaign."""
     measures = [
-        _single_touch_measures(model, F.count(f"{model}_spend"), F.sum(f"{model}_spend"))
+        (model, _single_touch_measures(model, F.col(f"{model}_users"), F.col(f"{model}_spend")))
         for model in SINGLE_TOUCH_MODELS
-    ] + [_shared_credit_measures(model, F.sum(model), F.sum("shared_spend")) for model in SHARED_CREDIT_MODELS]
-    return (
-        user_credits.withColumn("time_decay", ratio("decay_weight", user_weight))
-        .groupBy("campaign_id")
-        .agg(F.array(*[F.struct(*columns) for columns in measures]).alias("models"))
-        .select(id_text("campaign_id"), F.inline("models"))
-        .where(F.col("total_spend").isNotNull())
-    )
+    ]
+    measures += [
+        ("shared", _shared_credit_measures(model, F.col(model), F.col("shared_spend"))) for model in SHARED_CREDIT_MODELS
+    ]
+    models = F.array(*[F.when(F.col(f"{kind}_users") > 0, F.struct(*columns)) for kind, columns in measures])
+    return per_campaign.select(id_text("campaign_id"), F.inline(F.array_compact(models)))
 
 
 def one_model(comparison: DataFrame, model: str) -> DataFrame:

@@ -10,31 +10,20 @@ from clickledger.functions.kernels import gram_matrix
 from clickledger.functions.keys import id_number, id_text
 from clickledger.functions.numbers import DAY, floor_div, or_zero, percentage, ratio, rounded_ratio, sum_if
 from clickledger.operators.facts import JOURNEY_KEY, in_journey
+from clickledger.operators.frames import sum_by
 from clickledger.operators.journeys import closing_campaign
 from clickledger.operators.staging import CATEGORY_COLUMNS
 
 TREND_DAYS = 7
 FREQUENCY_BANDS = (1, 2, 4, 8, 16, 32)
 
-
-def audiences() -> dict[str, Column]:
-    """The four user counts of the cost report, each with the clicks that put a user into it."""
-    return {
-        "unique_users_reached": F.lit(True),
-        "converting_users": converts(),
-        "last_click_conversions": converts() & is_last_click(),
-        "first_click_conversions": converts() & is_first_click(),
-    }
-
-
-def click_totals() -> dict[str, Column]:
-    """The aggregates of the cost report that can simply be added up again."""
-    return {
-        "clicks": F.count("*"),
-        "spend": F.sum("click_cost"),
-        "converting_clicks": F.count_if(converts()),
-        "converting_spend": sum_if(converts(), "click_cost"),
-    }
+# The cost report's user counts, each with the kind of click that a user needs in order to count.
+_USER_COUNTS = {
+    "unique_users_reached": "clicks",
+    "converting_users": "converting_clicks",
+    "last_click_conversions": "last_clicks",
+    "first_click_conversions": "first_clicks",
+}
 
 
 def campaign_cpa(touchpoints: DataFrame) -> DataFrame:
@@ -43,27 +32,39 @@ def campaign_cpa(touchpoints: DataFrame) -> DataFrame:
     Spend here is that of all clicks, so these costs are higher than the attribution models'. The four
     distinct counts share one shuffle of a row per campaign and user.
     """
-    totals, members = click_totals(), audiences()
-    per_user = touchpoints.groupBy("campaign_id", "user_id").agg(
-        *[total.alias(name) for name, total in totals.items()],
-        *[F.bool_or(qualifies).alias(name) for name, qualifies in members.items()],
-    )
-    return cost_report(
-        per_user.groupBy("campaign_id").agg(
-            *[F.sum(name).alias(name) for name in totals], *[F.count_if(name).alias(name) for name in members]
-        )
+    per_user = sum_by(cost_parts(touchpoints), "campaign_id", "user_id")
+    return cost_report(sum_by(count_each_user_once(per_user), "campaign_id"))
+
+
+def cost_parts(touchpoints: DataFrame) -> DataFrame:
+    """What each click adds to its campaign and user. The cost report needs only the sums of these."""
+    return touchpoints.select(
+        "campaign_id",
+        "user_id",
+        F.lit(1).alias("clicks"),
+        F.when(converts(), 1).alias("converting_clicks"),
+        F.when(converts() & is_last_click(), 1).alias("last_clicks"),
+        F.when(converts() & is_first_click(), 1).alias("first_clicks"),
+        F.col("click_cost").alias("spend"),
+        F.when(converts(), F.col("click_cost")).alias("converting_spend"),
     )
 
 
-def cost_report(campaigns: DataFrame) -> DataFrame:
-    """The cost report from each campaign's :func:`click_totals` and the sizes of its :func:`audiences`.
+def count_each_user_once(per_user: DataFrame) -> DataFrame:
+    """Turn :func:`cost_parts`, summed by campaign and user, into what each user adds to each campaign."""
+    counted = {users: F.isnotnull(clicks).cast("int") for users, clicks in _USER_COUNTS.items()}
+    return per_user.withColumns(counted).drop("user_id")
+
+
+def cost_report(per_campaign: DataFrame) -> DataFrame:
+    """The cost report from :func:`count_each_user_once`, summed by campaign.
 
     ``total_impressions`` counts clicks: the click fact holds no impressions.
     """
-    return campaigns.select(
+    return per_campaign.select(
         id_text("campaign_id"),
         F.col("clicks").alias("total_impressions"),
-        *audiences(),
+        *_USER_COUNTS,
         F.round("spend", 2).cast("decimal(38,2)").alias("total_spend"),
         rounded_ratio("spend", "last_click_conversions", 2).alias("cpa_last_click"),
         rounded_ratio("spend", "first_click_conversions", 2).alias("cpa_first_click"),

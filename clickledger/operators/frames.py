@@ -1,11 +1,11 @@
-"""Reshaping helpers for reports that cover several tables or columns."""
+"""Small reshaping steps that many operators share."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,16 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*[F.lit(text).alias(name) for name, text in labels.items()], "*")
 
 
+def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Group by ``keys`` and sum every other column under its own name."""
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
+def positions(spark: SparkSession, count: int) -> DataFrame:
+    """The values of ``pos`` below ``count``. Stacked onto rows, they give each a group even if it has no rows."""
+    return spark.range(count, numPartitions=1).select(F.col("id").cast("int").alias("pos"))
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column], k: int, rank_name: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1. Each task keeps its best; only those are ranked."""
     return rows.orderBy(*order).limit(k).withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))

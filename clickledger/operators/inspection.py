@@ -5,6 +5,7 @@ These operators read the files of several sources at once, told apart by ``table
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickledger.functions.fields import null_if_missing, parse_as
+from clickledger.functions.numbers import or_zero
+from clickledger.functions.text import text_array
 from clickledger.operators.frames import stack
 from clickledger.sources.delimited import DelimitedFiles, fault_columns
 from clickledger.sources.schemas import AD_EVENTS, CLOSED_LEADS, MODELLED_SOURCES, QUALIFIED_LEADS, Source
@@ -24,6 +27,8 @@ REQUIRED_COLUMNS = {
     "mql_id_columns": ([QUALIFIED_LEADS, CLOSED_LEADS], ["mql_id"]),
 }
 
+_RULES_BY_SOURCE = "map<string, array<struct<column: string, type_no: int>>>"
+
 
 def _delivered_names() -> Column:
     """A header's names, only lower-cased: the loader forgives stray white space, but a check shows it."""
@@ -31,7 +36,7 @@ def _delivered_names() -> Column:
 
 
 def _has_all(names: Sequence[str]) -> Column:
-    return F.size(F.array_except(F.lit(list(names)), _delivered_names())) == 0
+    return F.size(F.array_except(text_array(names), _delivered_names())) == 0
 
 
 def check_columns(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -42,7 +47,7 @@ def check_columns(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
     return (
         headers.select("file_path", _delivered_names().alias("delivered"), _has_all(expected).alias("file_ok"))
-        .withColumn("column_name", F.explode(F.array_union(F.lit(list(expected)), "delivered")))
+        .withColumn("column_name", F.explode(F.array_union(text_array(expected), "delivered")))
         .select("file_path", "column_name", status.alias("status"), "file_ok")
     )
 
@@ -73,7 +78,7 @@ def source_readiness(headers: DataFrame) -> DataFrame:
 def table_inventory(files: DelimitedFiles, expected: Sequence[Source]) -> DataFrame:
     """Each expected source as ``OK`` or ``MISSING``, with its numbers of records and distinct columns."""
     names = inline_table(files.lines.sparkSession, [(source.name,) for source in expected], "table_name string")
-    records = files.records().groupBy("table_name").agg(F.count("*").alias("records"))
+    records = files.record_lines().groupBy("table_name").agg(F.count("*").alias("records"))
     columns = files.headers.select("table_name", F.explode("names").alias("column_name")).distinct()
     has_file = F.count("column_name") > 0
     return (
@@ -81,7 +86,7 @@ def table_inventory(files: DelimitedFiles, expected: Sequence[Source]) -> DataFr
         .groupBy("table_name")
         .agg(
             F.when(has_file, "OK").otherwise("MISSING").alias("status"),
-            F.when(has_file, F.coalesce(F.sum("records"), F.lit(0))).alias("row_count"),
+            F.when(has_file, or_zero(F.sum("records"))).alias("row_count"),
             F.when(has_file, F.count("column_name")).cast("int").alias("column_count"),
         )
     )
@@ -89,32 +94,29 @@ def table_inventory(files: DelimitedFiles, expected: Sequence[Source]) -> DataFr
 
 def bad_records(files: DelimitedFiles, sources: Sequence[Source]) -> DataFrame:
     """The records that a load would reject, with their place and reason, in one pass over all sources."""
-    types = list({field.dataType for source in sources for field in source.schema} - {T.StringType()})
-    rules = F.coalesce(*[F.when(F.col("table_name") == source.name, _type_rules(source, types)) for source in sources])
+    typed = {source.name: [field for field in source.schema if field.dataType != T.StringType()] for source in sources}
+    types = list(dict.fromkeys(field.dataType for fields in typed.values() for field in fields))
+    rules_by_source = {
+        name: [{"column": field.name, "type_no": types.index(field.dataType)} for field in fields]
+        for name, fields in typed.items()
+    }
+    rules = F.transform(
+        F.from_json(F.lit(json.dumps(rules_by_source)), _RULES_BY_SOURCE)[F.col("table_name")],
+        lambda rule: rule.withField("place", (F.array_position("names", rule["column"]) - 1).cast("int")),
+    )
     text = F.col("text")
-    fits = F.coalesce(
-        *[F.when(F.col("type_no") == number, parse_as(text, each).isNotNull()) for number, each in enumerate(types)],
-        F.lit(True),
+    is_unfit = F.coalesce(
+        *[F.when(F.col("rule.type_no") == number, parse_as(text, each).isNull()) for number, each in enumerate(types)],
+        F.lit(False),
     )
+    record = ("file_path", "line_no", "table_name", "line", "has_surplus")
     return (
         files.records(rules=rules)
-        .select("file_path", "line_no", "table_name", "line", "has_surplus", "fields", F.inline_outer("rules"))
-        .withColumn("text", null_if_missing(F.get("fields", "place")))
-        .where(F.col("has_surplus") | (text.isNotNull() & ~fits))
-        .groupBy("file_path", "line_no", "table_name", "line", "has_surplus")
-        .agg(F.min_by("column", "column_no").alias("unfit_column"))
+        .select(*record, "fields", F.posexplode_outer("rules").alias("rule_no", "rule"))
+        .withColumn("text", null_if_missing(F.get("fields", "rule.place")))
+        .where(F.col("has_surplus") | (text.isNotNull() & is_unfit))
+        .groupBy(*record)
+        .agg(F.min_by("rule.column", "rule_no").alias("unfit_column"))
         .select("table_name", *fault_columns())
         .select("file_path", "line_no", "table_name", "reason", "column_name", "line")
     )
-
-
-def _type_rules(source: Source, types: list[T.DataType]) -> Column:
-    """For one file of ``source``: where in a record each typed column stands, and which of ``types`` it has."""
-    rules = [
-        F.struct(
-            F.lit(number), F.lit(field.name), F.lit(types.index(field.dataType)), F.array_position("names", field.name) - 1
-        )
-        for number, field in enumerate(source.schema)
-        if field.dataType in types
-    ]
-    return F.array(*rules).cast("array<struct<column_no: int, column: string, type_no: int, place: int>>")

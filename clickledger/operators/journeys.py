@@ -176,12 +176,6 @@ def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int =
     """
     events = raw_events.where(F.col("uid").isNotNull()).withColumnsRenamed({"uid": "user_id", "campaign": "campaign_id"})
     time = F.col("time")
-    clicks = (
-        events.where((F.col("click") == 1) & F.col("timestamp").isNotNull())
-        .select("user_id", F.col("timestamp").alias("time"), "campaign_id")
-        .distinct()
-        .withColumn("day", floor_div(time, DAY))
-    )
     conversions = (
         events.where(
             (F.col("conversion") == 1) & (F.col("conversion_id") != ABSENT) & (F.col("conversion_timestamp") != ABSENT)
@@ -192,6 +186,13 @@ def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int =
         .agg(F.min("conversion_id").alias("conversion_id"))
         .withColumn("day", F.explode(F.sequence(floor_div(time - lookback_seconds, DAY), floor_div(time, DAY))))
     )
+    clicks = (
+        events.where((F.col("click") == 1) & F.col("timestamp").isNotNull())
+        .transform(join_lookup, events.where(F.col("conversion") == 1).select("user_id").distinct(), ["user_id"], "semi")
+        .select("user_id", F.col("timestamp").alias("time"), "campaign_id")
+        .distinct()
+        .withColumn("day", floor_div(time, DAY))
+    )
     is_conversion = F.col("conversion_id").isNotNull()
     from_now_on = Window.partitionBy("user_id", "day").orderBy(time.desc())
     assigned = (

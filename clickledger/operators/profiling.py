@@ -10,11 +10,12 @@ from pyspark.sql import types as T
 
 from clickledger.functions.fields import parse_as
 from clickledger.functions.numbers import or_zero, percentage, ratio, sum_if
-from clickledger.functions.text import literal_column, strip_white_space
-from clickledger.operators.frames import labelled, stack, top_ranked
+from clickledger.functions.text import literal_column, strip_white_space, text_array
+from clickledger.operators.frames import positions, stack, top_ranked
 from clickledger.operators.quantiles import BLOCK_WIDTH, quantile, ranked_histogram
 from clickledger.operators.skew import join_lookup
 from clickledger.sources.tables import inline_table
+from clickledger.sources.workspace import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -32,16 +33,15 @@ def profile_columns(table: DataFrame) -> DataFrame:
     counts = []
     for data_type, names in names_by_type.items():
         values = table.select(F.posexplode(F.array(*names))).groupBy("pos", "col").count()
-        even_if_empty = table.sparkSession.range(len(names), numPartitions=1).select(F.col("id").alias("pos"))
         counts.append(
-            stack([values, even_if_empty])
+            stack([values, positions(table.sparkSession, len(names))])
             .groupBy("pos")
             .agg(
                 or_zero(sum_if(F.col("col").isNull(), "count")).alias("null_count"),
                 F.sum("count").alias("rows"),
                 F.count("col").alias("n_unique"),
             )
-            .withColumns({"column_name": F.lit(names)[F.col("pos")], "data_type": F.lit(data_type)})
+            .withColumns({"column_name": text_array(names)[F.col("pos")], "data_type": F.lit(data_type)})
         )
     null_pct = percentage("null_count", "rows", 2).alias("null_pct")
     return stack(counts).select("column_name", "data_type", "null_count", null_pct, "n_unique")
@@ -66,20 +66,33 @@ def flag_rates(table: DataFrame, places: Mapping[str, int]) -> DataFrame:
     return join_lookup(counts, totals, ["flag_name"]).where(F.col("flag_value").isNotNull())
 
 
-def describe_numeric(table: DataFrame, column: str, block_width: float = BLOCK_WIDTH) -> DataFrame:
-    """One row with the count, mean, sample deviation, extremes and exact quartiles of a column's values."""
-    value, frequency = F.col(column).cast("double"), F.col("frequency")
-    values = table.where(F.col(column).isNotNull())
-    histogram = ranked_histogram(labelled(values.select(column), scope=column), ["scope"], column, block_width)
-    mean = ratio(F.sum(value * frequency), F.sum(frequency))
-    deviations = histogram.withColumn("deviation", value - histogram.agg(mean).scalar())
-    return deviations.agg(
-        or_zero(F.sum(frequency)).alias("value_count"),
-        mean.alias("mean_value"),
-        F.sqrt(ratio(F.sum(F.col("deviation") ** 2 * frequency), F.sum(frequency) - 1)).alias("std_value"),
-        F.min(value).alias("min_value"),
-        *[quantile(column, fraction).alias(name) for name, fraction in QUARTILES.items()],
-        F.max(value).alias("max_value"),
+def describe_numeric(
+    table: DataFrame, column: str, scopes: Mapping[str, Column] | None = None, block_width: float = BLOCK_WIDTH
+) -> DataFrame:
+    """The count, mean, sample deviation, extremes and exact quartiles of a column's non-null values.
+
+    ``scopes`` names conditions on the rows; each gets a result row, from the same scan. The default is ``all``.
+    """
+    scopes = scopes or {"all": F.lit(True)}
+    in_scopes = F.array(*[F.when(condition, F.col(column)) for condition in scopes.values()])
+    values = stack([table.select(F.posexplode(in_scopes)), positions(table.sparkSession, len(scopes))])
+    histogram = checkpoint(ranked_histogram(values, ["pos"], "col", block_width))
+
+    value = F.col("col").cast("double")
+    count = or_zero(sum_if(value.isNotNull(), "frequency"))
+    means = histogram.groupBy("pos").agg(ratio(F.sum(value * F.col("frequency")), count).alias("mean"))
+    squared_deviations = F.sum((value - F.col("mean")) ** 2 * F.col("frequency"))
+    return (
+        join_lookup(histogram, means, ["pos"])
+        .groupBy(text_array(scopes)[F.col("pos")].alias("scope"))
+        .agg(
+            count.alias("value_count"),
+            F.max("mean").alias("mean_value"),
+            F.sqrt(ratio(squared_deviations, count - 1)).alias("std_value"),
+            F.min(value).alias("min_value"),
+            *[quantile("col", fraction).alias(name) for name, fraction in QUARTILES.items()],
+            F.max(value).alias("max_value"),
+        )
     )
 
 
@@ -103,9 +116,18 @@ def value_distribution(table: DataFrame, column: str, normalize: bool = False) -
 def preview_rows(
     table: DataFrame, n: int, where: Column | None = None, order_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """The first ``n`` rows by ``order_by``, or else by all columns, so that every run shows the same ones."""
+    """The first ``n`` rows by ``order_by``, or else by all columns, so that every run shows the same ones.
+
+    If a whole number or text leads the order, a scan of that column alone finds the cut, and Parquet then
+    skips the row groups that lie beyond it.
+    """
     rows = table if where is None else table.where(where)
-    return rows.orderBy(*[F.asc_nulls_last(name) for name in order_by or table.columns]).limit(n)
+    leading, *others = order_by or table.columns
+    if isinstance(rows.schema[leading].dataType, (T.IntegralType, T.StringType)):
+        least = rows.select(leading).dropna().orderBy(leading).take(n)
+        if least and len(least) == n:
+            rows = rows.where(F.col(leading) <= least[-1][0])
+    return rows.orderBy(*map(F.asc_nulls_last, [leading, *others])).limit(n)
 
 
 def key_matches(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import or_zero, ratio
+from clickledger.functions.text import text_array
 from clickledger.operators.skew import join_lookup
 
 INTERCEPT = "(intercept)"
@@ -59,7 +60,7 @@ def fit_scorecard(examples: DataFrame, features: Sequence[str], label: str) -> D
     base = F.col("base_rate")
     trust = rows * F.col("correlation") / (1 + (rows - 1) * F.col("correlation"))
     weights = join_lookup(counts, per_feature, ["pos"]).select(
-        _term(F.lit(list(features))[F.col("pos")], F.col("col")).alias("term"),
+        _term(text_array(features)[F.col("pos")], F.col("col")).alias("term"),
         (_log_odds(base + trust * (positives / rows - base)) - _log_odds(base)).alias("weight"),
         "examples",
         "positives",

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.keys import id_number, id_text
 from clickledger.functions.numbers import DAY, floor_div, or_zero
+from clickledger.functions.text import text_array
+from clickledger.operators.frames import positions, stack
 from clickledger.operators.skew import join_lookup
 from clickledger.sources.workspace import broadcast_if_small
 
@@ -72,22 +74,28 @@ def approx_campaign_reach(summaries: DataFrame) -> DataFrame:
 def approx_profile_columns(table: DataFrame) -> DataFrame:
     """One row per column with exact row and null counts and an estimate of its distinct values."""
     names = table.columns
-    hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in names]
-    partial = _by_merge_group(table).agg(
-        F.count("*").alias("rows"),
+    hashes = [
+        name if data_type in ("int", "bigint") else F.when(F.isnotnull(name), F.xxhash64(name))
+        for name, data_type in table.dtypes
+    ]
+    per_column = F.arrays_zip(
         F.array(*map(F.count, names)).alias("values"),
-        F.array(*[F.hll_sketch_agg(value, HLL_LOG_REGISTERS) for value in hashes]).alias("summaries"),
+        F.array(*[F.hll_sketch_agg(value, HLL_LOG_REGISTERS) for value in hashes]).alias("summary"),
+    )
+    partial = (
+        _by_merge_group(table)
+        .agg(F.count("*").alias("rows"), per_column.alias("columns"))
+        .select("rows", F.posexplode("columns"))
     )
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
+    return (
+        stack([partial, positions(table.sparkSession, len(names))])
+        .groupBy(text_array(names)[F.col("pos")].alias("column_name"))
+        .agg(
             or_zero(F.sum("rows")).alias("row_count"),
-            or_zero(F.sum(F.col("rows") - F.col("values")[index])).alias("null_count"),
-            or_zero(_estimate(F.hll_union_agg(F.col("summaries")[index]))).alias("approx_unique"),
+            or_zero(F.sum(F.col("rows") - F.col("col.values"))).alias("null_count"),
+            _estimate(F.hll_union_agg("col.summary")).alias("approx_unique"),
         )
-        for index, name in enumerate(names)
-    ]
-    return partial.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
 
 
 def approx_cost_quantiles(touchpoints: DataFrame) -> DataFrame:
@@ -142,7 +150,7 @@ def approx_heavy_keys(table: DataFrame, columns: Sequence[str], share: float = H
         merged.select("pos", "non_null_rows", frequent)
         .where(F.col("count") >= F.col("non_null_rows") * (share * 0.99))
         .select(
-            F.lit(list(columns))[F.col("pos")].alias("column_name"),
+            text_array(columns)[F.col("pos")].alias("column_name"),
             F.col("item").alias("key_value"),
             F.col("count").alias("approx_rows"),
             "non_null_rows",

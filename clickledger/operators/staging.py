@@ -7,6 +7,7 @@ fails the job; the file loader sets such records aside before they get here.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +45,14 @@ def stage_ad_events(
     the ids as numbers, which group and shuffle faster; every operator takes either form. ``keep`` names
     further raw columns to carry along.
     """
-    id_type = "string" if text_ids else "long"
-    position = _unless_absent("click_pos", "int") + (1 - position_base)
-    return raw.where(F.col("uid").isNotNull() & F.col("timestamp").isNotNull()).select(
+    usable = raw.where(F.isnotnull("uid")).where(F.isnotnull("timestamp"))
+    return usable.select(*_event_columns("string" if text_ids else "long", position_base), *keep)
+
+
+@cache
+def _event_columns(id_type: str, position_base: int) -> tuple[Column, ...]:
+    """Built once per process: nearly every job, and every batch of a stream, starts from these."""
+    return (
         _typed("uid", id_type).alias("user_id"),
         _typed("timestamp", "long").alias("click_timestamp_rel"),
         _typed("campaign", id_type).alias("campaign_id"),
@@ -55,13 +61,12 @@ def stage_ad_events(
         or_zero(_typed("attribution", "int")).alias("platform_attribution"),
         _unless_absent("conversion_id", "long").cast(id_type).alias("conversion_id"),
         _unless_absent("conversion_timestamp", "long").alias("conversion_timestamp_rel"),
-        position.alias("click_position"),
+        (_unless_absent("click_pos", "int") + (1 - position_base)).alias("click_position"),
         _unless_absent("click_nb", "int").alias("total_clicks_in_journey"),
         or_zero(_typed("cost", _AD_COST)).alias("click_cost"),
         _typed("cpo", _AD_COST).alias("cost_per_order"),
         _unless_absent("time_since_last_click", "long").alias("seconds_since_last_click"),
         *[_typed(f"cat{number}", id_type).alias(f"category_{number}") for number in CATEGORY_NUMBERS],
-        *keep,
     )
 
 

@@ -6,34 +6,35 @@ through ``streaming.feeds.keep_current``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.plans.inputs import Inputs
 from clickledger.sources.tables import read_raw
 from clickledger.sources.workspace import output_folder
-from clickledger.streaming import clickstream, feeds, leads, orders
+from clickledger.streaming import clickstream, feeds, leads, orders, reports
 from clickledger.streaming.merging import LiveTable
 
-OpenTable = Callable[[SparkSession, str], LiveTable]
-
 
 def _folder(spark: SparkSession, target: str | None, name: str) -> str:
     return f"{output_folder(spark, target)}/live/{name}"
 
 
-def _apply_deliveries(spark: SparkSession, data_dir: str, open_table: OpenTable, folder: str) -> DataFrame:
-    table = open_table(spark, folder)
+def _apply_deliveries(spark: SparkSession, data_dir: str, kind: type[LiveTable], folder: str) -> DataFrame:
+    table = kind(spark, folder)
     for batch_id, batch in feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events")).items():
         table.apply(batch_id, batch)
     return table.read()
 
 
-def _stream_events(spark: SparkSession, data_dir: str, open_table: OpenTable, folder: str) -> DataFrame:
-    history = {"ad_events": list(feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events")).values())}
-    feeds.replay(spark, history, lambda events: feeds.keep_current(events, open_table(spark, folder), f"{folder}/checkpoint"))
-    return open_table(spark, folder).read()
+def _stream_events(spark: SparkSession, data_dir: str, kind: type[LiveTable], folder: str) -> DataFrame:
+    """Replay the events into a table. The stream stops after each delivery and starts again from storage."""
+    deliveries = feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events")).values()
+    feeds.replay(
+        spark,
+        {"ad_events": [delivery.select(*kind.reads) for delivery in deliveries]},
+        lambda events: feeds.keep_current(events, kind(spark, folder), f"{folder}/checkpoint"),
+    )
+    return kind(spark, folder).read()
 
 
 def upsert_touchpoints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def upsert_touchpoints(spark: SparkSession, data_dir: str, target: str | None =
 
 def incremental_campaign_cpa(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Update the campaign cost report after each delivery, exactly and without reading earlier ones."""
-    return _apply_deliveries(spark, data_dir, clickstream.CampaignCosts, _folder(spark, target, "campaign_costs"))
+    return _apply_deliveries(spark, data_dir, reports.CampaignCosts, _folder(spark, target, "campaign_costs"))
 
 
 def upsert_order_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -73,7 +74,7 @@ def stream_conversion_journeys(spark: SparkSession, data_dir: str, target: str |
 
 def stream_attribution(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the clickstream into the comparison of all five attribution models."""
-    return _stream_events(spark, data_dir, clickstream.AttributionComparison, _folder(spark, target, "attribution"))
+    return _stream_events(spark, data_dir, reports.AttributionComparison, _folder(spark, target, "attribution"))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

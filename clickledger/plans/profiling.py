@@ -40,9 +40,8 @@ def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_journey_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the journey lengths on raw clicks: of all of them, -1 included, and of the real ones."""
-    clicks = _raw_clicks(spark, data_dir)
-    scopes = {"all_clicks": clicks, "in_journey": clicks.where(F.col("click_nb") > 0)}
-    return stack(labelled(profiling.describe_numeric(rows, "click_nb"), scope=scope) for scope, rows in scopes.items())
+    scopes = {"all_clicks": F.lit(True), "in_journey": F.col("click_nb") > 0}
+    return profiling.describe_numeric(_raw_clicks(spark, data_dir), "click_nb", scopes)
 
 
 def top_journey_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

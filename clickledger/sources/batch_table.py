@@ -16,9 +16,9 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.functions.numbers import or_zero
 from clickledger.sources import filesystem
 from clickledger.sources.tables import inline_table
 
@@ -35,6 +35,10 @@ class BatchTable:
         if notes:
             self._note = json.loads(filesystem.read_note(spark, notes[-1].path))
 
+    def batches(self) -> list[str]:
+        """The ids of the batches applied so far, in order."""
+        return list(self._note["batches"])
+
     def has_applied(self, batch_id: str) -> bool:
         """Whether the batch is already part of the table."""
         return batch_id in self._note["batches"]
@@ -47,16 +51,16 @@ class BatchTable:
         """The rows of the given periods, or of all."""
         return self._read([folder for folder in self._note["folders"] if periods is None or folder[PERIOD] in periods])
 
-    def read_batch(self, batch_id: str) -> DataFrame:
-        """The rows that one batch wrote and that no later one has replaced."""
-        return self._read([folder for folder in self._note["folders"] if folder["batch"] == batch_id])
+    def read_batches(self, batch_ids: Collection[str]) -> DataFrame:
+        """The rows that the given batches wrote and that no later one has replaced."""
+        wanted = set(batch_ids)
+        return self._read([folder for folder in self._note["folders"] if folder["batch"] in wanted])
 
     def commit(self, batch_id: str, rows: DataFrame, period: Column, replacing: Collection[int] = ()) -> None:
         """Add ``rows``, filed by ``period``, and retire the earlier rows of the periods in ``replacing``."""
         version = self._note["version"] + 1
         written = f"data/{version:010d}-{uuid.uuid4().hex}"
-        filed = rows.withColumn(PERIOD, F.coalesce(period, F.lit(0))).hint("rebalance", PERIOD)
-        filed.write.partitionBy(PERIOD).parquet(f"{self._path}/{written}")
+        rows.withColumn(PERIOD, or_zero(period)).write.partitionBy(PERIOD).parquet(f"{self._path}/{written}")
 
         added = [
             {"path": f"{written}/{entry.name}", PERIOD: int(entry.name.partition("=")[2]), "batch": batch_id}

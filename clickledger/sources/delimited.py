@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickledger.functions.fields import is_number, null_if_missing, parse_as, split_fields
-from clickledger.functions.text import normalize_name
+from clickledger.functions.fields import narrowest_type, null_if_missing, parse_as, split_fields
+from clickledger.functions.numbers import or_zero, sum_if
+from clickledger.functions.text import normalize_name, text_array
 from clickledger.sources import filesystem
 from clickledger.sources.text_files import TextFiles, file_name
 from clickledger.sources.workspace import broadcast_if_small
@@ -53,8 +54,8 @@ class DelimitedFiles:
     lines: DataFrame
     separator: str | None = None
 
-    def records(self, **per_file: Column) -> DataFrame:
-        """Every non-empty line after a header, with its ``fields`` and whether it ``has_surplus`` ones.
+    def record_lines(self, **per_file: Column) -> DataFrame:
+        """Every non-empty line after a header, together with that header.
 
         ``per_file`` adds columns that are worked out once from each header instead of on every line.
         """
@@ -62,8 +63,13 @@ class DelimitedFiles:
             self.lines.where(F.col("line") != "")
             .join(self.headers.withColumns(per_file), "file_path")
             .where(F.col("line_no") > F.col("header_line_no"))
-            # Unlike a projection, a generator keeps later filters from splitting the line all over again.
-            .withColumn("fields", F.explode(F.array(_fields(self.separator))))
+        )
+
+    def records(self, **per_file: Column) -> DataFrame:
+        """The :meth:`record_lines`, each with its ``fields`` and whether it ``has_surplus`` ones."""
+        return (
+            self.record_lines(**per_file)
+            .withColumn("fields", _computed_once(_fields(self.separator)))
             .withColumn("has_surplus", F.size("fields") > F.size("names"))
         )
 
@@ -74,24 +80,25 @@ class DelimitedFiles:
 
     def text_table(self, names: Sequence[str]) -> DataFrame:
         """The columns ``names`` as text, null where missing, for every record without surplus fields."""
-        records, texts = self._bind(names)
-        return records.where(~F.col("has_surplus")).select(*[text.alias(name) for text, name in zip(texts, names)])
+        records = self._bind(names).where(~F.col("has_surplus"))
+        return records.select(*[F.get("texts", place).alias(name) for place, name in enumerate(names)])
 
     def typed_records(self, schema: T.StructType) -> DataFrame:
         """Every record in the columns of ``schema``, and in ``_fault`` why it is bad: null if it isn't."""
-        records, texts = self._bind(schema.names)
-        place = ("file_path", "line_no", "line", "has_surplus")
-        bound = records.select(*place, *[text.alias(f"text_{i}") for i, text in enumerate(texts)])
-        parsed = bound.withColumns(
-            {f"value_{i}": parse_as(F.col(f"text_{i}"), field.dataType) for i, field in enumerate(schema)}
-        )
+        texts = [F.get("texts", place) for place in range(len(schema))]
+        values = {f"value_{place}": parse_as(texts[place], field.dataType) for place, field in enumerate(schema)}
         unfit = [
-            F.when(F.col(f"text_{i}").isNotNull() & F.col(f"value_{i}").isNull(), name)
-            for i, name in enumerate(schema.names)
+            F.when(F.isnull(value) & text.isNotNull(), field.name)
+            for field, text, value in zip(schema, texts, values)
+            if field.dataType != T.StringType()
         ]
-        return parsed.withColumn("unfit_column", F.coalesce(*unfit)).select(
-            *[F.col(f"value_{i}").alias(name) for i, name in enumerate(schema.names)],
-            F.when(F.col("has_surplus") | F.col("unfit_column").isNotNull(), F.struct(*fault_columns())).alias("_fault"),
+        fault = F.when(F.col("has_surplus") | F.isnotnull("unfit_column"), F.struct(*fault_columns()))
+        return (
+            self._bind(schema.names)
+            .withColumns(values)
+            .withColumn("unfit_column", F.coalesce(*unfit, F.lit(None).cast("string")))
+            .select(*values, fault)
+            .toDF(*schema.names, "_fault")
         )
 
     def inferred_types(self, *keys: str) -> DataFrame:
@@ -105,23 +112,31 @@ class DelimitedFiles:
             .select(*keys, "names", "fields")
             .unionByName(self.headers.select(*keys, "names"), allowMissingColumns=True)
             .select(*keys, "fields", F.posexplode("names").alias("place", "column_name"))
-            .withColumn("text", null_if_missing(F.get("fields", "place")))
-        )
-        text = F.col("text")
-        values, numbers = F.count(text), F.count_if(is_number(text))
-        inferred = (
-            F.when((values == 0) | (numbers < values), "string")
-            .when(F.count(parse_as(text, T.LongType())) < values, "double")
-            .otherwise("bigint")
+            .withColumn("kind", narrowest_type(null_if_missing(F.get("fields", "place"))))
         )
-        return cells.groupBy(*keys, "column_name").agg(
-            inferred.alias("inferred_type"), values.alias("value_count"), (values - numbers).alias("non_numeric_count")
+        kind = F.col("kind")
+        # The three names happen to sort from the narrowest type to the widest.
+        return (
+            cells.groupBy(*keys, "column_name", kind)
+            .count()
+            .groupBy(*keys, "column_name")
+            .agg(
+                F.coalesce(F.max(kind), F.lit("string")).alias("inferred_type"),
+                or_zero(sum_if(kind.isNotNull(), "count")).alias("value_count"),
+                or_zero(sum_if(kind == "string", "count")).alias("non_numeric_count"),
+            )
         )
 
-    def _bind(self, names: Sequence[str]) -> tuple[DataFrame, list[Column]]:
-        """The records, and for each of ``names`` the expression for its text in a record."""
-        places = {f"place_{i}": (F.array_position("names", name) - 1).cast("int") for i, name in enumerate(names)}
-        return self.records(**places), [null_if_missing(F.get("fields", place)) for place in places]
+    def _bind(self, names: Sequence[str]) -> DataFrame:
+        """The records with ``texts``: their fields for ``names``, in that order and null where missing."""
+        places = F.transform(text_array(names), lambda name: (F.array_position("names", name) - 1).cast("int"))
+        texts = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
+        return self.records(places=places).withColumn("texts", _computed_once(texts))
+
+
+def _computed_once(value: Column) -> Column:
+    """A generator of one row. Spark copies a projection into every filter that uses it, but not this."""
+    return F.explode(F.array(value))
 
 
 def fault_columns() -> list[Column]:

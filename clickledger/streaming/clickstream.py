@@ -1,31 +1,30 @@
-"""Live tables over the clickstream. Each takes batches of raw ad events, in any order and any split."""
+"""Live tables of clicks, hours, journeys and sessions. Each takes raw ad events in any order and split."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.credit import converts
 from clickledger.functions.keys import id_text, surrogate_key
-from clickledger.functions.numbers import DAY, HOUR, floor_div, or_zero
-from clickledger.operators import attribution, campaigns, facts, sessions
+from clickledger.functions.numbers import DAY, HOUR, floor_div
+from clickledger.operators import facts, sessions
 from clickledger.operators.facts import CLICK_KEY, JOURNEY_KEY
-from clickledger.operators.frames import stack
+from clickledger.operators.frames import sum_by
 from clickledger.operators.staging import stage_ad_events
-from clickledger.sources.batch_table import BatchTable
-from clickledger.streaming.merging import MergedTable, add_unknown_rows
+from clickledger.streaming.merging import LiveTable, MergedTable, distinct_periods
 
+EVENT_COLUMNS = ("uid", "timestamp", "campaign", "click", "conversion", "cost")
 
-def _events(batch: DataFrame) -> DataFrame:
-    return stage_ad_events(batch, text_ids=False)
 
+def staged_events(batch: DataFrame, *keep: str) -> DataFrame:
+    """Raw events, staged with the ids as numbers: live tables store them so and show them as text."""
+    return stage_ad_events(batch, text_ids=False, keep=keep)
 
-def _clicks(batch: DataFrame) -> DataFrame:
-    return facts.fact_touchpoints(_events(batch))
 
-
-def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[or_zero(F.sum(name)).alias(name) for name in rows.columns if name not in keys])
+def staged_clicks(batch: DataFrame, *keep: str) -> DataFrame:
+    """The clicks among the :func:`staged_events`."""
+    return staged_events(batch, *keep).where(F.col("is_click") == 1)
 
 
 class LatestClicks(MergedTable):
@@ -34,9 +33,10 @@ class LatestClicks(MergedTable):
     The latest delivery wins; within it the greatest cost, then the converting version.
     """
 
+    reads = (*EVENT_COLUMNS, "load_day")
+
     def parts(self, batch: DataFrame) -> DataFrame:
-        clicks = stage_ad_events(batch, text_ids=False, keep=["load_day"]).where(F.col("is_click") == 1)
-        return clicks.select(
+        return staged_clicks(batch, "load_day").select(
             *CLICK_KEY,
             "click_cost",
             "is_conversion_journey",
@@ -55,6 +55,9 @@ class LatestClicks(MergedTable):
     def period(self) -> Column:
         return floor_div("click_timestamp_rel", DAY)
 
+    def affected_periods(self, parts: DataFrame) -> set[int]:
+        return distinct_periods(parts, self.period())
+
     def read(self) -> DataFrame:
         return self.table.read().select(
             surrogate_key(*CLICK_KEY).alias("touchpoint_id"),
@@ -68,21 +71,29 @@ class LatestClicks(MergedTable):
         )
 
 
-class DistinctClicks:
-    """An append-only table of cleaned clicks that stores a redelivered one only once, however late it comes."""
+class DistinctClicks(LiveTable):
+    """An append-only table of cleaned clicks that stores a redelivered one only once, however late it comes.
 
-    _DETAILS = ("click_position", "total_clicks_in_journey", "click_cost", "is_conversion_journey")
+    A copy has the same day as its original, so a batch is compared with its own days only.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path)
+    reads = (*EVENT_COLUMNS, "click_pos", "click_nb", "conversion_id", "conversion_timestamp")
+    _DETAILS = ("click_position", "total_clicks_in_journey", "click_cost", "is_conversion_journey")
 
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
-        """Append the batch's new clicks. A copy has its original's day, so only those days are searched."""
-        clicks = _clicks(batch).select(*CLICK_KEY, *self._DETAILS, "conversion_id", "conversion_timestamp_rel")
-        add_unknown_rows(self.table, batch_id, clicks, floor_div("click_timestamp_rel", DAY))
+    def parts(self, batch: DataFrame) -> DataFrame:
+        return staged_clicks(batch).select(*CLICK_KEY, *self._DETAILS, "conversion_id", "conversion_timestamp_rel")
+
+    def absorb(self, batch_id: str, parts: DataFrame) -> None:
+        if self.table.has_applied(batch_id):
+            return
+        day = floor_div("click_timestamp_rel", DAY)
+        seen = parts.withColumn("is_stored", F.lit(False))
+        if self.table.periods():
+            seen = self.table.read(distinct_periods(parts, day)).withColumn("is_stored", F.lit(True)).unionByName(seen)
+        distinct = seen.groupBy(*parts.columns).agg(F.bool_or("is_stored").alias("is_stored"))
+        self.table.commit(batch_id, distinct.where(~F.col("is_stored")).drop("is_stored"), day)
 
     def read(self) -> DataFrame:
-        """Every distinct click so far."""
         return self.table.read().select(
             surrogate_key(*CLICK_KEY).alias("touchpoint_id"),
             id_text("user_id"),
@@ -97,24 +108,29 @@ class DistinctClicks:
 class HourlyTraffic(MergedTable):
     """Events, clicks and spend by campaign and hour. A late event updates its own hour."""
 
+    reads = EVENT_COLUMNS
+
     def parts(self, batch: DataFrame) -> DataFrame:
-        clicked = F.col("is_click") == 1
-        return _events(batch).select(
+        clicked = F.col("is_click").eqNullSafe(1)
+        return staged_events(batch).select(
             "campaign_id",
             (floor_div("click_timestamp_rel", HOUR) * HOUR).alias("hour_start"),
             F.lit(1).alias("event_count"),
-            F.when(clicked, 1).alias("click_count"),
-            F.when(clicked & converts(), 1).alias("converting_clicks"),
+            clicked.cast("int").alias("click_count"),
+            (clicked & converts()).cast("int").alias("converting_clicks"),
             F.col("click_cost").alias("total_cost"),
-            F.when(clicked, F.col("click_cost")).alias("click_spend"),
+            F.when(clicked, F.col("click_cost")).otherwise(0).alias("click_spend"),
         )
 
     def merge(self, parts: DataFrame) -> DataFrame:
-        return _sum_by(parts, "campaign_id", "hour_start")
+        return sum_by(parts, "campaign_id", "hour_start")
 
     def period(self) -> Column:
         return floor_div("hour_start", DAY)
 
+    def affected_periods(self, parts: DataFrame) -> set[int]:
+        return distinct_periods(parts, self.period())
+
     def read(self) -> DataFrame:
         return self.table.read().withColumn("campaign_id", id_text("campaign_id"))
 
@@ -122,8 +138,10 @@ class HourlyTraffic(MergedTable):
 class ConversionJourneys(MergedTable):
     """The conversion fact, filed by the day of a journey's last click so that finished days come to rest."""
 
+    reads = (*EVENT_COLUMNS, "click_nb", "conversion_id", "conversion_timestamp", "cpo")
+
     def parts(self, batch: DataFrame) -> DataFrame:
-        return facts.journey_parts(_clicks(batch))
+        return facts.journey_parts(staged_clicks(batch))
 
     def merge(self, parts: DataFrame) -> DataFrame:
         return facts.merge_journey_parts(parts)
@@ -141,8 +159,10 @@ class ConversionJourneys(MergedTable):
 class UserSessions(MergedTable):
     """Every user's sessions, filed by the day they end. A late event can extend or unite stored ones."""
 
+    reads = EVENT_COLUMNS
+
     def parts(self, batch: DataFrame) -> DataFrame:
-        return sessions.session_parts(_events(batch))
+        return sessions.session_parts(staged_events(batch))
 
     def merge(self, parts: DataFrame) -> DataFrame:
         return sessions.merge_session_parts(parts)
@@ -157,77 +177,3 @@ class UserSessions(MergedTable):
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("user_id", id_text("user_id"))
-
-
-class _UserCredits(MergedTable):
-    def parts(self, batch: DataFrame) -> DataFrame:
-        return attribution.credit_parts(_clicks(batch))
-
-    def merge(self, parts: DataFrame) -> DataFrame:
-        return attribution.merge_credit_parts(parts)
-
-    def period(self) -> Column:
-        return F.lit(0)
-
-
-class AttributionComparison:
-    """All five attribution models, kept from one row of sums per converting user and campaign.
-
-    A user's new click changes the time-decay share of all their earlier ones, so the comparison is
-    computed again from those sums after each batch. The clicks themselves are read only once.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._user_credits = _UserCredits(spark, f"{path}/user_credits")
-        self.table = BatchTable(spark, f"{path}/comparison")
-
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
-        """Take in a batch. After a stop between its two tables, taking it in again does only the rest."""
-        self._user_credits.apply(batch_id, batch)
-        if not self.table.has_applied(batch_id):
-            comparison = attribution.compare_models(self._user_credits.read())
-            self.table.commit(batch_id, comparison, F.lit(0), replacing=[0])
-
-    def read(self) -> DataFrame:
-        """The comparison over all batches so far."""
-        return self.table.read()
-
-
-class _CampaignTotals(MergedTable):
-    def parts(self, batch: DataFrame) -> DataFrame:
-        return batch
-
-    def merge(self, parts: DataFrame) -> DataFrame:
-        return _sum_by(parts, "campaign_id")
-
-    def period(self) -> Column:
-        return F.lit(0)
-
-
-class CampaignCosts:
-    """The campaign cost report, with exact user counts.
-
-    Distinct counts can't be added up. So an append-only table remembers who already belongs to which of a
-    campaign's audiences, and a batch raises the counts only by the members that it added there.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._members = BatchTable(spark, f"{path}/members")
-        self._totals = _CampaignTotals(spark, f"{path}/totals")
-
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
-        """Take in a batch. After a stop between its two tables, taking it in again does only the rest."""
-        clicks, audiences = _clicks(batch), campaigns.audiences()
-        joined = F.array(*[F.when(qualifies, number) for number, qualifies in enumerate(audiences.values())])
-        members = clicks.select("campaign_id", "user_id", F.explode(joined).alias("audience"))
-        add_unknown_rows(self._members, batch_id, members.where(F.col("audience").isNotNull()))
-
-        growth = [F.count_if(F.col("audience") == number).alias(name) for number, name in enumerate(audiences)]
-        sums = [total.alias(name) for name, total in campaigns.click_totals().items()]
-        new_members = self._members.read_batch(batch_id)
-        changes = stack([clicks.groupBy("campaign_id").agg(*sums), new_members.groupBy("campaign_id").agg(*growth)])
-        self._totals.apply(batch_id, changes)
-
-    def read(self) -> DataFrame:
-        """The report over all batches so far."""
-        return campaigns.cost_report(self._totals.read())

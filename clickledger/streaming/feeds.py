@@ -37,7 +37,7 @@ def keep_current(stream: DataFrame, table: LiveTable, checkpoint: str, interval:
     After a stop Spark repeats the unfinished batch under the same number, and the table skips it if it had
     got through. Checkpoint and table therefore belong together: discard both or neither.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, number: table.apply(f"stream-{number}", batch))
+    writer = table.parts(stream).writeStream.foreachBatch(lambda parts, number: table.absorb(f"stream-{number}", parts))
     return triggered(writer, checkpoint, interval).start()
 
 

@@ -1,88 +1,122 @@
-"""The two ways in which a batch enters a stored table: merged into its rows, or added unless known."""
+"""The ways in which a batch enters a stored result."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import or_zero
+from clickledger.operators.frames import stack, sum_by
 from clickledger.operators.skew import join_lookup
 from clickledger.sources.batch_table import BatchTable
 
+SIGN = "sign"
 
-class LiveTable(Protocol):
-    """A stored result that takes its input in batches."""
+
+class LiveTable(ABC):
+    """A result that is stored under ``path`` and takes its input in batches."""
+
+    # The input columns that the table uses.
+    reads: tuple[str, ...] = ("*",)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = BatchTable(spark, path)
+
+    def parts(self, batch: DataFrame) -> DataFrame:
+        """What each input row contributes. This must work row by row, so that it can run on a stream."""
+        return batch
+
+    @abstractmethod
+    def absorb(self, batch_id: str, parts: DataFrame) -> None:
+        """Take in the :meth:`parts` of a batch, unless a batch with this id has been taken in before."""
 
     def apply(self, batch_id: str, batch: DataFrame) -> None:
-        """Take in a batch, unless one with this id has been taken in before."""
+        """Take in a batch of input rows, unless one with this id has been taken in before."""
+        self.absorb(batch_id, self.parts(batch))
 
     def read(self) -> DataFrame:
         """The result over all batches so far."""
+        return self.table.read()
 
 
-class MergedTable(ABC):
+class MergedTable(LiveTable):
     """A table of summaries that can be merged with one another, like sums, extremes or winning versions.
 
     Every new row becomes a summary of its own. The stored summaries of the affected periods are merged
     with those and written again; all other periods stay as they are, and no earlier input is read.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path)
-
-    @abstractmethod
-    def parts(self, batch: DataFrame) -> DataFrame:
-        """The batch's rows as summaries in the table's columns."""
-
     @abstractmethod
     def merge(self, parts: DataFrame) -> DataFrame:
         """Unite the summaries that belong together."""
 
-    @abstractmethod
     def period(self) -> Column:
-        """The period under which a summary is filed."""
+        """The period under which a summary is filed. A small table needs only one."""
+        return F.lit(0)
 
     def affected_periods(self, parts: DataFrame) -> set[int]:
-        """The periods that hold summaries which ``parts`` may change; by default, those of the parts."""
-        return distinct_periods(parts, self.period())
+        """The periods that hold summaries which ``parts`` may change."""
+        return self.table.periods()
 
     def periods_holding(self, parts: DataFrame, keys: Sequence[str]) -> set[int]:
         """The periods that hold the keys of ``parts``, for summaries that move as they are merged."""
         stored = join_lookup(self.table.read(), parts.select(*keys).distinct(), keys, "semi")
         return distinct_periods(stored, self.period())
 
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
-        """Merge a batch into the table, unless one with this id has been merged before."""
+    def absorb(self, batch_id: str, parts: DataFrame) -> None:
         if self.table.has_applied(batch_id):
             return
-        parts = self.parts(batch)
-        affected = self.table.periods() & self.affected_periods(parts) if self.table.periods() else set()
+        stored = self.table.periods()
+        affected = stored & self.affected_periods(parts) if stored else set()
         if affected:
             parts = self.table.read(affected).unionByName(parts)
         self.table.commit(batch_id, self.merge(parts), self.period(), replacing=affected)
 
-    def read(self) -> DataFrame:
-        """The result over all batches so far."""
-        return self.table.read()
+
+class RevisedTotals(LiveTable):
+    """Totals that can't simply be added up batch by batch, because a user's share depends on their history.
+
+    An append-only history keeps each batch's sums by ``sum_keys``. For the ``revised_by`` keys that a batch
+    touches, what they contributed before is withdrawn from the totals and what they contribute now is added.
+    Everyone else's history is neither rewritten nor computed again.
+    """
+
+    sum_keys: tuple[str, ...]
+    revised_by: tuple[str, ...]
+    total_keys: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, f"{path}/totals")
+        self.history = BatchTable(spark, f"{path}/history")
+
+    @abstractmethod
+    def contributions(self, sums: DataFrame) -> DataFrame:
+        """From complete sums, ``total_keys`` and amounts to add up. Rows of different ``SIGN`` stay apart."""
+
+    def absorb(self, batch_id: str, parts: DataFrame) -> None:
+        """After a stop between the two tables, taking the batch in again does only the rest."""
+        if not self.history.has_applied(batch_id):
+            self.history.commit(batch_id, sum_by(parts, *self.sum_keys), F.lit(0))
+        if not self.table.has_applied(batch_id):
+            stored = [self.table.read()] if self.table.batches() else []
+            totals = sum_by(stack([*stored, self._revisions(batch_id)]), *self.total_keys)
+            self.table.commit(batch_id, totals.where(F.col("contributors") != 0), F.lit(0), replacing=[0])
+
+    def _revisions(self, batch_id: str) -> DataFrame:
+        new = self.history.read_batches([batch_id])
+        versions = new.withColumn(SIGN, F.lit(1))
+        if counted := self.table.batches():
+            touched = new.select(*self.revised_by)
+            before = self.history.read_batches(counted).transform(join_lookup, touched, self.revised_by, "semi")
+            versions = versions.unionByName(before.withColumn(SIGN, F.explode(F.lit([-1, 1]))))
+        rows = self.contributions(sum_by(versions, SIGN, *self.sum_keys)).withColumn("contributors", F.lit(1))
+        amounts = [name for name in rows.columns if name not in (SIGN, *self.total_keys)]
+        return rows.selectExpr(*self.total_keys, *[f"if({SIGN} < 0, -{name}, {name}) AS {name}" for name in amounts])
 
 
 def distinct_periods(rows: DataFrame, period: Column) -> set[int]:
     """The periods that the rows fall into. Their number depends on the span of time, not on the rows."""
     return {row[0] for row in rows.select(or_zero(period)).distinct().collect()}
-
-
-def add_unknown_rows(table: BatchTable, batch_id: str, rows: DataFrame, period: Column | None = None) -> None:
-    """Append the distinct ``rows`` that the table lacks. Only the stored rows of their periods are compared."""
-    if table.has_applied(batch_id):
-        return
-    unknown = rows.distinct()
-    if table.periods():
-        known = table.read(None if period is None else distinct_periods(rows, period))
-        flagged = rows.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
-        seen = flagged.groupBy(*rows.columns).agg(F.bool_or("is_known").alias("is_known"))
-        unknown = seen.where(~F.col("is_known")).drop("is_known")
-    table.commit(batch_id, unknown, F.lit(0) if period is None else period)

@@ -101,6 +101,11 @@ class DelimitedFiles:
             .toDF(*schema.names, "_fault")
         )
 
+    def table(self, schema: T.StructType) -> DataFrame:
+        """Every record in the columns of ``schema``. Reading fails on a bad one and names its place."""
+        is_good = F.assert_true(F.isnull("_fault"), F.concat(F.lit("bad record: "), F.to_json("_fault"))).isNull()
+        return self.typed_records(schema).where(is_good).drop("_fault")
+
     def inferred_types(self, *keys: str) -> DataFrame:
         """For each column, the narrowest of bigint, double and string that holds all of its values.
 
@@ -171,5 +176,4 @@ def read_delimited(
     if schema is None:
         types = dict(files.inferred_types().select("column_name", "inferred_type").collect())
         schema = T.StructType([T.StructField(name, _INFERRED_TYPES[types[name]]) for name in files.column_names()])
-    problem = F.concat(F.lit("bad record: "), F.to_json("_fault"))
-    return files.typed_records(schema).where(F.assert_true(F.col("_fault").isNull(), problem).isNull()).drop("_fault")
+    return files.table(schema)

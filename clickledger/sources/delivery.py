@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickledger.sources import filesystem
 from clickledger.sources.delimited import DelimitedFiles, read_headers
-from clickledger.sources.schemas import RAW_SCHEMAS, Source
+from clickledger.sources.schemas import AD_EVENTS, RAW_SCHEMAS, Source
 from clickledger.sources.tables import inline_table
 from clickledger.sources.text_files import TextFiles, folder_name
 from clickledger.sources.workspace import broadcast_if_small
@@ -46,6 +46,11 @@ class DeliveryFolder:
         return [path for source in sources for path in self.paths.get(source, ())]
 
 
+def read_clickstream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ad events of a delivery, in whichever format they came, without loading them. Fails on a bad record."""
+    return DeliveryFolder(spark, folder, [AD_EVENTS]).files(AD_EVENTS).table(AD_EVENTS.schema)
+
+
 def archived_lines(archive: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """The lines of every file in the folders of ``sources``, stale copies and notes included."""
     return archive.where(_belongs_to(sources))

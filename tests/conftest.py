@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
+from clickledger.plans.inputs import Inputs
 from clickledger.session import create_session
-from tests import awkward_data
+from tests import awkward_data, examples
 from tests.tables import write_raw_tables
 
 
@@ -49,3 +50,10 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Every table, without a row."""
     return write_raw_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def example(spark, tmp_path_factory) -> Inputs:
+    """The worked examples."""
+    folder = tmp_path_factory.mktemp("example")
+    return Inputs(spark, write_raw_tables(folder, ad_events=examples.AD_EVENTS, **examples.COMMERCE))

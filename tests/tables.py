@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -13,6 +14,8 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from clickledger.operators.facts import fact_touchpoints
+from clickledger.operators.staging import stage_ad_events
 from clickledger.plans import sql
 from clickledger.sources.schemas import RAW_SCHEMAS
 from clickledger.sources.tables import raw_path
@@ -32,6 +35,11 @@ def raw_table(spark: SparkSession, name: str, rows: Sequence[dict] | str) -> Dat
     return spark.createDataFrame(_arrow_table(name, rows), RAW_SCHEMAS[name])
 
 
+def clicks_of(spark: SparkSession, rows: Sequence[dict] | str) -> DataFrame:
+    """The click fact of some raw ad events."""
+    return fact_touchpoints(stage_ad_events(raw_table(spark, "ad_events", rows)))
+
+
 def write_raw_tables(folder: Path, **tables: Sequence[dict] | str) -> str:
     """Write a folder of raw tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -40,6 +48,15 @@ def write_raw_tables(folder: Path, **tables: Sequence[dict] | str) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, Sequence[str]]) -> str:
+    """Write text files given as their lines, gzipped where named so."""
+    for name, lines in files.items():
+        content = "".join(f"{line}\n" for line in lines).encode()
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    return str(folder)
+
+
 def archive(files: dict[str, Sequence[str]]) -> list[dict]:
     """The rows of ``landing_lines`` for files given as their lines."""
     return [
@@ -61,14 +78,19 @@ def query(data_dir: str, statement: str) -> list[dict]:
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """A frame's rows in a fixed order, with nulls first."""
-    return _ordered(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
+    """A frame's rows, or some of their columns, in ascending order with nulls first."""
+    return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_nulls_first)
+
+
+def _nulls_first(values: Iterable) -> list:
+    return [(value is not None, value) for value in values]
 
 
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
+    """Floats sort last, so that noise in their last bits doesn't change which rows are compared."""
+
     def key(row: tuple) -> list:
-        exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
-        return [[value is not None for value in row], exact, [value for value in row if isinstance(value, float)]]
+        return [*_nulls_first(None if isinstance(value, float) else value for value in row), *_nulls_first(row)]
 
     return sorted(rows, key=key)
 

@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickledger.functions.text import text_array
-
 # The spellings of "no value" found in spreadsheet and data-frame exports.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
@@ -23,6 +21,11 @@ _DATE_OR_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row. Spark copies a projection into every filter on it, but not this."""
+    return F.explode(F.array(value))
+
+
 def split_fields(line: Column, separator: str) -> Column:
     """The fields of a line as an array, without their quotes.
 
@@ -44,7 +47,7 @@ def _unquote(field: Column) -> Column:
 
 def null_if_missing(field: Column) -> Column:
     """The field, or null if it is one of the spellings of "no value"."""
-    return F.when(~F.array_contains(text_array(MISSING_TOKENS), field), field)
+    return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def is_number(text: Column) -> Column:

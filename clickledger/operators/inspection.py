@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickledger.functions.fields import null_if_missing, parse_as
+from clickledger.functions.fields import computed_once, null_if_missing, parse_as
 from clickledger.functions.numbers import or_zero
 from clickledger.functions.text import text_array
 from clickledger.operators.frames import stack
@@ -113,7 +113,7 @@ def bad_records(files: DelimitedFiles, sources: Sequence[Source]) -> DataFrame:
     return (
         files.records(rules=rules)
         .select(*record, "fields", F.posexplode_outer("rules").alias("rule_no", "rule"))
-        .withColumn("text", null_if_missing(F.get("fields", "rule.place")))
+        .withColumn("text", computed_once(null_if_missing(F.get("fields", "rule.place"))))
         .where(F.col("has_surplus") | (text.isNotNull() & is_unfit))
         .groupBy(*record)
         .agg(F.min_by("rule.column", "rule_no").alias("unfit_column"))

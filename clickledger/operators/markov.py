@@ -25,7 +25,7 @@ def attribution_markov_removal(touchpoints: DataFrame, max_dense_states: int = M
     """Credit each campaign by the share of conversions that would be lost if entering it meant losing.
 
     The clicks are reduced to step counts, whose number depends on the campaigns alone. A chain of up to
-    ``max_dense_states`` is solved with one matrix inverse; a larger one by iterating on the cluster.
+    ``max_dense_states`` is solved as one dense matrix; a larger one by iterating on the cluster.
     """
     steps = checkpoint(count_steps(touchpoints))
     states, won_paths = steps.agg(F.count_distinct("source"), sum_if(F.col("target") == WON, "steps")).first()
@@ -33,7 +33,7 @@ def attribution_markov_removal(touchpoints: DataFrame, max_dense_states: int = M
         campaigns = steps.where(F.col("source") != START).select(F.col("source").alias("campaign_id"))
         effects = campaigns.distinct().withColumn("effect", F.lit(0.0))
     elif states <= max_dense_states:
-        effects = _effects_by_inverse(steps)
+        effects = _effects_by_matrix(steps)
     else:
         effects = _effects_by_iteration(steps)
 
@@ -79,7 +79,7 @@ def count_steps(touchpoints: DataFrame) -> DataFrame:
     )
 
 
-def _effects_by_inverse(steps: DataFrame) -> DataFrame:
+def _effects_by_matrix(steps: DataFrame) -> DataFrame:
     """All effects from the chain's fundamental matrix, for a chain whose size has been checked.
 
     Removing a campaign loses the paths that reach it and then go on to win. The chance of ever reaching it
@@ -89,7 +89,7 @@ def _effects_by_inverse(steps: DataFrame) -> DataFrame:
     states = table.index
     counts = table.reindex(columns=[*states, WON, LOST]).fillna(0).to_numpy(float)
     chances = counts / counts.sum(axis=1, keepdims=True)
-    visits = np.linalg.inv(np.eye(len(states)) - chances[:, : len(states)])
+    visits = _expected_visits(chances[:, : len(states)])
     wins = visits @ chances[:, len(states)]
     start = states.get_loc(START)
     effects = visits[start] / visits.diagonal() * wins / wins[start]
@@ -97,6 +97,18 @@ def _effects_by_inverse(steps: DataFrame) -> DataFrame:
     return inline_table(steps.sparkSession, rows, "campaign_id string, effect double")
 
 
+def _expected_visits(chances: np.ndarray) -> np.ndarray:
+    """The fundamental matrix I + Q + Q^2 + ..., doubling the number of terms with every squaring.
+
+    Nothing is subtracted, so rare campaigns keep their precision and unreachable states stay exactly zero.
+    """
+    visits = np.eye(len(chances))
+    while chances.max() > _CONVERGED**2:
+        visits += visits @ chances
+        chances = chances @ chances
+    return visits
+
+
 def _effects_by_iteration(steps: DataFrame) -> DataFrame:
     """The same effects from a distributed table of the chance of ever reaching each goal from each state."""
     chances = steps.withColumn("chance", ratio("steps", F.sum("steps").over(Window.partitionBy("source"))))

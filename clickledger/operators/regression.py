@@ -96,10 +96,11 @@ def _fit_by_newton(examples: DataFrame, campaigns: np.ndarray, penalty: float, m
         if loss > best_loss * (1 + _LOSS_NOISE):
             step /= 2
             continue
-        upper = flat[1 + size :].reshape(size, size)
-        hessian = upper + np.triu(upper, 1).T + np.diag(penalties)
         model, best_loss = trial, loss
-        step = -np.linalg.solve(hessian, flat[1 : 1 + size] + penalties * trial)
+        gradient = flat[1 : 1 + size] + penalties * trial
+        # Not ``np.linalg.solve``: OpenBLAS's threaded LU can deadlock once a process has forked, as PySpark does.
+        curvatures, axes = np.linalg.eigh(flat[1 + size :].reshape(size, size) + np.diag(penalties), UPLO="U")
+        step = -axes @ (gradient @ axes / curvatures)
         if np.abs(step).max() < _LAST_STEP:
             return model + step
     raise RuntimeError(f"the regression did not converge in {_MAX_ITERATIONS} passes")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickledger.functions.fields import narrowest_type, null_if_missing, parse_as, split_fields
+from clickledger.functions.fields import computed_once, narrowest_type, null_if_missing, parse_as, split_fields
 from clickledger.functions.numbers import or_zero, sum_if
 from clickledger.functions.text import normalize_name, text_array
 from clickledger.sources import filesystem
@@ -69,7 +69,7 @@ class DelimitedFiles:
         """The :meth:`record_lines`, each with its ``fields`` and whether it ``has_surplus`` ones."""
         return (
             self.record_lines(**per_file)
-            .withColumn("fields", _computed_once(_fields(self.separator)))
+            .withColumn("fields", computed_once(_fields(self.separator)))
             .withColumn("has_surplus", F.size("fields") > F.size("names"))
         )
 
@@ -117,7 +117,8 @@ class DelimitedFiles:
             .select(*keys, "names", "fields")
             .unionByName(self.headers.select(*keys, "names"), allowMissingColumns=True)
             .select(*keys, "fields", F.posexplode("names").alias("place", "column_name"))
-            .withColumn("kind", narrowest_type(null_if_missing(F.get("fields", "place"))))
+            .withColumn("text", null_if_missing(F.get("fields", "place")))
+            .withColumn("kind", narrowest_type(F.col("text")))
         )
         kind = F.col("kind")
         # The three names happen to sort from the narrowest type to the widest.
@@ -136,12 +137,7 @@ class DelimitedFiles:
         """The records with ``texts``: their fields for ``names``, in that order and null where missing."""
         places = F.transform(text_array(names), lambda name: (F.array_position("names", name) - 1).cast("int"))
         texts = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
-        return self.records(places=places).withColumn("texts", _computed_once(texts))
-
-
-def _computed_once(value: Column) -> Column:
-    """A generator of one row. Spark copies a projection into every filter that uses it, but not this."""
-    return F.explode(F.array(value))
+        return self.records(places=places).withColumn("texts", computed_once(texts))
 
 
 def fault_columns() -> list[Column]:

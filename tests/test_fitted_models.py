@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import itertools
 import math
+import subprocess
+import sys
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -149,3 +152,11 @@ def test_half_life_is_recovered_and_crowded_bins_do_not_move_it(spark):
     fitted = fit_attribution_half_life(clicks_of(spark, rows)).first()["half_life_hours"]
     assert fitted == pytest.approx(24, rel=0.03)
     assert fitted == pytest.approx(likeliest_half_life(outcomes), rel=1e-9)
+
+
+@pytest.mark.parametrize("job", ["attribution_markov_removal", "attribution_regression"])
+def test_hundreds_of_campaigns_are_solved_in_a_process_that_has_only_just_started_spark(large_sample_dir, job):
+    """Starting Spark forks the process, after which some threaded linear algebra routines never return."""
+    command = [sys.executable, "-m", "clickledger", "run", job, large_sample_dir]
+    finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=240)
+    assert finished.returncode == 0 and "campaign_id" in finished.stdout

@@ -14,28 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.inspection import source_readiness
-from clickledger.plans import loading, warehouse
+from clickledger.plans import incremental, loading, warehouse
 from clickledger.plans.catalog import all_jobs
 from clickledger.session import create_session
 from clickledger.sources.delivery import DeliveryFolder
 from clickledger.sources.schemas import MODELLED_SOURCES
 from clickledger.sources.workspace import checkpoint
-from clickledger.streaming import clickstream, feeds, reports
+from clickledger.streaming.feeds import read_inbox
 
 log = logging.getLogger(__name__)
 
 SUCCESS, CHECK_FAILED, COULD_NOT_RUN = 0, 1, 2
 
-LIVE_TABLES = {
-    "latest_clicks": clickstream.LatestClicks,
-    "distinct_clicks": clickstream.DistinctClicks,
-    "hourly_traffic": clickstream.HourlyTraffic,
-    "conversions": clickstream.ConversionJourneys,
-    "sessions": clickstream.UserSessions,
-    "campaign_costs": reports.CampaignCosts,
-    "attribution": reports.AttributionComparison,
-}
-
 _FOLDERS = {
     "delivery": "folder with one subfolder of exported files per source",
     "data_dir": "folder of raw Parquet tables",
@@ -81,10 +71,8 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def follow(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring a live table up to date with the ad events in an inbox."""
-    folder = f"{options.target}/live/{options.table}"
-    events = feeds.read_inbox(spark, options.inbox, "ad_events")
-    table = LIVE_TABLES[options.table](spark, folder)
-    feeds.keep_current(events, table, f"{folder}/checkpoint", options.every).awaitTermination()
+    events = read_inbox(spark, options.inbox, "ad_events")
+    incremental.follow_events(events, options.target, options.table, options.every).awaitTermination()
     return SUCCESS
 
 
@@ -120,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh, "delivery", "target")
 
     following = add(follow, "inbox", "target")
-    following.add_argument("table", choices=LIVE_TABLES)
+    following.add_argument("table", choices=incremental.CLICKSTREAM_TABLES)
     following.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
 
     jobs = all_jobs()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.keys import id_number
@@ -123,15 +123,13 @@ def _effects_by_iteration(steps: DataFrame) -> DataFrame:
             .select("goal", F.col("source").alias("state"), (F.col("chance") * F.col("gain")).alias("gain"))
         )
         gain = or_zero(F.sum("gain"))
-        progress = Observation()
         reach = checkpoint(
             reach.drop("gain")
             .unionByName(one_step_earlier, allowMissingColumns=True)
             .groupBy("goal", "state")
             .agg((or_zero(F.sum("reach")) + gain).alias("reach"), gain.alias("gain"))
-            .observe(progress, F.max(ratio("gain", "reach")).alias("change"))
         )
-        change = progress.get["change"]
+        change = reach.agg(F.max(ratio("gain", "reach"))).first()[0]
 
     from_start = reach.where(F.col("state") == START).select(F.col("goal").alias("campaign_id"), "reach")
     wins = reach.where(F.col("goal") == WON).select(F.col("state").alias("campaign_id"), F.col("reach").alias("win"))

@@ -1,12 +1,14 @@
-"""Filling the live tables from the stored history, delivery by delivery or as a stream.
+"""Filling the live tables from raw tables, delivery by delivery or as a stream.
 
-These jobs backfill. To go on from there, give the same table further batches, or a stream of its own inbox
-through ``streaming.feeds.keep_current``.
+Run again on the same ``target``, a job goes on where it stopped and counts nothing twice. The clickstream
+jobs then also take in the delivery days that have come since. The commerce tables don't record their
+arrival, so their jobs only backfill; later batches go to the live table directly.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.plans.inputs import Inputs
 from clickledger.sources.tables import read_raw
@@ -14,81 +16,103 @@ from clickledger.sources.workspace import output_folder
 from clickledger.streaming import clickstream, feeds, leads, orders, reports
 from clickledger.streaming.merging import LiveTable
 
+# The live tables that take raw ad events, by the name of their folder.
+CLICKSTREAM_TABLES: dict[str, type[LiveTable]] = {
+    "latest_clicks": clickstream.LatestClicks,
+    "distinct_clicks": clickstream.DistinctClicks,
+    "hourly_traffic": clickstream.HourlyTraffic,
+    "conversions": clickstream.ConversionJourneys,
+    "sessions": clickstream.UserSessions,
+    "campaign_costs": reports.CampaignCosts,
+    "attribution": reports.AttributionComparison,
+}
 
-def _folder(spark: SparkSession, target: str | None, name: str) -> str:
-    return f"{output_folder(spark, target)}/live/{name}"
 
+def live_folder(target: str, name: str) -> str:
+    """Where a warehouse keeps a live table, with the checkpoint of the stream that feeds it."""
+    return f"{target}/live/{name}"
 
-def _apply_deliveries(spark: SparkSession, data_dir: str, kind: type[LiveTable], folder: str) -> DataFrame:
-    table = kind(spark, folder)
-    for batch_id, batch in feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events")).items():
+
+def follow_events(events: DataFrame, target: str, name: str, interval: str | None = None) -> StreamingQuery:
+    """Start feeding one of the warehouse's clickstream tables from a stream of raw ad events."""
+    folder = live_folder(target, name)
+    table = CLICKSTREAM_TABLES[name](events.sparkSession, folder)
+    return feeds.keep_current(events, table, f"{folder}/checkpoint", interval)
+
+
+def _apply_deliveries(spark: SparkSession, data_dir: str, target: str | None, name: str) -> DataFrame:
+    table = CLICKSTREAM_TABLES[name](spark, live_folder(output_folder(spark, target), name))
+    deliveries = feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events"), table.batches())
+    for batch_id, batch in deliveries.items():
         table.apply(batch_id, batch)
     return table.read()
 
 
-def _stream_events(spark: SparkSession, data_dir: str, kind: type[LiveTable], folder: str) -> DataFrame:
-    """Replay the events into a table. The stream stops after each delivery and starts again from storage."""
-    deliveries = feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events")).values()
-    feeds.replay(
-        spark,
-        {"ad_events": [delivery.select(*kind.reads) for delivery in deliveries]},
-        lambda events: feeds.keep_current(events, kind(spark, folder), f"{folder}/checkpoint"),
-    )
-    return kind(spark, folder).read()
+def _stream_deliveries(spark: SparkSession, data_dir: str, target: str | None, name: str) -> DataFrame:
+    """The stream stops after each delivery, and starts again from nothing but what is stored."""
+    target, kind = output_folder(spark, target), CLICKSTREAM_TABLES[name]
+    inboxes = f"{live_folder(target, name)}/inbox"
+    landed = feeds.landed_deliveries(spark, inboxes, "ad_events")
+    deliveries = feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events"), landed)
+    history = {"ad_events": {span: rows.select(*kind.reads) for span, rows in deliveries.items()}}
+    feeds.replay(spark, inboxes, history, lambda events: follow_events(events, target, name))
+    return kind(spark, live_folder(target, name)).read()
 
 
 def upsert_touchpoints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the deliveries into a click table with a unique key, where a correction replaces the original."""
-    return _apply_deliveries(spark, data_dir, clickstream.LatestClicks, _folder(spark, target, "latest_clicks"))
+    return _apply_deliveries(spark, data_dir, target, "latest_clicks")
 
 
 def incremental_campaign_cpa(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Update the campaign cost report after each delivery, exactly and without reading earlier ones."""
-    return _apply_deliveries(spark, data_dir, reports.CampaignCosts, _folder(spark, target, "campaign_costs"))
+    return _apply_deliveries(spark, data_dir, target, "campaign_costs")
 
 
 def upsert_order_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep one current row per order while its states, payments and items arrive in any order."""
     inputs = Inputs(spark, data_dir)
-    table = orders.CurrentOrders(spark, _folder(spark, target, "current_orders"))
+    table = orders.CurrentOrders(spark, live_folder(output_folder(spark, target), "current_orders"))
     changes = orders.order_changes(inputs.orders(), inputs.payments(), inputs.items())
-    for number, batch in enumerate(feeds.split_evenly(changes)):
-        table.apply(f"history-{number}", batch)
+    for batch_id, batch in feeds.split_evenly(changes).items():
+        table.apply(batch_id, batch)
     return table.read()
 
 
 def stream_touchpoints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the clickstream into a table that holds each cleaned click once, however often it is sent."""
-    return _stream_events(spark, data_dir, clickstream.DistinctClicks, _folder(spark, target, "distinct_clicks"))
+    return _stream_deliveries(spark, data_dir, target, "distinct_clicks")
 
 
 def stream_campaign_hourly(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the clickstream into hourly traffic and spend per campaign."""
-    return _stream_events(spark, data_dir, clickstream.HourlyTraffic, _folder(spark, target, "hourly_traffic"))
+    return _stream_deliveries(spark, data_dir, target, "hourly_traffic")
 
 
 def stream_conversion_journeys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the clickstream into the conversion fact, revising a journey with each further click."""
-    return _stream_events(spark, data_dir, clickstream.ConversionJourneys, _folder(spark, target, "conversions"))
+    return _stream_deliveries(spark, data_dir, target, "conversions")
 
 
 def stream_attribution(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the clickstream into the comparison of all five attribution models."""
-    return _stream_events(spark, data_dir, reports.AttributionComparison, _folder(spark, target, "attribution"))
+    return _stream_deliveries(spark, data_dir, target, "attribution")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the clickstream into user sessions that end after 30 idle minutes."""
-    return _stream_events(spark, data_dir, clickstream.UserSessions, _folder(spark, target, "sessions"))
+    return _stream_deliveries(spark, data_dir, target, "sessions")
 
 
 def stream_lead_closures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Join streams of leads and deals, and append each deal won within 90 days with its lead's channel."""
-    folder = _folder(spark, target, "lead_closures")
-    tables = {name: read_raw(spark, data_dir, name) for name in ("qualified_leads", "closed_leads")}
-    feeds.replay(
-        spark,
-        {name: feeds.split_evenly(rows) for name, rows in tables.items()},
-        lambda *streams: leads.append_lead_closures(*streams, f"{folder}/data", f"{folder}/checkpoint"),
-    )
-    return spark.read.schema(leads.lead_closures(*tables.values()).schema).parquet(f"{folder}/data")
+    """Match streams of leads and deals, and append each deal won within 90 days with its lead's channel."""
+    folder = live_folder(output_folder(spark, target), "lead_closures")
+
+    def start(raw_leads: DataFrame, raw_deals: DataFrame) -> StreamingQuery:
+        both = leads.leads_and_deals(raw_leads, raw_deals)
+        return feeds.keep_current(both, leads.LeadClosures(spark, folder), f"{folder}/checkpoint")
+
+    tables = ("qualified_leads", "closed_leads")
+    history = {name: feeds.split_evenly(read_raw(spark, data_dir, name)) for name in tables}
+    feeds.replay(spark, f"{folder}/inbox", history, start)
+    return leads.LeadClosures(spark, folder).read()

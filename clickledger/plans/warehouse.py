@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from collections.abc import Callable
@@ -160,8 +159,8 @@ class Warehouse:
         return f"{self.root}/refreshes/{self._refresh:08d}/{name}"
 
     def _start_refresh(self, data_dir: str, resume: bool) -> None:
-        listing = [filesystem.list_folder(self.spark, raw_path(data_dir, source.name)) for source in MODELLED_SOURCES]
-        fingerprint = hashlib.sha256(repr(listing).encode()).hexdigest()
+        paths = [raw_path(data_dir, source.name) for source in MODELLED_SOURCES]
+        fingerprint = "\n".join(filesystem.signature(self.spark, path) for path in paths)
         self._tables = {}
         if resume and filesystem.exists(self.spark, self._note("inputs")):
             if filesystem.read_note(self.spark, self._note("inputs")) == fingerprint:

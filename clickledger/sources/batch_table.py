@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickledger.functions.numbers import or_zero
@@ -43,24 +44,32 @@ class BatchTable:
         """Whether the batch is already part of the table."""
         return batch_id in self._note["batches"]
 
-    def periods(self) -> set[int]:
-        """The periods that have rows."""
-        return {folder[PERIOD] for folder in self._note["folders"]}
+    def periods(self, batches: Collection[str] | None = None) -> set[int]:
+        """The periods that have rows: any rows, or rows that the given batches wrote."""
+        return {folder[PERIOD] for folder in self._folders(None, batches)}
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given periods, or of all."""
-        return self._read([folder for folder in self._note["folders"] if periods is None or folder[PERIOD] in periods])
-
-    def read_batches(self, batch_ids: Collection[str]) -> DataFrame:
-        """The rows that the given batches wrote and that no later one has replaced."""
-        wanted = set(batch_ids)
-        return self._read([folder for folder in self._note["folders"] if folder["batch"] in wanted])
+    def read(self, periods: Collection[int] | None = None, batches: Collection[str] | None = None) -> DataFrame:
+        """The table's rows; if given, only those of some periods, or those that some batches wrote."""
+        if self._note["schema"] is None:
+            raise FileNotFoundError(f"no batch has been applied to {self._path} yet")
+        schema = StructType.fromJson(self._note["schema"])
+        paths = [f"{self._path}/{folder['path']}" for folder in self._folders(periods, batches)]
+        if not paths:
+            return inline_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*map(filesystem.literal_path, paths), recursiveFileLookup=True)
 
-    def commit(self, batch_id: str, rows: DataFrame, period: Column, replacing: Collection[int] = ()) -> None:
-        """Add ``rows``, filed by ``period``, and retire the earlier rows of the periods in ``replacing``."""
+    def commit(
+        self, batch_id: str, rows: DataFrame, period: Column | None = None, replacing: Collection[int] = ()
+    ) -> None:
+        """Add ``rows``, filed by ``period`` or else under 0, and retire the periods in ``replacing``."""
         version = self._note["version"] + 1
         written = f"data/{version:010d}-{uuid.uuid4().hex}"
-        rows.withColumn(PERIOD, or_zero(period)).write.partitionBy(PERIOD).parquet(f"{self._path}/{written}")
+        if period is None:
+            filed = rows.withColumn(PERIOD, F.lit(0))
+        else:
+            # Otherwise every task would write a small file into every period. Large periods are split again.
+            filed = rows.withColumn(PERIOD, or_zero(period)).hint("rebalance", PERIOD)
+        filed.write.partitionBy(PERIOD).parquet(f"{self._path}/{written}")
 
         added = [
             {"path": f"{written}/{entry.name}", PERIOD: int(entry.name.partition("=")[2]), "batch": batch_id}
@@ -81,11 +90,9 @@ class BatchTable:
         stored = filesystem.list_matches(self._spark, f"{filesystem.literal_path(self._path)}/data/*/{PERIOD}=*")
         return [entry.path for entry in stored if "/".join(entry.path.split("/")[-3:]) not in in_force]
 
-    def _read(self, folders: list[dict]) -> DataFrame:
-        if self._note["schema"] is None:
-            raise FileNotFoundError(f"no batch has been applied to {self._path} yet")
-        schema = StructType.fromJson(self._note["schema"])
-        if not folders:
-            return inline_table(self._spark, [], schema)
-        paths = [filesystem.literal_path(f"{self._path}/{folder['path']}") for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    def _folders(self, periods: Collection[int] | None, batches: Collection[str] | None) -> list[dict]:
+        return [
+            folder
+            for folder in self._note["folders"]
+            if (periods is None or folder[PERIOD] in periods) and (batches is None or folder["batch"] in batches)
+        ]

@@ -16,7 +16,6 @@ class Entry(NamedTuple):
     name: str
     is_folder: bool
     size: int
-    modified_ms: int
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,6 +34,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """A short text that changes when files at ``path`` are added, removed or written again."""
+    filesystem, location = _locate(spark, path)
+    status, contents = filesystem.getFileStatus(location), filesystem.getContentSummary(location)
+    size = f"{contents.getFileCount()} files, {contents.getLength()} bytes"
+    return f"{status.getPath().toString()}: {size}, modified {status.getModificationTime()}"
+
+
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """The visible entries of a folder by name; none if it doesn't exist. A file lists itself."""
     filesystem, location = _locate(spark, path)
@@ -54,7 +61,7 @@ def _visible(statuses) -> list[Entry]:
         path = status.getPath().toString()
         name = path.rpartition("/")[2]
         if not name.startswith((".", "_")):
-            entries.append(Entry(path, name, status.isDirectory(), status.getLen(), status.getModificationTime()))
+            entries.append(Entry(path, name, status.isDirectory(), status.getLen()))
     return sorted(entries)
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickledger.sources.filesystem import literal_path
 from clickledger.sources.schemas import RAW_SCHEMAS
 from clickledger.sources.workspace import output_folder
 
@@ -24,18 +24,20 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(data_dir, name))
 
 
+def _replace(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def write_table(rows: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` and return the number of rows written."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
-    return written.get["rows"]
+    """Replace the table at ``path`` and return the number of rows that it now has."""
+    return _replace(rows, path).count()
 
 
 def store(rows: DataFrame, target: str | None, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table ``target/layer/name`` and return its stored rows."""
     path = f"{output_folder(rows.sparkSession, target)}/{layer}/{name}"
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _replace(rows, path, partition_by).select(*rows.columns)
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -7,7 +7,6 @@ in ``.gz`` is gzipped. A long file may be a folder of parts that, in name order,
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -102,7 +101,7 @@ def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str
     placed = lines.select(
         _safe_name(folder_name()).alias("folder"),
         _safe_name(file_name()).alias("name"),
-        floor_div(F.col("line_no") - 1, lines_per_part).alias("part"),
+        F.lpad(floor_div(F.greatest(F.col("line_no") - 1, F.lit(0)), lines_per_part), 19, "0").alias("part"),
         *lines.columns,
     )
 
@@ -114,16 +113,14 @@ def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str
         )
         in_order.select(*place, "line").write.partitionBy(*place).text(f"{root}/parts/{codec}", compression=codec)
 
-    run_concurrently(spark, write_parts, ("gzip", "none"))
+    def put_in_place(written: filesystem.Entry) -> None:
+        folder, name = (unquote(level.partition("=")[2]) for level in written.path.split("/")[-2:])
+        parts = filesystem.list_folder(spark, written.path)
+        file = filesystem.list_folder(spark, parts[0].path)[0] if len(parts) == 1 else written
+        filesystem.move(spark, file.path, f"{root}/files/{folder}/{name}")
 
-    parts_by_file = defaultdict(list)
-    for part in filesystem.list_matches(spark, f"{filesystem.literal_path(root)}/parts/*/*/*/*/part-*"):
-        folder, name, number = (unquote(level.partition("=")[2]) for level in part.path.split("/")[-4:-1])
-        parts_by_file[f"{root}/files/{folder}/{name}"].append((int(number), part.path))
-    for file, parts in parts_by_file.items():
-        ending = ".gz" if file.endswith(".gz") else ""
-        for position, (_, path) in enumerate(sorted(parts)):
-            filesystem.move(spark, path, file if len(parts) == 1 else f"{file}/part-{position:09d}{ending}")
+    run_concurrently(spark, write_parts, ("gzip", "none"))
+    run_concurrently(spark, put_in_place, filesystem.list_matches(spark, f"{filesystem.literal_path(root)}/parts/*/*/name=*"))
     return f"{root}/files"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.sources import filesystem
@@ -50,12 +50,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Checkpoint a summary, measuring it on the way, and mark it for broadcast only if it is small.
+    """Checkpoint a summary, measure it, and mark it for broadcast only if it is small.
 
     Left alone, Spark would shuffle the large side of a join before it learns the summary's size. A summary
     above ``max_bytes`` is returned unmarked and joins through a shuffle.
     """
-    measured = Observation()
-    size = F.sum(F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES)
-    stored = checkpoint(rows.observe(measured, size.alias("bytes")))
-    return F.broadcast(stored) if (measured.get.get("bytes") or 0) <= max_bytes else stored
+    stored = checkpoint(rows)
+    size = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)).first()[0]
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored

@@ -55,9 +55,6 @@ class LatestClicks(MergedTable):
     def period(self) -> Column:
         return floor_div("click_timestamp_rel", DAY)
 
-    def affected_periods(self, parts: DataFrame) -> set[int]:
-        return distinct_periods(parts, self.period())
-
     def read(self) -> DataFrame:
         return self.table.read().select(
             surrogate_key(*CLICK_KEY).alias("touchpoint_id"),
@@ -128,9 +125,6 @@ class HourlyTraffic(MergedTable):
     def period(self) -> Column:
         return floor_div("hour_start", DAY)
 
-    def affected_periods(self, parts: DataFrame) -> set[int]:
-        return distinct_periods(parts, self.period())
-
     def read(self) -> DataFrame:
         return self.table.read().withColumn("campaign_id", id_text("campaign_id"))
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.session import run_concurrently
 from clickledger.sources import filesystem
 from clickledger.sources.schemas import RAW_SCHEMAS
-from clickledger.sources.workspace import scratch_folder
 from clickledger.streaming.merging import LiveTable
 
 DELIVERIES = 3
-MAX_BATCH_BYTES = 256 << 30
+MAX_BATCH_BYTES = 1 << 40
+
+_SPAN_OF_DAYS = re.compile(r"days_-?\d+_to_(-?\d+)")
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -25,52 +29,79 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, max_batch_bytes: int
     return reader.option("maxFileAge", "36500d").parquet(inbox, recursiveFileLookup=True)
 
 
-def triggered(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """Make a stream run every ``interval``, or without one, catch up with what has arrived and stop."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-
 def keep_current(stream: DataFrame, table: LiveTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Start applying a stream to a live table, exactly once.
+    """Start applying a stream to a live table, every ``interval`` or else until it has caught up.
 
     After a stop Spark repeats the unfinished batch under the same number, and the table skips it if it had
     got through. Checkpoint and table therefore belong together: discard both or neither.
     """
-    writer = table.parts(stream).writeStream.foreachBatch(lambda parts, number: table.absorb(f"stream-{number}", parts))
-    return triggered(writer, checkpoint, interval).start()
+    writer = (
+        table.parts(stream)
+        .writeStream.foreachBatch(lambda parts, number: table.absorb(f"stream-{number}", parts))
+        .option("checkpointLocation", checkpoint)
+    )
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def split_by_load_day(raw_events: DataFrame, deliveries: int = DELIVERIES) -> dict[str, DataFrame]:
-    """All raw events as consecutive spans of delivery days, each under a name that says which."""
-    first, last = raw_events.agg(F.min("load_day"), F.max("load_day")).first()
+def split_by_load_day(
+    raw_events: DataFrame, delivered: Iterable[str] = (), deliveries: int = DELIVERIES
+) -> dict[str, DataFrame]:
+    """Raw events as consecutive spans of delivery days, each under a name that says which.
+
+    ``delivered`` holds the names that earlier calls gave out and that were used; the spans start after those.
+    """
+    day = F.col("load_day")
+    done = [int(span[1]) for span in map(_SPAN_OF_DAYS.fullmatch, delivered) if span]
+    waiting = raw_events.where(day > max(done)) if done else raw_events
+    first, last = waiting.agg(F.min(day), F.max(day)).first()
+    if first is None and done:
+        return {}
     first, last = first or 0, last or 0
     days = max(last - first + 1, deliveries)
-    starts = [first + days * number // deliveries for number in range(deliveries + 1)]
-    return {
-        f"days-{start}-to-{end - 1}": raw_events.where(F.col("load_day").between(start, end - 1))
-        for start, end in zip(starts, starts[1:])
-    }
+    # Counted back from the last day, so that no name claims a day that has yet to come.
+    starts = [last + 1 - days * number // deliveries for number in range(deliveries, -1, -1)]
+    return {f"days_{start}_to_{end - 1}": waiting.where(day.between(start, end - 1)) for start, end in pairwise(starts)}
 
 
-def split_evenly(table: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """All rows of a table that doesn't record its arrival, dealt out by their content into equal shares."""
+def split_evenly(table: DataFrame, deliveries: int = DELIVERIES) -> dict[str, DataFrame]:
+    """All rows of a table that doesn't record its arrival, dealt out by their content into named shares."""
     share = F.pmod(F.xxhash64(*table.columns), deliveries)
-    return [table.where(share == number) for number in range(deliveries)]
+    return {f"share_{number + 1}_of_{deliveries}": table.where(share == number) for number in range(deliveries)}
+
+
+def landed_deliveries(spark: SparkSession, inboxes: str, table: str) -> list[str]:
+    """The names of the deliveries that :func:`replay` has put into a table's inbox."""
+    return [entry.name for entry in filesystem.list_folder(spark, f"{inboxes}/{table}")]
 
 
 def replay(
-    spark: SparkSession, history: Mapping[str, Sequence[DataFrame]], start: Callable[..., StreamingQuery]
+    spark: SparkSession,
+    inboxes: str,
+    history: Mapping[str, Mapping[str, DataFrame]],
+    start: Callable[..., StreamingQuery],
 ) -> None:
-    """Backfill a stream from stored rows, the way that a scheduler would have run it.
+    """Feed a stream from stored rows, the way that a nightly schedule would have run it.
 
-    ``history`` gives each raw table's deliveries in order. They land in a scratch inbox one by one. After
-    each, ``start`` gets one stream per table, and the query that it starts catches up and stops.
+    ``history`` gives each raw table's named deliveries in order. They land in ``inboxes/TABLE`` one by one,
+    each only once however often this is called. After each, ``start`` gets one stream per table, and the
+    query that it starts catches up and stops.
     """
-    folder = scratch_folder(spark, "replay")
-    pending = [(table, number, rows) for table, deliveries in history.items() for number, rows in enumerate(deliveries)]
-    run_concurrently(spark, lambda each: each[2].write.parquet(f"{folder}/pending/{each[0]}/{each[1]}"), pending)
-    for number in range(max(map(len, history.values()))):
-        for table in history:
-            filesystem.move(spark, f"{folder}/pending/{table}/{number}", f"{folder}/inbox/{table}/{number}")
-        start(*[read_inbox(spark, f"{folder}/inbox/{table}", table) for table in history]).awaitTermination()
+    drafts = f"{inboxes}/_drafts-{uuid.uuid4().hex}"
+    waiting = {
+        f"{table}/{name}": rows
+        for table, deliveries in history.items()
+        for name, rows in deliveries.items()
+        if not filesystem.exists(spark, f"{inboxes}/{table}/{name}")
+    }
+    run_concurrently(spark, lambda place: waiting[place].write.parquet(f"{drafts}/{place}"), waiting)
+
+    def catch_up() -> None:
+        start(*[read_inbox(spark, f"{inboxes}/{table}", table) for table in history]).awaitTermination()
+
+    names = dict.fromkeys(name for deliveries in history.values() for name in deliveries)
+    for name in names:
+        for place in waiting.keys() & {f"{table}/{name}" for table in history}:
+            filesystem.move(spark, f"{drafts}/{place}", f"{inboxes}/{place}")
+        catch_up()
+    if not names:
+        catch_up()

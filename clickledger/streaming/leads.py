@@ -1,66 +1,65 @@
-"""Matching a stream of leads with a stream of deals."""
+"""The live table of deals that closed soon after their lead's first contact."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from clickledger.functions.numbers import floor_div
 from clickledger.operators.facts import days_to_close
+from clickledger.operators.frames import stack
 from clickledger.operators.staging import stage_closed_leads, stage_qualified_leads
-from clickledger.session import temporary_settings
-from clickledger.streaming.feeds import triggered
+from clickledger.sources.batch_table import BatchTable
+from clickledger.streaming.merging import LiveTable
 
 MAX_DAYS_TO_CLOSE = 90
-SALTS = 8
 
-# Either side may arrive arbitrarily late, so the join keeps every row: on disk, not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+_LEAD_COLUMNS = ("mql_id", "acquisition_channel", "first_contact_date")
+_DEAL_COLUMNS = ("mql_id", "seller_id", "won_date", "declared_monthly_revenue_brl")
 
 
-def lead_closures(
-    raw_leads: DataFrame, raw_deals: DataFrame, max_days: int = MAX_DAYS_TO_CLOSE, salts: int = SALTS
-) -> DataFrame:
-    """Each pair of a lead and its deal won within ``max_days``, from two tables or two streams.
+def _leads(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("first_contact_date")).select(*_LEAD_COLUMNS)
 
-    A streaming join can't split a hot key while it runs. So leads are dealt over ``salts`` partitions per
-    id, and the far fewer deals are copied to each. Which one a lead lands in doesn't change its matches.
-    """
-    leads = (
-        stage_qualified_leads(raw_leads)
-        .where(F.col("first_contact_date").isNotNull())
-        .withColumn("salt", F.floor(F.rand() * salts).cast("int"))
-    )
-    deals = (
-        stage_closed_leads(raw_deals)
-        .where(F.col("won_date").isNotNull())
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
+
+def _deals(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("won_date")).select(*_DEAL_COLUMNS)
+
+
+def _match(leads: DataFrame, deals: DataFrame) -> DataFrame:
     return (
-        leads.join(deals, ["mql_id", "salt"])
-        .where(days_to_close().between(0, max_days))
-        .select(
-            "mql_id",
-            "acquisition_channel",
-            "first_contact_date",
-            "seller_id",
-            "won_date",
-            days_to_close().alias("days_to_close"),
-            "declared_monthly_revenue_brl",
-        )
+        leads.join(deals, "mql_id")
+        .withColumn("days_to_close", days_to_close())
+        .where(F.col("days_to_close").between(0, MAX_DAYS_TO_CLOSE))
+        .select(*_LEAD_COLUMNS, "seller_id", "won_date", "days_to_close", "declared_monthly_revenue_brl")
     )
 
 
-def append_lead_closures(
-    raw_leads: DataFrame, raw_deals: DataFrame, path: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start appending the :func:`lead_closures` of two streams to the Parquet table at ``path``, exactly once."""
-    writer = lead_closures(raw_leads, raw_deals).writeStream.format("parquet")
-    with temporary_settings(raw_leads.sparkSession, _STATE_ON_DISK):
-        return triggered(writer, checkpoint, interval).start(path)
+def leads_and_deals(raw_leads: DataFrame, raw_deals: DataFrame) -> DataFrame:
+    """Two raw tables, or two streams, as the one input of :class:`LeadClosures`. Undated rows match nothing."""
+    return stack([_leads(stage_qualified_leads(raw_leads)), _deals(stage_closed_leads(raw_deals))])
+
+
+class LeadClosures(LiveTable):
+    """An append-only table of every pair of a lead and its deal won within 90 days, whichever came first.
+
+    Without a watermark, Spark's stream-stream join would hold both inputs in its state store forever, and a
+    hot id in one partition of it. Here arrivals are filed by 90-day period instead. A batch is joined only
+    with its own and the neighbouring periods, in ordinary joins whose hot keys Spark can split.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, f"{path}/matches")
+        self.history = BatchTable(spark, f"{path}/history")
+
+    def absorb(self, batch_id: str, parts: DataFrame) -> None:
+        """After a stop between the two tables, taking the batch in again does only the rest."""
+        if not self.history.has_applied(batch_id):
+            day = F.unix_date(F.coalesce("first_contact_date", "won_date"))
+            self.history.commit(batch_id, parts, floor_div(day, MAX_DAYS_TO_CLOSE))
+        if not self.table.has_applied(batch_id):
+            in_reach = {period + step for period in self.history.periods([batch_id]) for step in (-1, 0, 1)}
+            new = self.history.read(batches=[batch_id])
+            earlier = self.history.read(in_reach, self.table.batches())
+            matches = [_match(_leads(new), _deals(earlier.union(new))), _match(_leads(earlier), _deals(new))]
+            self.table.commit(batch_id, stack(matches))

@@ -37,6 +37,10 @@ class LiveTable(ABC):
         """Take in a batch of input rows, unless one with this id has been taken in before."""
         self.absorb(batch_id, self.parts(batch))
 
+    def batches(self) -> list[str]:
+        """The ids of the batches taken in so far."""
+        return self.table.batches()
+
     def read(self) -> DataFrame:
         """The result over all batches so far."""
         return self.table.read()
@@ -53,13 +57,13 @@ class MergedTable(LiveTable):
     def merge(self, parts: DataFrame) -> DataFrame:
         """Unite the summaries that belong together."""
 
+    @abstractmethod
     def period(self) -> Column:
-        """The period under which a summary is filed. A small table needs only one."""
-        return F.lit(0)
+        """The period under which a summary is filed."""
 
     def affected_periods(self, parts: DataFrame) -> set[int]:
-        """The periods that hold summaries which ``parts`` may change."""
-        return self.table.periods()
+        """The periods that hold summaries which ``parts`` may change; by default, the parts' own."""
+        return distinct_periods(parts, self.period())
 
     def periods_holding(self, parts: DataFrame, keys: Sequence[str]) -> set[int]:
         """The periods that hold the keys of ``parts``, for summaries that move as they are merged."""
@@ -99,18 +103,18 @@ class RevisedTotals(LiveTable):
     def absorb(self, batch_id: str, parts: DataFrame) -> None:
         """After a stop between the two tables, taking the batch in again does only the rest."""
         if not self.history.has_applied(batch_id):
-            self.history.commit(batch_id, sum_by(parts, *self.sum_keys), F.lit(0))
+            self.history.commit(batch_id, sum_by(parts, *self.sum_keys))
         if not self.table.has_applied(batch_id):
             stored = [self.table.read()] if self.table.batches() else []
             totals = sum_by(stack([*stored, self._revisions(batch_id)]), *self.total_keys)
-            self.table.commit(batch_id, totals.where(F.col("contributors") != 0), F.lit(0), replacing=[0])
+            self.table.commit(batch_id, totals.where(F.col("contributors") != 0), replacing=self.table.periods())
 
     def _revisions(self, batch_id: str) -> DataFrame:
-        new = self.history.read_batches([batch_id])
+        new = self.history.read(batches=[batch_id])
         versions = new.withColumn(SIGN, F.lit(1))
         if counted := self.table.batches():
             touched = new.select(*self.revised_by)
-            before = self.history.read_batches(counted).transform(join_lookup, touched, self.revised_by, "semi")
+            before = self.history.read(batches=counted).transform(join_lookup, touched, self.revised_by, "semi")
             versions = versions.unionByName(before.withColumn(SIGN, F.explode(F.lit([-1, 1]))))
         rows = self.contributions(sum_by(versions, SIGN, *self.sum_keys)).withColumn("contributors", F.lit(1))
         amounts = [name for name in rows.columns if name not in (SIGN, *self.total_keys)]

@@ -50,7 +50,7 @@ def test_restored_files_are_the_delivered_ones_byte_for_byte(spark):
 def test_a_long_file_is_restored_in_parts_that_read_as_one(spark):
     files = {"a/long.tsv.gz": LONG_FILE, "a/long.csv": LONG_FILE, "a/short.csv": ["x"]}
     folder = restore_files(raw_table(spark, "landing_lines", archive(files)), lines_per_part=30)
-    assert len(list(Path(folder, "a/long.tsv.gz").glob("part-*.gz"))) == 14
+    assert len(list(Path(folder, "a/long.tsv.gz").rglob("part-*.gz"))) == 14
     assert read_back(spark, folder) == numbered(files)
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import WEEK
 from clickledger.operators import identity, journeys, paths
 from clickledger.plans.inputs import Inputs
-from clickledger.session import temporary_settings
 from clickledger.sources.tables import inline_table
-from tests.tables import assert_same_rows, clicks_of, raw_table, tuples
+from tests.tables import assert_same_rows, clicks_of, raw_table, temporary_settings, tuples
 
 
 def journey_rows(*campaign_lists):

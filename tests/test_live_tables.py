@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from clickledger import cli
 from clickledger.functions.numbers import DAY
 from clickledger.operators import attribution, sessions
+from clickledger.plans import incremental
 from clickledger.plans.inputs import Inputs
 from clickledger.sources import filesystem
 from clickledger.sources.batch_table import BatchTable
 from clickledger.sources.tables import read_raw
 from clickledger.streaming import clickstream, feeds, leads, orders, reports
-from tests.tables import assert_matches_definition, assert_same_rows, clicks_of, raw_table, tuples
+from tests import awkward_data
+from tests.tables import assert_matches_definition, assert_same_rows, clicks_of, raw_table, tuples, write_raw_tables
 
 DEFINITIONS = {
     clickstream.LatestClicks: "upsert_touchpoints",
@@ -41,7 +43,7 @@ def stop_before_publishing(patch, unless="history"):
 
 @pytest.mark.parametrize("kind", DEFINITIONS)
 def test_order_repeats_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, kind):
-    batches = feeds.split_evenly(read_raw(spark, awkward_dir, "ad_events"))
+    batches = list(feeds.split_evenly(read_raw(spark, awkward_dir, "ad_events")).values())
     kind(spark, str(tmp_path)).apply("2", batches[2])
     before = tuples(kind(spark, str(tmp_path)).read())
 
@@ -132,13 +134,30 @@ def test_payments_and_items_wait_for_their_order(spark, awkward_dir, tmp_path):
     assert_matches_definition(table.read(), "upsert_order_facts", awkward_dir)
 
 
-def test_deals_may_arrive_long_before_their_leads(spark, awkward_dir, tmp_path):
-    qualified, closed = (read_raw(spark, awkward_dir, name) for name in ("qualified_leads", "closed_leads"))
-    history = {"qualified_leads": [qualified.limit(0), qualified], "closed_leads": [closed, closed.limit(0)]}
-    settings = spark.conf.getAll
-    feeds.replay(spark, history, lambda *both: leads.append_lead_closures(*both, f"{tmp_path}/data", f"{tmp_path}/state"))
-    assert_matches_definition(spark.read.parquet(f"{tmp_path}/data"), "stream_lead_closures", awkward_dir)
-    assert spark.conf.getAll == settings
+def test_deals_may_arrive_long_before_their_leads(spark, awkward_dir, tmp_path, monkeypatch):
+    both = leads.leads_and_deals(*(read_raw(spark, awkward_dir, name) for name in ("qualified_leads", "closed_leads")))
+    batches = {"deals": both.where("won_date IS NOT NULL"), **feeds.split_evenly(both.where("won_date IS NULL"))}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_publishing(patch)
+        leads.LeadClosures(spark, str(tmp_path)).apply("share_2_of_3", batches["share_2_of_3"])
+    for name in [*batches, "deals"]:
+        leads.LeadClosures(spark, str(tmp_path)).apply(name, batches[name])
+    assert_matches_definition(leads.LeadClosures(spark, str(tmp_path)).read(), "stream_lead_closures", awkward_dir)
+
+
+@pytest.mark.parametrize("job", [incremental.incremental_campaign_cpa, incremental.stream_campaign_hourly])
+def test_a_job_run_again_goes_on_with_the_days_that_have_come_since(spark, tmp_path, monkeypatch, job):
+    events, target = awkward_data.tables()["ad_events"], str(tmp_path / "warehouse")
+
+    def raw_tables_after(day):
+        return write_raw_tables(tmp_path / f"day{day}", ad_events=[row for row in events if row["load_day"] <= day])
+
+    job(spark, raw_tables_after(0), target)
+    with monkeypatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
+        stop_before_publishing(patch)
+        job(spark, raw_tables_after(3), target)
+    for data_dir in [raw_tables_after(8)] * 2:
+        assert_matches_definition(job(spark, data_dir, target), job.__name__, data_dir)
 
 
 @pytest.mark.parametrize("days", [[], [4], [-5, 0, 0, 1, 70], [-(2**31), 2**31 - 1]])

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import floor_div
 from clickledger.operators import attribution, campaigns, channels, facts, skew
 from clickledger.plans.inputs import Inputs
-from clickledger.session import temporary_settings
 from clickledger.sources import workspace
-from tests.tables import tuples
+from tests.tables import temporary_settings, tuples
 
 # Thresholds scaled down, so that a small table is planned like one that is too big to broadcast.
 AS_IF_LARGE = {

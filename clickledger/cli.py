@@ -56,6 +56,8 @@ def build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build the dimensions, facts and marts from raw tables."""
     built = warehouse.Warehouse(spark, options.target)
     built.build(options.raw or loading.raw_folder(options.target), resume=options.resume)
+    if options.register is not None:
+        built.register(options.register)
     return _judge(built.summary(), F.lit(False))
 
 
@@ -104,6 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     building = add(build, "target")
     building.add_argument("--raw", help="folder of raw Parquet tables (default: the warehouse's own)")
     building.add_argument("--resume", action="store_true", help="keep the tables that a stopped build finished")
+    building.add_argument(
+        "--register", nargs="?", const="", metavar="PREFIX", help="enter the tables in the catalog as PREFIXlayer.name"
+    )
     add(check, "target")
     add(refresh, "delivery", "target")
 

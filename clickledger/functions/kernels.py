@@ -13,6 +13,10 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EXPECTATIONS_SCHEMA = (
+    "feature long, coefficient double, rows double, positives double, expected double, expected_without double"
+)
+
 _CHUNK_BYTES = 32 << 20
 
 
@@ -29,7 +33,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace (node, parent) edges by as few as connect the same nodes: each to the least it can reach."""
     for chunk in _chunks(batches):
         ends = np.stack([chunk["node"].to_numpy(), chunk["parent"].to_numpy()])

@@ -10,7 +10,6 @@ from clickledger.functions.numbers import brl_total, or_zero, ratio, sum_if
 from clickledger.operators.channels import CHANNEL
 from clickledger.operators.dimensions import channel_attributes
 from clickledger.operators.frames import stack
-from clickledger.operators.sellers import won_sellers
 from clickledger.operators.skew import join_lookup
 from clickledger.sources.workspace import checkpoint
 
@@ -20,7 +19,8 @@ PAID_CHANNELS = ("paid_search", "display", "display_ads", "social", "social_medi
 
 def channel_acquisition_cost(
     events: DataFrame,
-    leads: DataFrame,
+    qualified: DataFrame,
+    sellers: DataFrame,
     sales: DataFrame,
     campaign_channels: DataFrame | None = None,
     paid_channels: tuple[str, ...] = PAID_CHANNELS,
@@ -36,10 +36,9 @@ def channel_acquisition_cost(
     ``cac`` is spend per new seller and ``return_on_spend`` is merchandise value per unit of spend, null
     for a channel that cost nothing. Ad cost is taken to be in the currency of the sales.
     """
-    sellers = won_sellers(leads)
     sold = join_lookup(sales, sellers, ["seller_id"]).where(F.col("sale_date") >= F.col("won_date"))
     contributions = [
-        leads.select(CHANNEL, "mql_id").distinct(),
+        qualified.select(CHANNEL, "mql_id").distinct(),
         sellers.select(CHANNEL, "seller_id"),
         sold.select(CHANNEL, "item_total_brl"),
         _campaign_spend(events, campaign_channels),

@@ -139,7 +139,8 @@ def share_out_users(per_user: DataFrame, *scope: str) -> DataFrame:
     user_weight = F.sum("decay_weight").over(Window.partitionBy("user_id", *scope))
     # A spend is null until a model keeps one of the user's clicks, so it also tells whether the user counts.
     users = {f"{kind}_users": F.isnotnull(f"{kind}_spend").cast("int") for kind in (*SINGLE_TOUCH_MODELS, "shared")}
-    return per_user.withColumns({"time_decay": ratio("decay_weight", user_weight), **users}).drop("user_id", "decay_weight")
+    shares = per_user.withColumns({"time_decay": ratio("decay_weight", user_weight), **users})
+    return shares.drop("user_id", "decay_weight")
 
 
 def model_rows(per_campaign: DataFrame) -> DataFrame:
@@ -149,7 +150,8 @@ def model_rows(per_campaign: DataFrame) -> DataFrame:
         for model in SINGLE_TOUCH_MODELS
     ]
     measures += [
-        ("shared", _shared_credit_measures(model, F.col(model), F.col("shared_spend"))) for model in SHARED_CREDIT_MODELS
+        ("shared", _shared_credit_measures(model, F.col(model), F.col("shared_spend")))
+        for model in SHARED_CREDIT_MODELS
     ]
     models = F.array(*[F.when(F.col(f"{kind}_users") > 0, F.struct(*columns)) for kind, columns in measures])
     return per_campaign.select(id_text("campaign_id"), F.inline(F.array_compact(models)))

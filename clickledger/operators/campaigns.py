@@ -15,6 +15,7 @@ from clickledger.operators.journeys import closing_campaign
 from clickledger.operators.staging import CATEGORY_COLUMNS
 
 TREND_DAYS = 7
+Z_95 = 1.96
 FREQUENCY_BANDS = (1, 2, 4, 8, 16, 32)
 
 # The cost report's user counts, each with the kind of click that a user needs in order to count.
@@ -104,6 +105,35 @@ def _linear_conversions() -> Column:
     return or_zero(sum_if(converts(), linear_credit())).alias("linear_conversions")
 
 
+def campaign_cpa_uncertainty(touchpoints: DataFrame) -> DataFrame:
+    """Each campaign's spend per linear conversion with a 95% interval, to tell real differences from luck.
+
+    Users are the independent units, since one user's clicks go together. The interval is the delta
+    method's for the logarithm of the ratio; it needs positive spend and at least two credited users.
+    """
+    spend, conversions = F.col("spend").cast("double"), F.col("linear_conversions")
+    all_spend, all_conversions = F.sum(spend), F.sum(conversions)
+    relative_variance = (
+        ratio(F.sum(spend**2), all_spend**2)
+        + ratio(F.sum(conversions**2), all_conversions**2)
+        - 2 * ratio(F.sum(spend * conversions), all_spend * all_conversions)
+    )
+    cpa = ratio(F.sum("spend"), all_conversions)
+    credited_users = F.count_if(conversions > 0)
+    margin = F.when((cpa > 0) & (credited_users > 1), F.exp(Z_95 * F.sqrt(F.greatest(relative_variance, F.lit(0.0)))))
+    return (
+        touchpoints.groupBy("campaign_id", "user_id")
+        .agg(F.sum("click_cost").alias("spend"), _linear_conversions())
+        .groupBy(id_text("campaign_id"))
+        .agg(
+            credited_users.alias("credited_users"),
+            cpa.alias("cpa"),
+            (cpa / margin).alias("cpa_low"),
+            (cpa * margin).alias("cpa_high"),
+        )
+    )
+
+
 def campaign_daily_trend(touchpoints: DataFrame) -> DataFrame:
     """Clicks, spend and linear conversions by campaign and day, with seven-day and running totals."""
     to_date = Window.partitionBy("campaign_id").orderBy("day_index")

@@ -134,6 +134,18 @@ def lead_cohort_funnel(qualified: DataFrame, closed: DataFrame) -> DataFrame:
     )
 
 
+def landing_page_funnel(qualified: DataFrame, closed: DataFrame) -> DataFrame:
+    """By landing page and channel, the distinct leads that came in and the share of them that closed."""
+    leads = qualified.select("mql_id", "landing_page_id", CHANNEL).distinct()
+    deals = closed.select("mql_id", F.lit(True).alias("is_closed")).distinct()
+    return (
+        join_lookup(leads, deals, ["mql_id"], "left")
+        .groupBy("landing_page_id", CHANNEL)
+        .agg(F.count("*").alias("total_leads"), F.count("is_closed").alias("closed_leads"))
+        .withColumn("close_rate", ratio("closed_leads", "total_leads"))
+    )
+
+
 def deal_segment_rollup(leads: DataFrame) -> DataFrame:
     """Deals, sellers and declared revenue by channel and business segment, with both subtotals and the total."""
     levels = F.lit(["channel_segment", "channel", "segment", "total"])

@@ -160,9 +160,10 @@ def fact_leads(qualified: DataFrame, closed: DataFrame) -> DataFrame:
     """Each staged lead once per deal that it led to, or once with empty deal columns if it is still open.
 
     An outer join can only be split on its left side. As an inner join plus an anti join, a much-repeated
-    id on either side is spread out, and readers of closed leads alone skip the second half.
+    id on either side is spread out, both share one shuffle of the leads, and readers of closed leads alone
+    skip the second half.
     """
-    won = qualified.join(closed, "mql_id").withColumn("is_closed", F.lit(True))
+    won = join_lookup(qualified, closed, ["mql_id"]).withColumn("is_closed", F.lit(True))
     still_open = join_lookup(qualified, closed.select("mql_id").distinct(), ["mql_id"], "left_anti")
     return won.unionByName(still_open.withColumn("is_closed", F.lit(False)), allowMissingColumns=True).select(
         "mql_id",

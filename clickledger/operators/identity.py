@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.kernels import contract_edges
+from clickledger.functions.kernels import collapse_edges
 from clickledger.operators.skew import join_lookup
 from clickledger.operators.staging import ABSENT
 from clickledger.sources.workspace import checkpoint
@@ -35,16 +35,29 @@ def stitch_user_identities(raw_events: DataFrame) -> DataFrame:
     return join_lookup(users.drop("conversions"), persons, ["person_uid"])
 
 
+def with_person_ids(touchpoints: DataFrame, identities: DataFrame) -> DataFrame:
+    """The clicks with each ``user_id`` replaced by its person's, so that any report counts persons."""
+    id_type = touchpoints.schema["user_id"].dataType
+    merged = identities.where(F.col("uid") != F.col("person_uid")).select(
+        F.col("uid").cast(id_type).alias("user_id"), F.col("person_uid").cast(id_type)
+    )
+    return (
+        join_lookup(touchpoints, merged, ["user_id"], "left")
+        .withColumn("user_id", F.coalesce("person_uid", "user_id"))
+        .drop("person_uid")
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected (node, parent) edges, one row per node that isn't the least of its component.
 
     ``parent`` is then that least node. This alternates the large-star and small-star steps of Kiveris et
-    al. (2014), which halve long chains and never add edges. Before each pass every task contracts the
+    al. (2014), which halve long chains and never add edges. Before each pass every task collapses the
     edges that it happens to hold, as a combiner would.
     """
     edges = edges.where(F.col("node") != F.col("parent")).distinct()
     while True:
-        edges = checkpoint(edges.mapInArrow(contract_edges, "node long, parent long"))
+        edges = checkpoint(edges.mapInArrow(collapse_edges, "node long, parent long"))
         if _is_forest_of_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.credit import converts
 from clickledger.functions.keys import id_number, id_text
 from clickledger.functions.numbers import DAY, WEEK, floor_div, or_zero, ratio, sum_if
 from clickledger.operators.facts import JOURNEY_KEY, in_journey
@@ -165,6 +164,16 @@ def conversion_lag_profile(touchpoints: DataFrame) -> DataFrame:
     )
 
 
+def journey_length_profile(conversions: DataFrame) -> DataFrame:
+    """From the conversion fact: how long journeys of each declared length take, and what they cost."""
+    return conversions.groupBy("total_touches").agg(
+        F.count("*").alias("journeys"),
+        F.avg("journey_span_seconds").alias("mean_span_seconds"),
+        F.sum("total_journey_cost").alias("total_spend"),
+        ratio(F.sum("total_journey_cost"), F.count("*")).alias("cost_per_journey"),
+    )
+
+
 def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int = WEEK) -> DataFrame:
     """Derive journeys from times alone: each distinct click goes to its user's next conversion in reach.
 
@@ -174,7 +183,8 @@ def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int =
     it reaches back into, and a user's day is scanned backwards, remembering the nearest conversion. Both
     kinds of rows are made distinct first, which bounds a day by its seconds and the campaigns.
     """
-    events = raw_events.where(F.col("uid").isNotNull()).withColumnsRenamed({"uid": "user_id", "campaign": "campaign_id"})
+    events = raw_events.where(F.isnotnull("uid")).withColumnsRenamed({"uid": "user_id", "campaign": "campaign_id"})
+    converters = events.where(F.col("conversion") == 1).select("user_id").distinct()
     time = F.col("time")
     conversions = (
         events.where(
@@ -188,7 +198,7 @@ def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int =
     )
     clicks = (
         events.where((F.col("click") == 1) & F.col("timestamp").isNotNull())
-        .transform(join_lookup, events.where(F.col("conversion") == 1).select("user_id").distinct(), ["user_id"], "semi")
+        .transform(join_lookup, converters, ["user_id"], "semi")
         .select("user_id", F.col("timestamp").alias("time"), "campaign_id")
         .distinct()
         .withColumn("day", floor_div(time, DAY))

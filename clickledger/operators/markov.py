@@ -79,6 +79,15 @@ def count_steps(touchpoints: DataFrame) -> DataFrame:
     )
 
 
+def campaign_transitions(touchpoints: DataFrame) -> DataFrame:
+    """The chain itself: each of :func:`count_steps` with its ``chance`` among the steps from its source."""
+    return _with_chance(count_steps(touchpoints))
+
+
+def _with_chance(steps: DataFrame) -> DataFrame:
+    return steps.withColumn("chance", ratio("steps", F.sum("steps").over(Window.partitionBy("source"))))
+
+
 def _effects_by_matrix(steps: DataFrame) -> DataFrame:
     """All effects from the chain's fundamental matrix, for a chain whose size has been checked.
 
@@ -93,7 +102,7 @@ def _effects_by_matrix(steps: DataFrame) -> DataFrame:
     wins = visits @ chances[:, len(states)]
     start = states.get_loc(START)
     effects = visits[start] / visits.diagonal() * wins / wins[start]
-    rows = [(state, effect) for state, effect in zip(states, effects.tolist()) if state != START]
+    rows = [(state, float(effect)) for state, effect in zip(states, effects) if state != START]
     return inline_table(steps.sparkSession, rows, "campaign_id string, effect double")
 
 
@@ -111,7 +120,7 @@ def _expected_visits(chances: np.ndarray) -> np.ndarray:
 
 def _effects_by_iteration(steps: DataFrame) -> DataFrame:
     """The same effects from a distributed table of the chance of ever reaching each goal from each state."""
-    chances = steps.withColumn("chance", ratio("steps", F.sum("steps").over(Window.partitionBy("source"))))
+    chances = _with_chance(steps)
     goals = steps.where(F.col("target") != LOST).select(F.col("target").alias("goal")).distinct()
     arrived = goals.withColumns({"state": F.col("goal"), "reach": F.lit(1.0), "gain": F.lit(1.0)})
 

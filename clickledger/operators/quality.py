@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.keys import id_number, id_text
-from clickledger.functions.numbers import or_zero, sum_if
+from clickledger.functions.numbers import DAY, floor_div, or_zero, sum_if
 from clickledger.operators.facts import JOURNEY_KEY, in_journey
 from clickledger.operators.frames import labelled, stack
 from clickledger.operators.profiling import key_matches
@@ -132,3 +132,15 @@ def journey_integrity_audit(touchpoints: DataFrame) -> DataFrame:
         .where(F.greatest("wrong_length", "wrong_positions", "click_after_conversion", "shared_id"))
         .withColumns({name: id_text(name) for name in JOURNEY_KEY})
     )
+
+
+def delivery_lateness(raw_events: DataFrame) -> DataFrame:
+    """For each daily delivery, the events that belong to earlier days and so revise figures already reported."""
+    days_late = F.col("load_day") - floor_div("timestamp", DAY)
+    return raw_events.groupBy("load_day").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(F.isnull("timestamp")).alias("undated_events"),
+        F.count_if(days_late > 0).alias("late_events"),
+        F.max(days_late).alias("max_days_late"),
+        or_zero(sum_if(days_late > 0, "cost")).alias("late_cost"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.credit import converts
-from clickledger.functions.kernels import logistic_derivatives, logistic_expectations
+from clickledger.functions.kernels import EXPECTATIONS_SCHEMA, logistic_derivatives, logistic_expectations
 from clickledger.functions.keys import id_number
 from clickledger.functions.numbers import or_zero
 from clickledger.sources.workspace import checkpoint
@@ -62,11 +62,8 @@ def attribution_regression(
     def if_fitted(value: Column) -> Column:
         return F.when(F.lit(can_fit), value)
 
-    totals = "rows double, positives double, expected double, expected_without double"
     return (
-        examples.mapInArrow(
-            partial(logistic_expectations, features=campaigns, model=model), f"feature long, coefficient double, {totals}"
-        )
+        examples.mapInArrow(partial(logistic_expectations, features=campaigns, model=model), EXPECTATIONS_SCHEMA)
         .groupBy(F.col("feature").cast("string").alias("campaign_id"))
         .agg(
             F.sum("rows").cast("long").alias("user_count"),
@@ -85,12 +82,8 @@ def _fit_by_newton(examples: DataFrame, campaigns: np.ndarray, penalty: float, m
     best_loss, step = np.inf, np.zeros(size)
     for _ in range(_MAX_ITERATIONS):
         trial = model + step
-        cells = (
-            examples.mapInArrow(partial(logistic_derivatives, features=campaigns, model=trial), "cell long, value double")
-            .groupBy("cell")
-            .sum("value")
-            .toArrow()
-        )
+        derivatives = partial(logistic_derivatives, features=campaigns, model=trial)
+        cells = examples.mapInArrow(derivatives, "cell long, value double").groupBy("cell").sum("value").toArrow()
         flat = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), 1 + size + size * size)
         loss = flat[0] + penalties @ trial**2 / 2
         if loss > best_loss * (1 + _LOSS_NOISE):
@@ -109,7 +102,8 @@ def _fit_by_newton(examples: DataFrame, campaigns: np.ndarray, penalty: float, m
 def _fit_by_lbfgs(examples: DataFrame, campaigns: np.ndarray, penalty_per_user: float) -> np.ndarray:
     """The same model to about six digits, in memory that is linear in the campaigns."""
     outcomes = F.stack(F.lit(2), F.lit(1), "positives", F.lit(0), F.col("rows") - F.col("positives"))
-    labelled = examples.select(F.col("features").cast("array<string>").alias("clicked"), outcomes.alias("label", "weight"))
+    clicked = F.col("features").cast("array<string>").alias("clicked")
+    labelled = examples.select(clicked, outcomes.alias("label", "weight"))
     encoding = CountVectorizerModel.from_vocabulary([str(campaign) for campaign in campaigns], "clicked", "features")
     learner = LogisticRegression(
         weightCol="weight", regParam=penalty_per_user, standardization=False, tol=1e-12, maxIter=_MAX_ITERATIONS

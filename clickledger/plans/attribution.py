@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.operators import attribution, half_life, journeys, markov, regression
+from clickledger.operators import attribution, half_life, identity, journeys, markov, regression
 from clickledger.plans.inputs import Inputs
 from clickledger.sources.tables import store
 
@@ -69,6 +69,13 @@ def attribution_zero_based_journeys(spark: SparkSession, data_dir: str) -> DataF
     return attribution.attribution_comparison(clicks)
 
 
+def attribution_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five models with a buyer's several user ids united, so that switching devices earns no extra credit."""
+    inputs = Inputs(spark, data_dir)
+    persons = identity.stitch_user_identities(inputs.raw("ad_events"))
+    return attribution.attribution_comparison(identity.with_person_ids(inputs.clicks(), persons))
+
+
 def attribution_elapsed_time_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time decay by the clock: a click's credit halves for every seven days before its journey's last."""
     return journeys.attribution_elapsed_time_decay(Inputs(spark, data_dir).clicks())

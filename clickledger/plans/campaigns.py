@@ -21,6 +21,11 @@ def campaign_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_acquisition_cost(Inputs(spark, data_dir).clicks())
 
 
+def campaign_cpa_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each campaign's cost per acquisition can be trusted before budget is moved because of it."""
+    return campaigns.campaign_cpa_uncertainty(Inputs(spark, data_dir).clicks())
+
+
 def campaign_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign day by day, with its cost per acquisition over the last seven days."""
     return campaigns.campaign_daily_trend(Inputs(spark, data_dir).clicks())

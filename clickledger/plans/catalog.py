@@ -14,11 +14,15 @@ from clickledger import plans
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``plans`` that turns a session and a folder of raw tables into a DataFrame."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
-            if is_job and function.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = function
+    jobs = {
+        name: function
+        for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction)
+        if function.__module__ == found.name and not name.startswith("_") and _is_job(function)
+    }
     return dict(sorted(jobs.items()))
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"

@@ -33,7 +33,7 @@ def channel_value_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per new seller and return on spend by channel, with ad spend shared among the paid channels."""
     inputs = Inputs(spark, data_dir)
-    return acquisition.channel_acquisition_cost(inputs.events(), inputs.leads(), inputs.sales())
+    return acquisition.channel_acquisition_cost(inputs.events(), inputs.qualified(), inputs.sellers(), inputs.sales())
 
 
 def lead_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,12 @@ def lead_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.lead_cohort_funnel(inputs.qualified(), inputs.closed())
 
 
+def landing_page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landing pages turn each channel's leads into deals."""
+    inputs = Inputs(spark, data_dir)
+    return channels.landing_page_funnel(inputs.qualified(), inputs.closed())
+
+
 def deal_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals by channel and business segment with every subtotal, ready for a dashboard."""
     return channels.deal_segment_rollup(Inputs(spark, data_dir).leads())

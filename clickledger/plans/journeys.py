@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators import identity, journeys, paths
+from clickledger.operators import facts, identity, journeys, markov, paths
 from clickledger.plans.inputs import Inputs
 
 
@@ -26,3 +26,13 @@ def conversion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stitch_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each converting user id, so that a buyer on several devices counts once."""
     return identity.stitch_user_identities(Inputs(spark, data_dir).raw("ad_events"))
+
+
+def journey_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What journeys of each length take in time and spend."""
+    return journeys.journey_length_profile(facts.fact_conversions(Inputs(spark, data_dir).clicks()))
+
+
+def campaign_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where users go from each campaign: to another, to a conversion or away. The data for a flow diagram."""
+    return markov.campaign_transitions(Inputs(spark, data_dir).clicks())

@@ -48,17 +48,18 @@ def load_source(delivery: DeliveryFolder, source: Source, target: str) -> Loaded
         rejected = write_table(records.where(~is_good).select("_fault.*"), f"{target}/rejected/{source.name}")
     finally:
         records.unpersist()
-    log.log(logging.WARNING if rejected else logging.INFO, "%s: stored %d rows, rejected %d", source.name, stored, rejected)
-    return Loaded(source, len(delivery.paths.get(source, ())), stored, rejected)
+    level = logging.WARNING if rejected else logging.INFO
+    log.log(level, "%s: stored %d rows, rejected %d", source.name, stored, rejected)
+    return Loaded(source, len(delivery.found.get(source, ())), stored, rejected)
 
 
 def load_delivery(spark: SparkSession, folder: str, target: str, sources: Sequence[Source] = SOURCES) -> list[Loaded]:
     """Load every source that has files. Any other is skipped with a warning and keeps its earlier table."""
     delivery = DeliveryFolder(spark, folder, sources)
     for source in sources:
-        if source not in delivery.paths:
+        if source not in delivery.found:
             log.warning("%s: no file in %s, skipped", source.name, folder)
-    return run_concurrently(spark, lambda source: load_source(delivery, source, target), delivery.paths)
+    return run_concurrently(spark, lambda source: load_source(delivery, source, target), delivery.found)
 
 
 def ingest_sources(spark: SparkSession, folder: str, target: str, sources: Sequence[Source] = SOURCES) -> DataFrame:

@@ -22,7 +22,8 @@ FOREIGN_KEYS = (
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ad events without a user, time, campaign or cost, which staging would drop or fill in."""
-    events = Inputs(spark, data_dir).raw("ad_events").select("timestamp", "uid", "campaign", "click", "cost", "load_day")
+    shown = ("timestamp", "uid", "campaign", "click", "cost", "load_day")
+    events = Inputs(spark, data_dir).raw("ad_events").select(*shown)
     return quality.check_not_null(events, "uid", "timestamp", "campaign", "cost")
 
 
@@ -59,3 +60,8 @@ def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """The orders whose payments don't match their items. Reported revenue rests on the payments."""
     inputs = Inputs(spark, data_dir)
     return orders.order_payment_reconciliation(inputs.orders(), inputs.payments(), inputs.items())
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each daily delivery comes late, and so how long a day's figures keep changing."""
+    return quality.delivery_lateness(Inputs(spark, data_dir).raw("ad_events"))

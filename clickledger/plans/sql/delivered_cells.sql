@@ -10,6 +10,7 @@ SELECT file_path, line_no, line, table_name, has_surplus, column_name, column_no
                AND try_strptime(text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) IS NOT NULL
            ELSE regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND ifnull(
                abs(TRY_CAST(text AS DOUBLE))
-                   < CASE data_type WHEN 'DECIMAL(28,18)' THEN 1e10 WHEN 'DECIMAL(18,2)' THEN 1e16 ELSE 'inf' END, false)
+                   < CASE data_type WHEN 'DECIMAL(28,18)' THEN 1e10 WHEN 'DECIMAL(18,2)' THEN 1e16 ELSE 'inf' END,
+               false)
        END AS fits
 FROM delivered_records JOIN source_columns USING (table_name)

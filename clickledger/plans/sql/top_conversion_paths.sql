@@ -1,6 +1,7 @@
 -- uses: journey_clicks
 WITH marked AS (
-    SELECT *, campaign IS DISTINCT FROM lag(campaign) OVER (PARTITION BY uid, conversion_id ORDER BY t, campaign) AS moves
+    SELECT *,
+           campaign IS DISTINCT FROM lag(campaign) OVER (PARTITION BY uid, conversion_id ORDER BY t, campaign) AS moves
     FROM journey_clicks WHERE campaign IS NOT NULL
 ), spelled AS (
     SELECT string_agg(campaign_id, '>' ORDER BY t, campaign) FILTER (moves) AS campaign_path,

@@ -85,9 +85,10 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
+        self.spark, self.root = spark, filesystem.absolute(spark, root)
         self._tables: dict[str, DataFrame] = {}
-        self._refresh = max((int(entry.name) for entry in filesystem.list_folder(spark, f"{root}/refreshes")), default=0)
+        refreshes = filesystem.list_folder(spark, f"{root}/refreshes")
+        self._refresh = max((int(entry.name) for entry in refreshes), default=0)
 
     def path(self, name: str) -> str:
         """Where a dimension, fact or mart is stored."""
@@ -129,23 +130,36 @@ class Warehouse:
         def store(**models: DataFrame) -> None:
             run_concurrently(self.spark, write, [model for model in models.items() if not self.is_finished(model[0])])
 
-        table = self.table
+        events, qualified, closed, orders, payments, items = map(self.table, STAGING)
         store(
             dim_date=dimensions.dim_date(self.spark),
-            dim_channel=dimensions.dim_channel(table("stage_qualified_leads")),
-            fact_touchpoints=facts.fact_touchpoints(table("stage_ad_events")),
-            fact_orders=facts.fact_orders(table("stage_orders"), table("stage_order_payments"), table("stage_order_items")),
-            fact_leads=facts.fact_leads(table("stage_qualified_leads"), table("stage_closed_leads")),
+            dim_channel=dimensions.dim_channel(qualified),
+            fact_touchpoints=facts.fact_touchpoints(events),
+            fact_orders=facts.fact_orders(orders, payments, items),
+            fact_leads=facts.fact_leads(qualified, closed),
         )
+        clicks, leads = self.table("fact_touchpoints"), self.table("fact_leads")
         store(
-            fact_conversions=facts.fact_conversions(table("fact_touchpoints")),
-            attribution_comparison=attribution.attribution_comparison(table("fact_touchpoints")),
-            campaign_cpa=campaigns.campaign_cpa(table("fact_touchpoints")),
-            channel_funnel=channels.channel_funnel(table("fact_leads")),
-            channel_value=channels.channel_value(table("fact_leads"), table("fact_orders")),
+            fact_conversions=facts.fact_conversions(clicks),
+            attribution_comparison=attribution.attribution_comparison(clicks),
+            campaign_cpa=campaigns.campaign_cpa(clicks),
+            channel_funnel=channels.channel_funnel(leads),
+            channel_value=channels.channel_value(leads, self.table("fact_orders")),
         )
         # The comparison holds all five models after one scan of the clicks; their own marts are cut from it.
-        store(**{mart: attribution.one_model(table("attribution_comparison"), model) for mart, model in MODEL_MARTS.items()})
+        comparison = self.table("attribution_comparison")
+        store(**{mart: attribution.one_model(comparison, model) for mart, model in MODEL_MARTS.items()})
+
+    def register(self, prefix: str = "") -> None:
+        """Enter the stored tables in the session's catalog as ``PREFIXlayer.name``, for SQL and dashboards."""
+        for layer in LAYERS.keys() - {"staging"}:
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": prefix + layer})
+            for name in LAYERS[layer]:
+                qualified_name, schema = f"{prefix}{layer}.{name}", self.table(name).schema
+                if self.spark.catalog.tableExists(qualified_name):
+                    self.spark.catalog.refreshTable(qualified_name)
+                else:
+                    self.spark.catalog.createTable(qualified_name, self.path(name), "parquet", schema)
 
     def check(self) -> DataFrame:
         """The verdict of every uniqueness and not-null check on the stored tables."""
@@ -222,18 +236,21 @@ def refresh_from_files(spark: SparkSession, data_dir: str, target: str | None =
 def resume_stopped_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, stop_at: str = "campaign_cpa"
 ) -> DataFrame:
-    """A recovery drill: stop a refresh before it finishes ``stop_at``, resume it, and report on the result.
+    """A recovery drill: stop a refresh while it stores ``stop_at``, resume it, and report on the result.
 
     The second run shares nothing with the first but the storage, and must report what an unbroken one does.
     """
+    target = output_folder(spark, target)
+    stopped = Warehouse(spark, target)
 
     def interrupt(name: str) -> None:
         if name == stop_at:
+            # Leave the table as a write that was killed would: cleared, with none of its rows committed.
+            spark.range(0).write.mode("overwrite").parquet(stopped.path(name))
             raise InterruptedError(f"stopped before finishing {name}")
 
-    target = output_folder(spark, target)
     with suppress(InterruptedError):
-        Warehouse(spark, target).build(data_dir, on_written=interrupt)
+        stopped.build(data_dir, on_written=interrupt)
     resumed = Warehouse(spark, target)
     resumed.build(data_dir, resume=True)
     return resumed.summary()

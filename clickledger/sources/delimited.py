@@ -164,11 +164,11 @@ def read_delimited(
     Without a ``schema``, each column's type is inferred from all its values. Reading fails on the first
     bad record and names its place; the loader in ``plans.loading`` sets such records aside instead.
     """
-    paths = [entry.path for entry in filesystem.list_folder(spark, path)]
-    if not paths:
+    entries = filesystem.list_folder(spark, path)
+    if not entries:
         raise FileNotFoundError(f"no file at {path}")
-    text = TextFiles(spark, paths)
-    files = DelimitedFiles(broadcast_if_small(read_headers(text.first_lines(), sep)), text.lines(paths), sep)
+    text = TextFiles(spark, entries)
+    files = DelimitedFiles(broadcast_if_small(read_headers(text.first_lines(), sep)), text.lines(entries), sep)
     if schema is None:
         types = dict(files.inferred_types().select("column_name", "inferred_type").collect())
         schema = T.StructType([T.StructField(name, _INFERRED_TYPES[types[name]]) for name in files.column_names()])

@@ -9,41 +9,41 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.sources import filesystem
 from clickledger.sources.delimited import DelimitedFiles, read_headers
+from clickledger.sources.filesystem import Entry, list_folder
 from clickledger.sources.schemas import AD_EVENTS, RAW_SCHEMAS, Source
 from clickledger.sources.tables import inline_table
 from clickledger.sources.text_files import TextFiles, folder_name
 from clickledger.sources.workspace import broadcast_if_small
 
 
-def find_files(spark: SparkSession, folder: str, source: Source) -> list[str]:
+def find_files(spark: SparkSession, folder: str, source: Source) -> list[Entry]:
     """The files to read for a source: all that have the first of its endings present in the delivery."""
-    entries = [entry for entry in filesystem.list_folder(spark, f"{folder}/{source.name}") if entry.is_folder or entry.size]
+    entries = [entry for entry in list_folder(spark, f"{folder}/{source.name}") if entry.is_folder or entry.size]
     for ending in source.endings:
-        if paths := [entry.path for entry in entries if entry.name.endswith(ending)]:
-            return paths
+        if chosen := [entry for entry in entries if entry.name.endswith(ending)]:
+            return chosen
     return []
 
 
 class DeliveryFolder:
-    """The files to read from ``folder``. ``paths`` lists them for each of the sources that has any."""
+    """The files to read from ``folder``. ``found`` lists them for each of the sources that has any."""
 
     def __init__(self, spark: SparkSession, folder: str, sources: Sequence[Source]) -> None:
-        self.paths = {source: paths for source in sources if (paths := find_files(spark, folder, source))}
+        self.found = {source: entries for source in sources if (entries := find_files(spark, folder, source))}
         self._spark = spark
-        if self.paths:
-            self._text = TextFiles(spark, self._paths_of(sources))
+        if self.found:
+            self._text = TextFiles(spark, self._entries_of(sources))
             self._headers = broadcast_if_small(read_headers(_with_source(self._text.first_lines())))
 
     def files(self, *sources: Source) -> DelimitedFiles:
         """The files of ``sources``; ``table_name`` in their headers names the source."""
-        if not (paths := self._paths_of(sources)):
+        if not (entries := self._entries_of(sources)):
             return archived_files(inline_table(self._spark, [], RAW_SCHEMAS["landing_lines"]), sources)
-        return DelimitedFiles(self._headers.where(_belongs_to(sources)), self._text.lines(paths))
+        return DelimitedFiles(self._headers.where(_belongs_to(sources)), self._text.lines(entries))
 
-    def _paths_of(self, sources: Sequence[Source]) -> list[str]:
-        return [path for source in sources for path in self.paths.get(source, ())]
+    def _entries_of(self, sources: Sequence[Source]) -> list[Entry]:
+        return [entry for source in sources for entry in self.found.get(source, ())]
 
 
 def read_clickstream(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ in ``.gz`` is gzipped. A long file may be a folder of parts that, in name order,
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Sequence
+from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import floor_div
 from clickledger.session import run_concurrently, session_with
 from clickledger.sources import filesystem
+from clickledger.sources.filesystem import Entry
 from clickledger.sources.workspace import broadcast_if_small, scratch_folder
 
 SPLIT_BYTES = 128 << 20
@@ -23,6 +24,8 @@ LINES_PER_PART = 250_000
 
 # ``monotonically_increasing_id`` numbers the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
+_LINES_DEALT_TOGETHER = 1_000
+_LONG_DIGITS = 19
 
 
 def folder_name() -> Column:
@@ -36,27 +39,27 @@ def file_name() -> Column:
 
 
 class TextFiles:
-    """Files from sibling folders, read with exact line numbers and without shuffling a line.
+    """Files from sibling folders, read with exact line numbers, which takes no sort or shuffle of the lines.
 
     Spark's readers don't number lines. So the files are cut into fixed splits of one task each, which
     makes a line's place in its task its place in its split, on any number of executors. One quick pass
     counts the lines of every split and picks up the first; later reads add the counts of earlier splits.
     """
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], split_bytes: int = SPLIT_BYTES) -> None:
+    def __init__(self, spark: SparkSession, files: Sequence[Entry], split_bytes: int = SPLIT_BYTES) -> None:
         one_split_per_task = {
             "spark.sql.files.maxPartitionBytes": str(split_bytes),
             "spark.sql.files.openCostInBytes": str(split_bytes),
             "spark.sql.files.maxPartitionNum": str(2**31 - 1),
         }
-        self._session = session_with(spark, one_split_per_task)
+        self._session, self._split_bytes = session_with(spark, one_split_per_task), split_bytes
 
-        name_position = len(re.split("/+", paths[0]))
+        name_position = len(re.split("/+", files[0].path))
         as_uri = F.array_join(F.slice(F.split("path", "/+"), name_position - 1, 2), "/")
         in_file_order = Window.partitionBy("file_path").orderBy("path", "split_start")
         first_line = F.collect_list(F.when(F.col("row") == 0, F.col("line")))[0]
         self._splits = broadcast_if_small(
-            self._scan(paths)
+            self._scan(files)
             .groupBy("path", "split_start")
             .agg(F.count("*").alias("lines"), first_line.alias("first_line"))
             .withColumn("file_path", F.url_decode(F.replace(as_uri, F.lit("+"), F.lit("%2B"))))
@@ -70,16 +73,28 @@ class TextFiles:
             "file_path", F.col("first_line_no").alias("line_no"), F.col("first_line").alias("line")
         )
 
-    def lines(self, paths: Sequence[str]) -> DataFrame:
-        """All lines of some of the files."""
+    def lines(self, files: Sequence[Entry]) -> DataFrame:
+        """All lines of some of the files.
+
+        One task has to unpack a gzipped file alone. If the file is larger than a split, its lines are then
+        dealt out, so that the far dearer parsing is shared.
+        """
+        oversized = {file for file in files if file.name.endswith(".gz") and file.size > self._split_bytes}
+        others = set(files) - oversized
+        if not oversized:
+            return self._numbered(others)
+        dealt_out = self._numbered(oversized).repartition("file_path", floor_div("line_no", _LINES_DEALT_TOGETHER))
+        return dealt_out.union(self._numbered(others)) if others else dealt_out
+
+    def _numbered(self, files: Iterable[Entry]) -> DataFrame:
         return (
-            self._scan(paths)
+            self._scan(files)
             .join(self._splits, ["path", "split_start"])
             .select("file_path", (F.col("first_line_no") + F.col("row")).alias("line_no"), "line")
         )
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        literal_paths = [filesystem.literal_path(path) for path in paths]
+    def _scan(self, files: Iterable[Entry]) -> DataFrame:
+        literal_paths = sorted(filesystem.literal_path(file.path) for file in files)
         text = F.col("value")
         return self._session.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
@@ -97,33 +112,30 @@ def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str
     """
     spark = lines.sparkSession
     root = scratch_folder(spark, "delivery")
-    place = ("folder", "name", "part")
-    placed = lines.select(
-        _safe_name(folder_name()).alias("folder"),
-        _safe_name(file_name()).alias("name"),
-        F.lpad(floor_div(F.greatest(F.col("line_no") - 1, F.lit(0)), lines_per_part), 19, "0").alias("part"),
-        *lines.columns,
-    )
+    part = floor_div(F.greatest(F.col("line_no") - 1, F.lit(0)), lines_per_part)
+    placed = lines.withColumns({"file": F.url_encode("file_path"), "part": F.lpad(part, _LONG_DIGITS, "0")})
 
     def write_parts(codec: str) -> None:
         in_order = (
             placed.where(F.col("file_path").endswith(".gz") == (codec == "gzip"))
-            .repartition(*place)
-            .sortWithinPartitions(*place, "line_no")
+            .repartition("file", "part")
+            .sortWithinPartitions("file", "part", "line_no")
+            .select("file", "part", "line")
         )
-        in_order.select(*place, "line").write.partitionBy(*place).text(f"{root}/parts/{codec}", compression=codec)
+        in_order.write.partitionBy("file", "part").text(f"{root}/parts/{codec}", compression=codec)
 
-    def put_in_place(written: filesystem.Entry) -> None:
-        folder, name = (unquote(level.partition("=")[2]) for level in written.path.split("/")[-2:])
+    def put_in_place(written: Entry) -> None:
+        folder, _, name = unquote_plus(unquote(written.name.removeprefix("file="))).partition("/")
         parts = filesystem.list_folder(spark, written.path)
         file = filesystem.list_folder(spark, parts[0].path)[0] if len(parts) == 1 else written
-        filesystem.move(spark, file.path, f"{root}/files/{folder}/{name}")
+        filesystem.move(spark, file.path, f"{root}/files/{_safe_name(folder)}/{_safe_name(name)}")
 
     run_concurrently(spark, write_parts, ("gzip", "none"))
-    run_concurrently(spark, put_in_place, filesystem.list_matches(spark, f"{filesystem.literal_path(root)}/parts/*/*/name=*"))
+    written_files = filesystem.list_matches(spark, f"{filesystem.literal_path(root)}/parts/*/file=*")
+    run_concurrently(spark, put_in_place, written_files)
     return f"{root}/files"
 
 
-def _safe_name(name: Column) -> Column:
+def _safe_name(name: str) -> str:
     """A name that stays inside its folder and isn't hidden, whatever the archive says."""
-    return F.regexp_replace(F.regexp_replace(F.url_encode(name), r"^\.", "%2E"), "^_", "%5F")
+    return re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=" "))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from clickledger.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 256 << 20
 
@@ -33,7 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """Where a job stores its results: ``target``, or else a new place in the shared folder."""
-    return target or f"{shared_folder(spark)}/clickledger/output-{uuid.uuid4().hex}"
+    if not target:
+        target = f"{shared_folder(spark)}/clickledger/output-{uuid.uuid4().hex}"
+        log.info("no target given, storing in %s", target)
+    return target
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

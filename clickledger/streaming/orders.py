@@ -13,8 +13,8 @@ from clickledger.streaming.merging import MergedTable
 def order_changes(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
     """Staged order states, payments and items as one table of changes for :class:`CurrentOrders`."""
     changed_at = F.greatest("purchased_at", "approved_at", "shipped_at", "delivered_at").alias("changed_at")
-    states = orders.select("order_id", F.struct(changed_at, "order_status", "customer_id", "purchased_at").alias("state"))
-    return stack([states, facts.order_amounts(payments, items)])
+    state = F.struct(changed_at, "order_status", "customer_id", "purchased_at").alias("state")
+    return stack([orders.select("order_id", state), facts.order_amounts(payments, items)])
 
 
 class CurrentOrders(MergedTable):

@@ -18,7 +18,10 @@ DAY = 86_400
 _MOMENTS = [-DAY - 1, -1, 0, 1, 1_799, 1_800, 3_600, 3_601, 5_402, DAY - 1, DAY, 7 * DAY, 8 * DAY, 24 * DAY, 31 * DAY]
 _COSTS = [None, *map(Decimal, ["0", "1.005", "2.01", "-0.335", "0.000000000000000001", "0.123456789012345678", "9999"])]
 _AMOUNTS = [None, *map(Decimal, ["0", "0.01", "10", "10.01", "-5.55", "99999999.99"])]
-_ORIGINS = [None, " ", "paid_search", " Paid_Search ", "social", "email\t", "direct_traffic", "E-mail_b2b", "MÍDIA_ótica"]
+_ORIGINS = [
+    None, " ", "paid_search", " Paid_Search ", "social", "email\t", "direct_traffic", "E-mail_b2b", "MÍDIA_ótica",
+    "\u00a0social\u2003",
+]
 _STATUSES = [None, "", "delivered", "delivered", " Delivered ", "delivered\t", "shipped"]
 _JUNK = ["12x", "1d", "inf", "1.5", "99999999999999999999", "3000000000", "1e999", "2018-02-30", "NA", "", '"null"']
 
@@ -36,6 +39,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
 def _ad_events(rng: random.Random) -> list[dict]:
     def event() -> dict:
         uid = rng.choice([None, 1, 1, 1, 1, 9, 10, *rng.choices(range(11, 90), k=5)])
+        own = uid or 0
         return {
             "timestamp": rng.choice([None, *_MOMENTS, *(rng.randrange(30 * DAY) for _ in range(6))]),
             "uid": uid,
@@ -43,7 +47,7 @@ def _ad_events(rng: random.Random) -> list[dict]:
             "click": rng.choice([None, 0, 2, 1, 1, 1, 1, 1]),
             "conversion": rng.choice([None, 0, 0, 2, 1, 1, 1, 1]),
             "attribution": rng.choice([None, 0, 0, 0, 1]),
-            "conversion_id": rng.choice([None, -1, (uid or 0) // 3, 100 + (uid or 0), 100 + (uid or 0), 99 + (uid or 0)]),
+            "conversion_id": rng.choice([None, -1, own // 3, 100 + own, 100 + own, 99 + own]),
             "conversion_timestamp": rng.choice([None, -1, *_MOMENTS]),
             "click_pos": rng.choice([None, -2, -1, 0, 1, 1, 1, 2, 2, 3, 9]),
             "click_nb": rng.choice([None, -2, -1, 0, 1, 1, 2, 2, 3, 5, 9_000]),
@@ -59,7 +63,8 @@ def _ad_events(rng: random.Random) -> list[dict]:
 
 def _commerce(rng: random.Random) -> dict[str, list[dict]]:
     def some_id(prefix: str, count: int) -> str | None:
-        return rng.choice([None, f"{prefix}0", f"{prefix.upper()}1 ", *(f"{prefix}{rng.randrange(count)}" for _ in range(12))])
+        usual = [f"{prefix}{rng.randrange(count)}" for _ in range(12)]
+        return rng.choice([None, f"{prefix}0", f"{prefix.upper()}1 ", *usual])
 
     def moment() -> datetime | None:
         # Clocks in the tests' time zone skipped this half hour.
@@ -77,7 +82,7 @@ def _commerce(rng: random.Random) -> dict[str, list[dict]]:
         "product_id": lambda: some_id("p", 12),
         "customer_id": lambda: some_id(rng.choice("cs"), 20),
         "first_contact_date": day,
-        "origin": lambda: rng.choice([*_ORIGINS, "\u00a0social\u2003"]),
+        "origin": lambda: rng.choice(_ORIGINS),
         "order_status": lambda: rng.choice(_STATUSES),
         "string": lambda: rng.choice([None, " ", "sp", " SP", "Rj\t", "Ação", 'a "b", c\\']),
         "timestamp_ntz": moment,
@@ -124,7 +129,7 @@ def _export(rng: random.Random, source: str, rows: list[dict], name: str) -> lis
         text = "" if value is None else str(value)
         return '"' + text.replace('"', '""') + '"' if separator in text or '"' in text or rng.random() < 0.1 else text
 
-    header = [rng.choice([column, column, column.upper(), f" {column.replace('_', ' ').title()} "]) for column in columns]
+    header = [rng.choice([each, each, each.upper(), f" {each.replace('_', ' ').title()} "]) for each in columns]
     lines = [separator.join(header)]
     for row in rows:
         fields = [field(row.get(column)) for column in columns]

@@ -14,10 +14,11 @@ from tests.tables import write_raw_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so the tests run in one with clock changes at midnight.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

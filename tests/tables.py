@@ -10,8 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pyarrow.csv
-import pyarrow.parquet
+from pyarrow import csv, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -42,8 +41,8 @@ def _arrow_table(name: str, rows: Sequence[dict] | str) -> pa.Table:
     schema = to_arrow_schema(RAW_SCHEMAS[name])
     if isinstance(rows, str):
         text = "\n".join(line.strip() for line in rows.strip().splitlines())
-        options = pa.csv.ConvertOptions(column_types=schema, null_values=[""], strings_can_be_null=True)
-        rows = pa.csv.read_csv(pa.py_buffer(text.encode()), convert_options=options).to_pylist()
+        options = csv.ConvertOptions(column_types=schema, null_values=[""], strings_can_be_null=True)
+        rows = csv.read_csv(pa.py_buffer(text.encode()), convert_options=options).to_pylist()
     return pa.Table.from_pylist(list(rows), schema)
 
 
@@ -61,7 +60,7 @@ def write_raw_tables(folder: Path, **tables: Sequence[dict] | str) -> str:
     """Write a folder of raw tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name in RAW_SCHEMAS:
-        pa.parquet.write_table(_arrow_table(name, tables.get(name, [])), raw_path(str(folder), name))
+        parquet.write_table(_arrow_table(name, tables.get(name, [])), raw_path(str(folder), name))
     return str(folder)
 
 

@@ -60,7 +60,7 @@ def test_time_decay_survives_absurd_positions(spark):
         2,1,30,1,1,-2147483648,2147483647,1
         """,
     )
-    credited = dict(attribution.attribution_time_decay(clicks).select("campaign_id", "attributed_conversions").collect())
+    credited = dict(tuples(attribution.attribution_time_decay(clicks), "campaign_id", "attributed_conversions"))
     assert credited == {"10": 1.0, "20": 0.0, "30": None}
 
 

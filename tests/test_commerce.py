@@ -46,7 +46,8 @@ def test_value_by_seller_counts_what_was_sold(example):
 
 
 def acquisition_costs(example, **options):
-    report = acquisition.channel_acquisition_cost(example.events(), example.leads(), example.sales(), **options)
+    tables = example.events(), example.qualified(), example.sellers(), example.sales()
+    report = acquisition.channel_acquisition_cost(*tables, **options)
     return by_channel(report, "ad_spend", "cac", "return_on_spend")
 
 

@@ -7,7 +7,7 @@ import logging
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import unquote_plus
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from clickledger.plans import inspection, loading
 from clickledger.sources.delimited import normalize_columns, read_delimited
 from clickledger.sources.delivery import find_files, read_clickstream
+from clickledger.sources.filesystem import list_matches
 from clickledger.sources.schemas import AD_EVENTS, CLOSED_LEADS, SHOP_SELLERS
 from clickledger.sources.tables import inline_table, read_raw
 from clickledger.sources.text_files import TextFiles, restore_files
@@ -29,8 +30,8 @@ def numbered(files):
 
 
 def read_back(spark, folder, **options):
-    paths = [f"file:{path}" for path in Path(folder).glob("*/[!.]*")]
-    return tuples(TextFiles(spark, paths, **options).lines(paths))
+    files = list_matches(spark, f"{folder}/*/*")
+    return tuples(TextFiles(spark, files, **options).lines(files))
 
 
 @pytest.mark.parametrize("split_bytes", [300, 1 << 20])
@@ -57,7 +58,7 @@ def test_a_long_file_is_restored_in_parts_that_read_as_one(spark):
 def test_restoring_keeps_hostile_names_inside_its_folder(spark):
     names = ["../../escape.csv", "a/../b.csv", "a/_hidden.csv", "a/ação: 100% *.csv"]
     folder = Path(restore_files(raw_table(spark, "landing_lines", archive({name: [name] for name in names}))))
-    assert sorted((unquote_plus(path), line) for path, _, line in read_back(spark, folder)) == sorted(zip(names, names))
+    assert sorted((unquote(path), line) for path, _, line in read_back(spark, folder)) == sorted(zip(names, names))
 
 
 def test_fields_bind_by_each_files_own_header_and_types_are_inferred(spark, tmp_path):
@@ -87,20 +88,23 @@ def test_only_the_preferred_format_is_read(spark, tmp_path):
     names = ["x.csv", "x.csv.gz", "x.tsv", "x.tsv.gz"]
     for uid, name in enumerate(names):
         folder = write_files(tmp_path, {f"ad_events/{name}": ["uid", str(uid)]})
-        assert [Path(path).name for path in find_files(spark, folder, AD_EVENTS)] == [name]
+        assert [file.name for file in find_files(spark, folder, AD_EVENTS)] == [name]
     assert tuples(read_clickstream(spark, folder), "uid", "cost") == [(3, None)]
 
 
 def test_loading_replaces_the_table_sets_bad_records_aside_and_warns(spark, tmp_path, caplog):
     header = "Won Date,mql_id,declared_monthly_revenue,extra"
-    lines = [header, '2018-01-02 03:04:05," m1 ",1e3,x', "null,m2", "2018-02-30 00:00:00,m3,junk", ",m4,1,x,", " ", header]
+    good = ['2018-01-02 03:04:05," m1 ",1e3,x', "null,m2"]
+    lines = [header, *good, "2018-02-30 00:00:00,m3,junk", ",m4,1,x,", " ", header]
     folder, target = write_files(tmp_path / "in", {"closed_leads/deals.csv": lines}), str(tmp_path / "out")
+    sources = [CLOSED_LEADS, SHOP_SELLERS]
     with caplog.at_level(logging.WARNING):
-        reports = [tuples(loading.ingest_sources(spark, folder, target, [CLOSED_LEADS, SHOP_SELLERS])) for _ in range(2)]
+        reports = [tuples(loading.ingest_sources(spark, folder, target, sources)) for _ in range(2)]
 
     assert "shop_sellers: no file" in caplog.text and "closed_leads: stored 2 rows, rejected 4" in caplog.text
     assert reports == [[("closed_leads", "loaded", 1, 2, 4, 14), ("shop_sellers", "skipped", 0, 0, 0, 0)]] * 2
-    assert tuples(read_raw(spark, f"{target}/raw", "closed_leads"), "mql_id", "won_date", "declared_monthly_revenue") == [
+    stored = read_raw(spark, f"{target}/raw", "closed_leads")
+    assert tuples(stored, "mql_id", "won_date", "declared_monthly_revenue") == [
         (" m1 ", datetime(2018, 1, 2, 3, 4, 5), Decimal(1000)),
         ("m2", None, None),
     ]

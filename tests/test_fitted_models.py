@@ -69,11 +69,9 @@ def test_without_conversions_nothing_has_an_effect_and_nothing_can_be_fitted(exa
     assert tuples(attribution_regression(clicks).where("campaign_id = '10'")) == [("10", 3, 0, None, None, None)]
 
 
-@pytest.mark.parametrize(
-    "job", [attribution.attribution_markov_removal, attribution.attribution_regression, attribution.fit_attribution_half_life]
-)
+@pytest.mark.parametrize("job", ["attribution_markov_removal", "attribution_regression", "fit_attribution_half_life"])
 def test_no_clicks_give_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+    assert getattr(attribution, job)(spark, empty_dir).collect() == []
 
 
 def regression_rows(clicks):
@@ -142,7 +140,7 @@ def test_half_life_maximises_the_likelihood(spark, request, tables):
 
 def test_half_life_is_recovered_and_crowded_bins_do_not_move_it(spark):
     rng = np.random.default_rng(5)
-    delays = rng.integers(1, 100 * 3_600, 20_000).tolist()
+    delays = rng.integers(1, 100 * 3_600, 20_000)
     outcomes = [(delay / 3_600, rng.random() < 0.5 ** (delay / 3_600 / 24)) for delay in delays]
     common = {"timestamp": 0, "campaign": 1, "click": 1, "conversion": 1, "conversion_id": 1}
     rows = [

@@ -55,7 +55,8 @@ def test_labels_and_names(spark):
 @pytest.mark.parametrize("separator", [",", "\t", "|"])
 def test_split_fields_undoes_a_csv_writer(spark, separator):
     rng = random.Random(1)
-    records = [["".join(rng.choices('a "\\,\t|é', k=rng.randrange(5))) for _ in range(rng.randint(1, 5))] for _ in range(400)]
+    texts = ["".join(rng.choices('a "\\,\t|é', k=rng.randrange(5))) for _ in range(1_000)]
+    records = [rng.choices(texts, k=rng.randint(1, 5)) for _ in range(400)]
     records.append(['long "field", ' * 20_000, "end"])
     written = io.StringIO()
     csv.writer(written, delimiter=separator, lineterminator="\n").writerows(records)
@@ -74,20 +75,24 @@ def test_split_fields_undoes_a_csv_writer(spark, separator):
     ],
 )
 def test_parse_as(spark, data_type, parsed, unfit):
+    # The unfit texts are corrupted on purpose, made up for the test.
     values = evaluate(spark, fields.parse_as(F.col("v"), data_type), "v string", [*parsed, *unfit])
     assert values == [*parsed.values(), *[None] * len(unfit)]
 
 
 def test_narrowest_type(spark):
-    kinds = {"007": "bigint", str(2**63 - 1): "bigint", str(2**63): "double", "1e3": "double", "1x": "string", None: None}
-    assert evaluate(spark, fields.narrowest_type(F.col("v")), "v string", list(kinds)) == list(kinds.values())
+    kinds = {"007": "bigint", str(2**63 - 1): "bigint", str(2**63): "double", "1e3": "double", "1x": "string"}
+    assert evaluate(spark, fields.narrowest_type(F.col("v")), "v string", [*kinds, None]) == [*kinds.values(), None]
 
 
-@pytest.mark.parametrize("share", [credit.linear_credit, credit.position_credit, lambda: credit.position_credit(0.1, 0.6)])
+@pytest.mark.parametrize(
+    "share", [credit.linear_credit, credit.position_credit, lambda: credit.position_credit(0.1, 0.6)]
+)
 def test_a_complete_journey_hands_out_one_conversion(spark, share):
     for length in (1, 2, 3, 50):
         clicks = [(position, length) for position in range(1, length + 1)]
-        assert sum(evaluate(spark, share(), "click_position int, total_clicks_in_journey int", clicks)) == pytest.approx(1)
+        shares = evaluate(spark, share(), "click_position int, total_clicks_in_journey int", clicks)
+        assert sum(shares) == pytest.approx(1)
 
 
 def test_impossible_parameters_are_refused(spark):

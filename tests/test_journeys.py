@@ -11,9 +11,21 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import WEEK
 from clickledger.operators import identity, journeys, paths
+from clickledger.plans import sql
+from clickledger.plans.attribution import attribution_by_person
 from clickledger.plans.inputs import Inputs
 from clickledger.sources.tables import inline_table
-from tests.tables import assert_same_rows, clicks_of, raw_table, temporary_settings, tuples
+from tests import awkward_data
+from tests.tables import (
+    assert_matches_definition,
+    assert_same_rows,
+    clicks_of,
+    query,
+    raw_table,
+    temporary_settings,
+    tuples,
+    write_raw_tables,
+)
 
 
 def journey_rows(*campaign_lists):
@@ -85,3 +97,11 @@ def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = identity.connected_components(inline_table(spark, edges, "node long, parent long"))
     assert tuples(found) == sorted(expected)
+
+
+def test_attribution_by_person_is_attribution_over_events_that_carry_the_persons_id(spark, awkward_dir, tmp_path):
+    persons = {row["uid"]: row["person_uid"] for row in query(awkward_dir, sql.definition("stitch_user_identities"))}
+    events = [{**row, "uid": persons.get(row["uid"], row["uid"])} for row in awkward_data.tables()["ad_events"]]
+    assert len(set(persons.values())) < len(persons)
+    result = attribution_by_person(spark, awkward_dir)
+    assert_matches_definition(result, "attribution_comparison", write_raw_tables(tmp_path, ad_events=events))

@@ -120,7 +120,8 @@ def test_credit_that_shrinks_to_almost_nothing_leaves_no_residue(spark, tmp_path
     table = reports.AttributionComparison(spark, str(tmp_path))
     for number, rows in enumerate([early, *late]):
         table.apply(str(number), raw_table(spark, "ad_events", rows))
-    assert_same_rows(table.read().collect(), attribution.attribution_comparison(clicks_of(spark, sum(late, early))).collect())
+    at_once = attribution.attribution_comparison(clicks_of(spark, sum(late, early)))
+    assert_same_rows(table.read().collect(), at_once.collect())
 
 
 def test_payments_and_items_wait_for_their_order(spark, awkward_dir, tmp_path):

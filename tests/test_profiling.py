@@ -21,11 +21,13 @@ def test_description_of_fractions_far_from_zero(spark, size):
     (row,) = profiling.describe_numeric(table, "v", block_width=0.5).collect()
     assert row[:2] == ("all", size)
     assert row["std_value"] == pytest.approx(values.std(ddof=1))
-    assert [row["mean_value"], *row[4:]] == pytest.approx([values.mean(), *np.percentile(values, range(0, 101, 25))], abs=1e-5)
+    assert row["mean_value"] == pytest.approx(values.mean(), abs=1e-5)
+    assert row[4:] == pytest.approx(np.percentile(values, range(0, 101, 25)), abs=1e-5)
 
 
 def test_one_value_has_no_deviation(spark):
-    assert tuples(profiling.describe_numeric(spark.range(7, 8), "id")) == [("all", 1, 7.0, None, 7.0, 7.0, 7.0, 7.0, 7.0)]
+    described = profiling.describe_numeric(spark.range(7, 8), "id")
+    assert tuples(described) == [("all", 1, 7.0, None, 7.0, 7.0, 7.0, 7.0, 7.0)]
 
 
 def test_top_values_break_ties_at_the_cut_by_value(spark):
@@ -62,7 +64,8 @@ def test_key_overlap(example):
 
 def test_checks_count_null_rows_and_repeated_values(spark):
     table = inline_table(spark, [("a", 1), ("a", 1), ("a", 2), ("A", None), (None, 3), (None, 4)], "k string, v int")
-    checks = [Check("t", "k", "unique"), Check("t", "k", "not_null"), Check("t", "v", "not_null"), Check("u", "k", "unique")]
+    checks = [Check("t", "k", "unique"), Check("t", "k", "not_null"), Check("t", "v", "not_null")]
+    checks.append(Check("u", "k", "unique"))
     assert tuples(quality.run_checks({"t": table, "u": table.limit(0)}, checks)) == [
         ("t", "k", "not_null", 2, False),
         ("t", "k", "unique", 1, False),

@@ -39,7 +39,8 @@ def skewed(spark):
     """Rows of which a third have the key 0 and some have none."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 50 != 1, number % 5_000)
-    return spark.range(-10_000, 50_000, numPartitions=8).select(key.alias("key"), number, F.xxhash64(number).alias("value"))
+    numbers = spark.range(-10_000, 50_000, numPartitions=8)
+    return numbers.select(key.alias("key"), number, F.xxhash64(number).alias("value"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -69,7 +70,9 @@ def test_a_summary_is_broadcast_only_below_its_limit(spark, skewed, plan_of):
         assert "Broadcast" not in plan_of(skewed.join(workspace.broadcast_if_small(summary, max_bytes=1_000), "key"))
 
 
-@pytest.mark.parametrize("operator", [attribution.attribution_comparison, campaigns.campaign_cpa, facts.fact_conversions])
+@pytest.mark.parametrize(
+    "operator", [attribution.attribution_comparison, campaigns.campaign_cpa, facts.fact_conversions]
+)
 def test_click_reports_scan_once_narrowly_and_stay_in_the_jvm(spark, sample_dir, plan_of, operator):
     plan = plan_of(operator(Inputs(spark, sample_dir).clicks()))
     (columns_read,) = re.findall(r"ReadSchema: (.*)", plan)
@@ -87,7 +90,8 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     assert workspace.scratch_folder(spark, "test").startswith(workspace.shared_folder(spark))
 
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert workspace.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

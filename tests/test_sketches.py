@@ -23,14 +23,15 @@ def is_near(estimate, exact):
 def test_reach(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     statement = f"""
-        WITH seen AS (SELECT campaign_id, CAST(floor(t / 86400) AS BIGINT) AS day, uid FROM ({sql.definition("clicks")}))
+        WITH seen AS (SELECT *, CAST(floor(t / 86400) AS BIGINT) AS day FROM ({sql.definition("clicks")}))
         SELECT today.campaign_id, today.day, count(*) FILTER (seen.day = today.day) AS clicks,
                count(DISTINCT uid) FILTER (seen.day = today.day) AS daily,
                count(DISTINCT uid) FILTER (seen.day > today.day - 7) AS weekly, count(DISTINCT uid) AS total
         FROM (SELECT DISTINCT campaign_id, day FROM seen) AS today
         JOIN seen ON seen.campaign_id IS NOT DISTINCT FROM today.campaign_id AND seen.day <= today.day
         GROUP BY ALL"""
-    exact = {(row["campaign_id"], row["day"], row["clicks"]): list(row.values())[3:] for row in query(data_dir, statement)}
+    counted = [tuple(row.values()) for row in query(data_dir, statement)]
+    exact = {row[:3]: row[3:] for row in counted}
     estimates = {row[:3]: row[3:] for row in tuples(campaigns.approx_campaign_reach(spark, data_dir))}
     assert estimates.keys() == exact.keys()
     assert all(all(map(is_near, estimates[key], exact[key])) for key in exact)
@@ -42,11 +43,14 @@ def test_large_distinct_counts_depend_on_neither_repeats_nor_order(spark):
         return tuples(reach), tuples(sketches.approx_profile_columns(rows), "column_name", "approx_unique")
 
     clicks = spark.range(200_000, numPartitions=1).select(
-        F.xxhash64("id").alias("user_id"), F.lit(1).alias("campaign_id"), (F.col("id") % 2 * DAY).alias("click_timestamp_rel")
+        F.xxhash64("id").alias("user_id"),
+        F.lit(1).alias("campaign_id"),
+        (F.col("id") % 2 * DAY).alias("click_timestamp_rel"),
     )
     reach, profile = estimates(clicks)
     assert estimates(clicks.union(clicks).repartition(13)) == (reach, profile)
-    assert is_near(reach[0][2], 100_000) and is_near(reach[1][4], 200_000) and is_near(dict(profile)["user_id"], 200_000)
+    assert is_near(reach[0][2], 100_000) and is_near(reach[1][4], 200_000)
+    assert is_near(dict(profile)["user_id"], 200_000)
 
 
 @all_tables

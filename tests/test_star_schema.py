@@ -38,8 +38,9 @@ def test_catalog_sizes_go_half_to_even(spark):
 def test_calendar(spark):
     days = {row["date_id"]: tuple(row)[2:] for row in dimensions.dim_date(spark).collect()}
     assert len(days) == 1_461
-    assert days[date(2016, 1, 1)] == (2016, 1, 1, "January  ", "Jan", 53, 5, "Friday   ", 1, 1, False, "2016-01", "2016-Q1")
-    assert days[date(2016, 5, 1)] == (2016, 2, 5, "May      ", "May", 17, 7, "Sunday   ", 1, 122, True, "2016-05", "2016-Q2")
+    new_year, may_day = days[date(2016, 1, 1)], days[date(2016, 5, 1)]
+    assert new_year == (2016, 1, 1, "January  ", "Jan", 53, 5, "Friday   ", 1, 1, False, "2016-01", "2016-Q1")
+    assert may_day == (2016, 2, 5, "May      ", "May", 17, 7, "Sunday   ", 1, 122, True, "2016-05", "2016-Q2")
     assert days[date(2019, 12, 31)][5:10] == (1, 2, "Tuesday  ", 31, 365)
     assert dimensions.dim_date(spark, "2024-02-28", "2024-03-01").count() == 3
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from inspect import cleandoc
 from pathlib import Path
 
 import pyarrow.parquet
@@ -27,17 +28,21 @@ def stop_before_finishing(table):
 
 def example_delivery(folder, replace=("", "")):
     tables = {"ad_events": examples.AD_EVENTS, **examples.COMMERCE}
-    lines = {name: [line.strip() for line in text.replace(*replace).strip().splitlines()] for name, text in tables.items()}
+    lines = {name: cleandoc(text.replace(*replace)).strip().splitlines() for name, text in tables.items()}
     header = lines["ad_events"][0].split(",")
     lines["ad_events"][0] = ",".join(dict.fromkeys([*header, *AD_EVENTS.schema.names]))
     return write_files(folder, {f"{name}/export.csv": each for name, each in lines.items()})
 
 
 def test_building_over_another_warehouse_replaces_every_table(spark, example, awkward_dir, tmp_path):
-    Warehouse(spark, str(tmp_path)).build(example.data_dir)
-    assert_matches_definition(warehouse.build_warehouse(spark, awkward_dir, str(tmp_path)), "build_warehouse", awkward_dir)
+    assert cli.main(["build", str(tmp_path), "--raw", example.data_dir, "--register", "test_"], spark) == cli.SUCCESS
+    assert spark.table("test_facts.fact_orders").count() == 4
+
+    report = warehouse.build_warehouse(spark, awkward_dir, str(tmp_path))
+    assert_matches_definition(report, "build_warehouse", awkward_dir)
+    Warehouse(spark, str(tmp_path)).register("test_")
     for name in STORED - {"dim_date"}:
-        assert_matches_definition(spark.read.parquet(f"{tmp_path}/{LAYER_OF[name]}/{name}"), name, awkward_dir)
+        assert_matches_definition(spark.table(f"test_{LAYER_OF[name]}.{name}"), name, awkward_dir)
     assert_matches_definition(spark.sql("SELECT * FROM stage_orders"), "stage_orders", awkward_dir)
 
 
@@ -71,7 +76,8 @@ def test_nothing_is_kept_once_the_raw_tables_have_changed(spark, tmp_path):
 def test_refresh_reports_what_the_definitions_give_for_the_loaded_tables(spark, awkward_dir, tmp_path):
     report = warehouse.refresh_from_files(spark, awkward_dir, str(tmp_path))
     loads = [row for row in query(awkward_dir, sql.definition("load_raw_sources")) if row["status"] == "loaded"]
-    models, checks = (query(f"{tmp_path}/raw", sql.definition(name)) for name in ("build_warehouse", "run_warehouse_checks"))
+    models = query(f"{tmp_path}/raw", sql.definition("build_warehouse"))
+    checks = query(f"{tmp_path}/raw", sql.definition("run_warehouse_checks"))
 
     def expected(table):
         verdicts = [check["passed"] for check in checks if check["table_name"] == table["table_name"]]
@@ -83,7 +89,8 @@ def test_refresh_reports_what_the_definitions_give_for_the_loaded_tables(spark,
 
 def test_a_delivery_without_a_modelled_source_is_refused_untouched(spark, tmp_path):
     folder, target = write_files(tmp_path / "in", {"ad_events/a.csv": ["uid"]}), str(tmp_path / "out")
-    with pytest.raises(MissingSourceError, match="qualified_leads, closed_leads, shop_orders, order_items, order_payments"):
+    missing = "qualified_leads, closed_leads, shop_orders, order_items, order_payments"
+    with pytest.raises(MissingSourceError, match=missing):
         warehouse.refresh(spark, folder, target)
     assert not Path(target).exists()
     assert cli.main(["refresh", folder, target], spark) == cli.main(["check", target], spark) == cli.COULD_NOT_RUN

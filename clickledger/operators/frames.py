@@ -21,7 +21,8 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
 
 def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Group by ``keys`` and sum every other column under its own name."""
-    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+    amounts = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).sum(*amounts).toDF(*keys, *amounts)
 
 
 def positions(spark: SparkSession, count: int) -> DataFrame:

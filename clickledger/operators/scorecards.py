@@ -72,12 +72,11 @@ def fit_scorecard(examples: DataFrame, features: Sequence[str], label: str) -> D
 def apply_scorecard(rows: DataFrame, scorecard: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``probability``, strictly between 0 and 1. A value that training never saw carries no weight."""
     weights = scorecard.select("term", "weight")
-    scored = rows.withColumn("_log_odds", or_zero(weights.where(F.col("term") == INTERCEPT).select("weight").scalar()))
+    scored = rows.withColumns({f"_term_{feature}": _term(F.lit(feature), F.col(feature)) for feature in features})
     for feature in features:
-        scored = (
-            scored.withColumn("_term", _term(F.lit(feature), F.col(feature)))
-            .transform(join_lookup, weights.toDF("_term", "_weight"), ["_term"], "left")
-            .select(*rows.columns, (F.col("_log_odds") + or_zero("_weight")).alias("_log_odds"))
-        )
-    log_odds = F.least(F.greatest("_log_odds", F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
-    return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+        own_weights = weights.toDF(f"_term_{feature}", f"_weight_{feature}")
+        scored = join_lookup(scored, own_weights, [f"_term_{feature}"], "left")
+    intercept = or_zero(weights.where(F.col("term") == INTERCEPT).select("weight").scalar())
+    log_odds = sum((or_zero(f"_weight_{feature}") for feature in features), intercept)
+    bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
+    return scored.select(*rows.columns, (1 / (1 + F.exp(-bounded))).alias("probability"))

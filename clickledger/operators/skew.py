@@ -21,7 +21,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     grouped by the join key does not. Null-safe equality hashes differently and so gives it that shuffle.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

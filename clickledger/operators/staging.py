@@ -25,7 +25,7 @@ _AD_COST = "decimal(28,18)"
 
 
 def _typed(name: str, data_type: str) -> Column:
-    return F.col(name).cast(data_type)
+    return F.expr(f"CAST(`{name}` AS {data_type})")
 
 
 def _unless_absent(name: str, data_type: str) -> Column:

@@ -72,14 +72,14 @@ def ingest_sources(spark: SparkSession, folder: str, target: str, sources: Seque
     )
 
     def report(result: Loaded) -> DataFrame:
-        table = _stored_rows(spark, target, result.source)
-        return table.agg(
+        null_cells = " + ".join(f"count_if(`{name}` IS NULL)" for name in result.source.schema.names)
+        return _stored_rows(spark, target, result.source).agg(
             F.lit(result.source.name).alias("table_name"),
             F.lit("loaded").alias("status"),
             F.lit(result.file_count).alias("file_count"),
             F.count("*").alias("row_count"),
             F.lit(result.rejected_count).alias("rejected_count"),
-            (F.count("*") * len(table.columns) - sum(map(F.count, table.columns))).alias("null_cells"),
+            F.expr(null_cells).alias("null_cells"),
         )
 
     return stack([*map(report, loaded.values()), skipped])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickledger.operators import attribution, campaigns, channels, dimensions, facts, staging
-from clickledger.operators.frames import labelled, stack
+from clickledger.operators.frames import stack
 from clickledger.operators.quality import Check, run_checks
 from clickledger.plans.loading import load_delivery, raw_folder, restore_delivery
 from clickledger.session import run_concurrently
@@ -185,9 +185,13 @@ class Warehouse:
 
 
 def _summarise(table: DataFrame, layer: str, name: str) -> DataFrame:
-    spend = next((F.sum(column) for column in _SPEND_COLUMNS if column in table.columns), F.lit(None))
-    totals = table.agg(F.count("*").alias("row_count"), spend.cast("decimal(38,18)").alias("spend_total"))
-    return labelled(totals, layer=layer, table_name=name)
+    spend = next((f"sum({column})" for column in _SPEND_COLUMNS if column in table.columns), "NULL")
+    return table.selectExpr(
+        f"'{layer}' AS layer",
+        f"'{name}' AS table_name",
+        "count(*) AS row_count",
+        f"CAST({spend} AS DECIMAL(38, 18)) AS spend_total",
+    )
 
 
 def refresh(spark: SparkSession, folder: str, target: str) -> DataFrame:

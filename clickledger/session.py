@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # A refresh or a stream runs the same generated code again and again; the default keeps only 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -58,14 +58,12 @@ class BatchTable:
             return inline_table(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*map(filesystem.literal_path, paths), recursiveFileLookup=True)
 
-    def commit(
-        self, batch_id: str, rows: DataFrame, period: Column | None = None, replacing: Collection[int] = ()
-    ) -> None:
-        """Add ``rows``, filed by ``period`` or else under 0, and retire the periods in ``replacing``."""
+    def commit(self, batch_id: str, rows: DataFrame, period: Column | int = 0, replacing: Collection[int] = ()) -> None:
+        """Add ``rows`` as a batch's, filed by ``period``, and retire the periods in ``replacing``."""
         version = self._note["version"] + 1
         written = f"data/{version:010d}-{uuid.uuid4().hex}"
-        if period is None:
-            filed = rows.withColumn(PERIOD, F.lit(0))
+        if isinstance(period, int):
+            filed = rows.withColumn(PERIOD, F.lit(period))
         else:
             # Otherwise every task would write a small file into every period. Large periods are split again.
             filed = rows.withColumn(PERIOD, or_zero(period)).hint("rebalance", PERIOD)
@@ -78,7 +76,7 @@ class BatchTable:
         note = {
             "version": version,
             "schema": rows.schema.jsonValue(),
-            "batches": [*self._note["batches"], batch_id],
+            "batches": list(dict.fromkeys([*self._note["batches"], batch_id])),
             "folders": [folder for folder in self._note["folders"] if folder[PERIOD] not in replacing] + added,
         }
         filesystem.publish_note(self._spark, f"{self._path}/versions/{version:010d}.json", json.dumps(note))
@@ -91,6 +89,7 @@ class BatchTable:
         return [entry.path for entry in stored if "/".join(entry.path.split("/")[-3:]) not in in_force]
 
     def _folders(self, periods: Collection[int] | None, batches: Collection[str] | None) -> list[dict]:
+        batches = None if batches is None else set(batches)
         return [
             folder
             for folder in self._note["folders"]

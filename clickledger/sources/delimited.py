@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ BAD_VALUE = "bad_value"
 _INFERRED_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
 
 
+@cache
 def _fields(separator: str | None) -> Column:
     """A line's fields. Without a separator, a file with ``tsv`` in its name has tabs and any other commas."""
     line = F.col("line")

@@ -83,14 +83,15 @@ class MergedTable(LiveTable):
 class RevisedTotals(LiveTable):
     """Totals that can't simply be added up batch by batch, because a user's share depends on their history.
 
-    An append-only history keeps each batch's sums by ``sum_keys``. For the ``revised_by`` keys that a batch
+    A history keeps each batch's sums by ``sum_keys``. For the ``revised_by`` keys that a batch
     touches, what they contributed before is withdrawn from the totals and what they contribute now is added.
-    Everyone else's history is neither rewritten nor computed again.
+    Nobody else is computed again, and the history is only rewritten once it has many pieces to unite.
     """
 
     sum_keys: tuple[str, ...]
     revised_by: tuple[str, ...]
     total_keys: tuple[str, ...]
+    max_history_pieces = 24
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, f"{path}/totals")
@@ -103,11 +104,20 @@ class RevisedTotals(LiveTable):
     def absorb(self, batch_id: str, parts: DataFrame) -> None:
         """After a stop between the two tables, taking the batch in again does only the rest."""
         if not self.history.has_applied(batch_id):
-            self.history.commit(batch_id, sum_by(parts, *self.sum_keys))
+            self.history.commit(batch_id, sum_by(parts, *self.sum_keys), period=len(self.history.batches()))
         if not self.table.has_applied(batch_id):
             stored = [self.table.read()] if self.table.batches() else []
             totals = sum_by(stack([*stored, self._revisions(batch_id)]), *self.total_keys)
             self.table.commit(batch_id, totals.where(F.col("contributors") != 0), replacing=self.table.periods())
+        self._compact_history()
+
+    def _compact_history(self) -> None:
+        """Unite the pieces that the totals already count. Those of a stopped batch stay apart until it is redone."""
+        counted = self.table.batches()
+        pieces = self.history.periods(counted)
+        if len(pieces) > self.max_history_pieces:
+            united = sum_by(self.history.read(pieces), *self.sum_keys)
+            self.history.commit(counted[0], united, min(pieces), replacing=pieces)
 
     def _revisions(self, batch_id: str) -> DataFrame:
         new = self.history.read(batches=[batch_id])

@@ -127,4 +127,8 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     """The result must have the rows that the SQL definition ``name`` gives over the same tables."""
     expected = query(data_dir, sql.definition(name))
     assert not expected or set(expected[0]) == set(result.columns)
-    assert_same_rows(result.collect(), [tuple(row[column] for column in result.columns) for row in expected])
+    try:
+        assert_same_rows(result.collect(), [tuple(row[column] for column in result.columns) for row in expected])
+    except AssertionError as difference:
+        difference.add_note(f"{name} over {data_dir}")
+        raise

@@ -15,6 +15,7 @@ from clickledger.sources import filesystem
 from clickledger.sources.batch_table import BatchTable
 from clickledger.sources.tables import read_raw
 from clickledger.streaming import clickstream, feeds, leads, orders, reports
+from clickledger.streaming.merging import RevisedTotals
 from tests import awkward_data
 from tests.tables import assert_matches_definition, assert_same_rows, clicks_of, raw_table, tuples, write_raw_tables
 
@@ -43,6 +44,7 @@ def stop_before_publishing(patch, unless="history"):
 
 @pytest.mark.parametrize("kind", DEFINITIONS)
 def test_order_repeats_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(RevisedTotals, "max_history_pieces", 1)
     batches = list(feeds.split_evenly(read_raw(spark, awkward_dir, "ad_events")).values())
     kind(spark, str(tmp_path)).apply("2", batches[2])
     before = tuples(kind(spark, str(tmp_path)).read())

@@ -22,7 +22,7 @@ from clickledger.functions.keys import id_text
 from clickledger.functions.numbers import or_zero, ratio, round_float_sum, rounded_ratio, sum_if
 from clickledger.operators.facts import JOURNEY_KEY, in_journey
 from clickledger.operators.frames import sum_by
-from clickledger.operators.skew import join_lookup
+from clickledger.operators.salting import join_salted
 
 SINGLE_TOUCH_MODELS = ("last_click", "first_click")
 SHARED_CREDIT_MODELS = ("linear", "time_decay", "position_based")
@@ -175,7 +175,7 @@ def renumber_zero_based_journeys(touchpoints: DataFrame) -> DataFrame:
     )
     moves_up = in_journey() & F.col("is_zero_based") & (position >= 0)
     return (
-        join_lookup(touchpoints, zero_based, JOURNEY_KEY, "left")
+        join_salted(touchpoints, zero_based, JOURNEY_KEY, "left")
         .withColumn("click_position", F.when(moves_up, position + 1).otherwise(position))
         .drop("is_zero_based")
     )
@@ -185,7 +185,7 @@ def touchpoint_credits(touchpoints: DataFrame) -> DataFrame:
     """Each converting click with its unrounded credit under all five models."""
     clicks = touchpoints.where(credit.converts())
     user_weights = clicks.groupBy("user_id").agg(F.sum(credit.decay_weight()).alias("user_weight"))
-    return join_lookup(clicks, user_weights, ["user_id"], "left").select(
+    return join_salted(clicks, user_weights, ["user_id"], "left").select(
         *map(id_text, ("user_id", "campaign_id", "conversion_id")),
         "click_timestamp_rel",
         "click_cost",

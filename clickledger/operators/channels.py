@@ -79,8 +79,12 @@ def channel_value(leads: DataFrame, orders: DataFrame, lead_scope: Literal["clos
         .groupBy(F.col("seller_id").alias("customer_id"), CHANNEL)
         .agg(F.count("*").alias("deals"))
     )
-    purchases = join_lookup(orders.where("is_delivered"), buyers, ["customer_id"]).withColumn(
-        "amount", F.col("total_revenue_brl") * F.col("deals")
+    purchases = (
+        orders.where("is_delivered")
+        .groupBy("customer_id", "order_id")
+        .agg(F.sum("total_revenue_brl").alias("revenue"))
+        .transform(join_lookup, buyers, ["customer_id"])
+        .withColumn("amount", F.col("revenue") * F.col("deals"))
     )
     return _with_trade(_lead_totals(closed if lead_scope == "closed" else leads), purchases).select(
         CHANNEL,

@@ -9,7 +9,7 @@ from clickledger.functions.credit import converts
 from clickledger.functions.keys import id_text, surrogate_key
 from clickledger.functions.numbers import brl_total, or_zero
 from clickledger.operators.dimensions import channel_attributes
-from clickledger.operators.skew import join_lookup
+from clickledger.operators.salting import hot_key_hashes, join_salted
 from clickledger.operators.staging import CATEGORY_COLUMNS, DEAL_LABELS
 
 CLICK_KEY = ("user_id", "click_timestamp_rel", "campaign_id")
@@ -124,7 +124,7 @@ def reported_order_amounts() -> list[Column]:
 def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
     """Each staged order row with the totals of its order. Revenue is what was paid, not what was billed."""
     totals = order_amounts(payments, items).groupBy("order_id").agg(*summed_order_amounts())
-    return join_lookup(orders, totals, ["order_id"], "left").select(
+    return join_salted(orders, totals, ["order_id"], "left").select(
         "order_id",
         "customer_id",
         F.col("purchase_date").alias("date_id"),
@@ -142,7 +142,7 @@ def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame) -> Dat
 def order_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The columns of :func:`fact_orders` that revenue reports need, without reading any items."""
     paid = payments.groupBy("order_id").agg(F.sum("payment_value_brl").alias("paid"))
-    return join_lookup(orders, paid, ["order_id"], "left").select(
+    return join_salted(orders, paid, ["order_id"], "left").select(
         "order_id",
         "customer_id",
         F.col("purchase_date").alias("date_id"),
@@ -160,11 +160,11 @@ def fact_leads(qualified: DataFrame, closed: DataFrame) -> DataFrame:
     """Each staged lead once per deal that it led to, or once with empty deal columns if it is still open.
 
     An outer join can only be split on its left side. As an inner join plus an anti join, a much-repeated
-    id on either side is spread out, both share one shuffle of the leads, and readers of closed leads alone
-    skip the second half.
+    id on either side is spread out, and readers of closed leads alone skip the second half.
     """
-    won = join_lookup(qualified, closed, ["mql_id"]).withColumn("is_closed", F.lit(True))
-    still_open = join_lookup(qualified, closed.select("mql_id").distinct(), ["mql_id"], "left_anti")
+    hot = hot_key_hashes(qualified, ["mql_id"])
+    won = join_salted(qualified, closed, ["mql_id"], "inner", hot).withColumn("is_closed", F.lit(True))
+    still_open = join_salted(qualified, closed.select("mql_id").distinct(), ["mql_id"], "anti", hot)
     return won.unionByName(still_open.withColumn("is_closed", F.lit(False)), allowMissingColumns=True).select(
         "mql_id",
         F.col("first_contact_date").alias("date_id"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.kernels import collapse_edges
+from clickledger.operators.salting import join_salted
 from clickledger.operators.skew import join_lookup
 from clickledger.operators.staging import ABSENT
 from clickledger.sources.workspace import checkpoint
@@ -42,7 +43,7 @@ def with_person_ids(touchpoints: DataFrame, identities: DataFrame) -> DataFrame:
         F.col("uid").cast(id_type).alias("user_id"), F.col("person_uid").cast(id_type)
     )
     return (
-        join_lookup(touchpoints, merged, ["user_id"], "left")
+        join_salted(touchpoints, merged, ["user_id"], "left")
         .withColumn("user_id", F.coalesce("person_uid", "user_id"))
         .drop("person_uid")
     )

@@ -15,7 +15,8 @@ from clickledger.functions.keys import id_number, id_text
 from clickledger.functions.numbers import DAY, WEEK, floor_div, or_zero, ratio, sum_if
 from clickledger.operators.facts import JOURNEY_KEY, in_journey
 from clickledger.operators.quantiles import quantile, ranked_histogram
-from clickledger.operators.skew import join_lookup, with_running_count
+from clickledger.operators.salting import join_salted
+from clickledger.operators.skew import with_running_count
 from clickledger.operators.staging import ABSENT
 
 LOOKBACK_DAYS = (1, 7, 30)
@@ -71,7 +72,7 @@ def attribution_lookback_windows(touchpoints: DataFrame, days: Sequence[int] = L
     time = F.col("click_timestamp_rel")
     journey = Window.partitionBy(*JOURNEY_KEY, "lookback_days")
     return (
-        join_lookup(clicks, conversions, JOURNEY_KEY)
+        join_salted(clicks, conversions, JOURNEY_KEY)
         .withColumn("lookback_days", F.explode(F.lit(sorted(set(days)))))
         .where((F.col("converted_at") - time).between(0, F.col("lookback_days").cast("long") * DAY))
         .groupBy(*JOURNEY_KEY, "lookback_days", "campaign_id")
@@ -198,7 +199,7 @@ def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int =
     )
     clicks = (
         events.where((F.col("click") == 1) & F.col("timestamp").isNotNull())
-        .transform(join_lookup, converters, ["user_id"], "semi")
+        .transform(join_salted, converters, ["user_id"], "semi")
         .select("user_id", F.col("timestamp").alias("time"), "campaign_id")
         .distinct()
         .withColumn("day", floor_div(time, DAY))

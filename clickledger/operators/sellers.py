@@ -27,14 +27,20 @@ def won_sellers(leads: DataFrame) -> DataFrame:
     )
 
 
-def delivered_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The staged items of delivered orders, each once, with its order's earliest day and least buyer id."""
+def delivered_sales(orders: DataFrame, items: DataFrame, by_product: bool = False) -> DataFrame:
+    """What each seller sold in each delivered order, with the order's earliest day and least buyer id.
+
+    The items are summed first, into ``item_count`` and ``item_total_brl``, so no later join meets copies.
+    """
+    sold = items.groupBy("order_id", "seller_id", *(["product_id"] if by_product else [])).agg(
+        F.count("*").alias("item_count"), F.sum("item_total_brl").alias("item_total_brl")
+    )
     delivered = (
         orders.where(is_delivered())
         .groupBy("order_id")
         .agg(F.min("purchase_date").alias("sale_date"), F.min("customer_id").alias("customer_id"))
     )
-    return join_lookup(items, delivered, ["order_id"])
+    return join_lookup(sold, delivered, ["order_id"])
 
 
 def _selling_days(sellers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -103,8 +109,8 @@ def channel_gmv_by_market(
 ) -> DataFrame:
     """What each channel's sellers sold, by the buyer's state and the product's category.
 
-    ``customers`` and ``products`` are raw. Of an id's conflicting records the least value is used, so that
-    every sale counts once.
+    ``sales`` must be by product; ``customers`` and ``products`` are raw. Of an id's conflicting records the
+    least value is used, so that every sale counts once.
     """
     states = _least_per_id(customers, "customer_id", F.upper(F.trim("customer_state")), "customer_state")
     categories = _least_per_id(products, "product_id", clean_label("product_category_name"), "product_category")
@@ -114,7 +120,7 @@ def channel_gmv_by_market(
         .transform(join_lookup, categories, ["product_id"], "left")
         .groupBy(CHANNEL, "customer_state", "product_category")
         .agg(
-            F.count("*").alias("item_count"),
+            F.sum("item_count").alias("item_count"),
             F.count_distinct("order_id").alias("order_count"),
             brl_total(F.sum("item_total_brl")).alias("gmv_brl"),
         )

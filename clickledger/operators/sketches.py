@@ -74,16 +74,15 @@ def approx_campaign_reach(summaries: DataFrame) -> DataFrame:
 def approx_profile_columns(table: DataFrame) -> DataFrame:
     """One row per column with exact row and null counts and an estimate of its distinct values."""
     names = table.columns
-    hashes = [
-        name if data_type in ("int", "bigint") else F.when(F.isnotnull(name), F.xxhash64(name))
-        for name, data_type in table.dtypes
-    ]
+    # Hashed ahead of the aggregate, which would evaluate the hashes without generated code.
+    other_types = [name for name, data_type in table.dtypes if data_type not in ("int", "bigint")]
+    numbers = table.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in other_types})
     per_column = F.arrays_zip(
         F.array(*map(F.count, names)).alias("values"),
-        F.array(*[F.hll_sketch_agg(value, HLL_LOG_REGISTERS) for value in hashes]).alias("summary"),
+        F.array(*[F.hll_sketch_agg(name, HLL_LOG_REGISTERS) for name in names]).alias("summary"),
     )
     partial = (
-        _by_merge_group(table)
+        _by_merge_group(numbers)
         .agg(F.count("*").alias("rows"), per_column.alias("columns"))
         .select("rows", F.posexplode("columns"))
     )

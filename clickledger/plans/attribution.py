@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.credit import converts
 from clickledger.operators import attribution, half_life, identity, journeys, markov, regression
 from clickledger.plans.inputs import Inputs
 from clickledger.sources.tables import store
@@ -65,7 +66,7 @@ def attribution_time_decay_per_journey(spark: SparkSession, data_dir: str) -> Da
 
 def attribution_zero_based_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five models after repairing the journeys that number their clicks from 0."""
-    clicks = attribution.renumber_zero_based_journeys(Inputs(spark, data_dir).clicks())
+    clicks = attribution.renumber_zero_based_journeys(Inputs(spark, data_dir).clicks().where(converts()))
     return attribution.attribution_comparison(clicks)
 
 
@@ -73,7 +74,7 @@ def attribution_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five models with a buyer's several user ids united, so that switching devices earns no extra credit."""
     inputs = Inputs(spark, data_dir)
     persons = identity.stitch_user_identities(inputs.raw("ad_events"))
-    return attribution.attribution_comparison(identity.with_person_ids(inputs.clicks(), persons))
+    return attribution.attribution_comparison(identity.with_person_ids(inputs.clicks().where(converts()), persons))
 
 
 def attribution_elapsed_time_decay(spark: SparkSession, data_dir: str) -> DataFrame:

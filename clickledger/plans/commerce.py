@@ -69,7 +69,7 @@ def channel_gmv_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and what each channel's sellers sell: by the buyer's state and the product's category."""
     inputs = Inputs(spark, data_dir)
     return sellers.channel_gmv_by_market(
-        inputs.sellers(), inputs.sales(), inputs.raw("shop_customers"), inputs.raw("shop_products")
+        inputs.sellers(), inputs.sales(by_product=True), inputs.raw("shop_customers"), inputs.raw("shop_products")
     )
 
 

@@ -61,6 +61,6 @@ class Inputs:
         """Each won seller with its channel and day."""
         return sellers.won_sellers(self.leads())
 
-    def sales(self) -> DataFrame:
-        """The items of delivered orders."""
-        return sellers.delivered_sales(self.orders(), self.items())
+    def sales(self, by_product: bool = False) -> DataFrame:
+        """What each seller sold in each delivered order."""
+        return sellers.delivered_sales(self.orders(), self.items(), by_product)

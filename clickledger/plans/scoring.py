@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.credit import converts
 from clickledger.functions.keys import id_text
 from clickledger.functions.numbers import DAY
+from clickledger.operators.salting import join_salted
 from clickledger.operators.scorecards import apply_scorecard, fit_scorecard
-from clickledger.operators.skew import join_lookup
 from clickledger.operators.staging import CATEGORY_COLUMNS
 from clickledger.plans.inputs import Inputs
 from clickledger.sources.tables import store
@@ -41,7 +41,7 @@ def lead_close_scoring(
     """The chance that each lead contacted from ``score_from`` on closes, given its channel and landing page."""
     inputs = Inputs(spark, data_dir)
     deals = inputs.closed().select("mql_id", F.lit(True).alias("is_closed")).distinct()
-    leads = join_lookup(inputs.qualified(), deals, ["mql_id"], "left").fillna({"is_closed": False})
+    leads = join_salted(inputs.qualified(), deals, ["mql_id"], "left").fillna({"is_closed": False})
     is_new = F.col("first_contact_date") >= F.lit(score_from).cast("date")
     model = fit_scorecard(leads.where(~is_new), LEAD_FEATURES, "is_closed")
     stored = store(model, target, "models", "lead_close_scoring")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import floor_div
 from clickledger.operators.facts import days_to_close
 from clickledger.operators.frames import stack
+from clickledger.operators.salting import join_salted
 from clickledger.operators.staging import stage_closed_leads, stage_qualified_leads
 from clickledger.sources.batch_table import BatchTable
 from clickledger.streaming.merging import LiveTable
@@ -28,7 +29,7 @@ def _deals(rows: DataFrame) -> DataFrame:
 
 def _match(leads: DataFrame, deals: DataFrame) -> DataFrame:
     return (
-        leads.join(deals, "mql_id")
+        join_salted(leads, deals, ["mql_id"])
         .withColumn("days_to_close", days_to_close())
         .where(F.col("days_to_close").between(0, MAX_DAYS_TO_CLOSE))
         .select(*_LEAD_COLUMNS, "seller_id", "won_date", "days_to_close", "declared_monthly_revenue_brl")
@@ -45,7 +46,7 @@ class LeadClosures(LiveTable):
 
     Without a watermark, Spark's stream-stream join would hold both inputs in its state store forever, and a
     hot id in one partition of it. Here arrivals are filed by 90-day period instead. A batch is joined only
-    with its own and the neighbouring periods, in ordinary joins whose hot keys Spark can split.
+    with its own and the neighbouring periods, in ordinary joins whose hot keys can be split.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

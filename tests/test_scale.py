@@ -10,10 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import floor_div
-from clickledger.operators import attribution, campaigns, channels, facts, skew
+from clickledger.operators import attribution, campaigns, channels, facts, salting, skew
+from clickledger.plans.catalog import all_jobs
 from clickledger.plans.inputs import Inputs
 from clickledger.sources import workspace
-from tests.tables import temporary_settings, tuples
+from tests.tables import assert_matches_definition, temporary_settings, tuples
 
 # Thresholds scaled down, so that a small table is planned like one that is too big to broadcast.
 AS_IF_LARGE = {
@@ -51,6 +52,47 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, skewed, plan_o
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.fixture
+def salt_small_tables(monkeypatch):
+    monkeypatch.setattr(salting, "MIN_SEARCHED_BYTES", 0)
+    monkeypatch.setattr(salting, "MIN_HOT_ROWS", 3)
+    monkeypatch.setattr(salting, "SALTS", 16)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_changes_no_row(skewed, salt_small_tables, how):
+    lookup = skewed.groupBy("key").count().where("key IS NULL OR key % 2 = 0")
+    assert len(salting.hot_key_hashes(skewed, ["key"])) == 2
+    salted, plain = (join(skewed, lookup, ["key"], how) for join in (salting.join_salted, skew.join_lookup))
+    assert tuples(salted) == tuples(plain)
+
+
+def test_copies_too_small_for_spark_to_notice_are_still_spread_out(spark, skewed, salt_small_tables):
+    rows = skewed.select("key")
+    with temporary_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = salting.join_salted(rows, rows.groupBy("key").count(), ["key"])
+        largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest_task < 60_000 / 8
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "assign_clicks_to_conversions",
+        "attribution_lookback_windows",
+        "attribution_zero_based_journeys",
+        "channel_value",
+        "fact_leads",
+        "fact_orders",
+        "stream_lead_closures",
+        "touchpoint_credits",
+    ],
+)
+def test_salted_jobs_match_their_definitions(spark, awkward_dir, salt_small_tables, name):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_definition(all_jobs()[name](spark, awkward_dir), name, awkward_dir)
+
+
 def test_blockwise_scans_equal_a_window_over_the_whole_group(skewed):
     rows, block = skewed.where("id BETWEEN -3000 AND 9000"), floor_div("id", 100)
     group = Window.partitionBy("key")

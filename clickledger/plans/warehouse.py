@@ -19,7 +19,7 @@ from clickledger.session import run_concurrently
 from clickledger.sources import filesystem
 from clickledger.sources.delivery import find_files
 from clickledger.sources.schemas import MODELLED_SOURCES
-from clickledger.sources.tables import raw_path, read_raw
+from clickledger.sources.tables import raw_path, read_raw, replace_table
 from clickledger.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -104,7 +104,7 @@ class Warehouse:
             if not self.is_finished(name):
                 raise UnfinishedTableError(f"{name} in {self.root} is not finished: build or resume the warehouse")
             schema = StructType.fromJson(json.loads(filesystem.read_note(self.spark, self._note(name))))
-            self._tables[name] = self.spark.read.schema(schema).parquet(self.path(name))
+            self._tables[name] = self.spark.read.schema(schema).parquet(filesystem.literal_path(self.path(name)))
         return self._tables[name]
 
     def build(self, data_dir: str, resume: bool = False, on_written: Callable[[str], None] | None = None) -> None:
@@ -121,10 +121,11 @@ class Warehouse:
 
         def write(model: tuple[str, DataFrame]) -> None:
             name, rows = model
-            rows.write.mode("overwrite").parquet(self.path(name))
+            stored = replace_table(rows, self.path(name))
             if on_written:
                 on_written(name)
             filesystem.publish_note(self.spark, self._note(name), rows.schema.json())
+            self._tables[name] = stored
             log.info("finished %s", name)
 
         def store(**models: DataFrame) -> None:
@@ -250,7 +251,7 @@ def resume_stopped_refresh(
     def interrupt(name: str) -> None:
         if name == stop_at:
             # Leave the table as a write that was killed would: cleared, with none of its rows committed.
-            spark.range(0).write.mode("overwrite").parquet(stopped.path(name))
+            replace_table(spark.range(0), stopped.path(name))
             raise InterruptedError(f"stopped before finishing {name}")
 
     with suppress(InterruptedError):

@@ -20,7 +20,6 @@ from clickledger.functions.numbers import or_zero, sum_if
 from clickledger.functions.text import normalize_name, text_array
 from clickledger.sources import filesystem
 from clickledger.sources.text_files import TextFiles, file_name
-from clickledger.sources.workspace import broadcast_if_small
 
 SURPLUS_FIELDS = "surplus_fields"
 BAD_VALUE = "bad_value"
@@ -170,7 +169,7 @@ def read_delimited(
     if not entries:
         raise FileNotFoundError(f"no file at {path}")
     text = TextFiles(spark, entries)
-    files = DelimitedFiles(broadcast_if_small(read_headers(text.first_lines(), sep)), text.lines(entries), sep)
+    files = DelimitedFiles(read_headers(text.first_lines(), sep), text.lines(entries), sep)
     if schema is None:
         types = dict(files.inferred_types().select("column_name", "inferred_type").collect())
         schema = T.StructType([T.StructField(name, _INFERRED_TYPES[types[name]]) for name in files.column_names()])

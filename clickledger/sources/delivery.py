@@ -34,7 +34,7 @@ class DeliveryFolder:
         self._spark = spark
         if self.found:
             self._text = TextFiles(spark, self._entries_of(sources))
-            self._headers = broadcast_if_small(read_headers(_with_source(self._text.first_lines())))
+            self._headers = read_headers(_with_source(self._text.first_lines()))
 
     def files(self, *sources: Source) -> DelimitedFiles:
         """The files of ``sources``; ``table_name`` in their headers names the source."""

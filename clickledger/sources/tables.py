@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickledger.sources.filesystem import literal_path
+from clickledger.sources import filesystem
 from clickledger.sources.schemas import RAW_SCHEMAS
 from clickledger.sources.workspace import output_folder
 
@@ -24,20 +24,26 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(data_dir, name))
 
 
-def _replace(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` and return its stored rows. Anything there but a table is left alone."""
+    spark = rows.sparkSession
+    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
+        for entry in filesystem.list_folder(spark, path):
+            if not entry.name.startswith(("part-", *(f"{column}=" for column in partition_by))):
+                raise FileExistsError(f"not replacing {path}: {entry.name} isn't part of a table that Spark wrote")
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
 
 def write_table(rows: DataFrame, path: str) -> int:
     """Replace the table at ``path`` and return the number of rows that it now has."""
-    return _replace(rows, path).count()
+    return replace_table(rows, path).count()
 
 
 def store(rows: DataFrame, target: str | None, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table ``target/layer/name`` and return its stored rows."""
     path = f"{output_folder(rows.sparkSession, target)}/{layer}/{name}"
-    return _replace(rows, path, partition_by).select(*rows.columns)
+    return replace_table(rows, path, partition_by).select(*rows.columns)
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

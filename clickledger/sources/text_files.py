@@ -68,7 +68,7 @@ class TextFiles:
         )
 
     def first_lines(self) -> DataFrame:
-        """The first line of every file."""
+        """The first line of every file, marked for broadcast if the table of splits measured small."""
         return self._splits.where(F.col("first_line_no") == 1).select(
             "file_path", F.col("first_line_no").alias("line_no"), F.col("first_line").alias("line")
         )
@@ -108,7 +108,8 @@ def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str
     """Write archived lines back as the files they came from, into a new scratch folder, and return it.
 
     A gzipped file can only be written and read by one task, so a file of more than ``lines_per_part``
-    lines becomes a folder of parts. Characters that aren't safe in a file name are percent-encoded.
+    lines becomes a folder of parts. Characters that aren't safe in a file name are percent-encoded,
+    and a name that Spark would take for hidden gets a ``+`` in front.
     """
     spark = lines.sparkSession
     root = scratch_folder(spark, "delivery")
@@ -138,4 +139,5 @@ def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str
 
 def _safe_name(name: str) -> str:
     """A name that stays inside its folder and isn't hidden, whatever the archive says."""
-    return re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=" "))
+    encoded = quote(name, safe=" ")
+    return f"+{encoded}" if not name or name.startswith((".", "_")) else encoded

@@ -49,6 +49,7 @@ def split_by_load_day(
     """Raw events as consecutive spans of delivery days, each under a name that says which.
 
     ``delivered`` holds the names that earlier calls gave out and that were used; the spans start after those.
+    A day's delivery is taken to arrive whole.
     """
     day = F.col("load_day")
     done = [int(span[1]) for span in map(_SPAN_OF_DAYS.fullmatch, delivered) if span]
@@ -57,8 +58,10 @@ def split_by_load_day(
     if first is None and done:
         return {}
     first, last = first or 0, last or 0
+    if done:
+        deliveries = min(deliveries, last - first + 1)
     days = max(last - first + 1, deliveries)
-    # Counted back from the last day, so that no name claims a day that has yet to come.
+    # Counted back from the last day, so that a name never claims a day that has yet to come or is already in.
     starts = [last + 1 - days * number // deliveries for number in range(deliveries, -1, -1)]
     return {f"days_{start}_to_{end - 1}": waiting.where(day.between(start, end - 1)) for start, end in pairwise(starts)}
 

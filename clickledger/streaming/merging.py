@@ -83,9 +83,9 @@ class MergedTable(LiveTable):
 class RevisedTotals(LiveTable):
     """Totals that can't simply be added up batch by batch, because a user's share depends on their history.
 
-    A history keeps each batch's sums by ``sum_keys``. For the ``revised_by`` keys that a batch
-    touches, what they contributed before is withdrawn from the totals and what they contribute now is added.
-    Nobody else is computed again, and the history is only rewritten once it has many pieces to unite.
+    A history keeps each batch's sums by ``sum_keys``. For the ``revised_by`` keys that a batch touches, what
+    they contributed before is withdrawn from the totals and what they contribute now is added. Nobody else
+    is computed again, and the history is only rewritten once it has many pieces to unite.
     """
 
     sum_keys: tuple[str, ...]

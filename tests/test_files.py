@@ -56,9 +56,10 @@ def test_a_long_file_is_restored_in_parts_that_read_as_one(spark):
 
 
 def test_restoring_keeps_hostile_names_inside_its_folder(spark):
-    names = ["../../escape.csv", "a/../b.csv", "a/_hidden.csv", "a/ação: 100% *.csv"]
+    names = ["../../escape.csv", "a/../b.csv", "a/_hidden.csv", "a/.csv", "a/ação: 100% *.csv"]
     folder = Path(restore_files(raw_table(spark, "landing_lines", archive({name: [name] for name in names}))))
-    assert sorted((unquote(path), line) for path, _, line in read_back(spark, folder)) == sorted(zip(names, names))
+    restored = [(unquote(path.replace("+", "")), line) for path, _, line in read_back(spark, folder)]
+    assert sorted(restored) == sorted(zip(names, names))
 
 
 def test_fields_bind_by_each_files_own_header_and_types_are_inferred(spark, tmp_path):

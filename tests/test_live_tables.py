@@ -168,3 +168,9 @@ def test_deliveries_are_at_least_three_ascending_and_complete(spark, days):
     deliveries = feeds.split_by_load_day(raw_table(spark, "ad_events", [{"load_day": day} for day in days]))
     assert len(deliveries) >= 3
     assert [day for rows in deliveries.values() for (day,) in tuples(rows, "load_day")] == days
+
+
+def test_later_deliveries_are_never_named_after_days_that_are_already_in(spark):
+    events = raw_table(spark, "ad_events", [{"load_day": day} for day in (4, 5, 6)])
+    assert list(feeds.split_by_load_day(events, ["days_4_to_5", "stream-9"])) == ["days_6_to_6"]
+    assert feeds.split_by_load_day(events, ["days_4_to_6"]) == {}

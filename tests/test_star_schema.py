@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators import dimensions, facts, staging
 from clickledger.plans import star_schema
+from clickledger.sources.tables import write_table
 from tests.tables import raw_table, tuples
 
 
@@ -86,3 +87,12 @@ def test_storing_a_table_again_replaces_it(spark, example, awkward_dir, tmp_path
     star_schema.fact_orders(spark, awkward_dir, str(tmp_path))
     star_schema.fact_orders(spark, example.data_dir, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/facts/fact_orders").count() == 4
+
+
+def test_a_folder_that_is_not_a_table_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert write_table(spark.range(3), f"{tmp_path}/table") == 3

@@ -19,6 +19,7 @@ from clickledger.plans.catalog import all_jobs
 from clickledger.session import create_session
 from clickledger.sources.delivery import DeliveryFolder
 from clickledger.sources.schemas import MODELLED_SOURCES
+from clickledger.sources.tables import write_table
 from clickledger.sources.workspace import checkpoint
 from clickledger.streaming.feeds import read_inbox
 
@@ -84,7 +85,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     stores = "target" in inspect.signature(job).parameters
     result = job(spark, options.data_dir, target=options.target) if stores else job(spark, options.data_dir)
     if options.output:
-        result.write.parquet(options.output)
+        log.info("wrote %d rows to %s", write_table(result, options.output), options.output)
     else:
         result.show(options.rows, truncate=False)
     return SUCCESS
@@ -122,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     running.add_argument("data_dir", help=_FOLDERS["data_dir"])
     running.add_argument("--target", help="folder for what the job itself stores")
-    running.add_argument("--output", help="new folder to write the result to, instead of printing it")
+    running.add_argument("--output", help="Parquet table to replace with the result, instead of printing it")
     running.add_argument("--rows", type=int, default=20, help="rows to print")
     return parser
 

@@ -12,6 +12,7 @@ The last three count the full cost of every click whose journey has a length.
 
 from __future__ import annotations
 
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -145,16 +146,25 @@ def share_out_users(per_user: DataFrame, *scope: str) -> DataFrame:
 
 def model_rows(per_campaign: DataFrame) -> DataFrame:
     """The rows of all five models from :func:`share_out_users`, summed by campaign."""
-    measures = [
-        (model, _single_touch_measures(model, F.col(f"{model}_users"), F.col(f"{model}_spend")))
+    return per_campaign.select(id_text("campaign_id"), F.inline(_models_with_clicks()))
+
+
+@cache
+def _models_with_clicks() -> Column:
+    """An array with the measures of each model that keeps a click of the campaign."""
+
+    def if_used(kind: str, measures: list[Column]) -> Column:
+        return F.when(F.col(f"{kind}_users") > 0, F.struct(*measures))
+
+    single_touch = [
+        if_used(model, _single_touch_measures(model, F.col(f"{model}_users"), F.col(f"{model}_spend")))
         for model in SINGLE_TOUCH_MODELS
     ]
-    measures += [
-        ("shared", _shared_credit_measures(model, F.col(model), F.col("shared_spend")))
+    shared_credit = [
+        if_used("shared", _shared_credit_measures(model, F.col(model), F.col("shared_spend")))
         for model in SHARED_CREDIT_MODELS
     ]
-    models = F.array(*[F.when(F.col(f"{kind}_users") > 0, F.struct(*columns)) for kind, columns in measures])
-    return per_campaign.select(id_text("campaign_id"), F.inline(F.array_compact(models)))
+    return F.array_compact(F.array(*single_touch, *shared_credit))
 
 
 def one_model(comparison: DataFrame, model: str) -> DataFrame:

@@ -9,7 +9,7 @@ from clickledger.functions.kernels import collapse_edges
 from clickledger.operators.salting import join_salted
 from clickledger.operators.skew import join_lookup
 from clickledger.operators.staging import ABSENT
-from clickledger.sources.workspace import checkpoint
+from clickledger.sources.workspace import checkpoint, scratch_table
 
 
 def stitch_user_identities(raw_events: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where(F.col("node") != F.col("parent")).distinct()
     while True:
-        edges = checkpoint(edges.mapInArrow(collapse_edges, "node long, parent long"))
+        edges = scratch_table(edges.mapInArrow(collapse_edges, "node long, parent long"))
         if _is_forest_of_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

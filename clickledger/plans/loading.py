@@ -18,7 +18,7 @@ from clickledger.operators.frames import stack
 from clickledger.session import run_concurrently
 from clickledger.sources.delivery import DeliveryFolder, archived_lines
 from clickledger.sources.schemas import AD_EVENTS, CLOSED_LEADS, SOURCES, Source
-from clickledger.sources.tables import inline_table, raw_path, read_raw, write_table
+from clickledger.sources.tables import inline_table, raw_path, read_raw, replace_table
 from clickledger.sources.text_files import restore_files
 from clickledger.sources.workspace import output_folder
 
@@ -44,8 +44,9 @@ def load_source(delivery: DeliveryFolder, source: Source, target: str) -> Loaded
     records = delivery.files(source).typed_records(source.schema).persist(StorageLevel.DISK_ONLY)
     try:
         is_good = F.col("_fault").isNull()
-        stored = write_table(records.where(is_good).drop("_fault"), raw_path(raw_folder(target), source.name))
-        rejected = write_table(records.where(~is_good).select("_fault.*"), f"{target}/rejected/{source.name}")
+        replace_table(records.where(is_good).drop("_fault"), raw_path(raw_folder(target), source.name))
+        replace_table(records.where(~is_good).select("_fault.*"), f"{target}/rejected/{source.name}")
+        stored, rejected = records.agg(F.count_if(is_good), F.count("_fault")).first()
     finally:
         records.unpersist()
     level = logging.WARNING if rejected else logging.INFO

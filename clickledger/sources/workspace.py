@@ -55,6 +55,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table whose size Spark reads afresh.
+
+    A checkpoint inherits its plan's size estimate. A loop of self-joins squares that estimate again and
+    again, and after a dozen passes the planner does nothing but multiply numbers of millions of digits.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal_path(path))
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Checkpoint a summary, measure it, and mark it for broadcast only if it is small.
 

@@ -12,6 +12,7 @@ from clickledger.functions.numbers import or_zero
 from clickledger.operators.frames import stack, sum_by
 from clickledger.operators.skew import join_lookup
 from clickledger.sources.batch_table import BatchTable
+from clickledger.sources.tables import replace_table
 
 SIGN = "sign"
 
@@ -86,6 +87,8 @@ class RevisedTotals(LiveTable):
     A history keeps each batch's sums by ``sum_keys``. For the ``revised_by`` keys that a batch touches, what
     they contributed before is withdrawn from the totals and what they contribute now is added. Nobody else
     is computed again, and the history is only rewritten once it has many pieces to unite.
+
+    After every batch the finished result also replaces the plain Parquet table at ``report_path``.
     """
 
     sum_keys: tuple[str, ...]
@@ -96,19 +99,21 @@ class RevisedTotals(LiveTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, f"{path}/totals")
         self.history = BatchTable(spark, f"{path}/history")
+        self.report_path = f"{path}/report"
 
     @abstractmethod
     def contributions(self, sums: DataFrame) -> DataFrame:
         """From complete sums, ``total_keys`` and amounts to add up. Rows of different ``SIGN`` stay apart."""
 
     def absorb(self, batch_id: str, parts: DataFrame) -> None:
-        """After a stop between the two tables, taking the batch in again does only the rest."""
+        """After a stop between the tables, taking the batch in again does only the rest."""
         if not self.history.has_applied(batch_id):
             self.history.commit(batch_id, sum_by(parts, *self.sum_keys), period=len(self.history.batches()))
         if not self.table.has_applied(batch_id):
             stored = [self.table.read()] if self.table.batches() else []
             totals = sum_by(stack([*stored, self._revisions(batch_id)]), *self.total_keys)
             self.table.commit(batch_id, totals.where(F.col("contributors") != 0), replacing=self.table.periods())
+        replace_table(self.read(), self.report_path)
         self._compact_history()
 
     def _compact_history(self) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -86,7 +87,7 @@ def test_long_paths_still_make_the_list_when_they_deserve_to(spark, k):
     assert tuples(result, "path_rank", "campaign_path", "journeys") == ranking[:k]
 
 
-def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark):
+def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark, capsys):
     rng = random.Random(3)
     nodes = rng.sample(range(-(10**12), 10**12), 700)
     chain, hub, pairs = nodes[:400], nodes[400:600], nodes[600:]
@@ -98,6 +99,10 @@ def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark):
         found = identity.connected_components(inline_table(spark, edges, "node long, parent long"))
     assert tuples(found) == sorted(expected)
 
+    # An estimate that compounds from pass to pass would stall the planner on longer chains.
+    found.explain("cost")
+    assert re.search(r"sizeInBytes=[0-9.]+ KiB", capsys.readouterr().out)
+
 
 def test_attribution_by_person_is_attribution_over_events_that_carry_the_persons_id(spark, awkward_dir, tmp_path):
     persons = {row["uid"]: row["person_uid"] for row in query(awkward_dir, sql.definition("stitch_user_identities"))}

@@ -124,6 +124,7 @@ def test_credit_that_shrinks_to_almost_nothing_leaves_no_residue(spark, tmp_path
         table.apply(str(number), raw_table(spark, "ad_events", rows))
     at_once = attribution.attribution_comparison(clicks_of(spark, sum(late, early)))
     assert_same_rows(table.read().collect(), at_once.collect())
+    assert_same_rows(spark.read.parquet(table.report_path).collect(), at_once.collect())
 
 
 def test_payments_and_items_wait_for_their_order(spark, awkward_dir, tmp_path):

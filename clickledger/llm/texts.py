@@ -130,4 +130,4 @@ def text_udf(compute: Callable[[Texts], pa.Array], result_type: str, slice_bytes
         results = [compute(texts).cast(arrow_type) for texts in slices(batch, slice_bytes)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return F.arrow_udf(over_slices, spark_type)(text)
+    return F.arrow_udf(over_slices, spark_type)

@@ -182,7 +182,8 @@ def _marginals(slots: np.ndarray, offsets: np.ndarray, weights: training.Weights
 
 
 def _evidence(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    expected = reduce_each(np.add, inside, offsets)
+    """Each text's count, density and peak of marginals. Squaring keeps faint doubts from adding up over a book."""
+    expected = reduce_each(np.add, inside**2, offsets)
     per_hundred_words = 100 * expected / (np.diff(offsets) + 100)
     peak = reduce_each(np.maximum, inside, offsets)
     return np.column_stack([np.ones_like(peak), np.log1p(expected), np.log1p(per_hundred_words), peak])

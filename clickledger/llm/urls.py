@@ -13,10 +13,13 @@ from collections.abc import Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.tables import LOOKUP_BYTES
+from clickledger.llm.training import sigmoid
 from clickledger.operators.skew import join_lookup
 from clickledger.sources.workspace import broadcast_if_small, scratch_table
 
@@ -142,17 +145,25 @@ def rate_hosts(hosts: DataFrame, reputation: Reputation, confidence: float = CON
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with the given ``confidence``, by Paulson's (1942) approximation.
+    """The value that a beta variable exceeds with the given ``confidence``."""
 
-    Its odds are a ratio of two gamma variables, whose cube roots are very nearly normal.
-    """
-    z = NormalDist().inv_cdf(confidence)
-    spread_a, spread_b = 1 / (9 * alpha), 1 / (9 * beta)
-    centre_a, centre_b = 1 - spread_a, 1 - spread_b
-    above = centre_a**2 - z**2 * spread_a
-    below = centre_a * centre_b + z * F.sqrt(centre_b**2 * spread_a + above * spread_b)
-    odds = alpha * above**3, beta * F.greatest(below, F.lit(0.0)) ** 3
-    return F.when((centre_a > 0) & (above > 0), odds[0] / (odds[0] + odds[1])).otherwise(0.0)
+    def bounds(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        return pa.array(_beta_quantiles(alphas.to_numpy(), betas.to_numpy(), 1 - confidence))
+
+    return F.arrow_udf(bounds, "double")(alpha, beta)
+
+
+def _beta_quantiles(alpha: np.ndarray, beta: np.ndarray, share: float) -> np.ndarray:
+    """Integrate the density of the log odds, which is smooth for any shape, on a grid that widens from its peak."""
+    widening = np.sinh(np.linspace(-5, 5, 201))[:, None]
+    edges = np.log(alpha / beta) + np.sqrt(1 / alpha + 1 / beta) * widening
+    middles = (edges[1:] + edges[:-1]) / 2
+    log_density = alpha * middles - (alpha + beta) * np.logaddexp(0, middles)
+    mass = np.exp(log_density - log_density.max(axis=0)) * np.diff(widening, axis=0)
+    still_needed = share * mass.sum(axis=0) - (mass.cumsum(axis=0) - mass)
+    taken = np.minimum(still_needed, mass).clip(0) / np.maximum(mass, 1e-300)
+    taken[still_needed >= mass] = 1
+    return sigmoid(edges[0] + (taken * np.diff(edges, axis=0)).sum(axis=0))
 
 
 def _lineage(authority: Column, compound_suffixes: Sequence[str]) -> dict[str, Column]:

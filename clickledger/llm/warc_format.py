@@ -7,8 +7,11 @@ import io
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 from typing import BinaryIO
 
+DAMAGE = (ValueError, EOFError, gzip.BadGzipFile, zlib.error)
+
 _RECORD_END = b"\r\n\r\n"
 _MAX_HEADER_LINE = 1 << 20
 # A gzip header whose one extra field, "sl", holds the member's stored and original length.
@@ -39,22 +42,19 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
     """Each record's headers, by lower-case name, and a function that reads its block before the next record.
 
     A block that isn't asked for is never held in memory. It isn't even read in a plain file, nor inflated in a
-    gzip member that states its length. A damaged or truncated record raises a ValueError.
+    gzip member that states its length. A damaged or truncated record raises one of ``DAMAGE``.
     """
     size, position = file.seek(0, io.SEEK_END), 0
-    try:
-        while position < size:
-            file.seek(position)
-            start, field, stored, _ = struct.unpack(_MEMBER_HEADER, file.read(_HEADER_BYTES).ljust(_HEADER_BYTES))
-            file.seek(position)
-            stream = gzip.GzipFile(fileobj=file) if start.startswith(_SKIP_LENGTH_START[:2]) else file
-            if (start, field) != (_SKIP_LENGTH_START, _SKIP_LENGTH_FIELD) or not 0 < stored <= size - position:
-                yield from _walk(stream)
-                return
-            yield next(_walk(stream))
-            position += stored
-    except (EOFError, StopIteration, gzip.BadGzipFile, zlib.error) as damage:
-        raise ValueError(f"damaged gzip data at or after byte {position}") from damage
+    while position < size:
+        file.seek(position)
+        start, field, stored, _ = struct.unpack(_MEMBER_HEADER, file.read(_HEADER_BYTES).ljust(_HEADER_BYTES))
+        file.seek(position)
+        stream = gzip.GzipFile(fileobj=file) if start.startswith(_SKIP_LENGTH_START[:2]) else file
+        if (start, field) != (_SKIP_LENGTH_START, _SKIP_LENGTH_FIELD) or not 0 < stored <= size - position:
+            yield from _walk(stream)
+            return
+        yield from islice(_walk(stream), 1)
+        position += stored
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:

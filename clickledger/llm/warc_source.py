@@ -166,7 +166,7 @@ class WarcReader(api.DataSourceReader):
                     elif needs_block:
                         row["payload"] = read_block()
                     yield row
-            except ValueError as damage:
+            except warc_format.DAMAGE as damage:
                 raise ValueError(f"{path}: {damage}") from damage
 
 

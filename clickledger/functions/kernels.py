@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow.compute import field
 from pyspark import cloudpickle
 
 # Tasks carry these functions with them, so executors need no copy of the package.
@@ -16,8 +17,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EXPECTATIONS_SCHEMA = (
     "feature long, coefficient double, rows double, positives double, expected double, expected_without double"
 )
+TILE_SCHEMA = "tile_row int, tile_column int, places array<int>, visits array<double>"
+TILE_ROLES = ("own", "in", "out")
 
 _CHUNK_BYTES = 32 << 20
+# Squaring ends when no path is likelier than this to go on, and gives up after paths of 2 ** 64 steps.
+_NEGLIGIBLE_CHANCE, _MAX_SQUARINGS = 1e-26, 64
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +73,7 @@ def gram_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Each input row holds one row of X as ``cells``: (column, flagged) in column order.
     """
     for chunk in _chunks(batches):
-        column, flagged = (field.to_numpy(zero_copy_only=False) for field in chunk["cells"].flatten().flatten())
+        column, flagged = (part.to_numpy(zero_copy_only=False) for part in chunk["cells"].flatten().flatten())
         labels, column = np.unique(column, return_inverse=True)
         for row, left, right in _upper_triangle_rows(chunk["cells"].value_lengths().to_numpy(), column):
             total = np.bincount(column[right])
@@ -80,6 +85,38 @@ def gram_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _dense(tile: pa.Table, side: int) -> np.ndarray:
+    """The square matrix of a table that holds one tile, or none."""
+    places, visits = (tile[name].combine_chunks().flatten().to_numpy() for name in ("places", "visits"))
+    return np.bincount(places, visits, side * side).reshape(side, side).astype(float)
+
+
+def expected_visits(tile: pa.Table, side: int) -> np.ndarray:
+    """I + Q + Q^2 + ... for a tile Q, doubling the number of terms with every squaring.
+
+    Nothing is subtracted, so rare states keep their precision and unreachable ones stay exactly zero.
+    """
+    visits, chances = np.eye(side), _dense(tile, side)
+    for _ in range(_MAX_SQUARINGS):
+        if chances.max() <= _NEGLIGIBLE_CHANCE:
+            return visits
+        visits, chances = visits + visits @ chances, chances @ chances
+    raise RuntimeError("the chain did not converge: some of its paths never end")
+
+
+def detours_through(within: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """A function that adds to a tile the paths that go into a block, make the visits ``within`` it, and leave."""
+
+    def add_detours(tiles: pa.Table) -> pa.Table:
+        own, way_in, way_out = (_dense(tiles.filter(field("role") == role), len(within)) for role in TILE_ROLES)
+        visits = (own + way_in @ within @ way_out).ravel()
+        places = np.flatnonzero(visits).astype(np.int32)
+        key = {name: tiles[name][:1] for name in ("tile_row", "tile_column")}
+        return pa.table({**key, "places": [places], "visits": [visits[places]]})
+
+    return add_detours
+
+
 class _LogisticChunk:
     """Examples under a logistic model: each has sorted 0/1 ``features``, and ``positives`` among its ``rows``."""
 
@@ -98,12 +135,19 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _non_zero_cells(flat: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"cell": np.flatnonzero(flat), "value": flat[flat != 0]})
+
+
 def logistic_derivatives(
-    batches: Iterator[pa.RecordBatch], features: np.ndarray, model: np.ndarray
+    batches: Iterator[pa.RecordBatch], features: np.ndarray, model: np.ndarray, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """A partition's log loss, gradient and upper Hessian, as the non-zero cells of one flat vector."""
+    """A partition's log loss, gradient and Hessian, as the non-zero cells of one flat vector.
+
+    Of the Hessian it gives the upper halves of the diagonal blocks of ``width`` features, block after block.
+    """
     size = len(model)
-    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
+    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, width))
     for chunk in _chunks(batches):
         data = _LogisticChunk(chunk, features, model)
         expected = data.rows * _chance(data.log_odds)
@@ -111,9 +155,22 @@ def logistic_derivatives(
         loss += np.sum(data.rows * np.logaddexp(0, data.log_odds) - data.positives * data.log_odds)
         gradient += np.bincount(data.column, (expected - data.positives)[data.example], size)
         for row, left, right in _upper_triangle_rows(data.lengths, data.column):
-            hessian[row] += np.bincount(data.column[right], curvature[left], size)
-    flat = np.concatenate([[loss], gradient, hessian.ravel()])
-    yield pa.record_batch({"cell": np.flatnonzero(flat), "value": flat[flat != 0]})
+            place = np.minimum(data.column[right] - row // width * width, width)
+            hessian[row] += np.bincount(place, curvature[left], width + 1)[:width]
+    yield _non_zero_cells(np.concatenate([[loss], gradient, hessian.ravel()]))
+
+
+def logistic_curvature(
+    batches: Iterator[pa.RecordBatch], features: np.ndarray, model: np.ndarray, direction: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A partition's whole Hessian times ``direction``, without forming the Hessian."""
+    product = np.zeros(len(model))
+    for chunk in _chunks(batches):
+        data = _LogisticChunk(chunk, features, model)
+        along = np.bincount(data.example, direction[data.column], len(data.rows))
+        weighted = data.rows * _chance(data.log_odds) * _chance(-data.log_odds) * along
+        product += np.bincount(data.column, weighted[data.example], len(model))
+    yield _non_zero_cells(product)
 
 
 def logistic_expectations(

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.kernels import likeliest_half_life
 from clickledger.functions.keys import id_text
-from clickledger.functions.numbers import HOUR, sum_if
+from clickledger.functions.numbers import HOUR, or_zero, ratio, sum_if
 from clickledger.operators.facts import JOURNEY_KEY, in_journey
 from clickledger.operators.journeys import closing_campaign
+from clickledger.operators.skew import join_lookup
+from clickledger.sources.workspace import broadcast_if_small, checkpoint
 
 # Delays within 0.1% of each other share a bin. That moves the fit by less than one part in a billion.
 _BINS_PER_E_FOLD = 1_024
@@ -19,11 +23,12 @@ def fit_attribution_half_life(touchpoints: DataFrame) -> DataFrame:
     """By closing campaign, the hours after which the platform's claim on a conversion is half as likely.
 
     A maximum-likelihood fit would normally pass over the journeys once per iteration. Here they are
-    reduced once to a histogram of delays with a few thousand bins per campaign, and the fit runs on that.
+    reduced once to a histogram of delays with a few thousand bins per campaign, and the fit runs on that. One
+    Newton step over the journeys themselves then removes what the bins changed.
     """
     claimed, hours = F.col("is_claimed"), F.col("hours")
     unclaimed_hours = F.when(~claimed, hours)
-    return (
+    journeys = checkpoint(
         touchpoints.where(in_journey())
         .groupBy(*JOURNEY_KEY)
         .agg(
@@ -32,7 +37,10 @@ def fit_attribution_half_life(touchpoints: DataFrame) -> DataFrame:
             F.bool_or(F.col("platform_attribution") == 1).alias("is_claimed"),
         )
         .where(hours > 0)
-        .groupBy(id_text("campaign_id"), F.floor(F.log(hours) * _BINS_PER_E_FOLD).alias("bin"))
+        .select(id_text("campaign_id"), hours, claimed)
+    )
+    binned_fits = broadcast_if_small(
+        journeys.groupBy("campaign_id", F.floor(F.log(hours) * _BINS_PER_E_FOLD).alias("bin"))
         .agg(
             F.count_if(claimed).alias("claimed"),
             sum_if(claimed, hours).alias("claimed_hours"),
@@ -45,3 +53,12 @@ def fit_attribution_half_life(touchpoints: DataFrame) -> DataFrame:
             likeliest_half_life, "campaign_id string, journeys long, claimed_journeys long, half_life_hours double"
         )
     )
+    # The log likelihood's slope and curvature in the rate of decay, both in units of the current rate.
+    decay = math.log(2) * hours / F.col("half_life_hours")
+    slope = F.sum(F.when(claimed, -decay).otherwise(decay / F.expm1(decay)))
+    curvature = sum_if(~claimed, (decay / 2 / F.sinh(decay / 2)) ** 2)
+    return (
+        join_lookup(journeys, binned_fits, ["campaign_id"])
+        .groupBy("campaign_id", "journeys", "claimed_journeys")
+        .agg((F.max("half_life_hours") / (1 + or_zero(ratio(slope, curvature)))).alias("half_life_hours"))
+    )

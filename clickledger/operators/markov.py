@@ -2,46 +2,63 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.kernels import TILE_ROLES, TILE_SCHEMA, detours_through, expected_visits
 from clickledger.functions.keys import id_number
 from clickledger.functions.numbers import HOUR, floor_div, or_zero, ratio, sum_if
 from clickledger.operators.facts import JOURNEY_KEY, in_journey
+from clickledger.operators.frames import labelled, stack
 from clickledger.operators.skew import with_previous
-from clickledger.sources.tables import inline_table
 from clickledger.sources.workspace import checkpoint
 
 # The chain's states are these three and the campaign ids, which are digits.
 START, WON, LOST = "start", "won", "lost"
 
-MAX_DENSE_STATES = 2_000
+TILE_STATES = 512
 NEGLIGIBLE_EFFECT = 1e-9
-_CONVERGED = 1e-13
 
 
-def attribution_markov_removal(touchpoints: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def attribution_markov_removal(touchpoints: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
     """Credit each campaign by the share of conversions that would be lost if entering it meant losing.
 
-    The clicks are reduced to step counts, whose number depends on the campaigns alone. A chain of up to
-    ``max_dense_states`` is solved as one dense matrix; a larger one by iterating on the cluster.
+    Removing a campaign loses the paths that reach it and then go on to win. The chance of ever reaching it is
+    its expected visits from the start over those from itself, so one matrix of visits gives all effects. That
+    matrix is cut into tiles of ``tile_states`` by ``tile_states``, which bounds a task but changes no result.
     """
-    steps = checkpoint(count_steps(touchpoints))
-    states, won_paths = steps.agg(F.count_distinct("source"), sum_if(F.col("target") == WON, "steps")).first()
-    if not won_paths:
-        campaigns = steps.where(F.col("source") != START).select(F.col("source").alias("campaign_id"))
-        effects = campaigns.distinct().withColumn("effect", F.lit(0.0))
-    elif states <= max_dense_states:
-        effects = _effects_by_matrix(steps)
-    else:
-        effects = _effects_by_iteration(steps)
-
-    effect = F.when(F.col("effect") < NEGLIGIBLE_EFFECT, 0.0).otherwise(F.least("effect", F.lit(1.0)))
-    share = or_zero(ratio(effect, effects.agg(F.sum(effect)).scalar()))
-    return effects.select(
-        "campaign_id", effect.alias("removal_effect"), (share * (won_paths or 0)).alias("attributed_conversions")
+    steps = checkpoint(campaign_transitions(touchpoints))
+    states, won_paths = steps.agg(F.count_distinct("source"), or_zero(sum_if(F.col("target") == WON, "steps"))).first()
+    # Nothing leads to the start or away from a win, so they need no more than the numbers 0 and 1.
+    campaigns = (
+        steps.where(F.col("source") != START)
+        .select(F.col("source").alias("campaign_id"))
+        .distinct()
+        .withColumn("number", F.row_number().over(Window.orderBy("campaign_id")) + 1)
+    )
+    chances = (
+        steps.where(F.col("target") != LOST)
+        .join(campaigns.toDF("source", "row"), "source", "left")
+        .join(campaigns.toDF("target", "column"), "target", "left")
+        .fillna({"row": 0, "column": 1})
     )
+    row, column = F.col("row"), F.col("column")
+    reach = checkpoint(
+        _later_visits(chances, states + 2, min(tile_states, states + 2))
+        .where((row == 0) | (column == 1) | (row == column))
+        .groupBy(F.greatest(row, column).alias("number"))
+        .agg(
+            sum_if(row == 0, "visits").alias("from_start"),
+            or_zero(sum_if(row == column, "visits")).alias("returns"),
+            sum_if(column == 1, "visits").alias("wins"),
+        )
+    )
+    overall = reach.where(F.col("number") == 1).agg(F.max("wins")).scalar()
+    lost = or_zero(ratio(F.col("from_start") / (1 + F.col("returns")) * F.col("wins"), overall))
+    effect = F.when(lost < NEGLIGIBLE_EFFECT, 0.0).otherwise(F.least(lost, F.lit(1.0)))
+    share = or_zero(ratio("removal_effect", F.sum("removal_effect").over(Window.partitionBy())))
+    effects = campaigns.join(reach, "number", "left").select("campaign_id", effect.alias("removal_effect"))
+    return effects.withColumn("attributed_conversions", share * won_paths)
 
 
 def count_steps(touchpoints: DataFrame) -> DataFrame:
@@ -88,63 +105,32 @@ def _with_chance(steps: DataFrame) -> DataFrame:
     return steps.withColumn("chance", ratio("steps", F.sum("steps").over(Window.partitionBy("source"))))
 
 
-def _effects_by_matrix(steps: DataFrame) -> DataFrame:
-    """All effects from the chain's fundamental matrix, for a chain whose size has been checked.
+def _later_visits(chances: DataFrame, states: int, side: int) -> DataFrame:
+    """From (row, column, chance), the non-zero cells (row, column, visits) of Q + Q^2 + Q^3 + ...
 
-    Removing a campaign loses the paths that reach it and then go on to win. The chance of ever reaching it
-    is its expected visits from the start over its expected visits from itself.
-    """
-    table = steps.toArrow().to_pandas().pivot(index="source", columns="target", values="steps")
-    states = table.index
-    counts = table.reindex(columns=[*states, WON, LOST]).fillna(0).to_numpy(float)
-    chances = counts / counts.sum(axis=1, keepdims=True)
-    visits = _expected_visits(chances[:, : len(states)])
-    wins = visits @ chances[:, len(states)]
-    start = states.get_loc(START)
-    effects = visits[start] / visits.diagonal() * wins / wins[start]
-    rows = [(state, float(effect)) for state, effect in zip(states, effects) if state != START]
-    return inline_table(steps.sparkSession, rows, "campaign_id string, effect double")
-
-
-def _expected_visits(chances: np.ndarray) -> np.ndarray:
-    """The fundamental matrix I + Q + Q^2 + ..., doubling the number of terms with every squaring.
-
-    Nothing is subtracted, so rare campaigns keep their precision and unreachable states stay exactly zero.
+    Each pass allows detours through one more block of states (Kleene's closure, by blocks). The visits within
+    that block come from squaring its own tile, and every tile then needs just two others.
     """
-    visits = np.eye(len(chances))
-    while chances.max() > _CONVERGED**2:
-        visits += visits @ chances
-        chances = chances @ chances
-    return visits
-
-
-def _effects_by_iteration(steps: DataFrame) -> DataFrame:
-    """The same effects from a distributed table of the chance of ever reaching each goal from each state."""
-    chances = _with_chance(steps)
-    goals = steps.where(F.col("target") != LOST).select(F.col("target").alias("goal")).distinct()
-    arrived = goals.withColumns({"state": F.col("goal"), "reach": F.lit(1.0), "gain": F.lit(1.0)})
-
-    reach, change = arrived, 1.0
-    while change > _CONVERGED:
-        one_step_earlier = (
-            reach.join(chances, F.col("state") == F.col("target"))
-            .where(F.col("source") != F.col("goal"))
-            .select("goal", F.col("source").alias("state"), (F.col("chance") * F.col("gain")).alias("gain"))
-        )
-        gain = or_zero(F.sum("gain"))
-        reach = checkpoint(
-            reach.drop("gain")
-            .unionByName(one_step_earlier, allowMissingColumns=True)
-            .groupBy("goal", "state")
-            .agg((or_zero(F.sum("reach")) + gain).alias("reach"), gain.alias("gain"))
-        )
-        change = reach.agg(F.max(ratio("gain", "reach"))).first()[0]
 
-    from_start = reach.where(F.col("state") == START).select(F.col("goal").alias("campaign_id"), "reach")
-    wins = reach.where(F.col("goal") == WON).select(F.col("state").alias("campaign_id"), F.col("reach").alias("win"))
-    overall = wins.where(F.col("campaign_id") == START).first()["win"]
-    return (
-        from_start.where(F.col("campaign_id") != WON)
-        .join(wins, "campaign_id", "left")
-        .select("campaign_id", (F.col("reach") * or_zero("win") / overall).alias("effect"))
+    def block_of(name: str) -> Column:
+        return floor_div(name, side).cast("int").alias(f"tile_{name}")
+
+    place = (F.col("row") % side * side + F.col("column") % side).alias("place")
+    tiles = checkpoint(
+        chances.groupBy(block_of("row"), block_of("column"))
+        .agg(F.collect_list(F.struct(place, "chance")).alias("cells"))
+        .selectExpr("tile_row", "tile_column", "cells.place AS places", "cells.chance AS visits")
+    )
+    blocks, here = -(-states // side), (F.col("tile_row"), F.col("tile_column"))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    for pivot in range(blocks):
+        within = expected_visits(tiles.where((here[0] == pivot) & (here[1] == pivot)).toArrow(), side)
+        ways_in = tiles.where(here[1] == pivot).withColumn("tile_column", every_block)
+        ways_out = tiles.where(here[0] == pivot).withColumn("tile_row", every_block)
+        together = stack(labelled(rows, role=role) for role, rows in zip(TILE_ROLES, (tiles, ways_in, ways_out)))
+        tiles = checkpoint(together.groupBy(*here).applyInArrow(detours_through(within), TILE_SCHEMA))
+    return tiles.select(*here, F.inline(F.arrays_zip("places", "visits"))).select(
+        (here[0] * side + floor_div("places", side)).alias("row"),
+        (here[1] * side + F.col("places") % side).alias("column"),
+        "visits",
     )

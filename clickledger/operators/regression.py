@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.functions import kernels
 from clickledger.functions.credit import converts
-from clickledger.functions.kernels import EXPECTATIONS_SCHEMA, logistic_derivatives, logistic_expectations
 from clickledger.functions.keys import id_number
 from clickledger.functions.numbers import or_zero
 from clickledger.sources.workspace import checkpoint
 
-MAX_NEWTON_CAMPAIGNS = 2_000
+# Every task gets one coefficient per campaign, and so many cells of the Hessian are gathered in one place.
+MAX_CAMPAIGNS = 1_000_000
+HESSIAN_CELLS = 1 << 20
+MAX_ITERATIONS = 200
 
-_MAX_ITERATIONS = 200
-# Newton's method squares its error with every step, so a step this small leaves none that matters.
+# Newton's method all but squares its error with every step, so a step this small leaves none that matters.
 _LAST_STEP = 1e-5
+_RESIDUAL_SHARE = 1e-6
 _LOSS_NOISE = 1e-10
 
 
 def attribution_regression(
-    touchpoints: DataFrame, penalty: float = 1.0, max_newton_campaigns: int = MAX_NEWTON_CAMPAIGNS
+    touchpoints: DataFrame, penalty: float = 1.0, hessian_cells: int = HESSIAN_CELLS
 ) -> DataFrame:
     """How much having clicked each campaign changes a user's odds of converting.
 
@@ -34,8 +36,9 @@ def attribution_regression(
     would be expected to convert had they not clicked it. The fitted columns are null if all users or none
     convert.
 
-    Newton's method needs few passes over the data and ends at the exact optimum, but holds a matrix of
-    campaigns by campaigns. Above ``max_newton_campaigns`` Spark ML's L-BFGS takes over.
+    The fit is Newton's method, with each step solved by conjugate gradients on the cluster. The Hessian's
+    diagonal blocks, ``hessian_cells`` in all, precondition those: more cells save passes but change no result.
+    A fit that doesn't converge raises a RuntimeError.
     """
     # Users who clicked the same campaigns are one weighted example, and most users share theirs.
     examples = checkpoint(
@@ -48,22 +51,24 @@ def attribution_regression(
         .groupBy("features")
         .agg(F.count("*").alias("rows"), F.count_if("converted").alias("positives"))
     )
-    campaigns = np.sort(examples.select(F.explode("features")).distinct().toArrow()[0].to_numpy())
+    clicked = examples.select(F.explode("features")).distinct().limit(MAX_CAMPAIGNS + 1)
+    campaigns = np.sort(clicked.toArrow()[0].to_numpy())
+    if len(campaigns) > MAX_CAMPAIGNS:
+        raise ValueError(f"a regression can have at most {MAX_CAMPAIGNS} campaigns")
     users, converters = examples.agg(or_zero(F.sum("rows")), or_zero(F.sum("positives"))).first()
 
     can_fit = 0 < converters < users
     model = np.zeros(len(campaigns) + 1)
-    if can_fit and len(campaigns) <= max_newton_campaigns:
+    if can_fit:
         model[-1] = np.log(converters / (users - converters))
-        model = _fit_by_newton(examples, campaigns, penalty, model)
-    elif can_fit:
-        model = _fit_by_lbfgs(examples, campaigns, penalty / users)
+        model = _fit_by_newton(examples, campaigns, penalty, model, hessian_cells)
 
     def if_fitted(value: Column) -> Column:
         return F.when(F.lit(can_fit), value)
 
+    expectations = partial(kernels.logistic_expectations, features=campaigns, model=model)
     return (
-        examples.mapInArrow(partial(logistic_expectations, features=campaigns, model=model), EXPECTATIONS_SCHEMA)
+        examples.mapInArrow(expectations, kernels.EXPECTATIONS_SCHEMA)
         .groupBy(F.col("feature").cast("string").alias("campaign_id"))
         .agg(
             F.sum("rows").cast("long").alias("user_count"),
@@ -75,38 +80,66 @@ def attribution_regression(
     )
 
 
-def _fit_by_newton(examples: DataFrame, campaigns: np.ndarray, penalty: float, model: np.ndarray) -> np.ndarray:
+def _fit_by_newton(
+    examples: DataFrame, campaigns: np.ndarray, penalty: float, model: np.ndarray, hessian_cells: int
+) -> np.ndarray:
     """The coefficients of ``campaigns`` and then the intercept. A step that raises the loss is halved."""
     size = len(model)
+    width = min(size, max(1, hessian_cells // size))
     penalties = np.append(np.full(size - 1, penalty), 0)
+
+    def total(kernel: Callable, length: int, **arguments) -> np.ndarray:
+        parts = examples.mapInArrow(partial(kernel, features=campaigns, **arguments), "cell long, value double")
+        cells = parts.groupBy("cell").sum("value").toArrow()
+        return np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), length)
+
+    def curvature_along(direction: np.ndarray) -> np.ndarray:
+        return total(kernels.logistic_curvature, size, model=model, direction=direction) + penalties * direction
+
     best_loss, step = np.inf, np.zeros(size)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(MAX_ITERATIONS):
         trial = model + step
-        derivatives = partial(logistic_derivatives, features=campaigns, model=trial)
-        cells = examples.mapInArrow(derivatives, "cell long, value double").groupBy("cell").sum("value").toArrow()
-        flat = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), 1 + size + size * size)
+        flat = total(kernels.logistic_derivatives, 1 + size + size * width, model=trial, width=width)
         loss = flat[0] + penalties @ trial**2 / 2
         if loss > best_loss * (1 + _LOSS_NOISE):
             step /= 2
             continue
         model, best_loss = trial, loss
-        gradient = flat[1 : 1 + size] + penalties * trial
-        # Not ``np.linalg.solve``: OpenBLAS's threaded LU can deadlock once a process has forked, as PySpark does.
-        curvatures, axes = np.linalg.eigh(flat[1 + size :].reshape(size, size) + np.diag(penalties), UPLO="U")
-        step = -axes @ (gradient @ axes / curvatures)
+        gradient, block_rows = flat[1 : 1 + size] + penalties * trial, flat[1 + size :].reshape(size, width)
+        step = _conjugate_gradients(curvature_along, _block_solver(block_rows, penalties), -gradient)
         if np.abs(step).max() < _LAST_STEP:
             return model + step
-    raise RuntimeError(f"the regression did not converge in {_MAX_ITERATIONS} passes")
-
-
-def _fit_by_lbfgs(examples: DataFrame, campaigns: np.ndarray, penalty_per_user: float) -> np.ndarray:
-    """The same model to about six digits, in memory that is linear in the campaigns."""
-    outcomes = F.stack(F.lit(2), F.lit(1), "positives", F.lit(0), F.col("rows") - F.col("positives"))
-    clicked = F.col("features").cast("array<string>").alias("clicked")
-    labelled = examples.select(clicked, outcomes.alias("label", "weight"))
-    encoding = CountVectorizerModel.from_vocabulary([str(campaign) for campaign in campaigns], "clicked", "features")
-    learner = LogisticRegression(
-        weightCol="weight", regParam=penalty_per_user, standardization=False, tol=1e-12, maxIter=_MAX_ITERATIONS
-    )
-    fitted = learner.fit(encoding.transform(labelled.where(F.col("weight") > 0)))
-    return np.append(fitted.coefficients.toArray(), fitted.intercept)
+    raise RuntimeError(f"the regression did not converge in {MAX_ITERATIONS} steps")
+
+
+def _block_solver(block_rows: np.ndarray, penalties: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Solving against the diagonal blocks of the penalised Hessian, given as the rows of their upper halves."""
+    cuts = range(block_rows.shape[1], len(block_rows), block_rows.shape[1])
+    # Not ``np.linalg.inv``: OpenBLAS's threaded LU can deadlock once a process has forked, as PySpark does.
+    blocks = [
+        np.linalg.eigh(rows[:, : len(rows)] + np.diag(own_penalties), UPLO="U")
+        for rows, own_penalties in zip(np.split(block_rows, cuts), np.split(penalties, cuts))
+    ]
+
+    def solve(vector: np.ndarray) -> np.ndarray:
+        parts = zip(blocks, np.split(vector, cuts))
+        return np.concatenate([axes @ (part @ axes / curvatures) for (curvatures, axes), part in parts])
+
+    return solve
+
+
+def _conjugate_gradients(multiply: Callable, precondition: Callable, target: np.ndarray) -> np.ndarray:
+    """The vector that ``multiply`` turns into ``target``."""
+    solution, residual = np.zeros_like(target), target
+    direction = precondition(residual)
+    error = first_error = residual @ direction
+    for _ in range(MAX_ITERATIONS):
+        if error <= _RESIDUAL_SHARE**2 * first_error:
+            return solution
+        product = multiply(direction)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        preconditioned = precondition(residual)
+        error, previous_error = residual @ preconditioned, error
+        direction = preconditioned + error / previous_error * direction
+    raise RuntimeError(f"a step of the regression did not converge in {MAX_ITERATIONS} passes")

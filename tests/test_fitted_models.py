@@ -7,17 +7,20 @@ import math
 import subprocess
 import sys
 from collections import defaultdict
+from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clickledger.functions import kernels
+from clickledger.operators import regression
 from clickledger.operators.half_life import fit_attribution_half_life
 from clickledger.operators.markov import attribution_markov_removal
 from clickledger.operators.regression import attribution_regression
 from clickledger.plans import attribution, sql
-from clickledger.plans.inputs import Inputs
 from tests.tables import assert_same_rows, clicks_of, query, tuples
 
 both_tables = pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -27,8 +30,8 @@ def campaign_clicks(data_dir):
     return [click for click in query(data_dir, sql.definition("clicks")) if click["campaign"] is not None]
 
 
-def removal_effects(clicks):
-    """Solve the chain once as it is, and once more for each campaign with that campaign made a dead end."""
+def chain_solver(clicks):
+    """A function that solves the chain with one campaign made a dead end, the campaigns, and the won paths."""
     walks = defaultdict(list)
     for click in sorted(clicks, key=lambda click: (click["t"], click["campaign"])):
         walks[click["uid"], click["conversion_id"] if click["conversion"] == 1 else None].append(click["campaign"])
@@ -39,14 +42,20 @@ def removal_effects(clicks):
         for here, there in itertools.pairwise(["start", *walk, "lost" if conversion_id is None else "won"]):
             counts[index[here], index[there]] += 1
 
+    @cache
     def chance_to_win(removed=None):
         steps = counts / counts.sum(axis=1, keepdims=True)
         if removed is not None:
             steps[index[removed]] = 0
         return np.linalg.solve(np.eye(len(steps)) - steps[:, :-2], steps[:, -2])[-1]
 
+    return chance_to_win, campaigns, float(counts[:, -2].sum())
+
+
+def removal_effects(clicks):
+    """Solve the chain once as it is, and once more for each campaign."""
+    chance_to_win, campaigns, won = chain_solver(clicks)
     effects = [float(1 - chance_to_win(campaign) / chance_to_win()) for campaign in campaigns]
-    won = float(counts[:, -2].sum())
     return [(str(campaign), effect, won * effect / sum(effects)) for campaign, effect in zip(campaigns, effects)]
 
 
@@ -57,10 +66,35 @@ def test_markov_effects_match_removing_each_campaign_in_turn(spark, request, tab
     assert_same_rows(result.collect(), removal_effects(campaign_clicks(data_dir)))
 
 
-def test_a_chain_too_large_for_one_matrix_gets_the_same_effects(example):
+def test_a_chain_cut_into_many_tiles_gets_the_same_effects(example):
     dense = attribution_markov_removal(example.clicks()).collect()
     assert ("30", 0.0, 0.0) in map(tuple, dense)
-    assert_same_rows(attribution_markov_removal(example.clicks(), max_dense_states=0).collect(), dense)
+    assert_same_rows(attribution_markov_removal(example.clicks(), tile_states=2).collect(), dense)
+
+
+@pytest.fixture(scope="module")
+def many_campaigns():
+    """Made-up clicks on 2,100 campaigns, as raw events and as the direct solutions take them."""
+    rng = np.random.default_rng(6)
+    common = {"click": 1, "conversion_id": 1}
+    return [
+        {**common, "uid": uid, "timestamp": t, "t": t, "campaign": campaign, "conversion": int(uid % 7 < 2)}
+        for uid in range(4_201)
+        for t, campaign in enumerate([uid // 2 % 2_100, *rng.integers(0, 2_100, rng.integers(3)).tolist()])
+    ]
+
+
+def test_markov_effects_of_thousands_of_campaigns(spark, many_campaigns):
+    effects = dict(tuples(attribution_markov_removal(clicks_of(spark, many_campaigns)), "campaign_id", "removal_effect"))
+    chance_to_win = chain_solver(many_campaigns)[0]
+    assert len(effects) == 2_100
+    for campaign in (0, 777, 1_501, 2_099):
+        assert effects[str(campaign)] == pytest.approx(1 - chance_to_win(campaign) / chance_to_win(), abs=1e-12)
+
+
+def test_a_chain_that_never_ends_is_an_error():
+    with pytest.raises(RuntimeError, match="did not converge"):
+        kernels.expected_visits(pa.table({"places": [[1, 2]], "visits": [[1.0, 1.0]]}), side=2)
 
 
 def test_without_conversions_nothing_has_an_effect_and_nothing_can_be_fitted(example):
@@ -104,9 +138,16 @@ def test_regression_reaches_the_optimum(spark, request, tables):
     assert_same_rows(result.collect(), regression_rows(campaign_clicks(data_dir)))
 
 
-def test_regression_with_too_many_campaigns_for_newton_agrees_to_six_digits(spark, awkward_dir):
-    result = attribution_regression(Inputs(spark, awkward_dir).clicks(), max_newton_campaigns=0)
-    assert_same_rows(result.collect(), regression_rows(campaign_clicks(awkward_dir)), tolerance=1e-6)
+def test_regression_of_thousands_of_campaigns(spark, many_campaigns):
+    result = attribution_regression(clicks_of(spark, many_campaigns))
+    assert_same_rows(result.collect(), regression_rows(many_campaigns))
+
+
+def test_a_regression_that_does_not_converge_is_an_error(example, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 2)
+    for hessian_cells in (1, regression.HESSIAN_CELLS):
+        with pytest.raises(RuntimeError, match="did not converge"):
+            attribution_regression(example.clicks(), hessian_cells=hessian_cells)
 
 
 def likeliest_half_life(outcomes):

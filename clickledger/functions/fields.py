@@ -15,8 +15,7 @@ MISSING_TOKENS = (
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
-# Rescaling a decimal with an exponent in the millions would keep a task busy for hours.
-_DECIMAL = rf"\A{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
+_SHORT_EXPONENT = rf"\A{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
 _DATE_OR_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
@@ -73,7 +72,10 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.StringType, T.IntegralType)):
         return text.try_cast(data_type)
     if isinstance(data_type, T.DecimalType):
-        return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
+        # Rescaling by an exponent in the millions takes hours, so a double first tells whether it is 0 or too large.
+        size = F.when(is_number(text), F.abs(text.try_cast("double")))
+        safe = F.when(text.rlike(_SHORT_EXPONENT), text).when(size == 0, "0").when(size < float("inf"), text)
+        return safe.try_cast(data_type)
     if isinstance(data_type, T.FractionalType):
         number = F.when(is_number(text), text.try_cast(data_type))
         return F.when(F.abs(number) < float("inf"), number)

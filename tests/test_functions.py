@@ -69,7 +69,8 @@ def test_split_fields_undoes_a_csv_writer(spark, separator):
     [
         (T.IntegerType(), {"+7": 7, "-007": -7}, ["12x", "1.0", "1e3", "-", "3000000000"]),
         (T.DoubleType(), {"1e-05": 1e-5, "-2.5": -2.5}, ["1d", "inf", "Infinity", "0x10", "1e999"]),
-        (T.DecimalType(28, 18), {"1e-18": Decimal("1e-18")}, ["10000000000", "1e-999999999", "1,5"]),
+        (T.DecimalType(28, 18), {"1e-18": Decimal("1e-18")}, ["10000000000", "1e999999999", "1,5"]),
+        (T.DecimalType(18, 2), {"0e10000": 0, "1e-999999999": 0}, ["1e10000"]),
         (T.DateType(), {"2016-02-29": date(2016, 2, 29)}, ["2018-02-29", "2018", "0000-01-01", "today"]),
         (T.TimestampNTZType(), {"2017-10-15 00:30:00": datetime(2017, 10, 15, 0, 30)}, ["2018-01-01 24:00:00"]),
     ],

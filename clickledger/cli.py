@@ -6,18 +6,21 @@ The exit status is 0 on success, 1 if a data check failed, and 2 if the command
 from __future__ import annotations
 
 import argparse
-import inspect
+import json
 import logging
 from collections.abc import Sequence
+from inspect import getdoc, signature
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.inspection import source_readiness
-from clickledger.plans import incremental, loading, warehouse
+from clickledger.plans import incremental, ingestion, inspection, loading, warehouse
 from clickledger.plans.catalog import all_jobs
 from clickledger.session import create_session
-from clickledger.sources.delivery import DeliveryFolder
+from clickledger.sources.delivery import open_delivery
+from clickledger.sources.filesystem import read_note
+from clickledger.sources.intake import ChangedInputError
 from clickledger.sources.schemas import MODELLED_SOURCES
 from clickledger.sources.tables import write_table
 from clickledger.sources.workspace import checkpoint
@@ -29,6 +32,8 @@ SUCCESS, CHECK_FAILED, COULD_NOT_RUN = 0, 1, 2
 
 _FOLDERS = {
     "delivery": "folder with one subfolder of exported files per source",
+    "exports": "flat folder in which exported files keep arriving",
+    "manifest": "JSON file that maps the name of each expected export to its source",
     "data_dir": "folder of raw Parquet tables",
     "inbox": "folder in which Parquet files of raw ad events keep arriving",
     "target": "folder of the warehouse",
@@ -44,17 +49,28 @@ def _judge(report: DataFrame, has_failed: Column) -> int:
 
 def ready(spark: SparkSession, options: argparse.Namespace) -> int:
     """Tell whether a delivery has the files and columns that the warehouse needs."""
-    files = DeliveryFolder(spark, options.delivery, MODELLED_SOURCES).files(*MODELLED_SOURCES)
+    files = open_delivery(spark, options.delivery, MODELLED_SOURCES).files(*MODELLED_SOURCES, provisional=True)
     return _judge(source_readiness(files.headers), ~F.col("passed"))
 
 
+def inspect(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Store every report on a delivery, and describe each of its files, without loading it."""
+    return _judge(inspection.inspect_folder(spark, options.delivery, options.target), F.lit(False))
+
+
+def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load the listed exports that have newly arrived, and bring the live tables up to date."""
+    manifest = json.loads(read_note(spark, options.manifest))
+    return _judge(ingestion.ingest(spark, options.exports, manifest, options.target), F.lit(False))
+
+
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a delivery into the warehouse's raw layer."""
     return _judge(loading.ingest_sources(spark, options.delivery, options.target), F.lit(False))
 
 
 def build(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Build the dimensions, facts and marts from raw tables."""
+    """Build the dimensions, facts and marts from raw tables, and publish them together."""
     built = warehouse.Warehouse(spark, options.target)
     built.build(options.raw or loading.raw_folder(options.target), resume=options.resume)
     if options.register is not None:
@@ -82,7 +98,7 @@ def follow(spark: SparkSession, options: argparse.Namespace) -> int:
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run one job on a folder of raw tables."""
     job = all_jobs()[options.job]
-    stores = "target" in inspect.signature(job).parameters
+    stores = "target" in signature(job).parameters
     result = job(spark, options.data_dir, target=options.target) if stores else job(spark, options.data_dir)
     if options.output:
         log.info("wrote %d rows to %s", write_table(result, options.output), options.output)
@@ -103,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(ready, "delivery")
+    add(inspect, "delivery", "target")
+    add(ingest, "exports", "manifest", "target")
     add(load, "delivery", "target")
     building = add(build, "target")
     building.add_argument("--raw", help="folder of raw Parquet tables (default: the warehouse's own)")
@@ -118,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
 
     jobs = all_jobs()
-    purposes = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    purposes = "\n".join(f"  {name}\n      {getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     running = add(run, epilog=f"jobs:\n{purposes}", formatter_class=argparse.RawDescriptionHelpFormatter)
     running.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     running.add_argument("data_dir", help=_FOLDERS["data_dir"])
@@ -135,7 +153,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("clickledger").setLevel(logging.INFO)
     try:
         return options.command(spark or create_session(), options)
-    except (warehouse.MissingSourceError, warehouse.UnfinishedTableError) as error:
+    except (ChangedInputError, warehouse.MissingSourceError, warehouse.UnfinishedTableError) as error:
         log.error("%s", error)
     except Exception:
         log.exception("%s failed", options.command.__name__)

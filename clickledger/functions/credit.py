@@ -14,8 +14,9 @@ HALF_LIFE_POSITIONS = 7
 FIRST_CLICK_SHARE = 0.4
 LAST_CLICK_SHARE = 0.4
 
-# A position thousands past its journey's end would weigh infinity and turn whole campaigns into NaN.
-_MAX_DECAY_WEIGHT = 2.0**960
+# A position thousands past its journey's end weighs more than a double holds. So a weight is kept as an *era*,
+# a whole number of this many doublings, and the factor that is left. All ordinary clicks lie in era 0.
+_DOUBLINGS_PER_ERA = 512
 
 
 def converts() -> Column:
@@ -58,9 +59,25 @@ def position_credit(first: float = FIRST_CLICK_SHARE, last: float = LAST_CLICK_S
 
 
 def decay_weight(half_life: float = HALF_LIFE_POSITIONS) -> Column:
-    """A weight that is 1 at the journey's end and halves every ``half_life`` positions before it."""
+    """A weight that is 1 at the journey's end and halves every ``half_life`` positions before it.
+
+    It is given in units of the click's :func:`decay_era`, and can be summed with others of that era.
+    """
+    return F.pow(2.0, _doublings(half_life) - decay_era(half_life) * _DOUBLINGS_PER_ERA)
+
+
+def decay_era(half_life: float = HALF_LIFE_POSITIONS) -> Column:
+    """The era of the click's :func:`decay_weight`; 0 if it has none."""
+    return F.greatest(F.floor(_doublings(half_life) / _DOUBLINGS_PER_ERA), F.lit(0))
+
+
+def in_later_era(weight: Column, eras_later: Column) -> Column:
+    """The same weight in the units of a later era."""
+    return weight * F.pow(0.5, eras_later * _DOUBLINGS_PER_ERA)
+
+
+def _doublings(half_life: float) -> Column:
     if half_life <= 0:
         raise ValueError(f"half_life must be positive, got {half_life}")
-    clicks_to_go = F.col("total_clicks_in_journey").cast("double") - F.col("click_position")
-    weight = F.least(F.pow(0.5, clicks_to_go / half_life), F.lit(_MAX_DECAY_WEIGHT))
-    return F.when(has_journey_length() & clicks_to_go.isNotNull(), weight)
+    past_the_end = F.col("click_position").cast("double") - F.col("total_clicks_in_journey")
+    return F.when(has_journey_length(), past_the_end / half_life)

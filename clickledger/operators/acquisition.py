@@ -6,69 +6,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.keys import id_text
-from clickledger.functions.numbers import brl_total, or_zero, ratio, sum_if
+from clickledger.functions.numbers import DAY, brl_total, floor_div, or_zero, ratio, sum_if
+from clickledger.functions.text import clean_label
 from clickledger.operators.channels import CHANNEL
 from clickledger.operators.dimensions import channel_attributes
 from clickledger.operators.frames import stack
 from clickledger.operators.skew import join_lookup
 from clickledger.sources.workspace import checkpoint
 
-# The channels that media spend buys. All others are earned or owned and cost nothing in ads.
+# The channels that media spend buys. Any other costs only what is booked to it.
 PAID_CHANNELS = ("paid_search", "display", "display_ads", "social", "social_media")
 
 
+def booked_channels(entries: DataFrame) -> DataFrame:
+    """From (campaign, channel, entered_on), each ``campaign_id`` with the channel of its latest entry.
+
+    Entries without a channel don't count, and of several on one day the first by name wins.
+    """
+    return (
+        entries.withColumn(CHANNEL, clean_label("channel"))
+        .where(F.col("campaign").isNotNull() & (F.col(CHANNEL) != ""))
+        .groupBy(F.col("campaign").alias("campaign_id"))
+        .agg(F.min_by(CHANNEL, F.struct(-F.unix_date("entered_on"), CHANNEL)).alias(CHANNEL))
+    )
+
+
 def channel_acquisition_cost(
     events: DataFrame,
     qualified: DataFrame,
     sellers: DataFrame,
     sales: DataFrame,
     campaign_channels: DataFrame | None = None,
+    brl_rate: DataFrame | float | None = None,
     paid_channels: tuple[str, ...] = PAID_CHANNELS,
 ) -> DataFrame:
     """By channel: its ad spend, what a lead and a new seller cost, and what those sellers sold in return.
 
-    The clickstream doesn't say which channel a campaign serves. ``campaign_channels`` can, with the
-    columns ``campaign_id`` and ``acquisition_channel``. The spend of all other campaigns is shared among
-    ``paid_channels`` in proportion to their distinct leads, or among all channels if none of those has a
-    lead. Either way ``ad_spend`` sums to the cost of all staged events.
+    ``campaign_channels``, with ``campaign_id`` and ``acquisition_channel``, says which channel a campaign
+    serves; its cost is that channel's ``mapped_spend``. The cost of all other campaigns is ``shared_spend``: a
+    guess, in proportion to the distinct leads of ``paid_channels``, or of all channels if none of those has a
+    lead. ``spend_basis`` says which kinds a row has, and ``ad_spend`` sums to the cost of all staged events.
+
+    ``brl_rate`` converts ad cost into BRL: one number, or a table of (day_index, brl_rate) whose mean stands in
+    for days that it lacks. Without a rate, ``spend_currency`` says so and ``return_on_spend`` mixes currencies.
 
     A seller belongs to the channel of its earliest dated deal, and its delivered sales count from that day.
     ``cac`` is spend per new seller and ``return_on_spend`` is merchandise value per unit of spend, null
-    for a channel that cost nothing. Ad cost is taken to be in the currency of the sales.
+    for a channel that cost nothing.
     """
     sold = join_lookup(sales, sellers, ["seller_id"]).where(F.col("sale_date") >= F.col("won_date"))
-    contributions = [
-        qualified.select(CHANNEL, "mql_id").distinct(),
-        sellers.select(CHANNEL, "seller_id"),
-        sold.select(CHANNEL, "item_total_brl"),
-        _campaign_spend(events, campaign_channels),
-    ]
+    spend, is_converted = _campaign_spend(events, brl_rate)
+    if campaign_channels is not None:
+        served = campaign_channels.groupBy(id_text("campaign_id")).agg(F.min(CHANNEL).alias(CHANNEL))
+        spend = spend.join(served, "campaign_id", "left")
+    leads = qualified.select(CHANNEL, "mql_id").distinct()
     channels = checkpoint(
-        stack(contributions)
+        stack([leads, sellers.select(CHANNEL, "seller_id"), sold.select(CHANNEL, "item_total_brl"), spend])
         .groupBy(CHANNEL)
         .agg(
             F.count("mql_id").alias("total_leads"),
             F.count("seller_id").alias("new_sellers"),
             brl_total(F.sum("item_total_brl")).alias("gmv_brl"),
-            sum_if(F.col(CHANNEL).isNotNull(), "spend").alias("own_spend"),
-            sum_if(F.col(CHANNEL).isNull(), "spend").alias("shared_spend"),
+            sum_if(F.col(CHANNEL).isNotNull(), "spend").alias("mapped"),
+            sum_if(F.col(CHANNEL).isNull(), "spend").alias("unmapped"),
         )
     )
 
     is_paid = F.col(CHANNEL).isin(*paid_channels)
-    shared, paid_leads, all_leads = channels.agg(
-        or_zero(F.sum("shared_spend")).cast("double"), sum_if(is_paid, "total_leads"), F.sum("total_leads")
+    unmapped, paid_leads, all_leads = channels.agg(
+        F.sum("unmapped"), sum_if(is_paid, "total_leads"), F.sum("total_leads")
     ).first()
-    bears_cost = is_paid if paid_leads else F.lit(True)
-    share = F.when(bears_cost, ratio("total_leads", F.lit(paid_leads or all_leads)))
+    bears_cost = (F.col("total_leads") > 0) & (is_paid if paid_leads else F.lit(True))
+    shared = F.when(bears_cost, ratio("total_leads", F.lit(paid_leads or all_leads)) * unmapped)
+    kinds = F.concat_ws(" and ", *(F.when(F.isnotnull(kind), kind) for kind in ("mapped", "shared")))
     return (
-        channels.where((F.col("total_leads") > 0) | F.col("own_spend").isNotNull())
-        .withColumn("ad_spend", or_zero("own_spend").cast("double") + or_zero(share) * shared)
+        channels.withColumn("shared", shared if all_leads else F.col("unmapped"))
+        .where((F.col("total_leads") > 0) | (kinds != ""))
+        .withColumn("ad_spend", or_zero("mapped") + or_zero("shared"))
         .select(
             CHANNEL,
             channel_attributes(CHANNEL)["channel_type"].alias("channel_type"),
             "total_leads",
             "new_sellers",
+            F.when(kinds != "", kinds).otherwise("none").alias("spend_basis"),
+            F.lit("BRL" if is_converted else "unconverted").alias("spend_currency"),
+            *(or_zero(kind).alias(f"{kind}_spend") for kind in ("mapped", "shared")),
             "ad_spend",
             ratio("ad_spend", "total_leads").alias("cost_per_lead"),
             ratio("ad_spend", "new_sellers").alias("cac"),
@@ -78,10 +100,13 @@ def channel_acquisition_cost(
     )
 
 
-def _campaign_spend(events: DataFrame, campaign_channels: DataFrame | None) -> DataFrame:
-    """Each campaign's ``spend``, with its channel where one is known; of several, the first by name."""
-    spend = events.groupBy("campaign_id").agg(F.sum("click_cost").alias("spend"))
-    if campaign_channels is None:
-        return spend
-    served = campaign_channels.groupBy(id_text("campaign_id")).agg(F.min(CHANNEL).alias(CHANNEL))
-    return spend.select(id_text("campaign_id"), "spend").join(served, "campaign_id", "left")
+def _campaign_spend(events: DataFrame, brl_rate: DataFrame | float | None) -> tuple[DataFrame, bool]:
+    """Each campaign's ``spend`` on each day, and whether there was a rate to convert it by."""
+    day = floor_div("click_timestamp_rel", DAY).alias("day_index")
+    costs, of_the_day = events.groupBy("campaign_id", day).agg(F.sum("click_cost").alias("cost")), F.lit(None)
+    if isinstance(brl_rate, DataFrame):
+        daily = brl_rate.groupBy("day_index").agg(F.max("brl_rate").cast("double").alias("rate"))
+        costs, of_the_day = costs.join(daily, "day_index", "left"), F.col("rate")
+        brl_rate = daily.agg(F.avg("rate")).first()[0]
+    spend = F.col("cost").cast("double") * F.coalesce(of_the_day, F.lit(brl_rate), F.lit(1.0))
+    return costs.select(id_text("campaign_id"), spend.alias("spend")), brl_rate is not None

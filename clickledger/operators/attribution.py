@@ -29,6 +29,9 @@ SINGLE_TOUCH_MODELS = ("last_click", "first_click")
 SHARED_CREDIT_MODELS = ("linear", "time_decay", "position_based")
 MODELS = SINGLE_TOUCH_MODELS + SHARED_CREDIT_MODELS
 
+# What :func:`credit_parts` are summed by. First and last clicks all lie in era 0, so no user counts twice.
+CREDIT_KEY = ("user_id", "campaign_id", "decay_era")
+
 _DECAY_GROUPS = {"user": ("user_id",), "journey": JOURNEY_KEY}
 
 
@@ -101,19 +104,30 @@ def attribution_time_decay(
     if normalize_by not in _DECAY_GROUPS:
         raise ValueError(f"normalize_by must be one of {sorted(_DECAY_GROUPS)}, got {normalize_by!r}")
     group = _DECAY_GROUPS[normalize_by]
-    # Summing first leaves the window at most one row per campaign, however often a user clicked.
     weights = (
         _sharing_clicks(touchpoints)
-        .groupBy(*group, "campaign_id")
-        .agg(F.sum(credit.decay_weight(half_life)).alias("weight"), F.sum("click_cost").alias("click_cost"))
-        .withColumn("group_weight", F.sum("weight").over(Window.partitionBy(*group)))
+        .groupBy(*group, "campaign_id", credit.decay_era(half_life).alias("decay_era"))
+        .agg(F.sum(credit.decay_weight(half_life)).alias("decay_weight"), F.sum("click_cost").alias("click_cost"))
+    )
+    return _shared_credit(_with_group_weight(weights, *group), "time_decay", ratio("decay_weight", "group_weight"))
+
+
+def _with_group_weight(weights: DataFrame, *group: str) -> DataFrame:
+    """Bring each group's summed weights into its ``last_era``, and add their total.
+
+    Summing first leaves the window one row per campaign and era, however often a user clicked.
+    """
+    whole = Window.partitionBy(*group)
+    return (
+        weights.withColumn("last_era", F.max("decay_era").over(whole))
+        .withColumn("decay_weight", credit.in_later_era(F.col("decay_weight"), F.col("last_era") - F.col("decay_era")))
+        .withColumn("group_weight", F.sum("decay_weight").over(whole))
     )
-    return _shared_credit(weights, "time_decay", ratio("weight", "group_weight"))
 
 
 def attribution_comparison(touchpoints: DataFrame) -> DataFrame:
     """All five models in one long table, from a single pass over the clicks."""
-    per_user = sum_by(credit_parts(touchpoints), "user_id", "campaign_id")
+    per_user = sum_by(credit_parts(touchpoints), *CREDIT_KEY)
     return model_rows(sum_by(share_out_users(per_user), "campaign_id"))
 
 
@@ -123,6 +137,7 @@ def credit_parts(touchpoints: DataFrame) -> DataFrame:
     return touchpoints.where(credit.converts()).select(
         "user_id",
         "campaign_id",
+        credit.decay_era().alias("decay_era"),
         F.when(credit.is_last_click(), cost).alias("last_click_spend"),
         F.when(credit.is_first_click(), cost).alias("first_click_spend"),
         F.when(credit.has_journey_length(), cost).alias("shared_spend"),
@@ -133,15 +148,17 @@ def credit_parts(touchpoints: DataFrame) -> DataFrame:
 
 
 def share_out_users(per_user: DataFrame, *scope: str) -> DataFrame:
-    """Turn :func:`credit_parts`, summed by user and campaign, into what each user adds to each campaign.
+    """Turn :func:`credit_parts`, summed by ``CREDIT_KEY``, into what each user adds to each campaign.
 
     Users are kept apart by any further columns in ``scope``.
     """
-    user_weight = F.sum("decay_weight").over(Window.partitionBy("user_id", *scope))
     # A spend is null until a model keeps one of the user's clicks, so it also tells whether the user counts.
     users = {f"{kind}_users": F.isnotnull(f"{kind}_spend").cast("int") for kind in (*SINGLE_TOUCH_MODELS, "shared")}
-    shares = per_user.withColumns({"time_decay": ratio("decay_weight", user_weight), **users})
-    return shares.drop("user_id", "decay_weight")
+    return (
+        _with_group_weight(per_user, "user_id", *scope)
+        .withColumns({"time_decay": ratio("decay_weight", "group_weight"), **users})
+        .drop("user_id", "decay_era", "last_era", "decay_weight", "group_weight")
+    )
 
 
 def model_rows(per_campaign: DataFrame) -> DataFrame:
@@ -194,7 +211,13 @@ def renumber_zero_based_journeys(touchpoints: DataFrame) -> DataFrame:
 def touchpoint_credits(touchpoints: DataFrame) -> DataFrame:
     """Each converting click with its unrounded credit under all five models."""
     clicks = touchpoints.where(credit.converts())
-    user_weights = clicks.groupBy("user_id").agg(F.sum(credit.decay_weight()).alias("user_weight"))
+    user_weights = (
+        clicks.groupBy("user_id", credit.decay_era().alias("decay_era"))
+        .agg(F.sum(credit.decay_weight()).alias("decay_weight"))
+        .transform(_with_group_weight, "user_id")
+        .where(F.col("decay_era") == F.col("last_era"))
+    )
+    own_weight = credit.in_later_era(credit.decay_weight(), F.col("last_era") - credit.decay_era())
     return join_salted(clicks, user_weights, ["user_id"], "left").select(
         *map(id_text, ("user_id", "campaign_id", "conversion_id")),
         "click_timestamp_rel",
@@ -203,7 +226,7 @@ def touchpoint_credits(touchpoints: DataFrame) -> DataFrame:
         credit.is_last_click().eqNullSafe(True).alias("is_last_click"),
         credit.linear_credit().alias("linear_credit"),
         credit.position_credit().alias("position_credit"),
-        ratio(credit.decay_weight(), "user_weight").alias("time_decay_credit"),
+        ratio(own_weight, "group_weight").alias("time_decay_credit"),
     )
 
 

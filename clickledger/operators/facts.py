@@ -93,6 +93,15 @@ def is_delivered() -> Column:
     return F.col("order_status").eqNullSafe("delivered")
 
 
+def order_states(orders: DataFrame) -> DataFrame:
+    """Each staged order row as a ``state``, of which an order's greatest is its current one.
+
+    That is the one that changed last; ties go to the greatest status, buyer and purchase time.
+    """
+    changed_at = F.greatest("purchased_at", "approved_at", "shipped_at", "delivered_at").alias("changed_at")
+    return orders.select("order_id", F.struct(changed_at, "order_status", "customer_id", "purchased_at").alias("state"))
+
+
 def order_amounts(payments: DataFrame, items: DataFrame) -> DataFrame:
     """Payments and items stacked into one table, so that they can be summed without multiplying each other."""
     paid = payments.select("order_id", F.col("payment_value_brl").alias("total_revenue_brl"))
@@ -162,8 +171,8 @@ def fact_leads(qualified: DataFrame, closed: DataFrame) -> DataFrame:
     An outer join can only be split on its left side. As an inner join plus an anti join, a much-repeated
     id on either side is spread out, and readers of closed leads alone skip the second half.
     """
-    hot = hot_key_hashes(qualified, ["mql_id"])
-    won = join_salted(qualified, closed, ["mql_id"], "inner", hot).withColumn("is_closed", F.lit(True))
+    hot, hot_deals = (hot_key_hashes(side, ["mql_id"]) for side in (qualified, closed))
+    won = join_salted(qualified, closed, ["mql_id"], "inner", hot, hot_deals).withColumn("is_closed", F.lit(True))
     still_open = join_salted(qualified, closed.select("mql_id").distinct(), ["mql_id"], "anti", hot)
     return won.unionByName(still_open.withColumn("is_closed", F.lit(False)), allowMissingColumns=True).select(
         "mql_id",

@@ -92,6 +92,30 @@ def table_inventory(files: DelimitedFiles, expected: Sequence[Source]) -> DataFr
     )
 
 
+def file_findings(files: DelimitedFiles, bad: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """For each file: its records, the :func:`bad_records` and short ones among them, and how its header departs."""
+    declared = json.dumps({source.name: source.schema.names for source in sources})
+    expected = F.from_json(F.lit(declared), "map<string, array<string>>")[F.col("table_name")]
+    departures = {"missing_columns": (expected, "names"), "extra_columns": ("names", expected)}
+    headers = files.headers.select(
+        "file_path",
+        "table_name",
+        *(F.array_join(F.sort_array(F.array_except(*pair)), ",").alias(name) for name, pair in departures.items()),
+    )
+    records = files.records().select("file_path", (F.size("fields") < F.size("names")).alias("is_short"))
+    return (
+        stack([headers, records, bad.select("file_path", "reason")])
+        .groupBy("file_path")
+        .agg(
+            F.max("table_name").alias("table_name"),
+            F.count("is_short").alias("record_count"),
+            F.count("reason").alias("bad_records"),
+            F.count_if("is_short").alias("short_records"),
+            *(F.max(name).alias(name) for name in departures),
+        )
+    )
+
+
 def bad_records(files: DelimitedFiles, sources: Sequence[Source]) -> DataFrame:
     """The records that a load would reject, with their place and reason, in one pass over all sources."""
     typed = {source.name: [field for field in source.schema if field.dataType != T.StringType()] for source in sources}
@@ -109,12 +133,12 @@ def bad_records(files: DelimitedFiles, sources: Sequence[Source]) -> DataFrame:
         *[F.when(F.col("rule.type_no") == number, parse_as(text, each).isNull()) for number, each in enumerate(types)],
         F.lit(False),
     )
-    record = ("file_path", "line_no", "table_name", "line", "has_surplus")
+    record = ("file_path", "line_no", "table_name", "line", "misshape")
     return (
         files.records(rules=rules)
         .select(*record, "fields", F.posexplode_outer("rules").alias("rule_no", "rule"))
         .withColumn("text", computed_once(null_if_missing(F.get("fields", "rule.place"))))
-        .where(F.col("has_surplus") | (text.isNotNull() & is_unfit))
+        .where(F.isnotnull("misshape") | (text.isNotNull() & is_unfit))
         .groupBy(*record)
         .agg(F.min_by("rule.column", "rule_no").alias("unfit_column"))
         .select("table_name", *fault_columns())

@@ -182,7 +182,7 @@ def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int =
 
     This is an as-of join without pairs of clicks and conversions. A conversion is copied to each day that
     it reaches back into, and a user's day is scanned backwards, remembering the nearest conversion. Both
-    kinds of rows are made distinct first, which bounds a day by its seconds and the campaigns.
+    kinds of rows are first reduced to one per second, which bounds a day however busy the user is.
     """
     events = raw_events.where(F.isnotnull("uid")).withColumnsRenamed({"uid": "user_id", "campaign": "campaign_id"})
     converters = events.where(F.col("conversion") == 1).select("user_id").distinct()
@@ -200,8 +200,8 @@ def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int =
     clicks = (
         events.where((F.col("click") == 1) & F.col("timestamp").isNotNull())
         .transform(join_salted, converters, ["user_id"], "semi")
-        .select("user_id", F.col("timestamp").alias("time"), "campaign_id")
-        .distinct()
+        .groupBy("user_id", F.col("timestamp").alias("time"))
+        .agg(F.array_sort(F.collect_set(F.struct("campaign_id"))["campaign_id"]).alias("campaigns"))
         .withColumn("day", floor_div(time, DAY))
     )
     is_conversion = F.col("conversion_id").isNotNull()
@@ -211,14 +211,15 @@ def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int =
         .withColumn("next", F.min(F.when(is_conversion, F.struct(time, "conversion_id"))).over(from_now_on))
         .withColumn("seconds_to_conversion", F.col("next.time") - time)
         .where(~is_conversion & (F.col("seconds_to_conversion") <= lookback_seconds))
-        .select("user_id", "time", "day", "campaign_id", "next.conversion_id", "seconds_to_conversion")
+        .select("user_id", "time", "day", "campaigns", "next.conversion_id", "seconds_to_conversion")
     )
-    return with_running_count(assigned, JOURNEY_KEY, [time, F.asc_nulls_last("campaign_id")], F.col("day")).select(
+    counted = with_running_count(assigned, JOURNEY_KEY, [time], F.col("day"), weight=F.size("campaigns"))
+    return counted.select("*", F.posexplode("campaigns").alias("place", "campaign_id")).select(
         id_text("user_id"),
         time.alias("click_timestamp_rel"),
         id_text("campaign_id"),
         id_text("conversion_id"),
         "seconds_to_conversion",
-        (F.col("rows_before") + 1).alias("touch_number"),
+        (F.col("rows_before") + F.col("place") + 1).alias("touch_number"),
         F.col("group_rows").alias("touch_count"),
     )

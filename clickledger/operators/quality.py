@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,7 +39,7 @@ def check_not_null(table: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a null in one of ``columns``, once per such column, named in ``column_name``."""
     null_columns = [F.when(F.col(name).isNull(), name) for name in columns]
     return (
-        table.where(F.coalesce(*null_columns).isNotNull())
+        table.where(reduce(or_, map(F.isnull, columns)))
         .select(F.explode(F.array(*null_columns)).alias("column_name"), "*")
         .where(F.col("column_name").isNotNull())
     )

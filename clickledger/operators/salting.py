@@ -6,43 +6,67 @@ rows can't be summed before a join, their hot keys are therefore found by counti
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.sketches import approx_heavy_keys
 from clickledger.operators.skew import join_lookup
+from clickledger.sources.tables import reads_less_than
 
-# At most 200 keys can hold this share of the rows, so the list of hot keys is always short.
-HOT_SHARE = 0.005
-MIN_HOT_ROWS = 50_000
+# A key is hot if it has more rows than one task should get, however small a share of the table that is.
+MIN_HOT_ROWS = 250_000
+# Only so many of the hottest keys are listed. Any others are joined unsalted, and split by adaptive execution.
+MAX_HOT_KEYS = 20_000
 SALTS = 2_048
-# Below this estimated size, looking for hot keys would take longer than any of them can.
-MIN_SEARCHED_BYTES = 8 << 20
+# Below this size of input files, looking for hot keys would take longer than any of them can.
+MIN_SEARCHED_BYTES = 32 << 20
+
+# The rows are sampled so that a key which is just hot shows up about this often.
+_SIGHTINGS = 100
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of every hot key, from one scan of the key columns that shuffles only summaries."""
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < MIN_SEARCHED_BYTES:
+    """The ``xxhash64`` of the hot keys, from one scan of the key columns that shuffles only a thin sample."""
+    if reads_less_than(rows, MIN_SEARCHED_BYTES):
         return []
-    heavy = approx_heavy_keys(rows.select(F.xxhash64(*keys).alias("hash")), ["hash"], HOT_SHARE)
-    return [key["key_value"] for key in heavy.where(F.col("approx_rows") >= MIN_HOT_ROWS).collect()]
+    rate = min(1.0, _SIGHTINGS / MIN_HOT_ROWS)
+    counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(rate, seed=0).groupBy("hash").count()
+    hottest = counts.where(F.col("count") >= MIN_HOT_ROWS * rate).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return [row["hash"] for row in hottest.collect()]
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Collection[int] | None = None,
+    hot_in_lookup: Collection[int] = (),
 ) -> DataFrame:
     """:func:`join_lookup`, with the rows of each hot key kept as spread out as they are in the input.
 
     Such a row is salted with the number of its partition, which is the same when a task is retried, and
     the lookup's rows for that key are copied to every salt. All other rows are joined as they are. The keys
-    must have the same types on both sides. ``hot`` saves finding the :func:`hot_key_hashes` again.
+    must have the same types on both sides. ``hot`` saves finding the :func:`hot_key_hashes` again. For an
+    inner join, those of the lookup can be given too, and are spread the other way round.
     """
+    if hot_in_lookup and how != "inner":
+        raise ValueError("only an inner join can be spread on both sides")
     hot = hot_key_hashes(rows, keys) if hot is None else hot
-    if not hot:
+    if not hot and not hot_in_lookup:
         return join_lookup(rows, lookup, keys, how)
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
-    return join_lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+    def among(hashes: Collection[int]) -> Column:
+        listed = ", ".join(f"{each}L" for each in hashes) or "NULL"
+        return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})")
+
+    def with_salt(side: DataFrame, spread: Collection[int], copied: Collection[int]) -> DataFrame:
+        own = F.when(among(spread), F.spark_partition_id() % SALTS).otherwise(0)
+        last = F.when(among(copied), SALTS - 1).otherwise(F.col("_salt"))
+        salted = side.withColumn("_salt", own)
+        return salted.withColumn("_salt", F.explode(F.sequence("_salt", last))) if copied else salted
+
+    only_there = set(hot_in_lookup) - set(hot)
+    sides = with_salt(rows, hot, only_there), with_salt(lookup, only_there, hot)
+    return join_lookup(*sides, [*keys, "_salt"], how).drop("_salt")

@@ -1,19 +1,17 @@
 """The staging layer: raw tables with clear names and types, and without rows that nothing can use.
 
 Staging never removes repeated rows and never corrects unlikely values. A value that doesn't fit its type
-fails the job; the file loader sets such records aside before they get here.
+fails the job; the file loader sets such records aside before they get here. Each model is stated in SQL
+expressions, so that one definition serves both as a transformation and as a lasting view in the catalog.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from clickledger.functions.numbers import or_zero
-from clickledger.functions.text import clean_label
 from clickledger.sources.schemas import CATEGORY_NUMBERS
 
 CATEGORY_COLUMNS = tuple(f"category_{number}" for number in CATEGORY_NUMBERS)
@@ -24,16 +22,128 @@ ABSENT = -1
 _AD_COST = "decimal(28,18)"
 
 
-def _typed(name: str, data_type: str) -> Column:
-    return F.expr(f"CAST(`{name}` AS {data_type})")
-
-
-def _unless_absent(name: str, data_type: str) -> Column:
-    return F.nullif(_typed(name, data_type), F.lit(ABSENT))
-
-
-def _amount(name: str) -> Column:
-    return or_zero(_typed(name, "decimal(18,2)"))
+class Model(NamedTuple):
+    """The rows of the raw table ``source`` that have the ``required`` columns, as expressions by column name."""
+
+    source: str
+    required: tuple[str, ...]
+    columns: dict[str, str]
+
+    def apply(self, raw: DataFrame, *keep: str) -> DataFrame:
+        """Stage raw rows. ``keep`` names further raw columns to carry along."""
+        return raw.where(self._condition()).selectExpr(*self._expressions(), *keep)
+
+    def query(self, table: str) -> str:
+        """The same as a SQL query over a named table."""
+        return f"SELECT {', '.join(self._expressions())} FROM {table} WHERE {self._condition()}"
+
+    def _condition(self) -> str:
+        return " AND ".join(f"`{name}` IS NOT NULL" for name in self.required)
+
+    def _expressions(self) -> list[str]:
+        return [f"{expression} AS {name}" for name, expression in self.columns.items()]
+
+
+def _typed(name: str, data_type: str) -> str:
+    return f"CAST(`{name}` AS {data_type})"
+
+
+def _texts(*names: str) -> dict[str, str]:
+    return {name: _typed(name, "string") for name in names}
+
+
+def _unless_absent(name: str, data_type: str) -> str:
+    return f"nullif({_typed(name, data_type)}, {ABSENT})"
+
+
+def _or_zero(name: str, data_type: str = "decimal(18,2)") -> str:
+    return f"coalesce({_typed(name, data_type)}, 0)"
+
+
+def _label(name: str) -> str:
+    return f"lower(trim({name}))"
+
+
+def ad_events_model(id_type: str = "string", position_base: int = 1) -> Model:
+    """The model of :func:`stage_ad_events`."""
+    columns = {
+        "user_id": _typed("uid", id_type),
+        "click_timestamp_rel": _typed("timestamp", "long"),
+        "campaign_id": _typed("campaign", id_type),
+        "is_click": _typed("click", "int"),
+        "is_conversion_journey": _or_zero("conversion", "int"),
+        "platform_attribution": _or_zero("attribution", "int"),
+        "conversion_id": f"CAST({_unless_absent('conversion_id', 'long')} AS {id_type})",
+        "conversion_timestamp_rel": _unless_absent("conversion_timestamp", "long"),
+        "click_position": f"{_unless_absent('click_pos', 'int')} + {1 - position_base}",
+        "total_clicks_in_journey": _unless_absent("click_nb", "int"),
+        "click_cost": _or_zero("cost", _AD_COST),
+        "cost_per_order": _typed("cpo", _AD_COST),
+        "seconds_since_last_click": _unless_absent("time_since_last_click", "long"),
+        **{f"category_{number}": _typed(f"cat{number}", id_type) for number in CATEGORY_NUMBERS},
+    }
+    return Model("ad_events", ("uid", "timestamp"), columns)
+
+
+QUALIFIED_LEADS = Model(
+    "qualified_leads",
+    ("mql_id",),
+    {
+        **_texts("mql_id"),
+        "first_contact_date": _typed("first_contact_date", "date"),
+        **_texts("landing_page_id"),
+        "acquisition_channel": _label("origin"),
+    },
+)
+CLOSED_LEADS = Model(
+    "closed_leads",
+    ("mql_id",),
+    {
+        **_texts("mql_id", "seller_id"),
+        "won_date": _typed("won_date", "date"),
+        **{name: _label(name) for name in DEAL_LABELS},
+        "declared_catalog_size": f"try_cast(rint({_typed('declared_product_catalog_size', 'double')}) AS int)",
+        "declared_monthly_revenue_brl": _or_zero("declared_monthly_revenue"),
+    },
+)
+ORDERS = Model(
+    "shop_orders",
+    ("order_id",),
+    {
+        **_texts("order_id", "customer_id"),
+        "order_status": _label("order_status"),
+        "purchased_at": _typed("order_purchase_timestamp", "timestamp_ntz"),
+        "purchase_date": _typed("order_purchase_timestamp", "date"),
+        "approved_at": _typed("order_approved_at", "timestamp_ntz"),
+        "shipped_at": _typed("order_delivered_carrier_date", "timestamp_ntz"),
+        "delivered_at": _typed("order_delivered_customer_date", "timestamp_ntz"),
+        "estimated_delivery_date": _typed("order_estimated_delivery_date", "date"),
+    },
+)
+ORDER_PAYMENTS = Model(
+    "order_payments",
+    ("order_id",),
+    {
+        **_texts("order_id"),
+        "payment_seq": _typed("payment_sequential", "int"),
+        "payment_type": _label("payment_type"),
+        "installments": _typed("payment_installments", "int"),
+        "payment_value_brl": _or_zero("payment_value"),
+    },
+)
+ORDER_ITEMS = Model(
+    "order_items",
+    ("order_id",),
+    {
+        **_texts("order_id"),
+        "item_seq": _typed("order_item_id", "int"),
+        **_texts("product_id", "seller_id"),
+        "shipping_limit_at": _typed("shipping_limit_date", "timestamp_ntz"),
+        "item_price_brl": _or_zero("price"),
+        "freight_brl": _or_zero("freight_value"),
+        "item_total_brl": f"{_or_zero('price')} + {_or_zero('freight_value')}",
+    },
+)
 
 
 def stage_ad_events(
@@ -45,89 +155,29 @@ def stage_ad_events(
     the ids as numbers, which group and shuffle faster; every operator takes either form. ``keep`` names
     further raw columns to carry along.
     """
-    usable = raw.where(F.isnotnull("uid")).where(F.isnotnull("timestamp"))
-    return usable.select(*_event_columns("string" if text_ids else "long", position_base), *keep)
-
-
-@cache
-def _event_columns(id_type: str, position_base: int) -> tuple[Column, ...]:
-    """Built once per process: nearly every job, and every batch of a stream, starts from these."""
-    return (
-        _typed("uid", id_type).alias("user_id"),
-        _typed("timestamp", "long").alias("click_timestamp_rel"),
-        _typed("campaign", id_type).alias("campaign_id"),
-        _typed("click", "int").alias("is_click"),
-        or_zero(_typed("conversion", "int")).alias("is_conversion_journey"),
-        or_zero(_typed("attribution", "int")).alias("platform_attribution"),
-        _unless_absent("conversion_id", "long").cast(id_type).alias("conversion_id"),
-        _unless_absent("conversion_timestamp", "long").alias("conversion_timestamp_rel"),
-        (_unless_absent("click_pos", "int") + (1 - position_base)).alias("click_position"),
-        _unless_absent("click_nb", "int").alias("total_clicks_in_journey"),
-        or_zero(_typed("cost", _AD_COST)).alias("click_cost"),
-        _typed("cpo", _AD_COST).alias("cost_per_order"),
-        _unless_absent("time_since_last_click", "long").alias("seconds_since_last_click"),
-        *[_typed(f"cat{number}", id_type).alias(f"category_{number}") for number in CATEGORY_NUMBERS],
-    )
+    return ad_events_model("string" if text_ids else "long", position_base).apply(raw, *keep)
 
 
 def stage_qualified_leads(raw: DataFrame) -> DataFrame:
     """Leads that have an id, with their origin cleaned into an acquisition channel."""
-    return raw.where(F.col("mql_id").isNotNull()).select(
-        _typed("mql_id", "string"),
-        _typed("first_contact_date", "date"),
-        _typed("landing_page_id", "string"),
-        clean_label("origin").alias("acquisition_channel"),
-    )
+    return QUALIFIED_LEADS.apply(raw)
 
 
 def stage_closed_leads(raw: DataFrame) -> DataFrame:
     """Deals that name their lead. Catalog sizes round half to even, and undeclared revenue is 0."""
-    return raw.where(F.col("mql_id").isNotNull()).select(
-        _typed("mql_id", "string"),
-        _typed("seller_id", "string"),
-        _typed("won_date", "date"),
-        *[clean_label(name).alias(name) for name in DEAL_LABELS],
-        F.rint(_typed("declared_product_catalog_size", "double")).try_cast("int").alias("declared_catalog_size"),
-        _amount("declared_monthly_revenue").alias("declared_monthly_revenue_brl"),
-    )
+    return CLOSED_LEADS.apply(raw)
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Orders that have an id, with a clean status and the times of their lifecycle, free of any zone."""
-    return raw.where(F.col("order_id").isNotNull()).select(
-        _typed("order_id", "string"),
-        _typed("customer_id", "string"),
-        clean_label("order_status").alias("order_status"),
-        _typed("order_purchase_timestamp", "timestamp_ntz").alias("purchased_at"),
-        _typed("order_purchase_timestamp", "date").alias("purchase_date"),
-        _typed("order_approved_at", "timestamp_ntz").alias("approved_at"),
-        _typed("order_delivered_carrier_date", "timestamp_ntz").alias("shipped_at"),
-        _typed("order_delivered_customer_date", "timestamp_ntz").alias("delivered_at"),
-        _typed("order_estimated_delivery_date", "date").alias("estimated_delivery_date"),
-    )
+    return ORDERS.apply(raw)
 
 
 def stage_order_payments(raw: DataFrame) -> DataFrame:
     """Payments that name an order. An absent amount is 0; refunds stay negative."""
-    return raw.where(F.col("order_id").isNotNull()).select(
-        _typed("order_id", "string"),
-        _typed("payment_sequential", "int").alias("payment_seq"),
-        clean_label("payment_type").alias("payment_type"),
-        _typed("payment_installments", "int").alias("installments"),
-        _amount("payment_value").alias("payment_value_brl"),
-    )
+    return ORDER_PAYMENTS.apply(raw)
 
 
 def stage_order_items(raw: DataFrame) -> DataFrame:
     """Items that name an order, each with the total of its price and freight."""
-    price, freight = _amount("price"), _amount("freight_value")
-    return raw.where(F.col("order_id").isNotNull()).select(
-        _typed("order_id", "string"),
-        _typed("order_item_id", "int").alias("item_seq"),
-        _typed("product_id", "string"),
-        _typed("seller_id", "string"),
-        _typed("shipping_limit_date", "timestamp_ntz").alias("shipping_limit_at"),
-        price.alias("item_price_brl"),
-        freight.alias("freight_brl"),
-        (price + freight).alias("item_total_brl"),
-    )
+    return ORDER_ITEMS.apply(raw)

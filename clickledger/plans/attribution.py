@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.credit import converts
 from clickledger.operators import attribution, half_life, identity, journeys, markov, regression
 from clickledger.plans.inputs import Inputs
 from clickledger.sources.tables import store
@@ -13,60 +12,62 @@ from clickledger.sources.tables import store
 
 def attribution_last_click(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store conversions, spend and cost per acquisition when the last click takes all the credit."""
-    rows = attribution.attribution_last_click(Inputs(spark, data_dir).clicks())
+    rows = attribution.attribution_last_click(Inputs(spark, data_dir).converting_clicks())
     return store(rows, target, "marts", "attribution_last_click")
 
 
 def attribution_first_click(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store conversions, spend and cost per acquisition when the first click takes all the credit."""
-    rows = attribution.attribution_first_click(Inputs(spark, data_dir).clicks())
+    rows = attribution.attribution_first_click(Inputs(spark, data_dir).converting_clicks())
     return store(rows, target, "marts", "attribution_first_click")
 
 
 def attribution_linear(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store conversions, spend and cost per acquisition when a journey's clicks share its credit equally."""
-    rows = attribution.attribution_linear(Inputs(spark, data_dir).clicks())
+    rows = attribution.attribution_linear(Inputs(spark, data_dir).converting_clicks(with_length=True))
     return store(rows, target, "marts", "attribution_linear")
 
 
 def attribution_time_decay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store conversions, spend and cost per acquisition when credit halves every seven clicks back."""
-    rows = attribution.attribution_time_decay(Inputs(spark, data_dir).clicks())
+    rows = attribution.attribution_time_decay(Inputs(spark, data_dir).converting_clicks(with_length=True))
     return store(rows, target, "marts", "attribution_time_decay")
 
 
 def attribution_position_based(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store conversions, spend and cost per acquisition when the first and last click earn 40% each."""
-    rows = attribution.attribution_position_based(Inputs(spark, data_dir).clicks())
+    rows = attribution.attribution_position_based(Inputs(spark, data_dir).converting_clicks(with_length=True))
     return store(rows, target, "marts", "attribution_position_based")
 
 
 def attribution_comparison(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all five models in one table, to show how the choice of model moves credit between campaigns."""
-    rows = attribution.attribution_comparison(Inputs(spark, data_dir).clicks())
+    rows = attribution.attribution_comparison(Inputs(spark, data_dir).converting_clicks())
     stored = store(rows, target, "marts", "attribution_comparison")
     return stored.orderBy(F.asc_nulls_last("campaign_id"), "attribution_model")
 
 
 def touchpoint_credits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each converting click's credit under the five models, so that the marts can be audited."""
-    rows = attribution.touchpoint_credits(Inputs(spark, data_dir).clicks())
+    rows = attribution.touchpoint_credits(Inputs(spark, data_dir).converting_clicks())
     return store(rows, target, "facts", "touchpoint_credits")
 
 
 def attribution_model_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each campaign's rank depends on the model."""
-    return attribution.attribution_model_shift(attribution.attribution_comparison(Inputs(spark, data_dir).clicks()))
+    comparison = attribution.attribution_comparison(Inputs(spark, data_dir).converting_clicks())
+    return attribution.attribution_model_shift(comparison)
 
 
 def attribution_time_decay_per_journey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time decay that hands out one conversion per journey, so that repeat buyers count each time."""
-    return attribution.attribution_time_decay(Inputs(spark, data_dir).clicks(), normalize_by="journey")
+    clicks = Inputs(spark, data_dir).converting_clicks(with_length=True)
+    return attribution.attribution_time_decay(clicks, normalize_by="journey")
 
 
 def attribution_zero_based_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five models after repairing the journeys that number their clicks from 0."""
-    clicks = attribution.renumber_zero_based_journeys(Inputs(spark, data_dir).clicks().where(converts()))
+    clicks = attribution.renumber_zero_based_journeys(Inputs(spark, data_dir).converting_clicks())
     return attribution.attribution_comparison(clicks)
 
 
@@ -74,22 +75,22 @@ def attribution_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five models with a buyer's several user ids united, so that switching devices earns no extra credit."""
     inputs = Inputs(spark, data_dir)
     persons = identity.stitch_user_identities(inputs.raw("ad_events"))
-    return attribution.attribution_comparison(identity.with_person_ids(inputs.clicks().where(converts()), persons))
+    return attribution.attribution_comparison(identity.with_person_ids(inputs.converting_clicks(), persons))
 
 
 def attribution_elapsed_time_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time decay by the clock: a click's credit halves for every seven days before its journey's last."""
-    return journeys.attribution_elapsed_time_decay(Inputs(spark, data_dir).clicks())
+    return journeys.attribution_elapsed_time_decay(Inputs(spark, data_dir).converting_clicks())
 
 
 def attribution_lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's credit when only the last 1, 7 or 30 days before a conversion count."""
-    return journeys.attribution_lookback_windows(Inputs(spark, data_dir).clicks())
+    return journeys.attribution_lookback_windows(Inputs(spark, data_dir).converting_clicks())
 
 
 def attribution_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit by Shapley value, which depends on neither the order nor the number of clicks."""
-    return journeys.attribution_shapley(Inputs(spark, data_dir).clicks())
+    return journeys.attribution_shapley(Inputs(spark, data_dir).converting_clicks())
 
 
 def attribution_markov_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +110,4 @@ def platform_attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_attribution_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the platform's claim on a conversion fades after each campaign's last click."""
-    return half_life.fit_attribution_half_life(Inputs(spark, data_dir).clicks())
+    return half_life.fit_attribution_half_life(Inputs(spark, data_dir).converting_clicks())

@@ -30,10 +30,23 @@ def channel_value_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_value_by_seller(inputs.leads(), inputs.sales())
 
 
-def channel_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost per new seller and return on spend by channel, with ad spend shared among the paid channels."""
+def channel_acquisition_cost(
+    spark: SparkSession,
+    data_dir: str,
+    campaign_channels: DataFrame | None = None,
+    brl_rate: DataFrame | float | None = None,
+) -> DataFrame:
+    """Cost per new seller and return on spend by channel, with mapped and shared ad spend kept apart.
+
+    Mapping and exchange rates default to the lookups ``campaign_channels`` and ``ad_calendar``, where they exist.
+    """
     inputs = Inputs(spark, data_dir)
-    return acquisition.channel_acquisition_cost(inputs.events(), inputs.qualified(), inputs.sellers(), inputs.sales())
+    if campaign_channels is None and inputs.has("campaign_channels"):
+        campaign_channels = acquisition.booked_channels(inputs.raw("campaign_channels"))
+    if brl_rate is None and inputs.has("ad_calendar"):
+        brl_rate = inputs.raw("ad_calendar")
+    tables = inputs.events(), inputs.qualified(), inputs.sellers(), inputs.sales()
+    return acquisition.channel_acquisition_cost(*tables, campaign_channels, brl_rate)
 
 
 def lead_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Filling the live tables from raw tables, delivery by delivery or as a stream.
 
-Run again on the same ``target``, a job goes on where it stopped and counts nothing twice. The clickstream
-jobs then also take in the delivery days that have come since. The commerce tables don't record their
-arrival, so their jobs only backfill; later batches go to the live table directly.
+Run again on the same ``target``, a job goes on where it stopped, takes in the files that its raw tables have
+gained since, in ``batches`` steps, and counts nothing twice. If a file that it took in has been rewritten or
+removed, as by a load that replaces the table, it raises a ``ChangedInputError``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickledger.plans.inputs import Inputs
+from clickledger.operators import staging
 from clickledger.sources.tables import read_raw
 from clickledger.sources.workspace import output_folder
 from clickledger.streaming import clickstream, feeds, leads, orders, reports
@@ -40,79 +42,94 @@ def follow_events(events: DataFrame, target: str, name: str, interval: str | Non
     return feeds.keep_current(events, table, f"{folder}/checkpoint", interval)
 
 
-def _apply_deliveries(spark: SparkSession, data_dir: str, target: str | None, name: str) -> DataFrame:
+def _apply_deliveries(spark: SparkSession, data_dir: str, target: str | None, batches: int, name: str) -> DataFrame:
+    def split(files: Iterable[str], count: int) -> list[DataFrame]:
+        return feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events", files), count)
+
     table = CLICKSTREAM_TABLES[name](spark, live_folder(output_folder(spark, target), name))
-    deliveries = feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events"), table.batches())
-    for batch_id, batch in deliveries.items():
-        table.apply(batch_id, batch)
+    feeds.apply_new_files(table, data_dir, ["ad_events"], split, batches)
     return table.read()
 
 
-def _stream_deliveries(spark: SparkSession, data_dir: str, target: str | None, name: str) -> DataFrame:
-    """The stream stops after each delivery, and starts again from nothing but what is stored."""
-    target, kind = output_folder(spark, target), CLICKSTREAM_TABLES[name]
-    inboxes = f"{live_folder(target, name)}/inbox"
-    landed = feeds.landed_deliveries(spark, inboxes, "ad_events")
-    deliveries = feeds.split_by_load_day(read_raw(spark, data_dir, "ad_events"), landed)
-    history = {"ad_events": {span: rows.select(*kind.reads) for span, rows in deliveries.items()}}
-    feeds.replay(spark, inboxes, history, lambda events: follow_events(events, target, name))
-    return kind(spark, live_folder(target, name)).read()
+def _stream_deliveries(spark: SparkSession, data_dir: str, target: str | None, batches: int, name: str) -> DataFrame:
+    table = CLICKSTREAM_TABLES[name](spark, live_folder(output_folder(spark, target), name))
+    feeds.stream_new_files(table, data_dir, {"ad_events": table.reads}, batches=batches)
+    return table.read()
 
 
-def upsert_touchpoints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upsert_touchpoints(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Merge the deliveries into a click table with a unique key, where a correction replaces the original."""
-    return _apply_deliveries(spark, data_dir, target, "latest_clicks")
+    return _apply_deliveries(spark, data_dir, target, batches, "latest_clicks")
 
 
-def incremental_campaign_cpa(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def incremental_campaign_cpa(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Update the campaign cost report after each delivery, exactly and without reading earlier ones."""
-    return _apply_deliveries(spark, data_dir, target, "campaign_costs")
+    return _apply_deliveries(spark, data_dir, target, batches, "campaign_costs")
 
 
-def upsert_order_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upsert_order_facts(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Keep one current row per order while its states, payments and items arrive in any order."""
-    inputs = Inputs(spark, data_dir)
+    stages = {
+        "shop_orders": staging.stage_orders,
+        "order_payments": staging.stage_order_payments,
+        "order_items": staging.stage_order_items,
+    }
+
+    def split(files: Iterable[str], count: int) -> list[DataFrame]:
+        staged = [stage(read_raw(spark, data_dir, name, files)) for name, stage in stages.items()]
+        return feeds.split_evenly(orders.order_changes(*staged), count)
+
     table = orders.CurrentOrders(spark, live_folder(output_folder(spark, target), "current_orders"))
-    changes = orders.order_changes(inputs.orders(), inputs.payments(), inputs.items())
-    for batch_id, batch in feeds.split_evenly(changes).items():
-        table.apply(batch_id, batch)
+    feeds.apply_new_files(table, data_dir, stages, split, batches)
     return table.read()
 
 
-def stream_touchpoints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_touchpoints(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Stream the clickstream into a table that holds each cleaned click once, however often it is sent."""
-    return _stream_deliveries(spark, data_dir, target, "distinct_clicks")
+    return _stream_deliveries(spark, data_dir, target, batches, "distinct_clicks")
 
 
-def stream_campaign_hourly(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_campaign_hourly(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Stream the clickstream into hourly traffic and spend per campaign."""
-    return _stream_deliveries(spark, data_dir, target, "hourly_traffic")
+    return _stream_deliveries(spark, data_dir, target, batches, "hourly_traffic")
 
 
-def stream_conversion_journeys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_conversion_journeys(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Stream the clickstream into the conversion fact, revising a journey with each further click."""
-    return _stream_deliveries(spark, data_dir, target, "conversions")
+    return _stream_deliveries(spark, data_dir, target, batches, "conversions")
 
 
-def stream_attribution(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_attribution(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Stream the clickstream into the comparison of all five attribution models."""
-    return _stream_deliveries(spark, data_dir, target, "attribution")
+    return _stream_deliveries(spark, data_dir, target, batches, "attribution")
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Stream the clickstream into user sessions that end after 30 idle minutes."""
-    return _stream_deliveries(spark, data_dir, target, "sessions")
+    return _stream_deliveries(spark, data_dir, target, batches, "sessions")
 
 
-def stream_lead_closures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_lead_closures(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Match streams of leads and deals, and append each deal won within 90 days with its lead's channel."""
-    folder = live_folder(output_folder(spark, target), "lead_closures")
-
-    def start(raw_leads: DataFrame, raw_deals: DataFrame) -> StreamingQuery:
-        both = leads.leads_and_deals(raw_leads, raw_deals)
-        return feeds.keep_current(both, leads.LeadClosures(spark, folder), f"{folder}/checkpoint")
-
-    tables = ("qualified_leads", "closed_leads")
-    history = {name: feeds.split_evenly(read_raw(spark, data_dir, name)) for name in tables}
-    feeds.replay(spark, f"{folder}/inbox", history, start)
-    return leads.LeadClosures(spark, folder).read()
+    table = leads.LeadClosures(spark, live_folder(output_folder(spark, target), "lead_closures"))
+    both = {"qualified_leads": ["*"], "closed_leads": ["*"]}
+    feeds.stream_new_files(table, data_dir, both, leads.leads_and_deals, batches)
+    return table.read()

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import facts, sellers, staging
-from clickledger.sources.tables import read_raw
+from clickledger.sources import filesystem
+from clickledger.sources.tables import raw_path, read_raw
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,10 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has this raw table."""
+        return filesystem.exists(self.spark, raw_path(self.data_dir, name))
+
     def raw(self, name: str) -> DataFrame:
         """A raw table."""
         return read_raw(self.spark, self.data_dir, name)
@@ -29,6 +34,14 @@ class Inputs:
         """The click fact, with ids as numbers."""
         return facts.fact_touchpoints(self.events())
 
+    def converting_clicks(self, with_length: bool = False) -> DataFrame:
+        """The :meth:`clicks` on the way to a conversion; if asked, only those whose journey has a length.
+
+        Staging wraps both columns in expressions, so only a filter on the raw ones reaches the Parquet scan.
+        """
+        raw = self.raw("ad_events").where("conversion = 1 AND click_nb > 0" if with_length else "conversion = 1")
+        return facts.fact_touchpoints(staging.stage_ad_events(raw, text_ids=False))
+
     def qualified(self) -> DataFrame:
         """Staged leads."""
         return staging.stage_qualified_leads(self.raw("qualified_leads"))

@@ -1,15 +1,19 @@
-"""Judging a delivery before it is loaded, from ``landing_lines``, the archive of its files' lines."""
+"""Judging a delivery before it is loaded: a real folder, or ``landing_lines``, the archive of its files' lines."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import HOUR
 from clickledger.operators import inspection, profiling
 from clickledger.operators.frames import labelled, stack
+from clickledger.session import run_concurrently
 from clickledger.sources.delimited import DelimitedFiles
-from clickledger.sources.delivery import archived_files
+from clickledger.sources.delivery import DeliveredFiles, archived_files, find_files
+from clickledger.sources.filesystem import list_folder
 from clickledger.sources.schemas import (
     AD_EVENTS,
     CLOSED_LEADS,
@@ -19,54 +23,133 @@ from clickledger.sources.schemas import (
     SOURCES,
     Source,
 )
-from clickledger.sources.tables import read_raw, store
+from clickledger.sources.tables import inline_table, read_raw, store
+from clickledger.sources.text_files import restore_files, short_path
+from clickledger.sources.workspace import output_folder, scratch_table
+
+# A delivery, as a function from some of its sources to their files.
+Delivery = Callable[..., DelimitedFiles]
+
+
+def _archived(spark: SparkSession, data_dir: str) -> Delivery:
+    return lambda *sources: archived_files(read_raw(spark, data_dir, "landing_lines"), sources)
+
 
+def _readiness(delivery: Delivery) -> DataFrame:
+    return inspection.source_readiness(delivery(*MODELLED_SOURCES).headers)
 
-def _files(spark: SparkSession, data_dir: str, *sources: Source) -> DelimitedFiles:
-    return archived_files(read_raw(spark, data_dir, "landing_lines"), sources)
+
+def _columns(delivery: Delivery) -> DataFrame:
+    return inspection.check_columns(delivery(AD_EVENTS).headers, AD_EVENTS.schema.names)
+
+
+def _inventory(delivery: Delivery) -> DataFrame:
+    expected = [source for source in SOURCES if source not in (AD_EVENTS, SHOP_PRODUCTS)]
+    return inspection.table_inventory(delivery(*expected), expected)
+
+
+def _schemas(delivery: Delivery) -> DataFrame:
+    return delivery(*SOURCES).inferred_types("table_name")
+
+
+def _numeric_ranges(delivery: Delivery) -> DataFrame:
+    def range_of(source: Source, column: str) -> DataFrame:
+        texts = delivery(source).text_table([column])
+        return labelled(profiling.numeric_range(texts, column), table_name=source.name, column_name=column)
+
+    times = range_of(AD_EVENTS, "timestamp").withColumn("span_hours", F.round(F.col("value_span") / HOUR, 1))
+    return stack([times, range_of(CLOSED_LEADS, "declared_monthly_revenue")]).select(
+        "table_name", "column_name", "min_value", "max_value", "value_span", "span_hours", "null_count"
+    )
+
+
+def _date_ranges(delivery: Delivery) -> DataFrame:
+    files = delivery(SHOP_ORDERS)
+    return profiling.date_ranges(files.text_table(files.column_names()))
 
 
 def source_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the delivery has the files and columns that the warehouse needs."""
-    return inspection.source_readiness(_files(spark, data_dir, *MODELLED_SOURCES).headers)
+    return _readiness(_archived(spark, data_dir))
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clickstream file's header against the columns that staging expects."""
-    return inspection.check_columns(_files(spark, data_dir, AD_EVENTS).headers, AD_EVENTS.schema.names)
+    return _columns(_archived(spark, data_dir))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the lead, order, buyer and seller sources arrived, with how many records and columns."""
-    expected = [source for source in SOURCES if source not in (AD_EVENTS, SHOP_PRODUCTS)]
-    return inspection.table_inventory(_files(spark, data_dir, *expected), expected)
+    return _inventory(_archived(spark, data_dir))
 
 
 def infer_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each delivered column would get if it were loaded without a declared schema."""
-    return _files(spark, data_dir, *SOURCES).inferred_types("table_name")
+    return _schemas(_archived(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store, by source, the records that a load would reject, with their place and reason, for repair."""
-    bad = inspection.bad_records(_files(spark, data_dir, *SOURCES), SOURCES)
+    bad = inspection.bad_records(_archived(spark, data_dir)(*SOURCES), SOURCES)
     return store(bad, target, "quarantine", "bad_lines", partition_by=["table_name"])
 
 
 def numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of the delivered event times and declared revenues; junk counts as null."""
-
-    def range_of(source: Source, column: str) -> DataFrame:
-        texts = _files(spark, data_dir, source).text_table([column])
-        return labelled(profiling.numeric_range(texts, column), table_name=source.name, column_name=column)
-
-    times = range_of(AD_EVENTS, "timestamp").withColumn("span_hours", F.round(F.col("value_span") / HOUR, 1))
-    return stack([times, range_of(CLOSED_LEADS, "declared_monthly_revenue")]).select(
-        "table_name", "column_name", "min_value", "max_value", "value_span", "span_hours", "null_count"
-    )
+    return _numeric_ranges(_archived(spark, data_dir))
 
 
 def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day in each date column of the delivered orders; junk counts as null."""
-    files = _files(spark, data_dir, SHOP_ORDERS)
-    return profiling.date_ranges(files.text_table(files.column_names()))
+    return _date_ranges(_archived(spark, data_dir))
+
+
+def inspect_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Store all seven reports on the delivery in ``folder`` under ``target/inspection``, and describe each file.
+
+    A file is ``selected`` if a load would read it, ``superseded`` if a load prefers another format of its
+    source, and otherwise ``ignored`` and not read. The others are unpacked once, and nothing in ``folder`` changes.
+    """
+    listed = {entry.name: list_folder(spark, entry.path) for entry in list_folder(spark, folder) if entry.is_folder}
+    readable = {
+        source: [entry for entry in listed.get(source.name, ()) if entry.name.endswith(source.endings)]
+        for source in SOURCES
+    }
+    selected = [short_path(entry) for source in SOURCES for entry in find_files(spark, folder, source)]
+    status = {
+        **{entry.name: "ignored" for entry in list_folder(spark, folder) if not entry.is_folder},
+        **{short_path(entry): "ignored" for entries in listed.values() for entry in entries},
+        **{short_path(entry): "superseded" for entries in readable.values() for entry in entries},
+        **dict.fromkeys(selected, "selected"),
+    }
+    statuses = inline_table(spark, status.items(), "file_path string, status string")
+    packed = DeliveredFiles(spark, readable).files(*SOURCES)
+    files = DelimitedFiles(packed.headers, scratch_table(packed.lines))
+    bad = scratch_table(inspection.bad_records(files, SOURCES))
+
+    def if_selected(rows: DataFrame) -> DataFrame:
+        return rows.join(statuses.where(F.col("status") == "selected"), "file_path", "left_semi")
+
+    def delivery(*sources: Source) -> DelimitedFiles:
+        wanted = F.substring_index("file_path", "/", 1).isin([source.name for source in sources])
+        return DelimitedFiles(if_selected(files.headers).where(wanted), files.lines.where(wanted))
+
+    reports = {
+        "check_columns": _columns,
+        "table_inventory": _inventory,
+        "source_readiness": _readiness,
+        "infer_source_schemas": _schemas,
+        "numeric_ranges": _numeric_ranges,
+        "date_ranges": _date_ranges,
+        "quarantine_bad_lines": lambda _: if_selected(bad),
+    }
+    run_concurrently(spark, lambda name: store(reports[name](delivery), target, "inspection", name), reports)
+    findings = statuses.join(inspection.file_findings(files, bad, SOURCES), "file_path", "left")
+    return store(findings, target, "inspection", "files")
+
+
+def inspect_delivery_folder(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Lay the archived delivery out as a real folder, inspect that folder, and report on every file in it."""
+    folder = restore_files(read_raw(spark, data_dir, "landing_lines"))
+    archived_path = F.url_decode(F.replace("file_path", F.lit("+")))
+    return inspect_folder(spark, folder, output_folder(spark, target)).withColumn("file_path", archived_path)

@@ -15,12 +15,12 @@ def assign_clicks_to_conversions(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred sequences of campaigns that most often end in a conversion."""
-    return paths.top_conversion_paths(Inputs(spark, data_dir).clicks())
+    return paths.top_conversion_paths(Inputs(spark, data_dir).converting_clicks())
 
 
 def conversion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from first click to conversion, by the campaign that opened the journey."""
-    return journeys.conversion_lag_profile(Inputs(spark, data_dir).clicks())
+    return journeys.conversion_lag_profile(Inputs(spark, data_dir).converting_clicks())
 
 
 def stitch_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def stitch_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What journeys of each length take in time and spend."""
-    return journeys.journey_length_profile(facts.fact_conversions(Inputs(spark, data_dir).clicks()))
+    return journeys.journey_length_profile(facts.fact_conversions(Inputs(spark, data_dir).converting_clicks()))
 
 
 def campaign_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

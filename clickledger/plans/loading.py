@@ -1,7 +1,9 @@
 """Loading delivered files into the raw layer.
 
 A delivery has one folder of files per source. Good records replace ``target/raw/SOURCE.parquet``, a folder
-of raw tables that every other job can read, and bad ones replace ``target/rejected/SOURCE``.
+of raw tables that every other job can read, and bad ones replace ``target/rejected/SOURCE``. Within a table the
+rows lie in a folder ``load_day=N``, which stamps them with their delivery. Their files also have a column
+``_fault``, which is always null there.
 """
 
 from __future__ import annotations
@@ -10,16 +12,17 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.operators.frames import stack
 from clickledger.session import run_concurrently
-from clickledger.sources.delivery import DeliveryFolder, archived_lines
+from clickledger.sources import filesystem
+from clickledger.sources.delimited import OPEN_QUOTE
+from clickledger.sources.delivery import DeliveredFiles, archived_lines, open_delivery
 from clickledger.sources.schemas import AD_EVENTS, CLOSED_LEADS, SOURCES, Source
-from clickledger.sources.tables import inline_table, raw_path, read_raw, replace_table
-from clickledger.sources.text_files import restore_files
+from clickledger.sources.tables import draft_path, inline_table, put_in_place, raw_path, read_raw, replace_table
+from clickledger.sources.text_files import restore_files, short_path
 from clickledger.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -39,24 +42,58 @@ def raw_folder(target: str) -> str:
     return f"{target}/raw"
 
 
-def load_source(delivery: DeliveryFolder, source: Source, target: str) -> Loaded:
-    """Replace one source's raw table and its rejected records. The files are parsed once for both."""
-    records = delivery.files(source).typed_records(source.schema).persist(StorageLevel.DISK_ONLY)
-    try:
-        is_good = F.col("_fault").isNull()
-        replace_table(records.where(is_good).drop("_fault"), raw_path(raw_folder(target), source.name))
-        replace_table(records.where(~is_good).select("_fault.*"), f"{target}/rejected/{source.name}")
-        stored, rejected = records.agg(F.count_if(is_good), F.count("_fault")).first()
-    finally:
-        records.unpersist()
-    level = logging.WARNING if rejected else logging.INFO
-    log.log(level, "%s: stored %d rows, rejected %d", source.name, stored, rejected)
-    return Loaded(source, len(delivery.found.get(source, ())), stored, rejected)
+def load_source(delivery: DeliveredFiles, source: Source, target: str, load_day: int = 0) -> Loaded:
+    """Replace one source's raw table and its rejected records."""
+    table = raw_path(raw_folder(target), source.name)
+    draft = draft_path(table)
+    loaded = _parse(delivery, source, f"{draft}/load_day={load_day}", f"{target}/rejected/{source.name}", table)
+    put_in_place(delivery.spark, draft, table)
+    return loaded
+
+
+def append_source(delivery: DeliveredFiles, source: Source, target: str, load_day: int) -> None:
+    """Add one day's delivery to a source's raw table and its rejected records, unless it is already there."""
+    table, day = raw_path(raw_folder(target), source.name), f"load_day={load_day}"
+    if not filesystem.exists(delivery.spark, f"{table}/{day}"):
+        _parse(delivery, source, f"{table}/{day}", f"{target}/rejected/{source.name}/{day}", table)
+
+
+def _parse(delivery: DeliveredFiles, source: Source, good_path: str, rejected_path: str, table: str) -> Loaded:
+    """Read and parse the files once, into good and bad records. The good ones move into place last, as a whole."""
+    spark, entries, parsed, counted = delivery.spark, delivery.found.get(source, ()), draft_path(table), Observation()
+    records = delivery.files(source, provisional=True).typed_records(source.schema)
+    conditions = {"good": "_fault IS NULL", "bad": "_fault IS NOT NULL", "open": f"_fault.reason = '{OPEN_QUOTE}'"}
+    observed = records.observe(counted, *(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+    observed.withColumn("good", F.isnull("_fault")).write.partitionBy("good").parquet(parsed)
+    good, bad, open_quotes = (counted.get.get(name, 0) for name in conditions)
+
+    rejected = spark.read.schema(records.schema).parquet(filesystem.literal_path(parsed))
+    rejected = rejected.where("good = 'false'" if bad else "false").select("_fault.*")
+    if bad and any(map(delivery.text.has_several_pieces, entries)):
+        faulty = {row.file_path for row in rejected.select("file_path").distinct().collect()}
+        rejected = delivery.text.with_exact_numbers(rejected, [each for each in entries if short_path(each) in faulty])
+    if open_quotes:
+        _refuse_records_of_many_lines(rejected)
+    replace_table(rejected, rejected_path)
+    if not good:
+        inline_table(spark, [], source.schema).write.parquet(f"{parsed}/good=true")
+    filesystem.move(spark, f"{parsed}/good=true", good_path)
+    log.log(logging.WARNING if bad else logging.INFO, "%s: stored %d rows, rejected %d", source.name, good, bad)
+    return Loaded(source, len(entries), good, bad)
+
+
+def _refuse_records_of_many_lines(rejected: DataFrame) -> None:
+    """Both ends of a quoted field with line breaks are rejected, but any lines between would pass for records."""
+    in_order = Window.partitionBy("file_path").orderBy("line_no")
+    opens, span = F.row_number().over(in_order) % 2 == 1, F.lead("line_no").over(in_order) - F.col("line_no")
+    ends = rejected.where(F.col("reason") == OPEN_QUOTE).withColumn("far", opens & (span > 1))
+    if found := ends.where("far").first():
+        raise ValueError(f"{found.file_path}, line {found.line_no}: a quote stays open for several lines")
 
 
 def load_delivery(spark: SparkSession, folder: str, target: str, sources: Sequence[Source] = SOURCES) -> list[Loaded]:
     """Load every source that has files. Any other is skipped with a warning and keeps its earlier table."""
-    delivery = DeliveryFolder(spark, folder, sources)
+    delivery = open_delivery(spark, folder, sources)
     for source in sources:
         if source not in delivery.found:
             log.warning("%s: no file in %s, skipped", source.name, folder)
@@ -87,7 +124,7 @@ def ingest_sources(spark: SparkSession, folder: str, target: str, sources: Seque
 
 
 def _stored_rows(spark: SparkSession, target: str, source: Source) -> DataFrame:
-    return spark.read.schema(source.schema).parquet(raw_path(raw_folder(target), source.name))
+    return read_raw(spark, raw_folder(target), source.name).drop("load_day")
 
 
 def restore_delivery(spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES) -> str:
@@ -97,7 +134,7 @@ def restore_delivery(spark: SparkSession, data_dir: str, sources: Sequence[Sourc
 
 def _load_archived(spark: SparkSession, data_dir: str, source: Source, target: str | None) -> DataFrame:
     target = output_folder(spark, target)
-    load_source(DeliveryFolder(spark, restore_delivery(spark, data_dir, [source]), [source]), source, target)
+    load_source(open_delivery(spark, restore_delivery(spark, data_dir, [source]), [source]), source, target)
     return _stored_rows(spark, target, source)
 
 

@@ -1,10 +1,10 @@
-"""The staging models, the channel dimension and the fact tables, each built on its own."""
+"""The staging models, the dimensions and the fact tables, each built on its own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators import dimensions, facts
+from clickledger.operators import customers, dimensions, facts
 from clickledger.plans.inputs import Inputs
 from clickledger.sources.tables import store
 
@@ -44,6 +44,13 @@ def dim_channel(spark: SparkSession, data_dir: str, target: str | None = None) -
     return store(dimensions.dim_channel(Inputs(spark, data_dir).qualified()), target, "dimensions", "dim_channel")
 
 
+def dim_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store one address per buyer id, with the orders and lifetime revenue of the person behind it."""
+    inputs = Inputs(spark, data_dir)
+    buyers = customers.dim_customer(inputs.raw("shop_customers"), inputs.orders(), inputs.payments())
+    return store(buyers, target, "dimensions", "dim_customer")
+
+
 def fact_touchpoints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every click with its surrogate key: the table that attribution reads."""
     clicks = facts.fact_touchpoints(Inputs(spark, data_dir).events(text_ids=True))
@@ -52,7 +59,8 @@ def fact_touchpoints(spark: SparkSession, data_dir: str, target: str | None = No
 
 def fact_conversions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the times, length and cost of every converting journey."""
-    return store(facts.fact_conversions(Inputs(spark, data_dir).clicks()), target, "facts", "fact_conversions")
+    conversions = facts.fact_conversions(Inputs(spark, data_dir).converting_clicks())
+    return store(conversions, target, "facts", "fact_conversions")
 
 
 def fact_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

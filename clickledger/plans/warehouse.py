@@ -1,37 +1,40 @@
-"""The whole warehouse: building its 21 models, checking them and reporting on them."""
+"""The whole warehouse: building and publishing its 21 models, checking them, and describing them."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.functions.keys import id_number
 from clickledger.operators import attribution, campaigns, channels, dimensions, facts, staging
 from clickledger.operators.frames import stack
 from clickledger.operators.quality import Check, run_checks
+from clickledger.plans.inputs import Inputs
 from clickledger.plans.loading import load_delivery, raw_folder, restore_delivery
-from clickledger.session import run_concurrently
-from clickledger.sources import filesystem
+from clickledger.session import run_concurrently, session_with
+from clickledger.sources import filesystem, metastore
 from clickledger.sources.delivery import find_files
-from clickledger.sources.schemas import MODELLED_SOURCES
-from clickledger.sources.tables import raw_path, read_raw, replace_table
+from clickledger.sources.schemas import MODELLED_SOURCES, RAW_SCHEMAS, SOURCES
+from clickledger.sources.tables import inline_table, raw_path, read_raw, replace_table
 from clickledger.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-# Each staging view with its raw table and the operator that cleans it.
 STAGING = {
-    "stage_ad_events": ("ad_events", staging.stage_ad_events),
-    "stage_qualified_leads": ("qualified_leads", staging.stage_qualified_leads),
-    "stage_closed_leads": ("closed_leads", staging.stage_closed_leads),
-    "stage_orders": ("shop_orders", staging.stage_orders),
-    "stage_order_payments": ("order_payments", staging.stage_order_payments),
-    "stage_order_items": ("order_items", staging.stage_order_items),
+    "stage_ad_events": staging.ad_events_model(),
+    "stage_qualified_leads": staging.QUALIFIED_LEADS,
+    "stage_closed_leads": staging.CLOSED_LEADS,
+    "stage_orders": staging.ORDERS,
+    "stage_order_payments": staging.ORDER_PAYMENTS,
+    "stage_order_items": staging.ORDER_ITEMS,
 }
 MODEL_MARTS = {f"attribution_{model}": model for model in attribution.MODELS}
 LAYERS = {
@@ -69,120 +72,187 @@ _SPEND_COLUMNS = ("click_cost", "total_journey_cost", "total_spend")
 
 
 class UnfinishedTableError(RuntimeError):
-    """A table was asked for that the latest refresh hasn't finished."""
+    """A table was asked for that no refresh has finished and published."""
 
 
 class MissingSourceError(FileNotFoundError):
     """A delivery has no file for a source that the models read."""
 
 
-class Warehouse:
-    """The tables under ``root``, one folder per layer.
+class Version:
+    """What one refresh stores, in a folder of its own that nothing changes once it is published.
 
-    Every refresh has a folder in ``root/refreshes``, and notes there each table that it has finished. Only
-    a table noted by the latest refresh can be read, so a stopped refresh never passes off a half-written or
-    outdated table, and can be resumed.
+    Each table is noted when it is complete, so a stopped refresh never passes off a half-written one, and can
+    be resumed.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, filesystem.absolute(spark, root)
+    def __init__(self, spark: SparkSession, root: str, number: int) -> None:
+        self.spark, self.number, self.folder = spark, number, f"{root}/versions/{number:08d}"
         self._tables: dict[str, DataFrame] = {}
-        refreshes = filesystem.list_folder(spark, f"{root}/refreshes")
-        self._refresh = max((int(entry.name) for entry in refreshes), default=0)
 
     def path(self, name: str) -> str:
         """Where a dimension, fact or mart is stored."""
-        return f"{self.root}/{LAYER_OF[name]}/{name}"
+        return f"{self.folder}/{LAYER_OF[name]}/{name}"
+
+    def has_note(self, name: str) -> bool:
+        """Whether a table is finished; also ``inputs`` once the refresh has begun, and ``published`` at its end."""
+        return filesystem.exists(self.spark, f"{self.folder}/notes/{name}")
 
-    def is_finished(self, name: str) -> bool:
-        """Whether the latest refresh has stored all of this table."""
-        return filesystem.exists(self.spark, self._note(name))
+    def note(self, name: str) -> dict:
+        """What was noted under a name."""
+        if not self.has_note(name):
+            raise UnfinishedTableError(f"{self.folder} has no finished {name}: build or resume the warehouse")
+        return json.loads(filesystem.read_note(self.spark, f"{self.folder}/notes/{name}"))
+
+    def add_note(self, name: str, content: dict) -> None:
+        """Note something once and for all."""
+        filesystem.publish_note(self.spark, f"{self.folder}/notes/{name}", json.dumps(content))
 
     def table(self, name: str) -> DataFrame:
-        """A finished table, or after :meth:`build` a staging view."""
+        """A finished table, or a staging model over the raw tables that the refresh read."""
         if name not in self._tables:
-            if not self.is_finished(name):
-                raise UnfinishedTableError(f"{name} in {self.root} is not finished: build or resume the warehouse")
-            schema = StructType.fromJson(json.loads(filesystem.read_note(self.spark, self._note(name))))
-            self._tables[name] = self.spark.read.schema(schema).parquet(filesystem.literal_path(self.path(name)))
+            self._tables[name] = self._staged(STAGING[name]) if name in STAGING else self._stored(name)
         return self._tables[name]
 
-    def build(self, data_dir: str, resume: bool = False, on_written: Callable[[str], None] | None = None) -> None:
-        """Build every model from the raw tables in ``data_dir``, replacing what was stored before.
-
-        The staging models become temporary views of the session. With ``resume``, the tables that the latest
-        refresh finished are kept, provided that it read the same raw files. ``on_written`` is called with
-        each table's name before it is noted as finished; an error from it stops the refresh there.
-        """
-        self._start_refresh(data_dir, resume)
-        for name, (source, stage) in STAGING.items():
-            stage(read_raw(self.spark, data_dir, source)).createOrReplaceTempView(name)
-            self._tables[name] = self.spark.table(name)
+    def finish(self, on_written: Callable[[str], None] | None = None) -> None:
+        """Store every table that isn't finished yet, each after those that it reads."""
 
-        def write(model: tuple[str, DataFrame]) -> None:
-            name, rows = model
+        def write(model: tuple[str, Callable[[], DataFrame]]) -> None:
+            name, rows = model[0], model[1]()
             stored = replace_table(rows, self.path(name))
             if on_written:
                 on_written(name)
-            filesystem.publish_note(self.spark, self._note(name), rows.schema.json())
+            self.add_note(name, rows.schema.jsonValue())
             self._tables[name] = stored
             log.info("finished %s", name)
 
-        def store(**models: DataFrame) -> None:
-            run_concurrently(self.spark, write, [model for model in models.items() if not self.is_finished(model[0])])
+        def store(**models: Callable[[], DataFrame]) -> None:
+            run_concurrently(self.spark, write, [model for model in models.items() if not self.has_note(model[0])])
 
         events, qualified, closed, orders, payments, items = map(self.table, STAGING)
         store(
-            dim_date=dimensions.dim_date(self.spark),
-            dim_channel=dimensions.dim_channel(qualified),
-            fact_touchpoints=facts.fact_touchpoints(events),
-            fact_orders=facts.fact_orders(orders, payments, items),
-            fact_leads=facts.fact_leads(qualified, closed),
+            fact_touchpoints=lambda: facts.fact_touchpoints(events),
+            fact_orders=lambda: facts.fact_orders(orders, payments, items),
+            fact_leads=lambda: facts.fact_leads(qualified, closed),
+            dim_date=lambda: dimensions.dim_date(self.spark),
+            dim_channel=lambda: dimensions.dim_channel(qualified),
         )
-        clicks, leads = self.table("fact_touchpoints"), self.table("fact_leads")
+        # The fact shows its ids as text, but they group and shuffle faster as numbers.
+        numeric_ids = {name: id_number(name) for name in ("user_id", "campaign_id", "conversion_id")}
+        clicks, leads = self.table("fact_touchpoints").withColumns(numeric_ids), self.table("fact_leads")
         store(
-            fact_conversions=facts.fact_conversions(clicks),
-            attribution_comparison=attribution.attribution_comparison(clicks),
-            campaign_cpa=campaigns.campaign_cpa(clicks),
-            channel_funnel=channels.channel_funnel(leads),
-            channel_value=channels.channel_value(leads, self.table("fact_orders")),
+            attribution_comparison=lambda: attribution.attribution_comparison(clicks),
+            campaign_cpa=lambda: campaigns.campaign_cpa(clicks),
+            fact_conversions=lambda: facts.fact_conversions(clicks),
+            channel_funnel=lambda: channels.channel_funnel(leads),
+            channel_value=lambda: channels.channel_value(leads, self.table("fact_orders")),
         )
         # The comparison holds all five models after one scan of the clicks; their own marts are cut from it.
         comparison = self.table("attribution_comparison")
-        store(**{mart: attribution.one_model(comparison, model) for mart, model in MODEL_MARTS.items()})
+        store(**{mart: partial(attribution.one_model, comparison, model) for mart, model in MODEL_MARTS.items()})
+
+    def _stored(self, name: str) -> DataFrame:
+        schema = StructType.fromJson(self.note(name))
+        return self.spark.read.schema(schema).parquet(filesystem.literal_path(self.path(name)))
+
+    def _staged(self, model: staging.Model) -> DataFrame:
+        inputs = self.note("inputs")
+        raw, day = read_raw(self.spark, inputs["data_dir"], model.source), inputs["before_day"]
+        return model.apply(raw if day is None or "load_day" not in raw.columns else raw.where(F.col("load_day") < day))
+
+
+class Warehouse:
+    """The warehouse under ``root``, as of the ``version`` that was published last when it was opened.
+
+    A refresh writes a new :class:`Version` and publishes it with one small note. Until then, and for good if it
+    fails, readers get all tables of the earlier version; and one who has opened that keeps it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, filesystem.absolute(spark, root)
+        published = (version for version in self._versions() if version.has_note("published"))
+        self.version = next(published, Version(spark, self.root, 0))
+
+    def latest_refresh(self) -> Version:
+        """The version that was begun last, published or not."""
+        return next(self._versions(), self.version)
+
+    def obsolete_folders(self) -> list[str]:
+        """The versions before the published one. A retention job may remove them once nothing reads them."""
+        return [version.folder for version in self._versions() if version.number < self.version.number]
+
+    def table(self, name: str) -> DataFrame:
+        """A published table or staging model."""
+        return self.version.table(name)
+
+    def build(
+        self,
+        data_dir: str,
+        resume: bool = False,
+        on_written: Callable[[str], None] | None = None,
+        before_day: int | None = None,
+    ) -> None:
+        """Build every model from the raw tables in ``data_dir``, and publish them together.
+
+        The staging models become temporary views of the session. With ``resume``, the tables that the latest
+        refresh finished are kept, provided that it read the same raw files. ``on_written`` is called with
+        each table's name before it is noted as finished; an error from it stops the refresh there.
+        ``before_day`` leaves out the ad events of that delivery day and later ones.
+        """
+        files = filesystem.list_files(self.spark, [raw_path(data_dir, source.name) for source in MODELLED_SOURCES])
+        inputs = {
+            "data_dir": filesystem.absolute(self.spark, data_dir),
+            "files": hashlib.sha256(json.dumps(files).encode()).hexdigest(),
+            "before_day": before_day,
+        }
+        version = self.latest_refresh()
+        if not (resume and version.has_note("inputs") and version.note("inputs") == inputs):
+            version = Version(self.spark, self.root, version.number + 1)
+            version.add_note("inputs", inputs)
+        version.finish(on_written)
+        if not version.has_note("published"):
+            version.add_note("published", {})
+        self.version = version
+        for name in STAGING:
+            version.table(name).createOrReplaceTempView(name)
 
     def register(self, prefix: str = "") -> None:
-        """Enter the stored tables in the session's catalog as ``PREFIXlayer.name``, for SQL and dashboards."""
-        for layer in LAYERS.keys() - {"staging"}:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": prefix + layer})
-            for name in LAYERS[layer]:
-                qualified_name, schema = f"{prefix}{layer}.{name}", self.table(name).schema
-                if self.spark.catalog.tableExists(qualified_name):
-                    self.spark.catalog.refreshTable(qualified_name)
-                else:
-                    self.spark.catalog.createTable(qualified_name, self.path(name), "parquet", schema)
+        """Enter all five layers in the catalog as ``PREFIXlayer.name``, for every session of the application.
 
-    def check(self) -> DataFrame:
-        """The verdict of every uniqueness and not-null check on the stored tables."""
-        return run_checks({check.table_name: self.table(check.table_name) for check in CHECKS}, CHECKS)
+        Staging is views over the raw names. Names that pointed elsewhere now point here, one after another.
+        """
+        raw = Inputs(self.spark, self.version.note("inputs")["data_dir"])
+        for layer in ("raw", *LAYERS):
+            metastore.create_namespace(self.spark, prefix + layer)
+        for name in (source.name for source in SOURCES):
+            if raw.has(name):
+                place = raw_path(raw.data_dir, name), RAW_SCHEMAS[name]
+                metastore.register_table(self.spark, f"{prefix}raw.{name}", *place)
+            else:
+                metastore.forget(self.spark, f"{prefix}raw.{name}")
+        for name, layer in LAYER_OF.items():
+            if name in STAGING:
+                query = STAGING[name].query(f"{prefix}raw.{STAGING[name].source}")
+                metastore.register_view(self.spark, f"{prefix}{layer}.{name}", query)
+            else:
+                place = self.version.path(name), self.table(name).schema
+                metastore.register_table(self.spark, f"{prefix}{layer}.{name}", *place)
 
-    def summary(self) -> DataFrame:
-        """After :meth:`build`, each model's number of rows and the ad spend that it accounts for."""
-        return stack(_summarise(self.table(name), layer, name) for name, layer in LAYER_OF.items())
+    def check(self) -> DataFrame:
+        """The verdict of every uniqueness and not-null check on the published tables."""
+        tables = {check.table_name: self.table(check.table_name) for check in CHECKS}
+        # By far the largest key to shuffle is half as long in bytes as in hex digits.
+        tables["fact_touchpoints"] = tables["fact_touchpoints"].withColumn("touchpoint_id", F.unhex("touchpoint_id"))
+        return run_checks(tables, CHECKS)
 
-    def _note(self, name: str) -> str:
-        return f"{self.root}/refreshes/{self._refresh:08d}/{name}"
+    def summary(self, names: Iterable[str] = tuple(LAYER_OF)) -> DataFrame:
+        """Each model's number of rows and the ad spend that it accounts for."""
+        return stack(_summarise(self.table(name), LAYER_OF[name], name) for name in names)
 
-    def _start_refresh(self, data_dir: str, resume: bool) -> None:
-        paths = [raw_path(data_dir, source.name) for source in MODELLED_SOURCES]
-        fingerprint = "\n".join(filesystem.signature(self.spark, path) for path in paths)
-        self._tables = {}
-        if resume and filesystem.exists(self.spark, self._note("inputs")):
-            if filesystem.read_note(self.spark, self._note("inputs")) == fingerprint:
-                return
-            log.warning("the raw tables have changed since the latest refresh, so nothing of it is kept")
-        self._refresh += 1
-        filesystem.publish_note(self.spark, self._note("inputs"), fingerprint)
+    def _versions(self) -> Iterator[Version]:
+        """All versions, the newest first."""
+        folders = filesystem.list_folder(self.spark, f"{self.root}/versions")
+        return (Version(self.spark, self.root, int(folder.name)) for folder in reversed(folders))
 
 
 def _summarise(table: DataFrame, layer: str, name: str) -> DataFrame:
@@ -246,16 +316,69 @@ def resume_stopped_refresh(
     The second run shares nothing with the first but the storage, and must report what an unbroken one does.
     """
     target = output_folder(spark, target)
-    stopped = Warehouse(spark, target)
+    _refresh_and_stop(Warehouse(spark, target), data_dir, stop_at)
+    resumed = Warehouse(spark, target)
+    resumed.build(data_dir, resume=True)
+    return resumed.summary()
+
+
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, target: str | None = None, stop_at: str = "campaign_cpa", earlier_day: int = 15
+) -> DataFrame:
+    """An availability drill: what readers see before a refresh, after it has failed, and after it has succeeded.
+
+    The earlier warehouse has the ad events delivered before ``earlier_day``; the refresh has them all.
+    """
+    target, report = output_folder(spark, target), []
+
+    def look(phase: str) -> None:
+        published = Warehouse(spark, target).summary(name for name in LAYER_OF if name not in STAGING)
+        report.extend((phase, *row) for row in published.collect())
 
+    Warehouse(spark, target).build(data_dir, before_day=earlier_day)
+    look("before")
+    _refresh_and_stop(Warehouse(spark, target), data_dir, stop_at)
+    look("stopped")
+    Warehouse(spark, target).build(data_dir, resume=True)
+    look("after")
+    columns = "phase string, layer string, table_name string, row_count long, spend_total decimal(38, 18)"
+    return inline_table(spark, report, columns)
+
+
+def _refresh_and_stop(warehouse: Warehouse, data_dir: str, stop_at: str) -> None:
     def interrupt(name: str) -> None:
         if name == stop_at:
-            # Leave the table as a write that was killed would: cleared, with none of its rows committed.
-            replace_table(spark.range(0), stopped.path(name))
+            # Leave the table as a write that was killed would: with none of its rows committed.
+            replace_table(warehouse.spark.range(0), warehouse.latest_refresh().path(name))
             raise InterruptedError(f"stopped before finishing {name}")
 
     with suppress(InterruptedError):
-        stopped.build(data_dir, on_written=interrupt)
-    resumed = Warehouse(spark, target)
-    resumed.build(data_dir, resume=True)
-    return resumed.summary()
+        warehouse.build(data_dir, on_written=interrupt)
+
+
+def data_dictionary(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Every column that the catalog has in the five layers, with its type, its nulls and its table's rows."""
+
+    def describe(place: tuple[str, str, str]) -> DataFrame:
+        layer, name, kind = place
+        table = spark.table(f"{prefix}{layer}.{name}")
+        columns = [
+            f"struct('{column}' AS column_name, '{kind}' AS table_type, '{data_type}' AS data_type,"
+            f" count(*) AS row_count, count(*) - count(`{column}`) AS null_count)"
+            for column, data_type in table.dtypes
+        ]
+        described = table.selectExpr(f"array({', '.join(columns)}) AS columns")
+        return described.selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "inline(columns)")
+
+    layers = ("raw", *LAYERS)
+    places = [(layer, *named) for layer in layers for named in metastore.kinds_in(spark, prefix + layer).items()]
+    return stack(run_concurrently(spark, describe, places))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, target: str | None = None, prefix: str = "") -> DataFrame:
+    """Build and register the warehouse, and return the data dictionary that another session reads by name."""
+    warehouse = Warehouse(spark, output_folder(spark, target))
+    warehouse.build(data_dir, resume=True)
+    warehouse.register(prefix)
+    dictionary = data_dictionary(session_with(spark, {}), prefix)
+    return inline_table(spark, dictionary.collect(), dictionary.schema)

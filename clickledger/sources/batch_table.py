@@ -58,6 +58,11 @@ class BatchTable:
             return inline_table(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*map(filesystem.literal_path, paths), recursiveFileLookup=True)
 
+    def size(self, periods: Collection[int] | None = None) -> int:
+        """The stored bytes of the table, or of some of its periods."""
+        paths = [f"{self._path}/{folder['path']}" for folder in self._folders(periods, None)]
+        return sum(filesystem.size_of(self._spark, path) for path in paths)
+
     def commit(self, batch_id: str, rows: DataFrame, period: Column | int = 0, replacing: Collection[int] = ()) -> None:
         """Add ``rows`` as a batch's, filed by ``period``, and retire the periods in ``replacing``."""
         version = self._note["version"] + 1

@@ -21,6 +21,7 @@ from clickledger.functions.text import normalize_name, text_array
 from clickledger.sources import filesystem
 from clickledger.sources.text_files import TextFiles, file_name
 
+OPEN_QUOTE = "open_quote"
 SURPLUS_FIELDS = "surplus_fields"
 BAD_VALUE = "bad_value"
 
@@ -67,11 +68,16 @@ class DelimitedFiles:
         )
 
     def records(self, **per_file: Column) -> DataFrame:
-        """The :meth:`record_lines`, each with its ``fields`` and whether it ``has_surplus`` ones."""
+        """The :meth:`record_lines`, each with its ``fields``, whether it ``has_surplus`` ones, and any ``misshape``.
+
+        A line whose quotes don't pair up is misshapen: it is cut short, or part of a record with a line break.
+        """
+        has_open_quote = F.expr("""contains(line, '"') AND regexp_count(line, '"') % 2 = 1""")
         return (
             self.record_lines(**per_file)
             .withColumn("fields", computed_once(_fields(self.separator)))
             .withColumn("has_surplus", F.size("fields") > F.size("names"))
+            .withColumn("misshape", F.when(has_open_quote, OPEN_QUOTE).when(F.col("has_surplus"), SURPLUS_FIELDS))
         )
 
     def column_names(self) -> list[str]:
@@ -93,7 +99,7 @@ class DelimitedFiles:
             for field, text, value in zip(schema, texts, values)
             if field.dataType != T.StringType()
         ]
-        fault = F.when(F.col("has_surplus") | F.isnotnull("unfit_column"), F.struct(*fault_columns()))
+        fault = F.when(F.isnotnull("misshape") | F.isnotnull("unfit_column"), F.struct(*fault_columns()))
         return (
             self._bind(schema.names)
             .withColumns(values)
@@ -142,12 +148,12 @@ class DelimitedFiles:
 
 
 def fault_columns() -> list[Column]:
-    """Where a bad record stands and what is wrong with it, from ``has_surplus`` and ``unfit_column``."""
+    """Where a bad record stands and what is wrong with it, from ``misshape`` and ``unfit_column``."""
     return [
         F.col("file_path"),
         F.col("line_no"),
-        F.when(F.col("has_surplus"), SURPLUS_FIELDS).otherwise(BAD_VALUE).alias("reason"),
-        F.when(~F.col("has_surplus"), F.col("unfit_column")).alias("column_name"),
+        F.coalesce("misshape", F.lit(BAD_VALUE)).alias("reason"),
+        F.when(F.isnull("misshape"), F.col("unfit_column")).alias("column_name"),
         F.col("line"),
     ]
 
@@ -169,7 +175,7 @@ def read_delimited(
     if not entries:
         raise FileNotFoundError(f"no file at {path}")
     text = TextFiles(spark, entries)
-    files = DelimitedFiles(read_headers(text.first_lines(), sep), text.lines(entries), sep)
+    files = DelimitedFiles(read_headers(text.first_lines(dict.fromkeys(entries)), sep), text.lines(entries), sep)
     if schema is None:
         types = dict(files.inferred_types().select("column_name", "inferred_type").collect())
         schema = T.StructType([T.StructField(name, _INFERRED_TYPES[types[name]]) for name in files.column_names()])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,7 +13,7 @@ from clickledger.sources.delimited import DelimitedFiles, read_headers
 from clickledger.sources.filesystem import Entry, list_folder
 from clickledger.sources.schemas import AD_EVENTS, RAW_SCHEMAS, Source
 from clickledger.sources.tables import inline_table
-from clickledger.sources.text_files import TextFiles, folder_name
+from clickledger.sources.text_files import SPLIT_BYTES, TextFiles, folder_name
 from clickledger.sources.workspace import broadcast_if_small
 
 
@@ -26,29 +26,34 @@ def find_files(spark: SparkSession, folder: str, source: Source) -> list[Entry]:
     return []
 
 
-class DeliveryFolder:
-    """The files to read from ``folder``. ``found`` lists them for each of the sources that has any."""
+class DeliveredFiles:
+    """Files to read. ``found`` lists them for each of the sources that has any."""
 
-    def __init__(self, spark: SparkSession, folder: str, sources: Sequence[Source]) -> None:
-        self.found = {source: entries for source in sources if (entries := find_files(spark, folder, source))}
-        self._spark = spark
-        if self.found:
-            self._text = TextFiles(spark, self._entries_of(sources))
-            self._headers = read_headers(_with_source(self._text.first_lines()))
+    def __init__(
+        self, spark: SparkSession, found: Mapping[Source, Sequence[Entry]], split_bytes: int = SPLIT_BYTES
+    ) -> None:
+        self.spark, self.found = spark, {source: entries for source, entries in found.items() if entries}
+        self.text = TextFiles(spark, [entry for entries in found.values() for entry in entries], split_bytes)
 
-    def files(self, *sources: Source) -> DelimitedFiles:
-        """The files of ``sources``; ``table_name`` in their headers names the source."""
-        if not (entries := self._entries_of(sources)):
-            return archived_files(inline_table(self._spark, [], RAW_SCHEMAS["landing_lines"]), sources)
-        return DelimitedFiles(self._headers.where(_belongs_to(sources)), self._text.lines(entries))
+    def files(self, *sources: Source, provisional: bool = False) -> DelimitedFiles:
+        """The files of ``sources``; ``table_name`` in their headers names the source.
 
-    def _entries_of(self, sources: Sequence[Source]) -> list[Entry]:
-        return [entry for source in sources for entry in self.found.get(source, ())]
+        With ``provisional`` line numbers, no file is read before the result is.
+        """
+        owners = {entry: source.name for source in sources for entry in self.found.get(source, ())}
+        read = self.text.provisional_lines if provisional else self.text.lines
+        lines = read(list(owners)) if owners else inline_table(self.spark, [], RAW_SCHEMAS["landing_lines"])
+        return DelimitedFiles(read_headers(self.text.first_lines(owners)), lines)
+
+
+def open_delivery(spark: SparkSession, folder: str, sources: Sequence[Source]) -> DeliveredFiles:
+    """The files that a load reads from a folder with one subfolder per source."""
+    return DeliveredFiles(spark, {source: find_files(spark, folder, source) for source in sources})
 
 
 def read_clickstream(spark: SparkSession, folder: str) -> DataFrame:
     """The ad events of a delivery, in whichever format they came, without loading them. Fails on a bad record."""
-    return DeliveryFolder(spark, folder, [AD_EVENTS]).files(AD_EVENTS).table(AD_EVENTS.schema)
+    return open_delivery(spark, folder, [AD_EVENTS]).files(AD_EVENTS).table(AD_EVENTS.schema)
 
 
 def archived_lines(archive: DataFrame, sources: Sequence[Source]) -> DataFrame:
@@ -57,7 +62,7 @@ def archived_lines(archive: DataFrame, sources: Sequence[Source]) -> DataFrame:
 
 
 def archived_files(archive: DataFrame, sources: Sequence[Source]) -> DelimitedFiles:
-    """The files that :class:`DeliveryFolder` would read, straight from the archive of their lines."""
+    """The files that :func:`open_delivery` would read, straight from the archive of their lines."""
     lines = archived_lines(archive, sources)
     preference = F.coalesce(
         *[
@@ -69,7 +74,7 @@ def archived_files(archive: DataFrame, sources: Sequence[Source]) -> DelimitedFi
     first_lines = (
         lines.groupBy("file_path")
         .agg(F.min("line_no").alias("line_no"), F.min_by("line", "line_no").alias("line"))
-        .transform(_with_source)
+        .withColumn("table_name", folder_name())
         .withColumn("preference", preference)
         .withColumn("best", F.min("preference").over(Window.partitionBy("table_name")))
     )
@@ -79,7 +84,3 @@ def archived_files(archive: DataFrame, sources: Sequence[Source]) -> DelimitedFi
 
 def _belongs_to(sources: Sequence[Source]) -> Column:
     return reduce(or_, [F.col("file_path").startswith(f"{source.name}/") for source in sources])
-
-
-def _with_source(first_lines: DataFrame) -> DataFrame:
-    return first_lines.withColumn("table_name", folder_name())

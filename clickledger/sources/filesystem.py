@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_FIRST_READ_BYTES = 1_024
+
 
 class Entry(NamedTuple):
     """A file or folder found by :func:`list_folder`."""
@@ -18,6 +21,13 @@ class Entry(NamedTuple):
     size: int
 
 
+class Stamp(NamedTuple):
+    """What changes when a file is written again: its size, or its time in milliseconds."""
+
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -40,12 +50,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """A short text that changes when files at ``path`` are added, removed or written again."""
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A listed path in the escaped form in which Spark's readers report it."""
+    return _locate(spark, path)[1].toUri().toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which must exist, is a file rather than a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).isFile()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
     filesystem, location = _locate(spark, path)
-    status, contents = filesystem.getFileStatus(location), filesystem.getContentSummary(location)
-    size = f"{contents.getFileCount()} files, {contents.getLength()} bytes"
-    return f"{status.getPath().toString()}: {size}, modified {status.getModificationTime()}"
+    return filesystem.getContentSummary(location).getLength()
+
+
+def list_files(spark: SparkSession, paths: Iterable[str]) -> dict[str, Stamp]:
+    """Every visible, non-empty file at or below ``paths``. Spark lists them, in parallel if they are many."""
+    patterns = [literal_path(path) for path in paths]
+    if not patterns:
+        return {}
+    files = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
+    listed = files.selectExpr("path", "length", "unix_millis(modificationTime)").collect()
+    return {path: Stamp(size, modified) for path, size, modified in sorted(listed)}
+
+
+def read_first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, gzipped if it is named so, without reading or unpacking the rest."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        if path.endswith(".gz"):
+            stream = getattr(spark._jvm, "java.util.zip.GZIPInputStream")(stream)
+        start = b""
+        while b"\n" not in start and (more := bytes(stream.readNBytes(_FIRST_READ_BYTES + len(start)))):
+            start += more
+    finally:
+        stream.close()
+    return start.partition(b"\n")[0].removesuffix(b"\r").decode("utf-8-sig", "replace")
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:

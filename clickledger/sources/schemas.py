@@ -126,9 +126,12 @@ MODELLED_SOURCES = (AD_EVENTS, QUALIFIED_LEADS, CLOSED_LEADS, SHOP_ORDERS, ORDER
 SOURCES = (*MODELLED_SOURCES, SHOP_CUSTOMERS, SHOP_SELLERS, SHOP_PRODUCTS)
 
 # Raw events also carry the number of the daily delivery that brought them, and ``landing_lines`` is the
-# archive of delivered files, one row per line.
+# archive of delivered files, one row per line. The last two are lookups that the marketing team keeps: which
+# channel a campaign is booked to, and what the currency of the ad costs was worth on each day of the recording.
 RAW_SCHEMAS = {
     **{source.name: source.schema for source in SOURCES},
     "ad_events": T.StructType([*AD_EVENTS.schema.fields, T.StructField("load_day", _INT)]),
     "landing_lines": _schema(file_path=_TEXT, line_no=_LONG, line=_TEXT),
+    "campaign_channels": _schema(campaign=_LONG, channel=_TEXT, entered_on=T.DateType()),
+    "ad_calendar": _schema(day_index=_LONG, calendar_date=T.DateType(), currency=_TEXT, brl_rate=T.DecimalType(18, 6)),
 }

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +16,72 @@ from clickledger.sources import filesystem
 from clickledger.sources.schemas import RAW_SCHEMAS
 from clickledger.sources.workspace import output_folder
 
+_FEW_FILES = 64
+
 
 def raw_path(data_dir: str, name: str) -> str:
     """Where a folder of raw tables keeps the table ``name``, as one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table with its declared schema, so that no job is spent on finding it out."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(data_dir, name))
+def read_raw(spark: SparkSession, data_dir: str, name: str, among: Iterable[str] | None = None) -> DataFrame:
+    """A raw table with its declared schema, so that no job is spent on finding it out.
+
+    With ``among``, a list of absolute paths, only those of its files are read that the list has.
+    """
+    path, schema = raw_path(data_dir, name), RAW_SCHEMAS[name]
+    if among is None:
+        rows = spark.read.schema(schema).parquet(path)
+    else:
+        root = filesystem.absolute(spark, path)
+        files = [filesystem.literal_path(file) for file in among if f"{file}/".startswith(f"{root}/")]
+        base = {} if filesystem.is_file(spark, root) else {"basePath": root}
+        rows = spark.read.schema(schema).options(**base).parquet(*files) if files else inline_table(spark, [], schema)
+    # Loaded tables are filed by load_day, which only the clickstream declares as a column.
+    return rows if "load_day" in schema.names else rows.drop("load_day")
+
+
+def reads_less_than(rows: DataFrame, size: int) -> bool:
+    """Whether ``rows`` are known to come from a few files of fewer than ``size`` bytes in all."""
+    files = rows.inputFiles()
+    sizes = (filesystem.size_of(rows.sparkSession, unquote(file)) for file in files)
+    return 0 < len(files) <= _FEW_FILES and sum(sizes) < size
+
+
+def draft_path(path: str) -> str:
+    """A new place beside ``path``, hidden from readers, in which its next contents can be prepared."""
+    return f"{posixpath.dirname(path) or '.'}/_drafts/{uuid.uuid4().hex}"
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft the table at ``path``. The table that was there is kept in ``_replaced`` beside it."""
+    if filesystem.exists(spark, path):
+        _require_table(spark, path)
+        parent, name = posixpath.split(path)
+        filesystem.move(spark, path, f"{parent or '.'}/_replaced/{name}-{uuid.uuid4().hex}")
+    filesystem.move(spark, draft, path)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return its stored rows. Anything there but a table is left alone."""
-    spark = rows.sparkSession
+    """Replace the table at ``path`` and return its stored rows. Anything there but a table is left alone.
+
+    An earlier table stays readable until the new one is complete, and for good if that fails.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    if filesystem.exists(spark, path):
+        _require_table(spark, path)
+        rows.write.parquet(draft := draft_path(path), partitionBy=list(partition_by) or None)
+        put_in_place(spark, draft, path)
+    else:
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
+
+
+def _require_table(spark: SparkSession, path: str) -> None:
     if not filesystem.exists(spark, f"{path}/_SUCCESS"):
         for entry in filesystem.list_folder(spark, path):
-            if not entry.name.startswith(("part-", *(f"{column}=" for column in partition_by))):
+            if not (entry.name.startswith("part-") or (entry.is_folder and "=" in entry.name)):
                 raise FileExistsError(f"not replacing {path}: {entry.name} isn't part of a table that Spark wrote")
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
 
 def write_table(rows: DataFrame, path: str) -> int:

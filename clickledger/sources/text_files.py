@@ -6,24 +6,25 @@ in ``.gz`` is gzipped. A long file may be a folder of parts that, in name order,
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import accumulate
 from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.numbers import floor_div
+from clickledger.functions.numbers import floor_div, or_zero
 from clickledger.session import run_concurrently, session_with
 from clickledger.sources import filesystem
 from clickledger.sources.filesystem import Entry
-from clickledger.sources.workspace import broadcast_if_small, scratch_folder
+from clickledger.sources.tables import inline_table
+from clickledger.sources.workspace import MAX_BROADCAST_BYTES, broadcast_if_small, scratch_folder
 
 SPLIT_BYTES = 128 << 20
 LINES_PER_PART = 250_000
 
 # ``monotonically_increasing_id`` numbers the rows of a task in its lower 33 bits.
-_ROW_IN_TASK = (1 << 33) - 1
+_ROW_BITS = 33
 _LINES_DEALT_TOGETHER = 1_000
 _LONG_DIGITS = 19
 
@@ -39,42 +40,41 @@ def file_name() -> Column:
 
 
 class TextFiles:
-    """Files from sibling folders, read with exact line numbers, which takes no sort or shuffle of the lines.
+    """Text files, read with line numbers, which takes no sort or shuffle of the lines.
 
-    Spark's readers don't number lines. So the files are cut into fixed splits of one task each, which
-    makes a line's place in its task its place in its split, on any number of executors. One quick pass
-    counts the lines of every split and picks up the first; later reads add the counts of earlier splits.
+    Spark's readers don't number lines. So the files are cut into fixed *pieces* of one task each, which makes a
+    line's place in its task its place in its piece, on any number of executors. That is its exact number in a
+    file of one piece, as every gzipped file is. In later pieces it is provisional: in order, but far too large
+    until :meth:`with_exact_numbers` has counted the pieces before.
     """
 
     def __init__(self, spark: SparkSession, files: Sequence[Entry], split_bytes: int = SPLIT_BYTES) -> None:
-        one_split_per_task = {
+        settings = {
             "spark.sql.files.maxPartitionBytes": str(split_bytes),
             "spark.sql.files.openCostInBytes": str(split_bytes),
             "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+            # Lets a task write its good and its bad records side by side without sorting them.
+            "spark.sql.maxConcurrentOutputFileWriters": "4",
         }
-        self._session, self._split_bytes = session_with(spark, one_split_per_task), split_bytes
-
-        name_position = len(re.split("/+", files[0].path))
-        as_uri = F.array_join(F.slice(F.split("path", "/+"), name_position - 1, 2), "/")
-        in_file_order = Window.partitionBy("file_path").orderBy("path", "split_start")
-        first_line = F.collect_list(F.when(F.col("row") == 0, F.col("line")))[0]
-        self._splits = broadcast_if_small(
-            self._scan(files)
-            .groupBy("path", "split_start")
-            .agg(F.count("*").alias("lines"), first_line.alias("first_line"))
-            .withColumn("file_path", F.url_decode(F.replace(as_uri, F.lit("+"), F.lit("%2B"))))
-            .withColumn("first_line_no", F.sum("lines").over(in_file_order) - F.col("lines") + 1)
-            .withColumn("first_line", F.when(F.col("first_line_no") == 1, F.col("first_line")))
-        )
+        self._session, self._split_bytes = session_with(spark, settings), split_bytes
+        self._parts = {file: _parts_of(spark, file) for file in files}
 
-    def first_lines(self) -> DataFrame:
-        """The first line of every file, marked for broadcast if the table of splits measured small."""
-        return self._splits.where(F.col("first_line_no") == 1).select(
-            "file_path", F.col("first_line_no").alias("line_no"), F.col("first_line").alias("line")
-        )
+    def first_lines(self, files: Mapping[Entry, str | None]) -> DataFrame:
+        """The first line of some of the files, read without their others, each with the ``table_name`` given for it."""
+
+        def first_line(file: Entry) -> tuple:
+            line = filesystem.read_first_line(self._session, min(self._parts[file])) if self._parts[file] else ""
+            return short_path(file), 1, line, files[file]
+
+        rows = run_concurrently(self._session, first_line, files)
+        return _per_file_table(self._session, rows, "file_path string, line_no long, line string, table_name string")
 
     def lines(self, files: Sequence[Entry]) -> DataFrame:
-        """All lines of some of the files.
+        """All lines of some of the files, with exact numbers."""
+        return self.with_exact_numbers(self.provisional_lines(files), files)
+
+    def provisional_lines(self, files: Sequence[Entry]) -> DataFrame:
+        """All lines of some of the files, from a single read of each.
 
         One task has to unpack a gzipped file alone. If the file is larger than a split, its lines are then
         dealt out, so that the far dearer parsing is shared.
@@ -82,26 +82,71 @@ class TextFiles:
         oversized = {file for file in files if file.name.endswith(".gz") and file.size > self._split_bytes}
         others = set(files) - oversized
         if not oversized:
-            return self._numbered(others)
-        dealt_out = self._numbered(oversized).repartition("file_path", floor_div("line_no", _LINES_DEALT_TOGETHER))
-        return dealt_out.union(self._numbered(others)) if others else dealt_out
-
-    def _numbered(self, files: Iterable[Entry]) -> DataFrame:
-        return (
-            self._scan(files)
-            .join(self._splits, ["path", "split_start"])
-            .select("file_path", (F.col("first_line_no") + F.col("row")).alias("line_no"), "line")
+            return self._scan(others)
+        dealt_out = self._scan(oversized).repartition("file_path", floor_div("line_no", _LINES_DEALT_TOGETHER))
+        return dealt_out.union(self._scan(others)) if others else dealt_out
+
+    def has_several_pieces(self, file: Entry) -> bool:
+        """Whether any of the file's provisional numbers may be wrong."""
+        return sum(self._piece_counts(file)) > 1
+
+    def with_exact_numbers(self, rows: DataFrame, files: Iterable[Entry]) -> DataFrame:
+        """Correct the provisional ``line_no`` of rows from ``files``. Only files of several pieces are read."""
+        long_files = list(filter(self.has_several_pieces, files))
+        if not long_files:
+            return rows
+        piece, lines = F.shiftright("line_no", _ROW_BITS), F.col("count")
+        lines_before = F.sum(lines).over(Window.partitionBy("file_path").orderBy("piece")) - lines
+        corrections = broadcast_if_small(
+            self._scan(long_files)
+            .groupBy("file_path", piece.alias("piece"))
+            .count()
+            .select("file_path", "piece", (lines_before - F.shiftleft("piece", _ROW_BITS)).alias("correction"))
         )
-
-    def _scan(self, files: Iterable[Entry]) -> DataFrame:
-        literal_paths = sorted(filesystem.literal_path(file.path) for file in files)
+        corrected = rows.withColumn("piece", piece).join(corrections, ["file_path", "piece"], "left")
+        return corrected.withColumn("line_no", F.col("line_no") + or_zero("correction")).select(*rows.columns)
+
+    def _piece_counts(self, file: Entry) -> list[int]:
+        parts = self._parts[file].items()
+        return [1 if path.endswith(".gz") else -(-size // self._split_bytes) for path, size in parts]
+
+    def _scan(self, files: Collection[Entry]) -> DataFrame:
+        places = [
+            (filesystem.as_uri(self._session, path), short_path(file), first_piece)
+            for file in files
+            for path, first_piece in zip(self._parts[file], accumulate(self._piece_counts(file), initial=0))
+        ]
         text = F.col("value")
-        return self._session.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("row"),
+        paths = sorted(filesystem.literal_path(file.path) for file in files)
+        scanned = self._session.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.expr(f"_metadata.file_block_start div {self._split_bytes} AS split"),
+            F.expr(f"monotonically_increasing_id() % {1 << _ROW_BITS} AS row"),
             F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
         )
+        places = _per_file_table(self._session, places, "uri string, file_path string, first_piece long")
+        return scanned.join(places, "uri", "left").selectExpr(
+            "coalesce(file_path, raise_error(concat('a file appeared while reading: ', uri))) AS file_path",
+            f"shiftleft(first_piece + split, {_ROW_BITS}) + row + 1 AS line_no",
+            "line",
+        )
+
+
+def short_path(file: Entry) -> str:
+    """The ``file_path`` of a file's lines."""
+    return "/".join(file.path.split("/")[-2:])
+
+
+def _per_file_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Facts about files as a table, marked for broadcast if they measure small."""
+    table = inline_table(spark, rows, schema)
+    return F.broadcast(table) if len(repr(rows)) <= MAX_BROADCAST_BYTES // 8 else table
+
+
+def _parts_of(spark: SparkSession, file: Entry) -> dict[str, int]:
+    if not file.is_folder:
+        return {file.path: file.size}
+    return {path: stamp.size for path, stamp in filesystem.list_files(spark, [file.path]).items()}
 
 
 def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
@@ -137,6 +182,11 @@ def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str
     return f"{root}/files"
 
 
+def original_name(name: str) -> str:
+    """The archived name of a file or folder that :func:`restore_files` wrote."""
+    return unquote(name.removeprefix("+"))
+
+
 def _safe_name(name: str) -> str:
     """A name that stays inside its folder and isn't hidden, whatever the archive says."""
     encoded = quote(name, safe=" ")

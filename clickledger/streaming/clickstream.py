@@ -9,10 +9,10 @@ from clickledger.functions.credit import converts
 from clickledger.functions.keys import id_text, surrogate_key
 from clickledger.functions.numbers import DAY, HOUR, floor_div
 from clickledger.operators import facts, sessions
-from clickledger.operators.facts import CLICK_KEY, JOURNEY_KEY
+from clickledger.operators.facts import CLICK_KEY
 from clickledger.operators.frames import sum_by
 from clickledger.operators.staging import stage_ad_events
-from clickledger.streaming.merging import LiveTable, MergedTable, distinct_periods
+from clickledger.streaming.merging import AppendedSummaries, LiveTable, MergedTable, distinct_periods
 
 EVENT_COLUMNS = ("uid", "timestamp", "campaign", "click", "conversion", "cost")
 
@@ -36,12 +36,13 @@ class LatestClicks(MergedTable):
     reads = (*EVENT_COLUMNS, "load_day")
 
     def parts(self, batch: DataFrame) -> DataFrame:
+        load_day = F.coalesce("load_day", F.raise_error("a click has no load_day, so its order of arrival is unknown"))
         return staged_clicks(batch, "load_day").select(
             *CLICK_KEY,
             "click_cost",
             "is_conversion_journey",
-            F.col("load_day").alias("first_load_day"),
-            F.col("load_day").alias("last_load_day"),
+            load_day.alias("first_load_day"),
+            load_day.alias("last_load_day"),
         )
 
     def merge(self, parts: DataFrame) -> DataFrame:
@@ -129,8 +130,8 @@ class HourlyTraffic(MergedTable):
         return self.table.read().withColumn("campaign_id", id_text("campaign_id"))
 
 
-class ConversionJourneys(MergedTable):
-    """The conversion fact, filed by the day of a journey's last click so that finished days come to rest."""
+class ConversionJourneys(AppendedSummaries):
+    """The conversion fact, in which any further click revises its journey."""
 
     reads = (*EVENT_COLUMNS, "click_nb", "conversion_id", "conversion_timestamp", "cpo")
 
@@ -140,18 +141,12 @@ class ConversionJourneys(MergedTable):
     def merge(self, parts: DataFrame) -> DataFrame:
         return facts.merge_journey_parts(parts)
 
-    def period(self) -> Column:
-        return floor_div("last_touch_rel", DAY)
-
-    def affected_periods(self, parts: DataFrame) -> set[int]:
-        return self.periods_holding(parts, JOURNEY_KEY)
-
     def read(self) -> DataFrame:
-        return facts.describe_journeys(self.table.read())
+        return facts.describe_journeys(super().read())
 
 
-class UserSessions(MergedTable):
-    """Every user's sessions, filed by the day they end. A late event can extend or unite stored ones."""
+class UserSessions(AppendedSummaries):
+    """Every user's sessions. A late event can extend or unite stored ones."""
 
     reads = EVENT_COLUMNS
 
@@ -161,13 +156,5 @@ class UserSessions(MergedTable):
     def merge(self, parts: DataFrame) -> DataFrame:
         return sessions.merge_session_parts(parts)
 
-    def period(self) -> Column:
-        return floor_div("session_end", DAY)
-
-    def affected_periods(self, parts: DataFrame) -> set[int]:
-        """A session can only change if it ends no more than a pause before the batch's earliest event."""
-        first_day = parts.agg(floor_div(F.min("session_start") - sessions.IDLE_SECONDS, DAY)).first()[0]
-        return set() if first_day is None else {day for day in self.table.periods() if day >= first_day}
-
     def read(self) -> DataFrame:
-        return self.table.read().withColumn("user_id", id_text("user_id"))
+        return super().read().withColumn("user_id", id_text("user_id"))

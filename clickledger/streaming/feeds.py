@@ -1,26 +1,29 @@
-"""Feeding live tables: from a folder that deliveries keep landing in, or from a stored table's history."""
+"""Feeding live tables from raw tables and inboxes that keep getting new files.
+
+A run takes in exactly the files that no earlier run has, whatever rows they hold. A file that changes or
+disappears after it was taken in raises an error, because a live table can't take rows back.
+"""
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickledger.session import run_concurrently
 from clickledger.sources import filesystem
+from clickledger.sources.intake import Arrival, Intake
 from clickledger.sources.schemas import RAW_SCHEMAS
+from clickledger.sources.tables import raw_path, read_raw
 from clickledger.streaming.merging import LiveTable
 
-DELIVERIES = 3
+# A run takes its new rows in as so many batches, so that a stop loses only part of its work.
+BATCHES = 3
 MAX_BATCH_BYTES = 1 << 40
 
-_SPAN_OF_DAYS = re.compile(r"days_-?\d+_to_(-?\d+)")
-
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of a raw table as they appear anywhere below ``inbox``."""
@@ -43,68 +46,98 @@ def keep_current(stream: DataFrame, table: LiveTable, checkpoint: str, interval:
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def split_by_load_day(
-    raw_events: DataFrame, delivered: Iterable[str] = (), deliveries: int = DELIVERIES
-) -> dict[str, DataFrame]:
-    """Raw events as consecutive spans of delivery days, each under a name that says which.
-
-    ``delivered`` holds the names that earlier calls gave out and that were used; the spans start after those.
-    A day's delivery is taken to arrive whole.
-    """
+def split_by_load_day(raw_events: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
+    """All raw events, as consecutive spans of delivery days. Raises if a row has no ``load_day``."""
     day = F.col("load_day")
-    done = [int(span[1]) for span in map(_SPAN_OF_DAYS.fullmatch, delivered) if span]
-    waiting = raw_events.where(day > max(done)) if done else raw_events
-    first, last = waiting.agg(F.min(day), F.max(day)).first()
-    if first is None and done:
-        return {}
+    first, last, unstamped = raw_events.agg(F.min(day), F.max(day), F.count_if(day.isNull())).first()
+    if unstamped:
+        raise ValueError(f"{unstamped} ad events have no load_day, so their order of arrival is unknown")
     first, last = first or 0, last or 0
-    if done:
-        deliveries = min(deliveries, last - first + 1)
-    days = max(last - first + 1, deliveries)
-    # Counted back from the last day, so that a name never claims a day that has yet to come or is already in.
-    starts = [last + 1 - days * number // deliveries for number in range(deliveries, -1, -1)]
-    return {f"days_{start}_to_{end - 1}": waiting.where(day.between(start, end - 1)) for start, end in pairwise(starts)}
+    starts = [first + (last - first + 1) * number // batches for number in range(batches + 1)]
+    return [raw_events.where(day.between(start, end - 1)) for start, end in pairwise(starts)]
 
 
-def split_evenly(table: DataFrame, deliveries: int = DELIVERIES) -> dict[str, DataFrame]:
-    """All rows of a table that doesn't record its arrival, dealt out by their content into named shares."""
-    share = F.pmod(F.xxhash64(*table.columns), deliveries)
-    return {f"share_{number + 1}_of_{deliveries}": table.where(share == number) for number in range(deliveries)}
+def split_evenly(table: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
+    """All rows of a table that doesn't record its arrival, dealt out by their content."""
+    share = F.pmod(F.xxhash64(*table.columns), batches)
+    return [table.where(share == number) for number in range(batches)]
 
 
-def landed_deliveries(spark: SparkSession, inboxes: str, table: str) -> list[str]:
-    """The names of the deliveries that :func:`replay` has put into a table's inbox."""
-    return [entry.name for entry in filesystem.list_folder(spark, f"{inboxes}/{table}")]
-
+def apply_new_files(
+    table: LiveTable,
+    data_dir: str,
+    names: Iterable[str],
+    split: Callable[[Iterable[str], int], Sequence[DataFrame]],
+    batches: int = BATCHES,
+) -> None:
+    """Finish what a stopped run began, then apply the files that the raw tables ``names`` have gained.
 
-def replay(
-    spark: SparkSession,
-    inboxes: str,
-    history: Mapping[str, Mapping[str, DataFrame]],
-    start: Callable[..., StreamingQuery],
+    ``split`` turns the paths of some files into a given number of batches, the same way every time.
+    """
+    intake = Intake(table.spark, f"{table.path}/intake")
+    new = intake.unseen(filesystem.list_files(table.spark, [raw_path(data_dir, name) for name in names]))
+
+    def batch_ids(arrival: Arrival) -> list[str]:
+        return [f"arrival-{arrival.number}-batch-{number}" for number in range(arrival.batches)]
+
+    def apply(arrival: Arrival, parts: Sequence[DataFrame]) -> None:
+        for batch_id, rows in zip(batch_ids(arrival), parts, strict=True):
+            table.apply(batch_id, rows)
+
+    for latest in intake.arrivals[-1:]:
+        if not set(batch_ids(latest)) <= set(table.batches()):
+            apply(latest, split(latest.files, latest.batches))
+    if new or not intake.arrivals:
+        # Splitting comes first: files that it refuses aren't noted, and so may still be repaired.
+        parts = split(new, batches)
+        apply(intake.record(new, batches), parts)
+
+
+def stream_new_files(
+    table: LiveTable,
+    data_dir: str,
+    columns: Mapping[str, Sequence[str]],
+    combine: Callable[..., DataFrame] = lambda rows: rows,
+    batches: int = BATCHES,
 ) -> None:
-    """Feed a stream from stored rows, the way that a nightly schedule would have run it.
+    """Stream what some raw tables have gained into a live table, the way a nightly schedule would, and stop.
 
-    ``history`` gives each raw table's named deliveries in order. They land in ``inboxes/TABLE`` one by one,
-    each only once however often this is called. After each, ``start`` gets one stream per table, and the
-    query that it starts catches up and stops.
+    ``columns`` names the tables and what is read of each, and ``combine`` makes one input of them. A table that
+    is a folder is streamed from its own files. One that is a single file can't be shared among batches, so its
+    rows land in an inbox, a stretch at a time, and the stream stops and starts again after each.
     """
-    drafts = f"{inboxes}/_drafts-{uuid.uuid4().hex}"
-    waiting = {
-        f"{table}/{name}": rows
-        for table, deliveries in history.items()
-        for name, rows in deliveries.items()
-        if not filesystem.exists(spark, f"{inboxes}/{table}/{name}")
-    }
-    run_concurrently(spark, lambda place: waiting[place].write.parquet(f"{drafts}/{place}"), waiting)
-
-    def catch_up() -> None:
-        start(*[read_inbox(spark, f"{inboxes}/{table}", table) for table in history]).awaitTermination()
-
-    names = dict.fromkeys(name for deliveries in history.values() for name in deliveries)
-    for name in names:
-        for place in waiting.keys() & {f"{table}/{name}" for table in history}:
-            filesystem.move(spark, f"{drafts}/{place}", f"{inboxes}/{place}")
-        catch_up()
-    if not names:
-        catch_up()
+    spark, inboxes = table.spark, f"{table.path}/inbox"
+    paths = {name: raw_path(data_dir, name) for name in columns}
+    intake = Intake(spark, f"{table.path}/intake")
+    if new := intake.unseen(filesystem.list_files(spark, paths.values())):
+        intake.record(new, batches)
+    batch_bytes = min(MAX_BATCH_BYTES, sum(stamp.size for stamp in new.values()) // batches or MAX_BATCH_BYTES)
+
+    sources, waiting = [], {}
+    for name, path in paths.items():
+        if filesystem.is_file(spark, path):
+            for stretch in _cut_into_stretches(table, data_dir, name, columns[name], batches):
+                waiting.setdefault(stretch.name, []).append((stretch.path, f"{inboxes}/{name}/{stretch.name}"))
+            filesystem.make_folder(spark, f"{inboxes}/{name}")
+            sources.append(read_inbox(spark, f"{inboxes}/{name}", name))
+        else:
+            sources.append(read_inbox(spark, path, name, batch_bytes))
+    for landing in list(waiting.values()) or [[]]:
+        for stretch, place in landing:
+            filesystem.move(spark, stretch, place)
+        keep_current(combine(*sources), table, f"{table.path}/checkpoint").awaitTermination()
+    if not table.batches():
+        table.apply("nothing", combine(*(read_raw(spark, data_dir, name, among=[]) for name in columns)))
+
+
+def _cut_into_stretches(
+    table: LiveTable, data_dir: str, name: str, columns: Sequence[str], count: int
+) -> list[filesystem.Entry]:
+    """Cut a one-file table into consecutive stretches, once, and list those that haven't landed yet."""
+    spark, folder = table.spark, f"{table.path}/stretches/{name}"
+    if not filesystem.exists(spark, folder):
+        rows, draft = read_raw(spark, data_dir, name), f"{folder}-{uuid.uuid4().hex}"
+        stretch = F.expr(f"_metadata.row_index * {count} div {max(rows.count(), 1)}")
+        rows.select(*columns, stretch.alias("stretch")).write.partitionBy("stretch").parquet(draft)
+        filesystem.move(spark, draft, folder)
+    return filesystem.list_folder(spark, folder)

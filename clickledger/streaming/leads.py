@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import floor_div
 from clickledger.operators.facts import days_to_close
 from clickledger.operators.frames import stack
-from clickledger.operators.salting import join_salted
+from clickledger.operators.salting import hot_key_hashes, join_salted
 from clickledger.operators.staging import stage_closed_leads, stage_qualified_leads
 from clickledger.sources.batch_table import BatchTable
 from clickledger.streaming.merging import LiveTable
@@ -29,7 +29,7 @@ def _deals(rows: DataFrame) -> DataFrame:
 
 def _match(leads: DataFrame, deals: DataFrame) -> DataFrame:
     return (
-        join_salted(leads, deals, ["mql_id"])
+        join_salted(leads, deals, ["mql_id"], hot_in_lookup=hot_key_hashes(deals, ["mql_id"]))
         .withColumn("days_to_close", days_to_close())
         .where(F.col("days_to_close").between(0, MAX_DAYS_TO_CLOSE))
         .select(*_LEAD_COLUMNS, "seller_id", "won_date", "days_to_close", "declared_monthly_revenue_brl")
@@ -50,7 +50,7 @@ class LeadClosures(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, f"{path}/matches")
+        super().__init__(spark, path)
         self.history = BatchTable(spark, f"{path}/history")
 
     def absorb(self, batch_id: str, parts: DataFrame) -> None:

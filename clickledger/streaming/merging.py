@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import or_zero
 from clickledger.operators.frames import stack, sum_by
-from clickledger.operators.skew import join_lookup
 from clickledger.sources.batch_table import BatchTable
-from clickledger.sources.tables import replace_table
 
 SIGN = "sign"
+# A table of appended pieces unites its smallest ones when it has more than this many.
+MAX_PIECES = 12
+# The keys of a batch are broadcast as a bitmap of at most so many 64-bit words, however large the batch is.
+BITMAP_WORDS = 1 << 22
 
 
 class LiveTable(ABC):
@@ -24,7 +26,8 @@ class LiveTable(ABC):
     reads: tuple[str, ...] = ("*",)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path)
+        self.spark, self.path = spark, path
+        self.table = BatchTable(spark, f"{path}/result")
 
     def parts(self, batch: DataFrame) -> DataFrame:
         """What each input row contributes. This must work row by row, so that it can run on a stream."""
@@ -48,9 +51,9 @@ class LiveTable(ABC):
 
 
 class MergedTable(LiveTable):
-    """A table of summaries that can be merged with one another, like sums, extremes or winning versions.
+    """A table of mergeable summaries, like sums or winning versions, each of which stays in one period.
 
-    Every new row becomes a summary of its own. The stored summaries of the affected periods are merged
+    Every new row becomes a summary of its own. The stored summaries of the batch's periods are merged
     with those and written again; all other periods stay as they are, and no earlier input is read.
     """
 
@@ -62,80 +65,105 @@ class MergedTable(LiveTable):
     def period(self) -> Column:
         """The period under which a summary is filed."""
 
-    def affected_periods(self, parts: DataFrame) -> set[int]:
-        """The periods that hold summaries which ``parts`` may change; by default, the parts' own."""
-        return distinct_periods(parts, self.period())
-
-    def periods_holding(self, parts: DataFrame, keys: Sequence[str]) -> set[int]:
-        """The periods that hold the keys of ``parts``, for summaries that move as they are merged."""
-        stored = join_lookup(self.table.read(), parts.select(*keys).distinct(), keys, "semi")
-        return distinct_periods(stored, self.period())
-
     def absorb(self, batch_id: str, parts: DataFrame) -> None:
         if self.table.has_applied(batch_id):
             return
         stored = self.table.periods()
-        affected = stored & self.affected_periods(parts) if stored else set()
+        affected = stored & distinct_periods(parts, self.period()) if stored else set()
         if affected:
             parts = self.table.read(affected).unionByName(parts)
         self.table.commit(batch_id, self.merge(parts), self.period(), replacing=affected)
 
 
+class AppendedSummaries(LiveTable):
+    """A table of mergeable summaries that a new row may change wherever they are stored.
+
+    Finding and rewriting them would cost every batch the whole table. So a batch only appends its own summaries
+    as a new piece, readers merge the pieces, and small pieces are united now and then.
+    """
+
+    @abstractmethod
+    def merge(self, parts: DataFrame) -> DataFrame:
+        """Unite the summaries that belong together. Merging the result again must keep its types."""
+
+    def absorb(self, batch_id: str, parts: DataFrame) -> None:
+        if not self.table.has_applied(batch_id):
+            self.table.commit(batch_id, self.merge(parts), period=len(self.table.batches()))
+        _unite_small_pieces(self.table, self.table.batches(), self.merge)
+
+    def read(self) -> DataFrame:
+        return self.merge(self.table.read())
+
+
 class RevisedTotals(LiveTable):
-    """Totals that can't simply be added up batch by batch, because a user's share depends on their history.
+    """A report on totals that can't be added up batch by batch, because a user's share depends on their history.
 
     A history keeps each batch's sums by ``sum_keys``. For the ``revised_by`` keys that a batch touches, what
-    they contributed before is withdrawn from the totals and what they contribute now is added. Nobody else
-    is computed again, and the history is only rewritten once it has many pieces to unite.
-
-    After every batch the finished result also replaces the plain Parquet table at ``report_path``.
+    they contributed before is withdrawn from the totals and what they contribute now is added. The rest of the
+    history is dropped as it is scanned, so it is neither shuffled nor computed again.
     """
 
     sum_keys: tuple[str, ...]
     revised_by: tuple[str, ...]
     total_keys: tuple[str, ...]
-    max_history_pieces = 24
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, f"{path}/totals")
-        self.history = BatchTable(spark, f"{path}/history")
-        self.report_path = f"{path}/report"
+        super().__init__(spark, path)
+        self.history, self.totals = BatchTable(spark, f"{path}/history"), BatchTable(spark, f"{path}/totals")
 
     @abstractmethod
     def contributions(self, sums: DataFrame) -> DataFrame:
         """From complete sums, ``total_keys`` and amounts to add up. Rows of different ``SIGN`` stay apart."""
 
+    @abstractmethod
+    def report(self, totals: DataFrame) -> DataFrame:
+        """The finished result from the totals."""
+
     def absorb(self, batch_id: str, parts: DataFrame) -> None:
-        """After a stop between the tables, taking the batch in again does only the rest."""
+        """After a stop between the tables, the earlier report stands, and taking the batch in again does the rest."""
         if not self.history.has_applied(batch_id):
             self.history.commit(batch_id, sum_by(parts, *self.sum_keys), period=len(self.history.batches()))
+        if not self.totals.has_applied(batch_id):
+            stored = [self.totals.read()] if self.totals.batches() else []
+            totals = sum_by(stack([*stored, self.revisions(batch_id)]), *self.total_keys)
+            self.totals.commit(batch_id, totals.where(F.col("contributors") != 0), replacing=self.totals.periods())
         if not self.table.has_applied(batch_id):
-            stored = [self.table.read()] if self.table.batches() else []
-            totals = sum_by(stack([*stored, self._revisions(batch_id)]), *self.total_keys)
-            self.table.commit(batch_id, totals.where(F.col("contributors") != 0), replacing=self.table.periods())
-        replace_table(self.read(), self.report_path)
-        self._compact_history()
-
-    def _compact_history(self) -> None:
-        """Unite the pieces that the totals already count. Those of a stopped batch stay apart until it is redone."""
-        counted = self.table.batches()
-        pieces = self.history.periods(counted)
-        if len(pieces) > self.max_history_pieces:
-            united = sum_by(self.history.read(pieces), *self.sum_keys)
-            self.history.commit(counted[0], united, min(pieces), replacing=pieces)
-
-    def _revisions(self, batch_id: str) -> DataFrame:
+            self.table.commit(batch_id, self.report(self.totals.read()), replacing=self.table.periods())
+        # The pieces of a stopped batch stay apart until it is redone.
+        _unite_small_pieces(self.history, self.totals.batches(), lambda sums: sum_by(sums, *self.sum_keys))
+
+    def revisions(self, batch_id: str) -> DataFrame:
+        """The amounts by which a batch of the history changes the totals."""
         new = self.history.read(batches=[batch_id])
         versions = new.withColumn(SIGN, F.lit(1))
-        if counted := self.table.batches():
-            touched = new.select(*self.revised_by)
-            before = self.history.read(batches=counted).transform(join_lookup, touched, self.revised_by, "semi")
+        if counted := self.totals.batches():
+            before = _with_keys_like(self.history.read(batches=counted), new, self.revised_by)
             versions = versions.unionByName(before.withColumn(SIGN, F.explode(F.lit([-1, 1]))))
         rows = self.contributions(sum_by(versions, SIGN, *self.sum_keys)).withColumn("contributors", F.lit(1))
         amounts = [name for name in rows.columns if name not in (SIGN, *self.total_keys)]
         return rows.selectExpr(*self.total_keys, *[f"if({SIGN} < 0, -{name}, {name}) AS {name}" for name in amounts])
 
 
+def _with_keys_like(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All stored rows of the keys in ``new``, and all rows of the few keys that share a bit with one of those."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod(shiftright({key_hash}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({key_hash} & 63))"
+    bitmap = new.groupBy(F.expr(word).alias("_word")).agg(F.bit_or(F.expr(bit)).alias("_bits"))
+    return stored.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND ({bit} & _bits) != 0"), "left_semi")
+
+
+def _unite_small_pieces(table: BatchTable, batches: Sequence[str], unite: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep the pieces of ``batches`` few. One is rewritten only with others of half its size in all, so rarely."""
+    pieces = table.periods(batches)
+    if len(pieces) <= MAX_PIECES:
+        return
+    sizes, chosen = {piece: table.size([piece]) for piece in pieces}, []
+    for piece in sorted(pieces, key=sizes.get):
+        if len(chosen) < 2 or sizes[piece] <= 2 * sum(map(sizes.get, chosen)):
+            chosen.append(piece)
+    table.commit(batches[0], unite(table.read(chosen)), min(chosen), replacing=chosen)
+
+
 def distinct_periods(rows: DataFrame, period: Column) -> set[int]:
     """The periods that the rows fall into. Their number depends on the span of time, not on the rows."""
     return {row[0] for row in rows.select(or_zero(period)).distinct().collect()}

@@ -7,38 +7,26 @@ from pyspark.sql import functions as F
 
 from clickledger.operators import facts
 from clickledger.operators.frames import stack
-from clickledger.streaming.merging import MergedTable
+from clickledger.streaming.merging import AppendedSummaries
 
 
 def order_changes(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
     """Staged order states, payments and items as one table of changes for :class:`CurrentOrders`."""
-    changed_at = F.greatest("purchased_at", "approved_at", "shipped_at", "delivered_at").alias("changed_at")
-    state = F.struct(changed_at, "order_status", "customer_id", "purchased_at").alias("state")
-    return stack([orders.select("order_id", state), facts.order_amounts(payments, items)])
+    return stack([facts.order_states(orders), facts.order_amounts(payments, items)])
 
 
-class CurrentOrders(MergedTable):
+class CurrentOrders(AppendedSummaries):
     """One row per order with its latest state and its totals, from batches of :func:`order_changes`.
 
-    The state that changed last wins; ties go to the greatest status, buyer and purchase time. Payments and
-    items that come before their order wait in a row without a state, which readers don't see. Rows are
-    filed by the quarter of their last change.
+    Payments and items that come before their order wait in a row without a state, which readers don't see.
     """
 
-    def parts(self, batch: DataFrame) -> DataFrame:
-        return batch
-
     def merge(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("order_id").agg(F.max("state").alias("state"), *facts.summed_order_amounts())
-
-    def period(self) -> Column:
-        return F.year("state.changed_at") * 10 + F.quarter("state.changed_at")
-
-    def affected_periods(self, parts: DataFrame) -> set[int]:
-        return self.periods_holding(parts, ["order_id"])
+        merged = parts.groupBy("order_id").agg(F.max("state").alias("state"), *facts.summed_order_amounts())
+        return merged.select("order_id", "state", *facts.reported_order_amounts())
 
     def read(self) -> DataFrame:
-        arrived = self.table.read().where(F.col("state").isNotNull()).select("*", "state.*")
+        arrived = super().read().where(F.col("state").isNotNull()).select("*", "state.*")
         return arrived.select(
             "order_id",
             "customer_id",

@@ -26,15 +26,15 @@ class CampaignCosts(RevisedTotals):
     def contributions(self, sums: DataFrame) -> DataFrame:
         return campaigns.count_each_user_once(sums)
 
-    def read(self) -> DataFrame:
-        return campaigns.cost_report(self.table.read())
+    def report(self, totals: DataFrame) -> DataFrame:
+        return campaigns.cost_report(totals)
 
 
 class AttributionComparison(RevisedTotals):
     """All five attribution models. A user's new click takes time-decay credit from their earlier campaigns."""
 
     reads = (*EVENT_COLUMNS, *_POSITION_COLUMNS)
-    sum_keys = ("user_id", "campaign_id")
+    sum_keys = attribution.CREDIT_KEY
     revised_by = ("user_id",)
     total_keys = ("campaign_id", "credit_size")
 
@@ -47,5 +47,5 @@ class AttributionComparison(RevisedTotals):
         size = F.floor(F.log(F.col("time_decay") + 1e-300) / 5 + 0.5)
         return attribution.share_out_users(sums, SIGN).withColumn("credit_size", size)
 
-    def read(self) -> DataFrame:
-        return attribution.model_rows(sum_by(self.table.read().drop("credit_size"), "campaign_id"))
+    def report(self, totals: DataFrame) -> DataFrame:
+        return attribution.model_rows(sum_by(totals.drop("credit_size"), "campaign_id"))

@@ -87,8 +87,10 @@ def query(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in RAW_SCHEMAS:
             path = Path(raw_path(data_dir, name))
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            files = [str(file) for file in ([path] if path.is_file() else path.rglob("*.parquet"))]
+            empty = connection.from_arrow(_arrow_table(name, []))
+            rows = connection.read_parquet(files, hive_partitioning=True, union_by_name=True) if files else empty
+            rows.select(*RAW_SCHEMAS[name].names).create_view(name)
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

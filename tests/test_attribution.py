@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from clickledger.operators import attribution, campaigns, facts, journeys, staging
 from clickledger.plans import attribution as attribution_jobs
 from clickledger.plans import campaigns as campaign_jobs
+from clickledger.plans.incremental import stream_attribution
 from clickledger.plans.inputs import Inputs
-from tests.tables import assert_same_rows, clicks_of, tuples
+from tests.tables import assert_same_rows, clicks_of, tuples, write_raw_tables
 
 # Campaign, attributed conversions, spend and cost per acquisition under each model.
 EXPECTED = {
@@ -64,6 +65,26 @@ def test_time_decay_survives_absurd_positions(spark):
     assert credited == {"10": 1.0, "20": 0.0, "30": None}
 
 
+def test_time_decay_tells_huge_weights_apart_everywhere(spark, tmp_path):
+    # User 2's clicks are seven positions apart, on either side of the boundary between two eras.
+    data_dir = write_raw_tables(
+        tmp_path,
+        ad_events="""
+        uid,timestamp,campaign,click,conversion,click_pos,click_nb
+        1,1,10,1,1,6800,3
+        2,1,30,1,1,3584,3
+        2,2,40,1,1,3591,3
+        1,2,20,1,1,7000,3
+        """,
+    )
+    expected = [("10", 0.0), ("20", 1.0), ("30", 0.33), ("40", 0.67)]
+    for job in (attribution_jobs.attribution_time_decay, attribution_jobs.attribution_comparison, stream_attribution):
+        rows = job(spark, data_dir).where("attribution_model = 'time_decay'")
+        assert tuples(rows, "campaign_id", "attributed_conversions") == expected
+    credits = tuples(attribution_jobs.touchpoint_credits(spark, data_dir), "campaign_id", "time_decay_credit")
+    assert_same_rows(credits, zip(dict(expected), [0.5 ** (200 / 7), 1.0, 1 / 3, 2 / 3]), tolerance=1e-8)
+
+
 def test_zero_based_positions_lose_the_last_click_until_repaired(example):
     position = F.col("click_pos")
     shifted = example.raw("ad_events").withColumn("click_pos", F.when(position > 0, position - 1).otherwise(position))

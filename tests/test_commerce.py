@@ -7,6 +7,7 @@ import pytest
 from clickledger.operators import acquisition, channels
 from clickledger.plans import commerce
 from clickledger.sources.tables import inline_table
+from tests.tables import write_raw_tables
 
 
 def by_channel(rows, *columns):
@@ -65,6 +66,32 @@ def test_a_mapped_campaign_is_charged_to_its_own_channel(spark, example):
     assert spend == pytest.approx({"email": 6.5, "display": 0.25, "paid_search": 4.9575, "social": 1.6525, None: 0})
 
 
+def test_booked_channels_and_daily_rates_give_paid_channels_their_own_costs(spark, tmp_path):
+    data_dir = write_raw_tables(
+        tmp_path,
+        ad_events="uid,timestamp,campaign,cost\n1,86399,1,10\n1,86400,2,10\n1,-1,3,10\n1,0,4,1",
+        qualified_leads="mql_id,origin\nm1,paid_search\nm2,paid_search\nm3,social\nm4,email",
+        ad_calendar="day_index,brl_rate\n0,2\n0,2\n1,4",
+        campaign_channels="""
+            campaign,channel,entered_on
+            1,email,2018-01-01
+            1, Paid_Search,2018-01-02
+            1,,2018-01-03
+            2,video,2018-01-01
+            2,social,2018-01-01
+            4,video,2018-01-01
+        """,
+    )
+    columns = ("spend_basis", "spend_currency", "mapped_spend", "shared_spend", "cost_per_lead")
+    assert by_channel(commerce.channel_acquisition_cost(spark, data_dir), *columns) == {
+        "paid_search": ("mapped and shared", "BRL", 20, 20, 20),
+        "social": ("mapped and shared", "BRL", 40, 10, 50),
+        "video": ("mapped", "BRL", 2, 0, None),
+        "email": ("none", "BRL", 0, 0, 0),
+    }
+    assert by_channel(commerce.channel_acquisition_cost(spark, data_dir, brl_rate=5.0), "ad_spend")["video"] == (5,)
+
+
 def test_without_paid_leads_every_channel_bears_the_spend(example):
     costs = acquisition_costs(example, paid_channels=("radio",))
     assert costs["email"][0] == pytest.approx(13.36 / 6)

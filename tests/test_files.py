@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import logging
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from clickledger.plans import inspection, loading
 from clickledger.sources.delimited import normalize_columns, read_delimited
-from clickledger.sources.delivery import find_files, read_clickstream
+from clickledger.sources.delivery import DeliveredFiles, find_files, read_clickstream
 from clickledger.sources.filesystem import list_matches
 from clickledger.sources.schemas import AD_EVENTS, CLOSED_LEADS, SHOP_SELLERS
 from clickledger.sources.tables import inline_table, read_raw
@@ -117,6 +118,35 @@ def test_loading_replaces_the_table_sets_bad_records_aside_and_warns(spark, tmp_
     ]
 
 
+def test_a_load_reads_a_file_once_and_recounts_only_long_ones_with_faults(spark, tmp_path, monkeypatch):
+    lines = ["uid", *(["1", ""] * 100), "junk", *(["2"] * 100), "more junk"]
+    files = {"in/zipped.csv.gz": lines, "in/long.csv": lines, "in/clean.csv": ["uid", *["3"] * 200]}
+    entries = list_matches(spark, f"{write_files(tmp_path, files)}/in/*")
+    scanned, scan = [], TextFiles._scan
+    monkeypatch.setattr(TextFiles, "_scan", lambda text, read: scanned.extend(read) or scan(text, read))
+
+    delivery = DeliveredFiles(spark, {AD_EVENTS: entries}, split_bytes=200)
+    assert loading.load_source(delivery, AD_EVENTS, f"{tmp_path}/out", load_day=4) == (AD_EVENTS, 3, 600, 4)
+    assert Counter(entry.name for entry in scanned) == {"zipped.csv.gz": 1, "clean.csv": 1, "long.csv": 2}
+    assert tuples(read_raw(spark, f"{tmp_path}/out/raw", "ad_events").select("load_day").distinct()) == [(4,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/rejected/ad_events"), "file_path", "line_no") == [
+        (name, number) for name in ("in/long.csv", "in/zipped.csv.gz") for number in (202, 303)
+    ]
+
+
+def test_a_quoted_line_break_never_becomes_rows(spark, tmp_path):
+    def load(*record):
+        folder = write_files(tmp_path / "in", {"shop_sellers/a.csv": ["seller_id,seller_city", *record, "s2,b"]})
+        return tuples(loading.ingest_sources(spark, folder, f"{tmp_path}/out", [SHOP_SELLERS]))
+
+    assert load('s1,"two', 'lines"')[0][3:5] == (1, 2)
+    with pytest.raises(SparkRuntimeException, match="open_quote"):
+        read_delimited(spark, f"{tmp_path}/in/shop_sellers").collect()
+    with pytest.raises(ValueError, match="a.csv, line 2"):
+        load('s1,"three', "whole", 'lines"')
+    assert tuples(read_raw(spark, f"{tmp_path}/out/raw", "shop_sellers"), "seller_id") == [("s2",)]
+
+
 def test_quarantine_holds_exactly_what_a_load_rejects(spark, awkward_dir, tmp_path):
     quarantined = inspection.quarantine_bad_lines(spark, awkward_dir, str(tmp_path))
     loading.load_raw_sources(spark, awkward_dir, str(tmp_path))

@@ -9,16 +9,27 @@ from pyspark.sql import functions as F
 from clickledger import cli
 from clickledger.functions.numbers import DAY
 from clickledger.operators import attribution, sessions
-from clickledger.plans import incremental
+from clickledger.plans import incremental, loading
+from clickledger.plans.catalog import all_jobs
 from clickledger.plans.inputs import Inputs
+from clickledger.session import run_concurrently
 from clickledger.sources import filesystem
 from clickledger.sources.batch_table import BatchTable
+from clickledger.sources.intake import ChangedInputError
 from clickledger.sources.tables import read_raw
-from clickledger.streaming import clickstream, feeds, leads, orders, reports
-from clickledger.streaming.merging import RevisedTotals
+from clickledger.streaming import clickstream, feeds, leads, merging, orders, reports
 from tests import awkward_data
-from tests.tables import assert_matches_definition, assert_same_rows, clicks_of, raw_table, tuples, write_raw_tables
-
+from tests.tables import (
+    assert_matches_definition,
+    assert_same_rows,
+    clicks_of,
+    raw_table,
+    temporary_settings,
+    tuples,
+    write_raw_tables,
+)
+
+LIVE_JOBS = [job for job in all_jobs().values() if job.__module__ == incremental.__name__]
 DEFINITIONS = {
     clickstream.LatestClicks: "upsert_touchpoints",
     clickstream.DistinctClicks: "stream_touchpoints",
@@ -44,8 +55,8 @@ def stop_before_publishing(patch, unless="history"):
 
 @pytest.mark.parametrize("kind", DEFINITIONS)
 def test_order_repeats_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, kind):
-    monkeypatch.setattr(RevisedTotals, "max_history_pieces", 1)
-    batches = list(feeds.split_evenly(read_raw(spark, awkward_dir, "ad_events")).values())
+    monkeypatch.setattr(merging, "MAX_PIECES", 1)
+    batches = feeds.split_evenly(read_raw(spark, awkward_dir, "ad_events"))
     kind(spark, str(tmp_path)).apply("2", batches[2])
     before = tuples(kind(spark, str(tmp_path)).read())
 
@@ -124,7 +135,7 @@ def test_credit_that_shrinks_to_almost_nothing_leaves_no_residue(spark, tmp_path
         table.apply(str(number), raw_table(spark, "ad_events", rows))
     at_once = attribution.attribution_comparison(clicks_of(spark, sum(late, early)))
     assert_same_rows(table.read().collect(), at_once.collect())
-    assert_same_rows(spark.read.parquet(table.report_path).collect(), at_once.collect())
+    assert_same_rows(spark.read.parquet(*table.read().inputFiles()).collect(), at_once.collect())
 
 
 def test_payments_and_items_wait_for_their_order(spark, awkward_dir, tmp_path):
@@ -140,38 +151,105 @@ def test_payments_and_items_wait_for_their_order(spark, awkward_dir, tmp_path):
 
 def test_deals_may_arrive_long_before_their_leads(spark, awkward_dir, tmp_path, monkeypatch):
     both = leads.leads_and_deals(*(read_raw(spark, awkward_dir, name) for name in ("qualified_leads", "closed_leads")))
-    batches = {"deals": both.where("won_date IS NOT NULL"), **feeds.split_evenly(both.where("won_date IS NULL"))}
+    batches = {"deals": both.where("won_date IS NOT NULL")}
+    batches |= zip(("some leads", "more leads", "last leads"), feeds.split_evenly(both.where("won_date IS NULL")))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_publishing(patch)
-        leads.LeadClosures(spark, str(tmp_path)).apply("share_2_of_3", batches["share_2_of_3"])
+        leads.LeadClosures(spark, str(tmp_path)).apply("more leads", batches["more leads"])
     for name in [*batches, "deals"]:
         leads.LeadClosures(spark, str(tmp_path)).apply(name, batches[name])
     assert_matches_definition(leads.LeadClosures(spark, str(tmp_path)).read(), "stream_lead_closures", awkward_dir)
 
 
-@pytest.mark.parametrize("job", [incremental.incremental_campaign_cpa, incremental.stream_campaign_hourly])
-def test_a_job_run_again_goes_on_with_the_days_that_have_come_since(spark, tmp_path, monkeypatch, job):
-    events, target = awkward_data.tables()["ad_events"], str(tmp_path / "warehouse")
+def test_jobs_run_again_take_in_every_new_file_even_after_a_stop(spark, tmp_path, monkeypatch):
+    tables, data_dir, target = awkward_data.tables(), str(tmp_path / "raw"), str(tmp_path / "warehouse")
 
-    def raw_tables_after(day):
-        return write_raw_tables(tmp_path / f"day{day}", ad_events=[row for row in events if row["load_day"] <= day])
+    def deliver(third):
+        """Every third row, so that each delivery adds to the days, orders and leads that are already known."""
+        for name in ("ad_events", "qualified_leads", "closed_leads", "shop_orders", "order_payments", "order_items"):
+            rows = raw_table(spark, name, tables[name][third::3]).coalesce(1)
+            rows.write.parquet(f"{data_dir}/{name}.parquet", "append")
+
+    def run_and_compare(job):
+        assert_matches_definition(job(spark, data_dir, target, batches=2), job.__name__, data_dir)
+
+    def run_and_stop(job):
+        with pytest.raises((InterruptedError, StreamingQueryException)):
+            job(spark, data_dir, target, batches=1)
+
+    deliver(0)
+    run_concurrently(spark, run_and_compare, LIVE_JOBS)
+    deliver(1)
+    with monkeypatch.context() as patch:
+        stop_before_publishing(patch, unless="intake")
+        run_concurrently(spark, run_and_stop, LIVE_JOBS)
+    deliver(2)
+    for _ in range(2):
+        run_concurrently(spark, run_and_compare, LIVE_JOBS)
+
+
+def test_every_loaded_row_reaches_every_live_table(spark, awkward_dir, tmp_path):
+    loading.load_raw_sources(spark, awkward_dir, str(tmp_path))
+    raw = loading.raw_folder(str(tmp_path))
+    assert len(LIVE_JOBS) == 9 and not read_raw(spark, raw, "ad_events").where("click = 1 AND load_day = 0").isEmpty()
+    run_concurrently(spark, lambda job: assert_matches_definition(job(spark, raw), job.__name__, raw), LIVE_JOBS)
 
-    job(spark, raw_tables_after(0), target)
-    with monkeypatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
-        stop_before_publishing(patch)
-        job(spark, raw_tables_after(3), target)
-    for data_dir in [raw_tables_after(8)] * 2:
-        assert_matches_definition(job(spark, data_dir, target), job.__name__, data_dir)
+
+@pytest.mark.parametrize("job", [incremental.upsert_touchpoints, incremental.stream_campaign_hourly])
+def test_input_that_was_taken_in_and_then_changed_is_an_error(spark, tmp_path, job):
+    def write(uid):
+        return write_raw_tables(tmp_path / "raw", ad_events=[{"uid": uid, "timestamp": 0, "click": 1, "load_day": 0}])
+
+    assert job(spark, write(1), str(tmp_path)).count() == 1
+    with pytest.raises(ChangedInputError, match="ad_events.parquet"):
+        job(spark, write(2), str(tmp_path))
 
 
 @pytest.mark.parametrize("days", [[], [4], [-5, 0, 0, 1, 70], [-(2**31), 2**31 - 1]])
 def test_deliveries_are_at_least_three_ascending_and_complete(spark, days):
     deliveries = feeds.split_by_load_day(raw_table(spark, "ad_events", [{"load_day": day} for day in days]))
     assert len(deliveries) >= 3
-    assert [day for rows in deliveries.values() for (day,) in tuples(rows, "load_day")] == days
+    assert [day for rows in deliveries for (day,) in tuples(rows, "load_day")] == days
+
+
+def test_an_event_without_a_delivery_day_is_an_error(spark):
+    with pytest.raises(ValueError, match="1 ad events have no load_day"):
+        feeds.split_by_load_day(raw_table(spark, "ad_events", [{"load_day": 1}, {"uid": 1}]))
 
 
-def test_later_deliveries_are_never_named_after_days_that_are_already_in(spark):
-    events = raw_table(spark, "ad_events", [{"load_day": day} for day in (4, 5, 6)])
-    assert list(feeds.split_by_load_day(events, ["days_4_to_5", "stream-9"])) == ["days_6_to_6"]
-    assert feeds.split_by_load_day(events, ["days_4_to_6"]) == {}
+def rows_written_by(table, batch_id):
+    return table.table.read(batches=[batch_id]).count()
+
+
+def test_a_small_batch_of_orders_writes_no_more_rows_than_it_has(spark, sample_dir, tmp_path):
+    inputs = Inputs(spark, sample_dir)
+    changes = orders.order_changes(inputs.orders(), inputs.payments(), inputs.items())
+    few, table = feeds.split_evenly(changes, 100)[0], orders.CurrentOrders(spark, str(tmp_path))
+    table.apply("most", changes.exceptAll(few))
+    table.apply("few", few)
+    assert 0 < rows_written_by(table, "few") <= few.count()
+    assert_matches_definition(table.read(), "upsert_order_facts", sample_dir)
+
+
+@pytest.mark.parametrize("kind", [clickstream.UserSessions, clickstream.ConversionJourneys])
+def test_one_very_late_event_writes_one_row(spark, sample_dir, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(merging, "MAX_PIECES", 2)
+    events, table = read_raw(spark, sample_dir, "ad_events"), kind(spark, str(tmp_path))
+    late = events.where("click = 1 AND conversion = 1 AND conversion_id > 0").dropna().orderBy("timestamp").limit(1)
+    table.apply("history", events)
+    history_files = set(table.table.read().inputFiles())
+    table.apply("late", late)
+    assert rows_written_by(table, "late") == 1
+    table.apply("later still", late)
+    assert len(table.table.periods()) == 2 and history_files < set(table.table.read().inputFiles())
+
+
+def test_the_history_of_untouched_users_is_dropped_before_any_shuffle(spark, sample_dir, tmp_path, capsys):
+    events, table = read_raw(spark, sample_dir, "ad_events"), reports.CampaignCosts(spark, str(tmp_path))
+    table.apply("history", events)
+    table.apply("one more", events.where("click = 1").dropna().limit(1))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.revisions("one more").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
+    assert table.revisions("one more").count() == 2

@@ -10,11 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import floor_div
-from clickledger.operators import attribution, campaigns, channels, facts, salting, skew
+from clickledger.operators import attribution, campaigns, channels, facts, salting, skew, staging
 from clickledger.plans.catalog import all_jobs
 from clickledger.plans.inputs import Inputs
 from clickledger.sources import workspace
-from tests.tables import assert_matches_definition, temporary_settings, tuples
+from tests.tables import assert_matches_definition, raw_table, temporary_settings, tuples
 
 # Thresholds scaled down, so that a small table is planned like one that is too big to broadcast.
 AS_IF_LARGE = {
@@ -60,7 +60,8 @@ def salt_small_tables(monkeypatch):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salting_changes_no_row(skewed, salt_small_tables, how):
+def test_salting_changes_no_row(skewed, salt_small_tables, monkeypatch, how):
+    monkeypatch.setattr(salting, "MIN_HOT_ROWS", 300)
     lookup = skewed.groupBy("key").count().where("key IS NULL OR key % 2 = 0")
     assert len(salting.hot_key_hashes(skewed, ["key"])) == 2
     salted, plain = (join(skewed, lookup, ["key"], how) for join in (salting.join_salted, skew.join_lookup))
@@ -75,6 +76,29 @@ def test_copies_too_small_for_spark_to_notice_are_still_spread_out(spark, skewed
     assert largest_task < 60_000 / 8
 
 
+def test_a_large_key_is_hot_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_HOT_ROWS", 1_000)
+    rows = spark.range(1_000_000).selectExpr("if(id % 500 = 0, -1, id) AS key")
+    assert salting.hot_key_hashes(rows, ["key"]) == [rows.select(F.xxhash64("key")).first()[0]]
+
+
+def test_a_much_repeated_deal_is_spread_out_too(spark, salt_small_tables):
+    leads = staging.stage_qualified_leads(raw_table(spark, "qualified_leads", "mql_id\nm1\nm2"))
+    deals = staging.stage_closed_leads(raw_table(spark, "closed_leads", [{"mql_id": "m1"}] * 8_000).repartition(8))
+    with temporary_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        per_task = tuples(facts.fact_leads(leads, deals).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 8_001 and max(per_task)[0] < 8_000 / 2
+
+
+def test_filters_reach_the_parquet_scan(spark, sample_dir, plan_of, monkeypatch):
+    def pushed(name):
+        return re.search(r"PushedFilters: (.*)", plan_of(all_jobs()[name](spark, sample_dir)))[1]
+
+    monkeypatch.setattr("clickledger.plans.attribution.store", lambda rows, *_: rows)
+    assert "IsNull(uid)" in pushed("check_not_null")
+    assert all(each in pushed("attribution_linear") for each in ("EqualTo(conversion,1)", "GreaterThan(click_nb,0)"))
+
+
 @pytest.mark.parametrize(
     "name",
     [

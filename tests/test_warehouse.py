@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from inspect import cleandoc
 from pathlib import Path
 
@@ -11,8 +12,10 @@ import pytest
 from clickledger import cli
 from clickledger.plans import sql, warehouse
 from clickledger.plans.warehouse import LAYER_OF, MissingSourceError, UnfinishedTableError, Warehouse
-from clickledger.sources.schemas import AD_EVENTS
-from tests import examples
+from clickledger.sources import filesystem, metastore
+from clickledger.sources.schemas import AD_EVENTS, SOURCES
+from clickledger.sources.tables import replace_table
+from tests import awkward_data, examples
 from tests.tables import assert_matches_definition, query, tuples, write_files, write_raw_tables
 
 STORED = {name for name, layer in LAYER_OF.items() if layer != "staging"}
@@ -50,7 +53,7 @@ def test_resuming_keeps_finished_tables_and_rebuilds_a_half_written_one(spark, a
     with pytest.raises(InterruptedError):
         Warehouse(spark, str(tmp_path)).build(awkward_dir, on_written=stop_before_finishing("fact_leads"))
     # Cut the unfinished table short, as a stop in the middle of writing would have left it.
-    for part in Path(tmp_path, "facts/fact_leads").glob("part-*"):
+    for part in Path(tmp_path, "versions/00000001/facts/fact_leads").glob("part-*"):
         pyarrow.parquet.write_table(pyarrow.parquet.read_table(part).slice(0, 1), part)
 
     resumed, written = Warehouse(spark, str(tmp_path)), []
@@ -65,12 +68,61 @@ def test_nothing_is_kept_once_the_raw_tables_have_changed(spark, tmp_path):
     data_dir, target = write_raw_tables(tmp_path / "raw"), str(tmp_path / "warehouse")
     with pytest.raises(InterruptedError):
         Warehouse(spark, target).build(data_dir, on_written=stop_before_finishing("fact_leads"))
-    assert Warehouse(spark, target).is_finished("fact_touchpoints")
+    assert Warehouse(spark, target).latest_refresh().has_note("fact_touchpoints")
 
     write_raw_tables(tmp_path / "raw", ad_events=examples.AD_EVENTS)
     with pytest.raises(InterruptedError):
         Warehouse(spark, target).build(data_dir, resume=True, on_written=stop_before_finishing("fact_touchpoints"))
-    assert not Warehouse(spark, target).is_finished("fact_touchpoints")
+    assert not Warehouse(spark, target).latest_refresh().has_note("fact_touchpoints")
+
+
+def test_a_failed_refresh_leaves_every_published_table_as_it_was(spark, awkward_dir, tmp_path):
+    report = warehouse.publish_warehouse(spark, awkward_dir, str(tmp_path / "out"), earlier_day=3)
+    tables = awkward_data.tables()
+    tables["ad_events"] = [row for row in tables["ad_events"] if row["load_day"] < 3]
+    earlier_dir = write_raw_tables(tmp_path / "earlier", **tables)
+    for phase, data_dir in {"before": earlier_dir, "stopped": earlier_dir, "after": awkward_dir}.items():
+        models = [row for row in query(data_dir, sql.definition("build_warehouse")) if row["table_name"] in STORED]
+        assert tuples(report.where(report.phase == phase)) == sorted((phase, *row.values()) for row in models)
+    assert [Path(path).name for path in Warehouse(spark, str(tmp_path / "out")).obsolete_folders()] == ["00000001"]
+
+
+def test_a_file_rewritten_at_the_same_size_is_noticed(spark, tmp_path):
+    part = tmp_path / "table" / "part-0"
+    write_files(tmp_path, {"table/part-0": ["one"]})
+    before = filesystem.list_files(spark, [str(tmp_path)])
+    part.write_text("two\n")
+    os.utime(part, (0, part.stat().st_mtime + 5))
+    assert len(before) == 1 and filesystem.list_files(spark, [str(tmp_path)]) != before
+
+
+def test_the_catalog_follows_a_new_warehouse_in_all_five_layers(spark, example, awkward_dir, tmp_path):
+    warehouse.warehouse_catalog(spark, example.data_dir, str(tmp_path / "old"), prefix="moved_")
+    dictionary = warehouse.warehouse_catalog(spark, awkward_dir, str(tmp_path / "it's new"), prefix="moved_").collect()
+    tables = {("raw", source.name): f"FROM {source.name}" for source in SOURCES}
+    tables |= {(layer, name): sql.definition(name) for name, layer in LAYER_OF.items()}
+    assert sorted((*row[:4], *row[5:]) for row in dictionary) == sorted(
+        (*place, column, "view" if "staging" in place else "table", len(rows), sum(row[column] is None for row in rows))
+        for place, statement in tables.items()
+        for rows in [query(awkward_dir, statement)]
+        for column in rows[0]
+    )
+    types = {(row.table_name, row.column_name): row.data_type for row in dictionary}
+    assert (types["ad_events", "load_day"], types["stage_order_items", "item_total_brl"]) == ("int", "decimal(19,2)")
+
+
+def test_a_managed_table_is_never_dropped_to_free_its_name(spark, tmp_path):
+    spark.range(3).write.saveAsTable("somebody_elses")
+    with pytest.raises(FileExistsError, match="managed"):
+        metastore.register_table(spark, "somebody_elses", str(tmp_path), AD_EVENTS.schema)
+    assert spark.table("somebody_elses").count() == 3
+
+
+def test_a_table_outlives_a_failed_attempt_to_replace_it(spark, tmp_path):
+    replace_table(spark.range(3), f"{tmp_path}/table")
+    with pytest.raises(Exception, match="stopped for the test"):
+        replace_table(spark.range(9).where("raise_error('stopped for the test') IS NULL"), f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 3
 
 
 def test_refresh_reports_what_the_definitions_give_for_the_loaded_tables(spark, awkward_dir, tmp_path):

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.sources import filesystem
-from clickledger.sources.tables import raw_path
+from clickledger.sources.tables import raw_path, reads_less_than
 
 # What a summary may measure and still be broadcast. Text tasks need most of an executor's memory themselves.
 LOOKUP_BYTES = 32 << 20
@@ -20,8 +19,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Like :func:`read_table`, but a table too small to be read by every core is dealt out to them."""
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores or sum(filesystem.list_folder(spark, file)[0].size for file in files) > SPREAD_BYTES:
-        return rows
-    return rows.repartition(cores)
+    rows = read_table(spark, data_dir, name)
+    return rows.repartition(spark.sparkContext.defaultParallelism) if reads_less_than(rows, SPREAD_BYTES) else rows

@@ -11,6 +11,8 @@ from clickledger.operators.skew import join_lookup
 from clickledger.operators.staging import ABSENT
 from clickledger.sources.workspace import checkpoint, scratch_table
 
+EDGES_PER_TASK = 1_000_000
+
 
 def stitch_user_identities(raw_events: DataFrame) -> DataFrame:
     """Map each uid that has a conversion to its person: the uids linked by chains of shared conversions.
@@ -49,15 +51,17 @@ def with_person_ids(touchpoints: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """From undirected (node, parent) edges, one row per node that isn't the least of its component.
 
     ``parent`` is then that least node. This alternates the large-star and small-star steps of Kiveris et
     al. (2014), which halve long chains and never add edges. Before each pass every task collapses the
-    edges that it happens to hold, as a combiner would.
+    edges that it holds, as a combiner would; the more those are, up to ``edges_per_task``, the fewer passes.
     """
-    edges = edges.where(F.col("node") != F.col("parent")).distinct()
+    edges = edges.where(F.col("node") != F.col("parent"))
     while True:
+        edges = scratch_table(edges)
+        edges = edges.coalesce(edges.count() // edges_per_task + 1)
         edges = scratch_table(edges.mapInArrow(collapse_edges, "node long, parent long"))
         if _is_forest_of_stars(edges):
             return edges

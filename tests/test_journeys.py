@@ -96,7 +96,7 @@ def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark, capsys
     expected = [(node, min(members)) for members in components for node in members if node != min(members)]
 
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = identity.connected_components(inline_table(spark, edges, "node long, parent long"))
+        found = identity.connected_components(inline_table(spark, edges, "node long, parent long"), edges_per_task=50)
     assert tuples(found) == sorted(expected)
 
     # An estimate that compounds from pass to pass would stall the planner on longer chains.

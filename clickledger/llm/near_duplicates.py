@@ -163,18 +163,19 @@ def _around_hubs(members: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame, families: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
-    """One circle for each bucket that may still hide a link, in which all but the largest family probe."""
+    """The buckets that may still hide a link, as one circle per hub in which all but the largest family probe."""
     spokes = members.where(F.col("node") != F.col("hub")).join(families, "node", "left")
-    spokes = spokes.select(
-        F.col("bucket").alias("circle"), "node", "n_shingles", F.coalesce("parent", "node").alias("label")
-    )
-    spokes = scratch_table(_where_labels_differ(spokes, "circle"))
+    spokes = scratch_table(_where_labels_differ(spokes.withColumn("label", F.coalesce("parent", "node")), "bucket"))
 
     labelled_sets = sets.join(spokes.select("node", "label").distinct(), "node")
     shingles = labelled_sets.select("node", "label", F.explode("shingles").alias("shingle"))
     shared = _where_labels_differ(shingles, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
-    hopeful = spokes.join(shared, "node").where(settings.is_reached(F.col("shared"), F.col("n_shingles")))
-
+    hopeful = (
+        spokes.select(F.col("hub").alias("circle"), "node", "n_shingles", "label")
+        .join(shared, "node")
+        .where(settings.is_reached(F.col("shared"), F.col("n_shingles")))
+        .distinct()
+    )
     largest = (
         hopeful.groupBy("circle", "label")
         .count()

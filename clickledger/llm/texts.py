@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +18,9 @@ from clickledger.llm.arrays import GOLDEN, mix, offsets_of, ranges, to_lists
 
 # A task's working memory is a small multiple of this, or of its longest text.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_set(pattern: bytes) -> bytes:
@@ -122,7 +125,14 @@ def map_texts(
 
 
 def text_udf(compute: Callable[[Texts], pa.Array], result_type: str, slice_bytes: int) -> UserDefinedFunction:
-    """The Arrow UDF that applies ``compute`` to each of the :func:`slices` of a batch."""
+    """The Arrow UDF that applies ``compute`` to each of the :func:`slices` of a batch.
+
+    Unless the session says how large Arrow batches are, this sets that to ``BATCH_BYTES``: a task holds several
+    copies of a batch, and ten thousand long texts are too many.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm import crf, training
-from clickledger.llm.arrays import mix, offsets_of, owners, reduce_each, sorted_sets, to_lists
+from clickledger.llm.arrays import mix, offsets_of, owners, reduce_each, to_lists
 from clickledger.llm.spans import SPANS_TYPE
 from clickledger.llm.texts import ALPHANUMERIC, Texts, Words, map_texts, slices, split_words, struct
 
@@ -46,15 +46,17 @@ def project_labels(
 ) -> DataFrame:
     """Turn (doc_id, text) and (doc_id, label), where 1 marks a toxic document, into examples of (text, spans).
 
-    A *cue* is a word or prefix that mostly occurs in toxic documents, and in more of them than chance explains.
-    In a toxic document the words with a cue are marked; nothing else is. The examples are a sample of at most
-    ``max_documents`` texts and ``max_bytes``; see :func:`training.labelled_sample` for nulls and repeats.
+    A *cue* is a word or prefix that mostly occurs in toxic documents, and more often than chance explains; each
+    distinct word of a document counts once. In a toxic document the words with a cue are marked; nothing else is.
+    The examples are a sample of at most ``max_documents`` texts and ``max_bytes``; see
+    :func:`training.labelled_sample` for nulls and repeats.
     """
 
-    def distinct_cues(texts: Texts) -> pa.ListArray:
+    def cues_of_distinct_words(texts: Texts) -> pa.ListArray:
         words = split_words(texts, ALPHANUMERIC)
-        own = _features(words)[:-1]
-        return to_lists(*sorted_sets(own.T.ravel(), words.offsets * len(own)))
+        distinct = np.sort(np.unique(words.hashes() + mix(owners(words.offsets)), return_index=True)[1])
+        own = _features(words)[:-1, distinct]
+        return to_lists(own.T.ravel(), np.searchsorted(distinct, words.offsets) * len(own))
 
     sample = training.labelled_sample(docs, labels, max_documents, max_bytes)
     documents, toxic_documents = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -65,7 +67,7 @@ def project_labels(
         for count, rate in ((toxic, base_rate), (clean, 1 - base_rate))
     )
     cues = (
-        sample.select("label", F.explode(map_texts("text", distinct_cues, "array<int>")).alias("cue"))
+        sample.select("label", F.explode(map_texts("text", cues_of_distinct_words, "array<int>")).alias("cue"))
         .groupBy("cue")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where((toxic >= max(0.5, base_rate) * (toxic + clean)) & (evidence >= math.log(10 * documents + 1)))

@@ -93,7 +93,7 @@ def _window_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) ->
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     blocks = (items.agg(F.sum(F.octet_length(F.concat_ws(",", "*")))).first()[0] or 0) // block_bytes + 1
     for block in range(blocks):
-        yield _windows(items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).toArrow(), window_words)
+        yield _windows(items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).distinct().toArrow(), window_words)
 
 
 def _windows(items: pa.Table, window_words: int) -> _Windows:

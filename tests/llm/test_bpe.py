@@ -18,7 +18,7 @@ from clickledger.llm import bpe, jobs
 from tests.llm.corpus import ODD_TEXTS, documents, one_slice, prose, rows_of, with_clashing, write_tables
 from tests.tables import tuples
 
-PIECES = ["'", "s", "t", "re", "ll", "S", " ", " ", "\n", "\u00a0", "\x1c", "a", "é", "7", "½", "!", "😀", "<|endoftext|>"]
+PIECES = [*"'stS  \n\u00a0\x1caé7½!😀", "re", "ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +65,8 @@ def test_job_digests_sample_and_odd_texts(spark, sample_dir, tmp_path, library_i
 def test_decoding_odd_ids(spark, vocabulary, library_ids):
     hello, cut = library_ids("hello"), library_ids("😀")[:1]
     rows = [(None,), ([],), ([-1, *hello, None, 10**6],), (cut,), ([50256, *hello],)]
-    result = rows_of(spark, rows, "ids array<int>").select(bpe.decode("ids", vocabulary), bpe.decode("ids", vocabulary, True))
+    decoded = [bpe.decode("ids", vocabulary, skip_special_tokens) for skip_special_tokens in (False, True)]
+    result = rows_of(spark, rows, "ids array<int>").select(*decoded)
     assert list(map(tuple, result.collect())) == [
         ("", ""),
         ("", ""),

@@ -38,11 +38,13 @@ def test_only_maximal_conversations_are_rendered_however_they_are_cut(spark, par
         assert row.part == parts and row.text.count("<|im_start|>") <= part_turns
         trained = trained + [row.text[start:end] for start, end in row.trained_spans]
         found[row.conv_id] = text + row.text, trained, parts + 1, row.n_turns, row.n_copies
-    assert {conv_id: (text, trained, *counts) for conv_id, (text, trained, _, *counts) in found.items()} == {
-        conv_id: (rendered(said), [f"{text}<|im_end|>\n" for role, text in said if role != "user"], len(said), chats.count(said))
-        for conv_id, said in enumerate(chats)
-        if chats.index(said) == conv_id and not any(len(other) > len(said) and other[: len(said)] == said for other in chats)
-    }
+    expected = {}
+    for conv_id, said in enumerate(chats):
+        is_continued = any(len(other) > len(said) and other[: len(said)] == said for other in chats)
+        if chats.index(said) == conv_id and not is_continued:
+            answers = [f"{text}<|im_end|>\n" for role, text in said if role == "assistant"]
+            expected[conv_id] = rendered(said), answers, len(said), chats.count(said)
+    assert {conv_id: (text, trained, *counts) for conv_id, (text, trained, _, *counts) in found.items()} == expected
 
 
 def test_nulls_ties_and_long_texts(spark):
@@ -54,7 +56,8 @@ def test_nulls_ties_and_long_texts(spark):
     nulls, tied, *others = tuples(result, "conv_id", "n_copies", "text")
     assert nulls == (1, 1, rendered([("unknown", ""), ("user", "last")]))
     assert tied in [(2, 2, rendered(("user", text) for text in order)) for order in ("ab", "ba")]
-    assert others == [(4, 1, rendered([("user", long)])), (5, 1, rendered([("ab", "c")])), (6, 1, rendered([("a", "bc")]))]
+    alone = {4: ("user", long), 5: ("ab", "c"), 6: ("a", "bc")}
+    assert others == [(conv_id, 1, rendered([line])) for conv_id, line in alone.items()]
 
 
 def test_empty_table(spark):

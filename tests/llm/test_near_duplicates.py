@@ -61,7 +61,8 @@ def test_groups_match_brute_force_however_the_tiles_are_cut(spark, hard_rows, bl
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(2), 50)
-    rows = [(5, text), (5, text), (7, text + " more"), (None, text), (8, None), (9, None), (9, None), (3, "b"), (3, "a")]
+    rows = [(5, text), (5, text), (7, text + " more"), (None, text)]
+    rows += [(8, None), (9, None), (9, None), (3, "b"), (3, "a")]
     kept = drop_near_duplicates(with_clashing(rows_of(spark, rows), "kept", "count", "row"))
     assert kept.columns == ["doc_id", "text", "kept", "count", "row"]
     assert tuples(kept, "doc_id", "text") == [(None, text), (3, "a"), (5, text), (8, None), (9, None)]

@@ -23,7 +23,8 @@ SPAM = " BUY!!! $$$ NOW!!!" * 20
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     weights = {name: rng.normal(0, 0.5, values.shape) for name, values in quality._initial_weights(0).items()}
-    features, bags, labels = rng.normal(0, 0.3, (7, len(weights["encoder"]))), np.array([0, 1, 4, 7]), np.array([1, 0, 1])
+    features = rng.normal(0, 0.3, (7, len(weights["encoder"])))
+    bags, labels = np.array([0, 1, 4, 7]), np.array([1, 0, 1])
 
     def loss(changed):
         scores = quality._Network({**weights, **changed}, features, bags).scores

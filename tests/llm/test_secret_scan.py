@@ -44,7 +44,7 @@ def brute_force(doc_id, text):
 
 def test_pattern_spans_match_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(9)
-    pieces = ["token", "PassWD", "api_key", "ſecret", "=", ":", " ", '"', "'", "abcde", "0123456789ab", "AKIA", "Z" * 8]
+    pieces = ["token", "PassWD", "api_key", "ſecret", *"=: \"'", "abcde", "0123456789ab", "AKIA", "Z" * 8]
     texts = ["".join(rng.choices([*pieces, "😀", "\n", "token="], k=rng.randint(1, 40))) for _ in range(1_500)]
     texts += ["token:token:abcdefg", "a" * 23, "a" * 24, "AKIA" + "7" * 15, "AKIA" + "7" * 16, *ODD_TEXTS]
     texts += ["é token=hunter2 " * 20_000] * 2

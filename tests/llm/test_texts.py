@@ -29,7 +29,8 @@ def test_words_are_equal_exactly_when_their_hashes_are(texts):
 
 def test_slices_are_bounded_but_never_cut_a_text():
     column = pa.array(["skipped", "ab", None, "cd", "a long text", "e"])[1:]
-    assert [part.to_arrow().to_pylist() for part in slices(column, 4)] == [[b"ab", b"", b"cd"], [b"a long text"], [b"e"]]
+    parts = [part.to_arrow().to_pylist() for part in slices(column, 4)]
+    assert parts == [[b"ab", b"", b"cd"], [b"a long text"], [b"e"]]
 
 
 def test_running_totals(spark):
@@ -49,4 +50,5 @@ def test_overlapping_and_touching_spans_are_replaced_once(spark):
     def masked(spans):
         return "".join("#" if any(start <= at < end for start, end in spans) else each for at, each in enumerate(text))
 
-    assert [row[0] for row in result.collect()] == [*(re.sub("#+", "#", masked(spans)) for spans in cases), None, "kept"]
+    expected = [re.sub("#+", "#", masked(spans)) for spans in cases]
+    assert [row[0] for row in result.collect()] == [*expected, None, "kept"]

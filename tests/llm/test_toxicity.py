@@ -60,7 +60,8 @@ def test_marked_spans_teach_context(spark):
     rng, rows = random.Random(8), []
     for number in range(300):
         before, phrase = prose(rng, 10) + " ", "you toad" if number % 2 else "pond toad"
-        rows.append((f"{before}{phrase} {prose(rng, 10)}", [(len(before) + 4, len(before) + 8)] if number % 2 else None))
+        spans = [(len(before) + 4, len(before) + 8)] if number % 2 else None
+        rows.append((f"{before}{phrase} {prose(rng, 10)}", spans))
     model = toxicity.fit_toxicity_model(rows_of(spark, [*rows, (None, None)], f"text string, spans {SPANS_TYPE}"))
     assert [each.spans for each in assess(spark, model, ["ba you toad", "ba pond toad"])] == [[(7, 11)], []]
 

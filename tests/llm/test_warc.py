@@ -66,7 +66,8 @@ def test_foreign_files_and_pushed_predicates(spark, tmp_path):
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(FOREIGN)))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))
     records = read_warc(spark, str(tmp_path))
-    wanted = records.where("record_type IN ('response', 'resource') AND target_uri LIKE 'http://%' AND content_length > 4")
+    wanted = records.where("record_type IN ('response', 'resource') AND target_uri LIKE 'http://%'")
+    wanted = wanted.where("content_length > 4")
     assert tuples(wanted, "http_head", "payload") == [(b"HTTP/1.0 200 OK", b"body\r\n\r\n!!")] * 3
     assert "Filter " not in executed_plan(wanted)
     assert records.where("target_uri != 'http://example.org/'").count() == 0
@@ -98,7 +99,8 @@ def test_files_are_packed_into_even_partitions(spark, tmp_path):
     for name, size in {"a.warc": 90, "b.warc": 50, "c.warc.gz": 40, "_draft.warc": 999, "notes.txt": 999}.items():
         (tmp_path / name).write_bytes(bytes(size))
     planned = WarcReader(str(tmp_path), StructType.fromDDL("file string"), 100, 1).partitions()
-    assert sorted([path.rpartition("/")[2] for path in part.value] for part in planned) == [["a.warc"], ["b.warc", "c.warc.gz"]]
+    names = [[path.rpartition("/")[2] for path in part.value] for part in planned]
+    assert sorted(names) == [["a.warc"], ["b.warc", "c.warc.gz"]]
 
 
 def test_a_lost_attempt_leaves_no_second_copy(spark, tmp_path):

@@ -7,6 +7,7 @@ so the operators use the forms in this module wherever a key's rows are unbounde
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     of hot keys. It can only split a join whose sides both come straight from a shuffle, which a summary
     grouped by the join key does not. Null-safe equality hashes differently and so gives it that shuffle.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: f"{key}_{uuid.uuid4().hex[:8]}" for key in keys}
     same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 

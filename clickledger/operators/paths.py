@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.keys import id_number
 from clickledger.functions.numbers import HOUR, floor_div
 from clickledger.operators.facts import JOURNEY_KEY, in_journey
 from clickledger.operators.frames import top_ranked
-from clickledger.operators.skew import join_lookup, with_previous
+from clickledger.operators.skew import join_lookup, with_previous, with_running_count
 from clickledger.sources.workspace import checkpoint
 
 STEP_SEPARATOR = ">"
@@ -20,8 +20,8 @@ def top_conversion_paths(touchpoints: DataFrame, k: int = 100, long_path_steps:
     """The ``k`` most travelled paths of two or more steps; neighbouring clicks on one campaign are one step.
 
     Spelling a path out brings all its steps into one value. A path above ``long_path_steps`` is spelled
-    out only if enough journeys have its length for it to make the list, so that threshold changes the
-    plan but never the result.
+    out only if it can make the list, judged by its opening and by the journeys that share that and its length.
+    So that threshold changes the plan but never the result.
     """
     clicks = checkpoint(_mark_steps(touchpoints))
     lengths = clicks.groupBy(*JOURNEY_KEY).agg(F.count_if("starts_step").alias("step_count"))
@@ -30,9 +30,12 @@ def top_conversion_paths(touchpoints: DataFrame, k: int = 100, long_path_steps:
         return _most_travelled(_count_paths(clicks), k)
 
     leaders = checkpoint(_most_travelled(_count_paths(join_lookup(clicks, long_journeys, JOURNEY_KEY, "anti")), k))
-    needed = leaders.agg(F.when(F.count("*") == k, F.min("journeys")).otherwise(0)).scalar()
-    common_lengths = long_journeys.groupBy("step_count").count().where(F.col("count") >= needed)
-    contenders = join_lookup(long_journeys, common_lengths, ["step_count"], "semi")
+    contenders = long_journeys
+    if last := leaders.where(F.col("path_rank") == k).first():
+        openings = checkpoint(_openings(join_lookup(clicks, long_journeys, JOURNEY_KEY), last.step_count + 1))
+        needed = last.journeys + (F.col("opening") > last.campaign_path).cast("int")
+        promising = openings.groupBy("opening", "step_count").count().where(F.col("count") >= needed)
+        contenders = join_lookup(openings, promising, ["opening", "step_count"], "semi")
     long_paths = _count_paths(join_lookup(clicks, contenders, JOURNEY_KEY, "semi"))
     return _most_travelled(leaders.drop("path_rank").unionByName(long_paths), k)
 
@@ -51,11 +54,24 @@ def _mark_steps(touchpoints: DataFrame) -> DataFrame:
     )
 
 
-def _count_paths(clicks: DataFrame) -> DataFrame:
+def _steps() -> Column:
+    """Aggregate over a journey's marked clicks: its campaigns in order, as text."""
     steps = F.sort_array(F.collect_list(F.when(F.col("starts_step"), F.struct("time", "campaign"))))
+    return steps["campaign"].cast("array<string>")
+
+
+def _openings(clicks: DataFrame, length: int) -> DataFrame:
+    """Each journey's ``step_count`` with its first ``length`` steps, found without gathering the others."""
+    steps = clicks.where("starts_step")
+    counted = with_running_count(steps, JOURNEY_KEY, ["time", "campaign"], floor_div("time", HOUR))
+    first_steps = counted.where(F.col("rows_before") < length).groupBy(*JOURNEY_KEY, "step_count")
+    return first_steps.agg(F.array_join(_steps(), STEP_SEPARATOR).alias("opening"))
+
+
+def _count_paths(clicks: DataFrame) -> DataFrame:
     return (
         clicks.groupBy(*JOURNEY_KEY)
-        .agg(steps["campaign"].cast("array<string>").alias("steps"), F.sum("spend").alias("spend"))
+        .agg(_steps().alias("steps"), F.sum("spend").alias("spend"))
         .where(F.size("steps") >= 2)
         .groupBy(F.array_join("steps", STEP_SEPARATOR).alias("campaign_path"), F.size("steps").alias("step_count"))
         .agg(F.count("*").alias("journeys"), F.sum("spend").alias("total_spend"))

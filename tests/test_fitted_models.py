@@ -85,7 +85,8 @@ def many_campaigns():
 
 
 def test_markov_effects_of_thousands_of_campaigns(spark, many_campaigns):
-    effects = dict(tuples(attribution_markov_removal(clicks_of(spark, many_campaigns)), "campaign_id", "removal_effect"))
+    result = attribution_markov_removal(clicks_of(spark, many_campaigns))
+    effects = dict(tuples(result, "campaign_id", "removal_effect"))
     chance_to_win = chain_solver(many_campaigns)[0]
     assert len(effects) == 2_100
     for campaign in (0, 777, 1_501, 2_099):

@@ -208,7 +208,10 @@ EXPECTED = {
     ),
     "delivery_lateness": ("true", [(0, 1, 0, 0, 0, 0), (7, 5, 0, 3, 7, 56), (8, 2, 1, 0, 0, 0)]),
     "journey_length_profile": ("true", [(1, 1, 0.0, 4, 4.0), (2, 1, 0.0, 8, 8.0), (3, 1, 604800.0, 3, 3.0)]),
-    "landing_page_funnel": ("true", [("p1", "email", 3, 2, 2 / 3), ("p1", None, 1, 1, 1.0), (None, "email", 1, 1, 1.0)]),
+    "landing_page_funnel": (
+        "true",
+        [("p1", "email", 3, 2, 2 / 3), ("p1", None, 1, 1, 1.0), (None, "email", 1, 1, 1.0)],
+    ),
     "lead_cohort_funnel": (
         "true",
         [
@@ -301,7 +304,8 @@ def test_report_has_the_rows_worked_out_by_hand(spark, data_dir, name):
 def test_the_cost_interval_of_two_users(spark):
     rows = "uid,timestamp,click,conversion,click_nb,cost\n1,1,1,1,1,3\n2,1,1,1,1,1"
     margin = math.exp(1.96 * math.hypot(3 / 4 - 1 / 2, 1 / 4 - 1 / 2))
-    assert_same_rows(campaign_cpa_uncertainty(clicks_of(spark, rows)).collect(), [(None, 2, 2.0, 2 / margin, 2 * margin)])
+    result = campaign_cpa_uncertainty(clicks_of(spark, rows))
+    assert_same_rows(result.collect(), [(None, 2, 2.0, 2 / margin, 2 * margin)])
 
 
 def test_the_cost_interval_covers_the_true_cost_95_times_in_100(spark):

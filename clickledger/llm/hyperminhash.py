@@ -23,6 +23,9 @@ REGISTER_BYTES = 2
 
 _MAX_LEVEL = 31
 _BORROWED = np.uint16(1 << 15)
+# At [lender, borrower]: the lender's place in that borrower's fixed random order, then the lender.
+_PLACES = np.argsort(mix(np.arange(BUCKETS**2)).reshape(BUCKETS, BUCKETS), axis=0)
+_PREFERENCE = (_PLACES * BUCKETS + np.arange(BUCKETS)[:, None]).astype(np.uint16)
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,19 +63,13 @@ def sketch(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     own = np.zeros((len(offsets) - 1, BUCKETS), np.uint16)
     own[owners(filled), buckets] = level << MANTISSA_BITS | mantissa
 
-    preference, lenders = _lender_preference(), np.zeros_like(own)
+    lenders = np.zeros_like(own)
     for row in np.flatnonzero(np.diff(filled) % BUCKETS).tolist():
-        preference[buckets[filled[row] : filled[row + 1]]].min(axis=0, out=lenders[row])
+        _PREFERENCE[buckets[filled[row] : filled[row + 1]]].min(axis=0, out=lenders[row])
     borrowed = np.take_along_axis(own, lenders % BUCKETS, axis=1)
     return np.where((own > 0) | (borrowed == 0), own, borrowed | _BORROWED)
 
 
-def _lender_preference() -> np.ndarray:
-    """At [lender, borrower]: the lender's place in that borrower's fixed random order, then the lender."""
-    places = np.argsort(mix(np.arange(BUCKETS**2)).reshape(BUCKETS, BUCKETS), axis=0)
-    return (places * BUCKETS + np.arange(BUCKETS)[:, None]).astype(np.uint16)
-
-
 def own_registers(registers: np.ndarray) -> np.ndarray:
     """The sketches with 0 in place of every borrowed register."""
     return np.where(registers < _BORROWED, registers, 0)

@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm import hyperminhash
-from clickledger.llm.arrays import from_lists, to_lists
+from clickledger.llm.arrays import from_lists, offsets_of, to_lists
 from clickledger.llm.tables import LOOKUP_BYTES
-from clickledger.llm.texts import Texts, map_texts, struct
+from clickledger.llm.texts import Texts, map_texts, slices, struct
+from clickledger.operators.frames import stack, sum_by
 from clickledger.operators.identity import connected_components
 from clickledger.operators.skew import join_lookup
 from clickledger.sources.workspace import broadcast_if_small, scratch_table
@@ -65,22 +66,19 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = scratch_table(docs.select("doc_id", _sketch(settings).alias("set")).select("doc_id", "set.*"))
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    nodes = scratch_table(
-        linkable.groupBy("digest", "n_shingles", "registers").agg(
-            F.min("doc_id").alias("node"), F.count("*").alias("copies")
-        )
-    )
+    linkable = sketches.withColumnRenamed("doc_id", "node").where(F.isnotnull("node") & (F.col("n_shingles") > 0))
+    copied = linkable.groupBy("digest").agg(F.min("node").alias("parent"), F.count("*").alias("rows"))
+    copied = broadcast_if_small(copied.where(F.col("rows") > 1).drop("rows"), LOOKUP_BYTES)
+    copies = join_lookup(linkable, copied, ["digest"])
+    originals = copies.where(F.col("node") == F.col("parent")).drop("parent").distinct()
+    nodes = join_lookup(linkable, copied, ["digest"], "left_anti").unionByName(originals)
+
     members = scratch_table(_bucket_members(nodes, settings))
-    sets = scratch_table(_full_sets(docs, members, settings))
-
-    families = connected_components(_compare(_around_hubs(members), sets, settings))
-    undecided = _undecided(members, families, sets, settings)
-    copied = nodes.where(F.col("copies") > 1).select("digest", F.col("node").alias("parent"))
-    copies = join_lookup(linkable.select("digest", F.col("doc_id").alias("node")), copied, ["digest"])
-    groups = connected_components(
-        families.unionByName(_compare(undecided, sets, settings)).unionByName(copies.drop("digest"))
-    )
+    wanted = broadcast_if_small(members.select("node").distinct(), LOOKUP_BYTES)
+    texts = scratch_table(join_lookup(docs.toDF("node", "text"), wanted, ["node"], "left_semi").dropna().distinct())
+    families = connected_components(_compare(_around_hubs(members), texts, settings))
+    further_links = _compare(_undecided(members, families, texts, settings), texts, settings)
+    groups = connected_components(stack([families, further_links, copies.select("node", "parent")]))
     component = F.coalesce("parent", "doc_id")
     return join_lookup(sketches, groups.withColumnRenamed("node", "doc_id"), ["doc_id"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.equal_null("doc_id", component).alias("kept")
@@ -108,17 +106,24 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     return single.union(first.select("row.*"))
 
 
-def _sketch(settings: Settings, with_shingles: bool = False) -> Column:
+def _sketch(settings: Settings) -> Column:
     def describe(texts: Texts) -> pa.StructArray:
         shingles, offsets = hyperminhash.shingle_sets(texts, settings.shingle_words)
-        registers = pa.array([row.tobytes() for row in hyperminhash.sketch(shingles, offsets)], pa.binary())
-        if with_shingles:
-            return struct(registers=registers, shingles=to_lists(shingles.view(np.int64), offsets))
-        digests = hyperminhash.set_digests(shingles, offsets)
-        return struct(registers=registers, digest=digests, n_shingles=np.diff(offsets))
+        return struct(
+            registers=pa.array([row.tobytes() for row in hyperminhash.sketch(shingles, offsets)], pa.binary()),
+            digest=hyperminhash.set_digests(shingles, offsets),
+            n_shingles=np.diff(offsets),
+        )
+
+    return map_texts("text", describe, "struct<registers: binary, digest: binary, n_shingles: bigint>")
 
-    fields = "shingles: array<bigint>" if with_shingles else "digest: binary, n_shingles: bigint"
-    return map_texts("text", describe, f"struct<registers: binary, {fields}>")
+
+def _shingles(settings: Settings) -> Column:
+    def hashes(texts: Texts) -> pa.ListArray:
+        shingles, offsets = hyperminhash.shingle_sets(texts, settings.shingle_words)
+        return to_lists(shingles.view(np.int64), offsets)
+
+    return map_texts("text", hashes, "array<bigint>")
 
 
 def _bucket_members(nodes: DataFrame, settings: Settings) -> DataFrame:
@@ -147,13 +152,6 @@ def _bucket_members(nodes: DataFrame, settings: Settings) -> DataFrame:
     return join_lookup(banded, broadcast_if_small(buckets, LOOKUP_BYTES), ["bucket"])
 
 
-def _full_sets(docs: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
-    """(node, registers, shingles) for the nodes in any bucket. Only their texts are shingled a second time."""
-    wanted = broadcast_if_small(members.select("node").distinct(), LOOKUP_BYTES)
-    texts = join_lookup(docs.withColumnRenamed("doc_id", "node"), wanted, ["node"], "left_semi").distinct()
-    return texts.select("node", _sketch(settings, with_shingles=True).alias("set")).select("node", "set.*")
-
-
 def _around_hubs(members: DataFrame) -> DataFrame:
     """One circle for each hub, in which it alone is compared with the members of all its buckets."""
     is_hub = F.col("node") == F.col("hub")
@@ -162,20 +160,25 @@ def _around_hubs(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _undecided(members: DataFrame, families: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
+def _undecided(members: DataFrame, families: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """The buckets that may still hide a link, as one circle per hub in which all but the largest family probe."""
+    is_mixed = (F.min("label") < F.max("label")).alias("is_mixed")
     spokes = members.where(F.col("node") != F.col("hub")).join(families, "node", "left")
-    spokes = scratch_table(_where_labels_differ(spokes.withColumn("label", F.coalesce("parent", "node")), "bucket"))
-
-    labelled_sets = sets.join(spokes.select("node", "label").distinct(), "node")
-    shingles = labelled_sets.select("node", "label", F.explode("shingles").alias("shingle"))
-    shared = _where_labels_differ(shingles, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
-    hopeful = (
-        spokes.select(F.col("hub").alias("circle"), "node", "n_shingles", "label")
-        .join(shared, "node")
-        .where(settings.is_reached(F.col("shared"), F.col("n_shingles")))
+    spokes = spokes.withColumn("label", F.coalesce("parent", "node"))
+    spokes = scratch_table(
+        join_lookup(spokes, spokes.groupBy("bucket").agg(is_mixed).where("is_mixed"), ["bucket"], "left_semi")
+        .select(F.col("hub").alias("circle"), "node", "n_shingles", "label")
         .distinct()
     )
+
+    # A family shares with the others all its shingles but those that it alone has.
+    labelled_texts = texts.join(spokes.select("node", "label").distinct(), "node")
+    owned = labelled_texts.select("label", F.explode(_shingles(settings)).alias("shingle")).distinct()
+    private = owned.groupBy("shingle").agg(F.min("label").alias("label"), is_mixed).where("NOT is_mixed")
+    tally = owned.select("label", F.lit(1).alias("shared")).union(private.select("label", F.lit(-1)))
+    hopeful = join_lookup(spokes, sum_by(tally, "label"), ["label"])
+    hopeful = hopeful.where(settings.is_reached(F.col("shared"), F.col("n_shingles")))
+
     largest = (
         hopeful.groupBy("circle", "label")
         .count()
@@ -190,12 +193,7 @@ def _undecided(members: DataFrame, families: DataFrame, sets: DataFrame, setting
     )
 
 
-def _where_labels_differ(rows: DataFrame, key: str) -> DataFrame:
-    mixed = rows.groupBy(key).agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-    return join_lookup(rows, mixed.select(key), [key], "left_semi")
-
-
-def _compare(circles: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
+def _compare(circles: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Edges (node, parent) between labels, from comparing each probing member with the rest of its circle.
 
     The probing members of a circle fill its first blocks and the others the later ones. Every two blocks of
@@ -213,7 +211,7 @@ def _compare(circles: DataFrame, sets: DataFrame, settings: Settings) -> DataFra
     draw = F.xxhash64("node")
     tiles = (
         join_lookup(circles, sizes, ["circle"])
-        .join(sets, "node")
+        .join(texts, "node")
         .withColumn("block", F.when(probes, F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, idle)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), probing + F.when(probes, idle).otherwise(0) - 1)))
         .where(F.col("block") != F.col("other"))
@@ -221,8 +219,7 @@ def _compare(circles: DataFrame, sets: DataFrame, settings: Settings) -> DataFra
             F.xxhash64("circle", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
             "label",
             "probes",
-            "registers",
-            "shingles",
+            "text",
         )
     )
     return tiles.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, settings), "node long, parent long")
@@ -231,16 +228,18 @@ def _compare(circles: DataFrame, sets: DataFrame, settings: Settings) -> DataFra
 def _link_tile(tile: pa.Table, settings: Settings) -> pa.Table:
     """Estimate, then verify, the pairs of a tile that aren't connected yet; return one edge per merged label."""
     labels, probes = tile["label"].to_numpy(), tile["probes"].to_numpy()
-    registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint16).reshape(len(tile), -1)
-    registers = hyperminhash.own_registers(registers)
-    shingles, offsets = from_lists(tile["shingles"].combine_chunks())
+    texts = slices(tile["text"].combine_chunks())
+    parts = [hyperminhash.shingle_sets(part, settings.shingle_words) for part in texts]
+    shingles = np.concatenate([hashes for hashes, _ in parts])
+    offsets = offsets_of(np.concatenate([np.diff(bounds) for _, bounds in parts]))
+    registers = hyperminhash.own_registers(hyperminhash.sketch(shingles, offsets))
     numbered = pa.array(shingles).dictionary_encode()
     sets, sizes = to_lists(numbered.indices, offsets), np.diff(offsets)
     threshold = float(settings.threshold)
     tolerance = _ESTIMATE_MARGIN * math.sqrt(threshold * (1 - threshold))
 
     groups, waiting = labels.copy(), np.ones(len(tile), bool)
-    for probe in np.flatnonzero(probes).tolist():
+    for probe in np.flatnonzero(probes & (sizes > 0)).tolist():
         waiting[probe], size = False, sizes[probe]
         fits = settings.is_reached(np.minimum(sizes, size), np.maximum(sizes, size))
         others = np.flatnonzero(waiting & fits & (groups != groups[probe]))

@@ -4,7 +4,8 @@ Each operator has its own module, and ``jobs`` binds them to a folder of tables.
 depends on this package.
 
 Operators that judge one text at a time are column expressions, so they leave all other columns alone. Those
-that compare rows read only the columns they name and ignore the rest, whatever these are called.
+that compare rows read only the columns they name and ignore the rest, whatever these are called. For all of
+them an empty table gives an empty result with the usual columns.
 """
 
 import sys

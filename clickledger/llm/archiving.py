@@ -34,8 +34,9 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captu
     too many to broadcast.
 
     A null html is an empty payload, and a null url leaves the target header out. A repeated row is written as
-    often as it comes, each time as the same type. A page without an id is never revisited, and other columns
-    are ignored. ``captured_at`` is now by default.
+    often as it comes, each time as the same type. A page without an id is never revisited, a payload of any
+    size is one record, other columns are ignored, and an empty table writes no file. ``captured_at`` is now by
+    default.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))

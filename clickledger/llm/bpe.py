@@ -23,8 +23,9 @@ from clickledger.llm.texts import SLICE_BYTES, Texts, slice_bounds, text_udf
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _NO_MERGE = np.iinfo(np.int32).max
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+# A character's kind is the number of the group that it matches.
 _CHARACTER_KIND = regex.compile(r"(\p{L})|(\p{N})|(\s)|")
+_OTHER, _SPACE = 0, 3
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 # Letters and numbers assigned after Unicode 16, which the tokenizer file format still treats as symbols.
 _AFTER_UNICODE_16 = """
@@ -95,7 +96,8 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of each whole text, however long. A null or empty text has none.
 
     An added token such as ``<|endoftext|>`` gets its own id where the text spells it out; none is appended.
-    Among equal pairs the leftmost merges first, and equal texts have equal ids.
+    Among equal pairs the leftmost merges first, and repeated rows have equal ids. No other column is read, so
+    none can clash, and an empty table stays empty.
     """
     encoder = text_udf(lambda texts: encode_texts(texts, vocabulary), "array<int>", 2 * SLICE_BYTES)
     # Otherwise the optimiser copies the encoder into every Python function that reads the ids.

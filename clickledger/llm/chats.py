@@ -8,7 +8,8 @@ every conversation nor a conversation logged a million times forms a hot key. It
 
 Turns are rows of (conv_id, turn, role, text); other columns are ignored. A null role is ``unknown`` and a null
 text empty. Repeated rows count once. Turns go by ``turn``, null last, and tied ones by a hash of their content;
-the numbers themselves don't matter. A row without ``conv_id`` belongs to no conversation and is left out.
+the numbers themselves don't matter. A row without ``conv_id`` belongs to no conversation and is left out, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -59,11 +59,11 @@ def with_contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A window is
     ``window_words`` consecutive words of an item, or all words of a shorter one. The fields are ``n_words``;
     ``n_hit``, the words inside any occurrence of a window; ``item_ids``, distinct and sorted as strings;
-    ``spans``, the merged occurrences in code points; and ``contaminated``.
+    ``spans``, the merged occurrences in code points; and ``contaminated``, right on the limit too.
 
     Null and empty texts have no words, on either side, and an empty benchmark hits nothing. Repeated items
     count once; an item without an id hits words but isn't listed. Each row is judged alone and whole. Other
-    columns stay as they are, but for one named ``output``, which is replaced.
+    columns stay as they are, but for one named ``output``, which is replaced; an empty table stays empty.
 
     The benchmark reaches the tasks in blocks of about ``block_bytes``. Each further block is another pass.
     """

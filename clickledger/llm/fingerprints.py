@@ -39,7 +39,7 @@ def build_lexicon(
     """The ascending hashes of the terms of ``text`` whose ``ln(documents / documents with the term)`` is in the band.
 
     Terms are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Every row counts,
-    repeated, null and empty ones too, and an empty table gives an empty lexicon.
+    repeated, null and empty ones too. The band includes its ends, and an empty table gives an empty lexicon.
 
     The lexicon doesn't grow with the corpus: it can't exceed a document's mean number of distinct terms times
     ``exp(idf_band[1])``. A band so wide that it passes ``max_terms`` raises a ValueError.
@@ -62,7 +62,7 @@ def fingerprint(text: Column | str, lexicon: np.ndarray) -> Column:
     """The signatures of each whole text, eight hex digits per subset; zeros where it has no term of the subset.
 
     Texts with the same terms have the same fingerprint, in whatever order and number. That of a null, empty or
-    wordless text is all zeros.
+    wordless text is all zeros. No other column is read, so none can clash, and an empty table stays empty.
     """
     return map_texts(text, lambda texts: _fingerprints(texts, lexicon), "string")
 

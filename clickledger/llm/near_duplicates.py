@@ -62,7 +62,8 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
 
     A text that is null, empty or all white space has no shingles and links with nothing. Texts of any length
     are used whole. A repeated row is answered as often as it comes, and rows that share an id share a group. A
-    row without an id links with nothing, has no ``component_id`` and is kept.
+    row without an id links with nothing, has no ``component_id`` and is kept. A similarity right on the threshold
+    links. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = scratch_table(docs.select("doc_id", _sketch(settings).alias("set")).select("doc_id", "set.*"))

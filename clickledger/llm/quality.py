@@ -77,7 +77,8 @@ def assess_quality(text: Column | str, model: QualityModel) -> Column:
     """A struct of ``score``, the chance that the whole text is good, and each passage's ``attention``.
 
     A text is cut into equal passages of at most ``PASSAGE_BYTES``, however many that takes. A null or empty
-    text is one empty passage and is scored like any other. Equal texts get equal scores.
+    text is one empty passage and is scored like any other. Repeated rows get equal scores. No other column is
+    read, so none can clash, and an empty table stays empty.
     """
 
     def assess(texts: Texts) -> pa.StructArray:

@@ -32,8 +32,8 @@ def find_secrets(text: Column | str, margins: Mapping[int, int]) -> Column:
 
     Positions count code points, and ``end`` is exclusive. Matches of one kind are leftmost and don't overlap;
     those of different kinds may. ``value_start`` skips the name in an assignment. The last kind, ``random``,
-    marks the tokens that are discoveries under ``margins``. A null or empty text has no secrets, and equal
-    texts have the same.
+    marks the tokens that are discoveries under ``margins``. A null or empty text has no secrets, and repeated
+    rows have the same. No other column is read, so none can clash, and an empty table stays empty.
     """
     text = F.coalesce(text, F.lit(""))
     found = [

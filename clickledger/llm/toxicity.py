@@ -116,8 +116,8 @@ def assess_toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """A struct of ``score``, the chance that the whole text is toxic, and the offending ``spans``.
 
     A span covers a run of words that are each more likely toxic than not, in code points. A text of any length
-    is one chain. A null or empty text has no spans and the score of a text without evidence, and equal texts
-    get equal results.
+    is one chain. A null or empty text has no spans and the score of a text without evidence, and repeated rows
+    get equal results. No other column is read, so none can clash, and an empty table stays empty.
     """
 
     def assess(texts: Texts) -> pa.StructArray:

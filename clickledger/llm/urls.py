@@ -111,7 +111,8 @@ def judge_urls(
 
     The longest fitting rule decides, and of equally long ones a block. Without one, a page is blocked if its
     host's bad rate exceeds ``max_bad_rate`` with the given ``confidence``. A URL that is null or has no ``://``
-    has an empty host and path, and is judged like a host of an unknown suffix. Repeated rows are each answered.
+    has an empty host and path, and is judged like a host of an unknown suffix. Repeated rows are each answered,
+    a URL of any length is read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     rates = broadcast_if_small(rate_hosts(rows, reputation, confidence), LOOKUP_BYTES)

@@ -3,6 +3,9 @@
 A stage takes a session, the documents that its predecessor kept, and the folder of the corpus tables. All but
 the last return the columns that they were given. Each stage's result is stored as Parquet before the next one
 reads it, so a lost executor costs only tasks of the current stage.
+
+Every stage reads whole texts, however long, and gives no rows for none. Nulls in other columns and extra columns
+of any name pass through, and so do repeated rows, except at the stage that removes duplicates.
 """
 
 from __future__ import annotations

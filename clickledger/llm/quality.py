@@ -23,20 +23,13 @@ PASSAGE_BYTES = 320
 ENCODING_SIZE = 16
 ATTENTION_SIZE = 8
 
-_CHARACTER_KINDS = [
-    "aeiouy",
-    "bcdfghjklmnpqrstvwxz",
-    string.ascii_uppercase,
-    string.digits,
-    " ",
-    "\t",
-    "\r\n",
-    *string.punctuation,
-]
+# Small letters and non-ASCII characters are the unmarked rest, so a script that the labels lack isn't suspect.
+_CONTROLS = "".join(map(chr, range(9)))
+_CHARACTER_KINDS = [string.ascii_uppercase, string.digits, "\t", "\r\n", _CONTROLS, *string.punctuation]
 _WORD_LENGTH_LIMITS = [1, 2, 3, 4, 6, 9, 14, 24]
 _REPEATED_RUN_WORDS = 3
-# Besides the kinds above: control and non-ASCII bytes, longer words, and words that repeat the one before.
-_FEATURES = len(_CHARACTER_KINDS) + 2 + len(_WORD_LENGTH_LIMITS) + 1 + 1 + _REPEATED_RUN_WORDS
+# The two further features are longer words, and words that repeat the one before.
+_FEATURES = len(_CHARACTER_KINDS) + len(_WORD_LENGTH_LIMITS) + _REPEATED_RUN_WORDS + 2
 
 _STEPS, _STEP_SIZE, _BATCH_PASSAGES, _WEIGHT_DECAY = 400, 0.02, 1_000, 1e-3
 
@@ -59,7 +52,7 @@ def fit_quality_model(
     """Learn from (doc_id, text) and (doc_id, label), where 1 marks a good document.
 
     The fit uses a sample of at most ``max_documents`` labelled texts and ``max_bytes``; see
-    :func:`training.labelled_sample` for nulls and repeats. Without any label every text scores 0.5.
+    :func:`training.labelled_sample` for nulls and repeats. Without any label the model says 0.5.
     """
 
     def flat_features(texts: Texts) -> pa.ListArray:
@@ -77,15 +70,16 @@ def assess_quality(text: Column | str, model: QualityModel) -> Column:
     """A struct of ``score``, the chance that the whole text is good, and each passage's ``attention``.
 
     A text is cut into equal passages of at most ``PASSAGE_BYTES``, however many that takes. A null or empty
-    text is one empty passage and is scored like any other. Repeated rows get equal scores. No other column is
-    read, so none can clash, and an empty table stays empty.
+    text is one empty passage and scores 0. Repeated rows get equal scores. No other column is read, so
+    none can clash, and an empty table stays empty.
     """
 
     def assess(texts: Texts) -> pa.StructArray:
         features, bags = passage_features(texts)
         network = _Network(model.weights, (features - model.centre) / model.scale, bags)
         # The last bits of a matrix product depend on the other rows in it.
-        return struct(score=network.scores.round(9), attention=to_lists(network.attention.round(9), bags))
+        scores = network.scores.round(9) * (np.diff(texts.offsets) > 0)
+        return struct(score=scores, attention=to_lists(network.attention.round(9), bags))
 
     return map_texts(text, assess, "struct<score: double, attention: array<double>>")
 
@@ -109,7 +103,7 @@ def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     length_kinds = np.searchsorted(_WORD_LENGTH_LIMITS, np.arange(_WORD_LENGTH_LIMITS[-1] + 2))
     stutters = (hashes[1:] == hashes[:-1]) & (passage[1:] == passage[:-1])
     columns = [
-        shares(owners(cuts), byte_kinds, len(_CHARACTER_KINDS) + 2, np.diff(cuts)),
+        shares(owners(cuts), byte_kinds, len(_CHARACTER_KINDS) + 1, np.diff(cuts))[:, :-1],
         shares(passage, length_kinds.take(words.ends - words.starts, mode="clip"), length_kinds[-1] + 1, n_words),
         shares(passage[1:][stutters], 0, 1, n_words),
     ]
@@ -124,7 +118,7 @@ def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _byte_kinds() -> bytes:
     listed = {ord(character): kind for kind, characters in enumerate(_CHARACTER_KINDS) for character in characters}
-    return bytes(listed.get(byte, len(_CHARACTER_KINDS) + (byte >= 0x80)) for byte in range(256))
+    return bytes(listed.get(byte, len(_CHARACTER_KINDS)) for byte in range(256))
 
 
 class _Network:

@@ -47,7 +47,7 @@ def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
     good, copy, spoiled, long, *odd = (row[0] for row in unseen.select(quality.assess_quality("text", model)).collect())
     assert good == copy and min(good.score, long.score) > 0.9 and spoiled.score < 0.3
     assert sum(spoiled.attention) == pytest.approx(1) and sum(spoiled.attention[-2:]) > 0.5
-    assert all(0 <= each.score <= 1 for each in odd) and odd[0] == odd[1] and odd[0].attention == [1]
+    assert all(0 <= each.score <= 1 for each in odd) and odd[0] == odd[1] == (0, [1])
 
 
 def test_held_out_accuracy(spark, sample_dir):

@@ -20,7 +20,7 @@ from clickledger.sources.workspace import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality model rejects. Each row is judged by its own text, and a null text as an empty one."""
+    """Drop what the quality model rejects, null and empty texts among it. Each row is judged by its own text."""
     model = jobs.train_quality_model(spark, data_dir)
     return docs.where(quality.assess_quality("text", model)["score"] >= jobs.MIN_QUALITY)
 

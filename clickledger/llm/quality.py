@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from clickledger.llm import training
 from clickledger.llm.arrays import GOLDEN, from_lists, offsets_of, owners, ranges, to_lists
 from clickledger.llm.texts import NOT_WHITE_SPACE, Texts, map_texts, slice_bounds, split_words, struct
+from clickledger.llm.training import MAX_SAMPLE_BYTES, MAX_SAMPLE_DOCUMENTS, Weights, descend, labelled_sample, sigmoid
 
 PASSAGE_BYTES = 320
 ENCODING_SIZE = 16
@@ -39,27 +39,27 @@ class QualityModel(NamedTuple):
 
     centre: np.ndarray
     scale: np.ndarray
-    weights: training.Weights
+    weights: Weights
 
 
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents: int = training.MAX_SAMPLE_DOCUMENTS,
-    max_bytes: int = training.MAX_SAMPLE_BYTES,
+    max_documents: int = MAX_SAMPLE_DOCUMENTS,
+    max_bytes: int = MAX_SAMPLE_BYTES,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from (doc_id, text) and (doc_id, label), where 1 marks a good document.
 
     The fit uses a sample of at most ``max_documents`` labelled texts and ``max_bytes``; see
-    :func:`training.labelled_sample` for nulls and repeats. Without any label the model says 0.5.
+    :func:`labelled_sample` for nulls and repeats. Without any label the model says 0.5.
     """
 
     def flat_features(texts: Texts) -> pa.ListArray:
         features, bags = passage_features(texts)
         return to_lists(features.astype(np.float32).ravel(), bags * _FEATURES)
 
-    sample = training.labelled_sample(docs, labels, max_documents, max_bytes)
+    sample = labelled_sample(docs, labels, max_documents, max_bytes)
     table = sample.select("draw", "label", map_texts("text", flat_features, "array<float>").alias("features"))
     table = table.toArrow().sort_by("draw")
     features, offsets = from_lists(table["features"].combine_chunks())
@@ -124,18 +124,18 @@ def _byte_kinds() -> bytes:
 class _Network:
     """One forward pass over some bags, which keeps what the backward pass needs."""
 
-    def __init__(self, weights: training.Weights, features: np.ndarray, bags: np.ndarray) -> None:
+    def __init__(self, weights: Weights, features: np.ndarray, bags: np.ndarray) -> None:
         self.weights, self.features, self.bag = weights, features, owners(bags)
         self.encoded = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
         self.content = np.tanh(self.encoded @ weights["content"])
-        self.gate = training.sigmoid(self.encoded @ weights["gate"])
+        self.gate = sigmoid(self.encoded @ weights["gate"])
         relevance = (self.content * self.gate) @ weights["relevance"]
         unscaled = np.exp(relevance - np.maximum.reduceat(relevance, bags[:-1])[self.bag])
         self.attention = unscaled / np.add.reduceat(unscaled, bags[:-1])[self.bag]
         self.pooled = np.add.reduceat(self.attention[:, None] * self.encoded, bags[:-1])
-        self.scores = training.sigmoid(self.pooled @ weights["output"] + weights["output_bias"])
+        self.scores = sigmoid(self.pooled @ weights["output"] + weights["output_bias"])
 
-    def gradient(self, labels: np.ndarray) -> training.Weights:
+    def gradient(self, labels: np.ndarray) -> Weights:
         """The gradient of the bags' mean log loss."""
         weights, error = self.weights, (self.scores - labels) / len(labels)
         blame = error[self.bag] * self.attention
@@ -156,7 +156,7 @@ class _Network:
         }
 
 
-def _initial_weights(seed: int) -> training.Weights:
+def _initial_weights(seed: int) -> Weights:
     random = np.random.default_rng(seed)
     return {
         "encoder": random.normal(0, 0.05, (_FEATURES, ENCODING_SIZE)),
@@ -176,10 +176,10 @@ def _fit(features: np.ndarray, bags: np.ndarray, labels: np.ndarray, seed: int)
     centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
     batches = list(slice_bounds(bags, _BATCH_PASSAGES))
 
-    def gradient(weights: training.Weights, step: int) -> training.Weights:
+    def gradient(weights: Weights, step: int) -> Weights:
         first, last = batches[step % len(batches)]
         inputs = (features[bags[first] : bags[last]] - centre) / scale
         slopes = _Network(weights, inputs, bags[first : last + 1] - bags[first]).gradient(labels[first:last])
         return {name: slope + _WEIGHT_DECAY * weights[name] for name, slope in slopes.items()}
 
-    return QualityModel(centre, scale, training.descend(_initial_weights(seed), gradient, _STEPS, _STEP_SIZE))
+    return QualityModel(centre, scale, descend(_initial_weights(seed), gradient, _STEPS, _STEP_SIZE))

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm import crf, training
+from clickledger.llm import crf
 from clickledger.llm.arrays import mix, offsets_of, owners, reduce_each, to_lists
 from clickledger.llm.spans import SPANS_TYPE
 from clickledger.llm.texts import ALPHANUMERIC, Texts, Words, map_texts, slices, split_words, struct
+from clickledger.llm.training import MAX_SAMPLE_BYTES, MAX_SAMPLE_DOCUMENTS, Weights, descend, labelled_sample, sigmoid
 
 FEATURE_BITS = 23
 PREFIX_BYTES = (4, 5, 6, 7)
@@ -34,22 +35,22 @@ class ToxicityModel(NamedTuple):
     """The tagger's hashed ``features`` and ``weights``, and the logistic ``verdict`` on a document's marginals."""
 
     features: np.ndarray
-    weights: training.Weights
+    weights: Weights
     verdict: np.ndarray
 
 
 def project_labels(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents: int = training.MAX_SAMPLE_DOCUMENTS,
-    max_bytes: int = training.MAX_SAMPLE_BYTES,
+    max_documents: int = MAX_SAMPLE_DOCUMENTS,
+    max_bytes: int = MAX_SAMPLE_BYTES,
 ) -> DataFrame:
     """Turn (doc_id, text) and (doc_id, label), where 1 marks a toxic document, into examples of (text, spans).
 
     A *cue* is a word or prefix that mostly occurs in toxic documents, and more often than chance explains; each
     distinct word of a document counts once. In a toxic document the words with a cue are marked; nothing else is.
     The examples are a sample of at most ``max_documents`` texts and ``max_bytes``; see
-    :func:`training.labelled_sample` for nulls and repeats.
+    :func:`labelled_sample` for nulls and repeats.
     """
 
     def cues_of_distinct_words(texts: Texts) -> pa.ListArray:
@@ -58,7 +59,7 @@ def project_labels(
         own = _features(words)[:-1, distinct]
         return to_lists(own.T.ravel(), np.searchsorted(distinct, words.offsets) * len(own))
 
-    sample = training.labelled_sample(docs, labels, max_documents, max_bytes)
+    sample = labelled_sample(docs, labels, max_documents, max_bytes)
     documents, toxic_documents = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base_rate = (toxic_documents + 1) / (documents + 2)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -84,7 +85,7 @@ def project_labels(
     return sample.select("text", spans.alias("spans"))
 
 
-def fit_toxicity_model(examples: DataFrame, max_bytes: int = training.MAX_SAMPLE_BYTES) -> ToxicityModel:
+def fit_toxicity_model(examples: DataFrame, max_bytes: int = MAX_SAMPLE_BYTES) -> ToxicityModel:
     """Learn from (text, spans), where a word that overlaps a span is toxic and every other word is not.
 
     Null texts and spans are empty. Examples beyond ``max_bytes`` are thinned to about that by a hash of their
@@ -124,7 +125,7 @@ def assess_toxicity(text: Column | str, model: ToxicityModel) -> Column:
         words = split_words(texts, ALPHANUMERIC)
         slots = _slot_table(model.features).take(_features(words))
         inside, _ = _marginals(slots, words.offsets, model.weights)
-        score = training.sigmoid(_evidence(inside, words.offsets) @ model.verdict)
+        score = sigmoid(_evidence(inside, words.offsets) @ model.verdict)
         # The last bits depend on where in its slice a text lies.
         return struct(score=score.round(9), spans=_spans(texts, words, inside > 0.5))
 
@@ -178,7 +179,7 @@ def _spans(texts: Texts, words: Words, is_toxic: np.ndarray) -> pa.ListArray:
     return texts.spans(words.starts[is_toxic & ~across[:-1]], words.ends[is_toxic & ~across[1:]])
 
 
-def _marginals(slots: np.ndarray, offsets: np.ndarray, weights: training.Weights) -> tuple[np.ndarray, np.ndarray]:
+def _marginals(slots: np.ndarray, offsets: np.ndarray, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
     emission = np.append(0, weights["features"]).take(slots).sum(axis=0) + weights["bias"]
     return crf.marginals(emission, weights["coupling"][0], offsets)
 
@@ -191,10 +192,10 @@ def _evidence(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones_like(peak), np.log1p(expected), np.log1p(per_hundred_words), peak])
 
 
-def _fit_tagger(batches: list[_Batch], n_features: int) -> training.Weights:
+def _fit_tagger(batches: list[_Batch], n_features: int) -> Weights:
     """Maximise the conditional likelihood of the tags, under a Gaussian prior on the feature weights."""
 
-    def gradient(weights: training.Weights, step: int) -> training.Weights:
+    def gradient(weights: Weights, step: int) -> Weights:
         slots, offsets, is_toxic = batches[step % len(batches)]
         inside, both_inside = _marginals(slots, offsets, weights)
         error = inside - is_toxic
@@ -209,10 +210,10 @@ def _fit_tagger(batches: list[_Batch], n_features: int) -> training.Weights:
     toxic, total = sum(batch.is_toxic.sum() for batch in batches), sum(len(batch.is_toxic) for batch in batches)
     bias = math.log(toxic / total) if toxic else -math.inf
     start = {"features": np.zeros(n_features), "bias": np.array([bias]), "coupling": np.zeros(1)}
-    return training.descend(start, gradient, max(_STEPS, 2 * len(batches)) if toxic else 0, _STEP_SIZE)
+    return descend(start, gradient, max(_STEPS, 2 * len(batches)) if toxic else 0, _STEP_SIZE)
 
 
-def _fit_verdict(batches: list[_Batch], weights: training.Weights) -> np.ndarray:
+def _fit_verdict(batches: list[_Batch], weights: Weights) -> np.ndarray:
     """Logistic regression of whether a document has a toxic word on the summary of its marginals."""
     prior = np.array(_PRIOR_VERDICT)
     if not batches:
@@ -220,8 +221,8 @@ def _fit_verdict(batches: list[_Batch], weights: training.Weights) -> np.ndarray
     evidence = np.vstack([_evidence(_marginals(slots, offsets, weights)[0], offsets) for slots, offsets, _ in batches])
     labels = np.concatenate([reduce_each(np.maximum, batch.is_toxic, batch.offsets) for batch in batches])
 
-    def gradient(current: training.Weights, _step: int) -> training.Weights:
-        error = training.sigmoid(evidence @ current["verdict"]) - labels
+    def gradient(current: Weights, _step: int) -> Weights:
+        error = sigmoid(evidence @ current["verdict"]) - labels
         return {"verdict": error @ evidence + _PRIOR_PRECISION * (current["verdict"] - prior)}
 
-    return training.descend({"verdict": prior}, gradient, _STEPS, _STEP_SIZE)["verdict"]
+    return descend({"verdict": prior}, gradient, _STEPS, _STEP_SIZE)["verdict"]

@@ -111,16 +111,16 @@ def ingest_sources(spark: SparkSession, folder: str, target: str, sources: Seque
 
     def report(result: Loaded) -> DataFrame:
         null_cells = " + ".join(f"count_if(`{name}` IS NULL)" for name in result.source.schema.names)
-        return _stored_rows(spark, target, result.source).agg(
-            F.lit(result.source.name).alias("table_name"),
-            F.lit("loaded").alias("status"),
-            F.lit(result.file_count).alias("file_count"),
-            F.count("*").alias("row_count"),
-            F.lit(result.rejected_count).alias("rejected_count"),
-            F.expr(null_cells).alias("null_cells"),
+        return _stored_rows(spark, target, result.source).selectExpr(
+            f"'{result.source.name}' AS table_name",
+            "'loaded' AS status",
+            f"{result.file_count} AS file_count",
+            "count(*) AS row_count",
+            f"{result.rejected_count} AS rejected_count",
+            f"{null_cells} AS null_cells",
         )
 
-    return stack([*map(report, loaded.values()), skipped])
+    return stack([*run_concurrently(spark, report, loaded.values()), skipped])
 
 
 def _stored_rows(spark: SparkSession, target: str, source: Source) -> DataFrame:

@@ -25,6 +25,9 @@ OPEN_QUOTE = "open_quote"
 SURPLUS_FIELDS = "surplus_fields"
 BAD_VALUE = "bad_value"
 
+_HAS_SURPLUS = "size(fields) > size(names)"
+_HAS_OPEN_QUOTE = """contains(line, '"') AND regexp_count(line, '"') % 2 = 1"""
+_MISSHAPE = f"CASE WHEN {_HAS_OPEN_QUOTE} THEN '{OPEN_QUOTE}' WHEN {_HAS_SURPLUS} THEN '{SURPLUS_FIELDS}' END"
 _INFERRED_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
 
 
@@ -37,12 +40,23 @@ def _fields(separator: str | None) -> Column:
     return F.when(F.col("has_tabs"), split_fields(line, "\t")).otherwise(split_fields(line, ","))
 
 
+@cache
+def _normalised_names() -> Column:
+    return F.transform("header", normalize_name)
+
+
+@cache
+def _bound_texts() -> Column:
+    """The ``fields`` at ``places``, null where missing. Like the two above it is built once, for all sources."""
+    return computed_once(F.transform("places", lambda place: null_if_missing(F.get("fields", place))))
+
+
 def read_headers(first_lines: DataFrame, separator: str | None = None) -> DataFrame:
     """One row per file, with its ``header`` as delivered and the normalised ``names`` of its columns."""
     return (
         first_lines.withColumn("has_tabs", file_name().contains("tsv"))
         .withColumn("header", _fields(separator))
-        .withColumn("names", F.transform("header", normalize_name))
+        .withColumn("names", _normalised_names())
         .withColumnRenamed("line_no", "header_line_no")
         .drop("line")
     )
@@ -72,12 +86,10 @@ class DelimitedFiles:
 
         A line whose quotes don't pair up is misshapen: it is cut short, or part of a record with a line break.
         """
-        has_open_quote = F.expr("""contains(line, '"') AND regexp_count(line, '"') % 2 = 1""")
         return (
             self.record_lines(**per_file)
             .withColumn("fields", computed_once(_fields(self.separator)))
-            .withColumn("has_surplus", F.size("fields") > F.size("names"))
-            .withColumn("misshape", F.when(has_open_quote, OPEN_QUOTE).when(F.col("has_surplus"), SURPLUS_FIELDS))
+            .selectExpr("*", f"{_HAS_SURPLUS} AS has_surplus", f"{_MISSHAPE} AS misshape")
         )
 
     def column_names(self) -> list[str]:
@@ -92,11 +104,11 @@ class DelimitedFiles:
 
     def typed_records(self, schema: T.StructType) -> DataFrame:
         """Every record in the columns of ``schema``, and in ``_fault`` why it is bad: null if it isn't."""
-        texts = [F.get("texts", place) for place in range(len(schema))]
+        texts = F.col("texts")
         values = {f"value_{place}": parse_as(texts[place], field.dataType) for place, field in enumerate(schema)}
         unfit = [
-            F.when(F.isnull(value) & text.isNotNull(), field.name)
-            for field, text, value in zip(schema, texts, values)
+            F.when(F.expr(f"value_{place} IS NULL AND texts[{place}] IS NOT NULL"), field.name)
+            for place, field in enumerate(schema)
             if field.dataType != T.StringType()
         ]
         fault = F.when(F.isnotnull("misshape") | F.isnotnull("unfit_column"), F.struct(*fault_columns()))
@@ -143,8 +155,7 @@ class DelimitedFiles:
     def _bind(self, names: Sequence[str]) -> DataFrame:
         """The records with ``texts``: their fields for ``names``, in that order and null where missing."""
         places = F.transform(text_array(names), lambda name: (F.array_position("names", name) - 1).cast("int"))
-        texts = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
-        return self.records(places=places).withColumn("texts", computed_once(texts))
+        return self.records(places=places).withColumn("texts", _bound_texts())
 
 
 def fault_columns() -> list[Column]:
@@ -152,8 +163,8 @@ def fault_columns() -> list[Column]:
     return [
         F.col("file_path"),
         F.col("line_no"),
-        F.coalesce("misshape", F.lit(BAD_VALUE)).alias("reason"),
-        F.when(F.isnull("misshape"), F.col("unfit_column")).alias("column_name"),
+        F.expr(f"coalesce(misshape, '{BAD_VALUE}') AS reason"),
+        F.expr("if(misshape IS NULL, unfit_column, NULL) AS column_name"),
         F.col("line"),
     ]
 

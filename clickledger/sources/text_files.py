@@ -116,13 +116,12 @@ class TextFiles:
             for file in files
             for path, first_piece in zip(self._parts[file], accumulate(self._piece_counts(file), initial=0))
         ]
-        text = F.col("value")
         paths = sorted(filesystem.literal_path(file.path) for file in files)
-        scanned = self._session.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.expr(f"_metadata.file_block_start div {self._split_bytes} AS split"),
-            F.expr(f"monotonically_increasing_id() % {1 << _ROW_BITS} AS row"),
-            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+        scanned = self._session.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS uri",
+            f"_metadata.file_block_start div {self._split_bytes} AS split",
+            f"monotonically_increasing_id() % {1 << _ROW_BITS} AS row",
+            "if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
         places = _per_file_table(self._session, places, "uri string, file_path string, first_piece long")
         return scanned.join(places, "uri", "left").selectExpr(

@@ -25,7 +25,7 @@ from clickledger.sources.schemas import (
 )
 from clickledger.sources.tables import inline_table, read_raw, store
 from clickledger.sources.text_files import restore_files, short_path
-from clickledger.sources.workspace import output_folder, scratch_table
+from clickledger.sources.workspace import broadcast_if_small, output_folder, scratch_table
 
 # A delivery, as a function from some of its sources to their files.
 Delivery = Callable[..., DelimitedFiles]
@@ -124,7 +124,8 @@ def inspect_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
     }
     statuses = inline_table(spark, status.items(), "file_path string, status string")
     packed = DeliveredFiles(spark, readable).files(*SOURCES)
-    files = DelimitedFiles(packed.headers, scratch_table(packed.lines))
+    # Headers are stored too. The optimiser would parse them itself, and threads that share a plan would collide.
+    files = DelimitedFiles(broadcast_if_small(packed.headers), scratch_table(packed.lines))
     bad = scratch_table(inspection.bad_records(files, SOURCES))
 
     def if_selected(rows: DataFrame) -> DataFrame:

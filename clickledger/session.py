@@ -38,6 +38,11 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def make_active(spark: SparkSession) -> None:
+    """Make ``spark`` the session in which this thread looks things up, such as the names of data sources."""
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of ``spark`` that differs in ``settings``; the caller's session is left as it is."""
     sibling = spark.newSession()

@@ -56,7 +56,7 @@ class TextFiles:
             # Lets a task write its good and its bad records side by side without sorting them.
             "spark.sql.maxConcurrentOutputFileWriters": "4",
         }
-        self._session, self._split_bytes = session_with(spark, settings), split_bytes
+        self._spark, self._session, self._split_bytes = spark, session_with(spark, settings), split_bytes
         self._parts = {file: _parts_of(spark, file) for file in files}
 
     def first_lines(self, files: Mapping[Entry, str | None]) -> DataFrame:
@@ -67,7 +67,7 @@ class TextFiles:
             return short_path(file), 1, line, files[file]
 
         rows = run_concurrently(self._session, first_line, files)
-        return _per_file_table(self._session, rows, "file_path string, line_no long, line string, table_name string")
+        return _per_file_table(self._spark, rows, "file_path string, line_no long, line string, table_name string")
 
     def lines(self, files: Sequence[Entry]) -> DataFrame:
         """All lines of some of the files, with exact numbers."""
@@ -123,7 +123,7 @@ class TextFiles:
             f"monotonically_increasing_id() % {1 << _ROW_BITS} AS row",
             "if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
-        places = _per_file_table(self._session, places, "uri string, file_path string, first_piece long")
+        places = _per_file_table(self._spark, places, "uri string, file_path string, first_piece long")
         return scanned.join(places, "uri", "left").selectExpr(
             "coalesce(file_path, raise_error(concat('a file appeared while reading: ', uri))) AS file_path",
             f"shiftleft(first_piece + split, {_ROW_BITS}) + row + 1 AS line_no",

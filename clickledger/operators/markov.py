@@ -43,7 +43,7 @@ def attribution_markov_removal(touchpoints: DataFrame, tile_states: int = TILE_S
         .fillna({"row": 0, "column": 1})
     )
     row, column = F.col("row"), F.col("column")
-    reach = checkpoint(
+    reach = (
         _later_visits(chances, states + 2, min(tile_states, states + 2))
         .where((row == 0) | (column == 1) | (row == column))
         .groupBy(F.greatest(row, column).alias("number"))
@@ -53,10 +53,11 @@ def attribution_markov_removal(touchpoints: DataFrame, tile_states: int = TILE_S
             sum_if(column == 1, "visits").alias("wins"),
         )
     )
-    overall = reach.where(F.col("number") == 1).agg(F.max("wins")).scalar()
-    lost = or_zero(ratio(F.col("from_start") / (1 + F.col("returns")) * F.col("wins"), overall))
+    all_campaigns = Window.partitionBy()
+    reach = reach.withColumn("overall", sum_if(F.col("number") == 1, "wins").over(all_campaigns))
+    lost = or_zero(ratio(F.col("from_start") / (1 + F.col("returns")) * F.col("wins"), "overall"))
     effect = F.when(lost < NEGLIGIBLE_EFFECT, 0.0).otherwise(F.least(lost, F.lit(1.0)))
-    share = or_zero(ratio("removal_effect", F.sum("removal_effect").over(Window.partitionBy())))
+    share = or_zero(ratio("removal_effect", F.sum("removal_effect").over(all_campaigns)))
     effects = campaigns.join(reach, "number", "left").select("campaign_id", effect.alias("removal_effect"))
     return effects.withColumn("attributed_conversions", share * won_paths)
 
@@ -116,7 +117,7 @@ def _later_visits(chances: DataFrame, states: int, side: int) -> DataFrame:
         return floor_div(name, side).cast("int").alias(f"tile_{name}")
 
     place = (F.col("row") % side * side + F.col("column") % side).alias("place")
-    tiles = checkpoint(
+    tiles = (
         chances.groupBy(block_of("row"), block_of("column"))
         .agg(F.collect_list(F.struct(place, "chance")).alias("cells"))
         .selectExpr("tile_row", "tile_column", "cells.place AS places", "cells.chance AS visits")
@@ -124,11 +125,12 @@ def _later_visits(chances: DataFrame, states: int, side: int) -> DataFrame:
     blocks, here = -(-states // side), (F.col("tile_row"), F.col("tile_column"))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     for pivot in range(blocks):
+        tiles = checkpoint(tiles)
         within = expected_visits(tiles.where((here[0] == pivot) & (here[1] == pivot)).toArrow(), side)
         ways_in = tiles.where(here[1] == pivot).withColumn("tile_column", every_block)
         ways_out = tiles.where(here[0] == pivot).withColumn("tile_row", every_block)
         together = stack(labelled(rows, role=role) for role, rows in zip(TILE_ROLES, (tiles, ways_in, ways_out)))
-        tiles = checkpoint(together.groupBy(*here).applyInArrow(detours_through(within), TILE_SCHEMA))
+        tiles = together.groupBy(*here).applyInArrow(detours_through(within), TILE_SCHEMA)
     return tiles.select(*here, F.inline(F.arrays_zip("places", "visits"))).select(
         (here[0] * side + floor_div("places", side)).alias("row"),
         (here[1] * side + F.col("places") % side).alias("column"),

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickledger.llm import warc_format
+from clickledger.session import make_active
 
 # The columns that hold one header each.
 HEADER_COLUMNS = {
@@ -71,7 +72,7 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COL
     that a record lacks is null, a folder without archives has no rows, and a damaged file fails the read. This
     turns on the session's ``spark.sql.python.filterPushdown.enabled``, without which Spark refuses the source.
     """
-    spark.dataSource.register(WarcSource)
+    _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     reader = spark.read.format(WarcSource.name()).option("minPartitions", spark.sparkContext.defaultParallelism)
     return reader.schema(_ddl(columns)).load(path)
@@ -83,7 +84,7 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, leve
     Columns are named as in ``COLUMN_TYPES``; missing and null ones are left out of the record, and others are
     ignored. Files appear only when every task has succeeded, so a lost executor leaves no second copy.
     """
-    records.sparkSession.dataSource.register(WarcSource)
+    _register(records.sparkSession)
     known = records.select(*(name for name in COLUMN_TYPES if name in records.columns))
     known.write.format(WarcSource.name()).options(fileBytes=file_bytes, level=level).mode("append").save(path)
 
@@ -213,6 +214,11 @@ class WarcWriter(api.DataSourceArrowWriter):
         return warc_format.gzip_member(record, self.level) if self.level else record
 
 
+def _register(spark: SparkSession) -> None:
+    make_active(spark)
+    spark.dataSource.register(WarcSource)
+
+
 def _ddl(columns: Sequence[str]) -> str:
     return ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from clickledger.llm import jobs, warc_format
 from clickledger.llm.archiving import archive_pages, list_archived_pages
 from clickledger.llm.warc_source import WarcReader, WarcWriter, read_warc
+from clickledger.session import make_active
 from tests.llm.corpus import executed_plan, rows_of, with_clashing, write_tables
 from tests.tables import tuples
 
@@ -57,7 +58,8 @@ def test_small_payloads_need_not_be_revisits(spark, tmp_path):
     assert records == [("response", b"ab"), ("response", b"ab"), ("response", b"abc"), ("revisit", b"")]
 
 
-def test_empty_table(spark, tmp_path):
+def test_empty_table_while_another_session_is_the_active_one(spark, tmp_path):
+    make_active(spark.newSession())
     assert jobs.page_archive(spark, write_tables(tmp_path)).collect() == []
 
 

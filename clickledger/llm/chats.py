@@ -44,14 +44,18 @@ CHATML = Template("<|im_start|>", "\n", "<|im_end|>\n")
 def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """(conv_id, n_turns, n_copies) of the conversations that no other one continues; of equal ones, the least id."""
     steps = scratch_table(_normalised(turns).select("conv_id", "turn", _digest().alias("digest")).distinct())
-    order, block = ["turn", "digest"], F.floor(F.col("turn") / part_turns)
+    block, length = F.floor(F.col("turn") / part_turns), F.col("rows_before") + 1
     numbered = scratch_table(
-        with_running_count(steps, ["conv_id"], order, block)
-        .select(*steps.columns, (F.col("rows_before") + 1).alias("length"), F.col("group_rows").alias("n_turns"))
-        .withColumn("term", _term(F.col("length"), F.col("digest")))
+        with_running_count(steps, ["conv_id"], ["turn", "digest"], block).select(
+            "conv_id",
+            "turn",
+            length.alias("length"),
+            F.col("group_rows").alias("n_turns"),
+            _term(length, F.col("digest")).alias("term"),
+        )
     )
     prefixes = scratch_table(
-        with_running_count(numbered, ["conv_id"], order, block, weight=F.col("term")).select(
+        with_running_count(numbered, ["conv_id"], ["length"], block, weight=F.col("term")).select(
             "conv_id", "length", "n_turns", (F.col("rows_before") + F.col("term")).alias("prefix_hash")
         )
     )
@@ -111,7 +115,8 @@ def _normalised(turns: DataFrame) -> DataFrame:
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    """128 bits that identify what a turn says."""
+    return F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)), 1, 16)
 
 
 def _term(position: Column, digest: Column) -> Column:

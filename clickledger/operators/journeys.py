@@ -18,6 +18,7 @@ from clickledger.operators.quantiles import quantile, ranked_histogram
 from clickledger.operators.salting import join_salted
 from clickledger.operators.skew import with_running_count
 from clickledger.operators.staging import ABSENT
+from clickledger.sources.workspace import checkpoint
 
 LOOKBACK_DAYS = (1, 7, 30)
 
@@ -206,7 +207,7 @@ def assign_clicks_to_conversions(raw_events: DataFrame, lookback_seconds: int =
     )
     is_conversion = F.col("conversion_id").isNotNull()
     from_now_on = Window.partitionBy("user_id", "day").orderBy(time.desc())
-    assigned = (
+    assigned = checkpoint(
         clicks.unionByName(conversions, allowMissingColumns=True)
         .withColumn("next", F.min(F.when(is_conversion, F.struct(time, "conversion_id"))).over(from_now_on))
         .withColumn("seconds_to_conversion", F.col("next.time") - time)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.skew import with_running_count
+from clickledger.sources.workspace import checkpoint
 
 BLOCK_WIDTH = 65_536
 
@@ -24,7 +25,7 @@ def ranked_histogram(
     Null values keep their row and frequency but take no rank. A task ranks at most ``block_width`` whole
     numbers; choose a narrower width for fractions that lie close together.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
+    histogram = checkpoint(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")))
     ranked_rows = F.when(F.col(value).isNotNull(), F.col("frequency")).otherwise(0)
     block = F.rint(F.col(value).cast("double") / block_width)
     return with_running_count(histogram, keys, [value], block, ranked_rows)

@@ -35,19 +35,16 @@ def with_previous(
     size. Each stretch is scanned alone; only its two end rows meet those of the other stretches.
     """
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
-    scanned = rows.withColumn("_block", block).withColumns(
-        {
-            "previous": F.lag(value).over(within),
-            "_opens": F.lag("_block").over(within).isNull(),
-            "_closes": F.lead("_block").over(within).isNull(),
-        }
-    )
-    is_end = F.col("_opens") | F.col("_closes")
-    ends = scanned.where(is_end).withColumn(
-        "previous", F.when(F.col("_opens"), F.lag(value).over(across)).otherwise(F.col("previous"))
+    opens, closes = (neighbour(F.lit(True)).over(within).isNull() for neighbour in (F.lag, F.lead))
+    # The inner rows of a stretch keep to themselves, under a name that isn't null even if their block is.
+    inside = F.when(~opens & ~closes, F.struct("_block"))
+    across = Window.partitionBy(*keys, "_inside").orderBy(*order)
+    return (
+        rows.withColumn("_block", block)
+        .withColumns({"previous": F.lag(value).over(within), "_opens": opens, "_inside": inside})
+        .withColumn("previous", F.when(F.col("_opens"), F.lag(value).over(across)).otherwise(F.col("previous")))
+        .drop("_block", "_opens", "_inside")
     )
-    return scanned.where(~is_end).unionByName(ends).drop("_block", "_opens", "_closes")
 
 
 def with_running_count(
@@ -60,7 +57,8 @@ def with_running_count(
     """Add ``rows_before`` and ``group_rows``: how many of the group's rows come earlier, and in all.
 
     A row counts ``weight`` times. ``block`` must cut ``order`` into stretches of bounded size. Each
-    stretch is counted alone and then shifted by the total of the stretches before it.
+    stretch is counted alone and then shifted by the total of the stretches before it. That reads ``rows``
+    twice, so store them first if they are dear to compute.
     """
     blocked = rows.withColumns({"_block": block, "_weight": F.lit(1) if weight is None else weight})
     group = Window.partitionBy(*keys)

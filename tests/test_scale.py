@@ -129,6 +129,35 @@ def test_blockwise_scans_equal_a_window_over_the_whole_group(skewed):
     )
 
 
+def test_the_previous_row_is_found_in_one_pass_that_gathers_no_group(spark, skewed, plan_of):
+    with temporary_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        scanned = skew.with_previous(skewed, ["key"], ["id"], floor_div("id", 300), "value")
+        assert "Union" not in plan_of(scanned)
+        per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("previous").alias("rows"))
+        assert max(tuples(per_task, "rows"))[0] < 60_000 / 16
+
+
+def test_rows_without_a_block_are_a_stretch_like_any_other(skewed):
+    rows, block = skewed.where("id BETWEEN -300 AND 900"), F.when(F.col("id") >= 0, floor_div("id", 100))
+    assert tuples(skew.with_previous(rows, ["key"], ["id"], block, "value")) == tuples(
+        rows.select("*", F.lag("value").over(Window.partitionBy("key").orderBy("id")))
+    )
+
+
+@pytest.mark.parametrize("name", ["assign_clicks_to_conversions", "conversion_lag_profile", "seller_activation"])
+def test_rows_are_stored_before_they_are_ranked(spark, sample_dir, monkeypatch, name):
+    files_behind_ranked_rows = []
+
+    def recorded(rows, *arguments, **options):
+        files_behind_ranked_rows.append(rows.inputFiles())
+        return skew.with_running_count(rows, *arguments, **options)
+
+    for module in ("journeys", "quantiles"):
+        monkeypatch.setattr(f"clickledger.operators.{module}.with_running_count", recorded)
+    all_jobs()[name](spark, sample_dir)
+    assert files_behind_ranked_rows == [[]]
+
+
 def test_a_summary_is_broadcast_only_below_its_limit(spark, skewed, plan_of):
     summary = skewed.groupBy("key").count()
     with temporary_settings(spark, AS_IF_LARGE):

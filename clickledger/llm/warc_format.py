@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -19,6 +20,9 @@ _SKIP_LENGTH_START = b"\x1f\x8b\x08\x04"
 _SKIP_LENGTH_FIELD = b"\x0c\x00sl\x08\x00"
 _MEMBER_HEADER, _MEMBER_TRAILER = "<4s6x6sII", "<II"
 _HEADER_BYTES, _TRAILER_BYTES = struct.calcsize(_MEMBER_HEADER), struct.calcsize(_MEMBER_TRAILER)
+_IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*\bchunked\b", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?P<after_chunk>\r?\n)?(?P<size>[0-9A-Fa-f]+)[ \t]*(;[^\n]*)?\r?\n")
+_CUT_CHUNK_SIZE = re.compile(rb"\r|\r?\n[0-9A-Fa-f]*\r?")
 
 Record = tuple[dict[str, str], Callable[[], bytes]]
 
@@ -58,11 +62,30 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
-    """An HTTP message's head, and its body as it was sent."""
+    """An HTTP message's head, and its body without the framing of chunks. A content encoding stays as it is."""
     head, blank_line, body = block.partition(b"\r\n\r\n")
     if not blank_line or b"\n\n" in head:
         head, _, body = block.partition(b"\n\n")
-    return head, body
+    return head, _join_chunks(body) if _IS_CHUNKED.search(head) else body
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """What the chunks hold, as far as the body goes.
+
+    Some crawlers join the chunks themselves and leave the header standing, so a body that isn't framed is kept.
+    """
+    joined, position = bytearray(), 0
+    while position < len(body):
+        size_line = _CHUNK_SIZE.match(body, position)
+        if not size_line or (position == 0) == bool(size_line["after_chunk"]):
+            is_cut_short = position > 0 and _CUT_CHUNK_SIZE.fullmatch(body, position)
+            return bytes(joined) if is_cut_short else body
+        size = int(size_line["size"], 16)
+        if not size:
+            break
+        position = size_line.end() + size
+        joined += body[size_line.end() : position]
+    return bytes(joined)
 
 
 def _walk(stream: BinaryIO) -> Iterator[Record]:

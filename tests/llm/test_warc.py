@@ -77,6 +77,28 @@ def test_foreign_files_and_pushed_predicates(spark, tmp_path):
     assert records.count() == 6
 
 
+@pytest.mark.parametrize(
+    ("sent", "payload"),
+    [
+        (b"3\r\n<p>\r\nA;name=value\r\n0\r\n\r\nwords\r\n0\r\nExpires: never\r\n\r\n", b"<p>0\r\n\r\nwords"),
+        (b"3\n<p>\n0\n\n", b"<p>"),
+        (b"0\r\n\r\n", b""),
+        (b"", b""),
+        (b"3\r\n<p>\r\nff\r\ncut short", b"<p>cut short"),
+        (b"3\r\n<p>\r\nf", b"<p>"),
+        (b"<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
+        (b"2\r\nlines of plain text", b"2\r\nlines of plain text"),
+    ],
+)
+def test_a_chunked_body_is_read_as_its_payload(spark, tmp_path, sent, payload):
+    # Made-up responses; only the first announces chunks.
+    heads = [b"HTTP/1.1 200 OK\r\ntransfer-Encoding: Chunked", b"HTTP/1.1 200 OK\r\nX-Transfer-Encoding: chunked"]
+    blocks = [head + b"\r\n\r\n" + sent for head in heads]
+    records = [warc_format.format_record({"Content-Type": "application/http"}, block) for block in blocks]
+    (tmp_path / "file.warc").write_bytes(b"".join(records))
+    assert read_directly(tmp_path, "http_head binary, payload binary") == list(zip(heads, [payload, sent]))
+
+
 def test_unwanted_payloads_are_not_inflated(spark, tmp_path):
     noise = hashlib.shake_128(b"seed").digest(2_000_000)
     members = [warc_format.format_record({"WARC-Type": kind}, block) for kind, block in (("a", noise), ("b", b"small"))]
